@@ -1,0 +1,96 @@
+"""Small file operations on any file system that Spark can read."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``."""
+    fs, target = _resolve(spark, path)
+    return fs.exists(target)
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if anything is at ``path``."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Sizes of the data files that a file, folder or glob names, by a path that Spark can read."""
+    fs, pattern = _resolve(spark, path)
+    matches = fs.globStatus(pattern)
+    if not matches:
+        raise FileNotFoundError(f"{path} does not exist")
+    sizes = {}
+    pending = list(matches)
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            children = fs.listStatus(status.getPath())
+            pending += [child for child in children if child.getPath().getName()[0] not in "._"]
+        else:
+            without_globs = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", status.getPath().toString())
+            sizes[without_globs] = status.getLen()
+    return sizes
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, target = _resolve(spark, path)
+    with closing(fs.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    fs, target = _resolve(spark, path)
+    with closing(fs.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder to a path that must not exist yet."""
+    require_absent(spark, destination)
+    fs, target = _resolve(spark, destination)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_resolve(spark, source)[1], target):
+        raise OSError(f"could not move {source} to {destination}")
+
+
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
+    path = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+    fs, folder = _resolve(spark, path)
+    fs.mkdirs(folder)
+    fs.deleteOnExit(folder)
+    return path
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden draft path whose content becomes ``path`` if the block succeeds.
+
+    The last step is one rename, so a folder at ``path`` is always complete. An existing ``path``
+    is refused before any work is done.
+    """
+    require_absent(spark, path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    workspace = posixpath.join(parent, f".draft-{uuid.uuid4().hex}")
+    draft = posixpath.join(workspace, name)
+    try:
+        yield draft
+        move(spark, draft, path)
+    finally:
+        fs, own_folder = _resolve(spark, workspace)
+        fs.delete(own_folder, True)

@@ -1,0 +1,42 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+import tempfile
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tallymark.sources import files
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``, kept until the application ends."""
+    return f"{files.temporary_folder(spark, _checkpoint_dir(spark), 'tallymark')}/{label}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table and return a scan of it.
+
+    The table outlives any executor. Later plans can prune its columns and know its real size when
+    they choose a join strategy.
+    """
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, with the value of one aggregate taken during the same pass."""
+    observation = Observation()
+    table = materialize(df.observe(observation, measure.alias("measure")))
+    return table, observation.get["measure"]
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymark-"))
+    return context.getCheckpointDir()
