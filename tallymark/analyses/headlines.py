@@ -13,7 +13,7 @@ from tallymark.functions.dates import year_period
 from tallymark.functions.numbers import ceil_div
 from tallymark.operators import similarity, terms
 from tallymark.operators.graphs import both_directions
-from tallymark.operators.grouped import pair_counts, share_of_group
+from tallymark.operators.grouped import share_of_group, sum_by_key
 from tallymark.operators.joins import attach, tiled_join
 from tallymark.operators.ranking import top_k_per_group
 from tallymark.sources.scratch import materialize
@@ -84,13 +84,17 @@ def term_period_spread(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
     )
 
 
-def term_pair_counts(index: DataFrame) -> DataFrame:
-    """``term, other_term, n``: the headlines of a stored term index that hold both terms."""
-    index = index.select("headline_id", "term")
-    together = tiled_join(index, index.withColumnRenamed("term", "other_term"), ["headline_id"])
+def term_pair_counts(index: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """``term, other_term, n``: the total ``weight`` of the headlines that hold both terms.
+
+    ``index`` is a stored table of ``headline_id, term``. A very long text is paired in tiles.
+    """
+    weighted = index.select("headline_id", "term", F.lit(weight).alias("n"))
+    others = index.select("headline_id", F.col("term").alias("other_term"))
+    together = tiled_join(weighted, others, ["headline_id"]).drop("headline_id")
     # Each pair is counted in one direction, which halves the shuffle, and mirrored afterwards.
-    halves = pair_counts(together.where(F.col("term") < F.col("other_term")), "term", "other_term")
-    return both_directions(halves, "term", "other_term")
+    ascending = together.where(F.col("term") < F.col("other_term"))
+    return both_directions(sum_by_key([ascending], ["term", "other_term"]), "term", "other_term")
 
 
 def term_cooccurrence(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -114,17 +118,21 @@ def representative_headlines(headlines: DataFrame, stopwords: DataFrame, k: int)
     return best.withColumn("score", F.col("score").cast("double"))
 
 
-def similar_headlines(
-    headlines: DataFrame, stopwords: DataFrame, threshold: float, min_terms: int
-) -> DataFrame:
-    """Pairs of stories in nearly the same words, with the number of headlines of each.
+def stories(headlines: DataFrame, stopwords: DataFrame, min_terms: int) -> DataFrame:
+    """The distinct sets of ``min_terms`` or more terms, as ``side, tokens, rid, copies``.
 
-    A story is a distinct set of at least ``min_terms`` terms, named after its first headline.
+    ``rid`` is the first headline with exactly these terms and ``copies`` counts all of them.
     """
     by_headline = headline_terms(headlines, stopwords).groupBy(F.col("headline_id").alias("rid"))
     records = by_headline.agg(F.collect_list("term").alias("tokens")).withColumn("side", F.lit(1))
-    stories = similarity.distinct_sets(records.where(F.size("tokens") >= min_terms))
-    pairs = similarity.similar_sets_within(stories, threshold)
+    return similarity.distinct_sets(records.where(F.size("tokens") >= min_terms))
+
+
+def similar_headlines(
+    headlines: DataFrame, stopwords: DataFrame, threshold: float, min_terms: int
+) -> DataFrame:
+    """Pairs of :func:`stories` in nearly the same words, with the number of headlines of each."""
+    pairs = similarity.similar_sets_within(stories(headlines, stopwords, min_terms), threshold)
     return pairs.select("rid1", "rid2", "sim", "copies1", "copies2").toDF(
         "id1", "id2", "sim", "n_headlines1", "n_headlines2"
     )

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.analyses.visits import timed_checkins
-from tallymark.operators.graphs import pagerank
+from tallymark.operators.communities import find_communities
+from tallymark.operators.graphs import both_directions, pagerank, rename_nodes
 from tallymark.operators.grouped import pair_counts, share_of_group
+from tallymark.operators.joins import attach
 from tallymark.operators.ranking import with_previous
+from tallymark.sources.scratch import materialize
 
 LONGEST_MOVE = timedelta(hours=24)
 
@@ -39,3 +42,34 @@ def location_pagerank(checkins: DataFrame, iterations: int) -> DataFrame:
     nodes = timed_checkins(checkins).select(F.col("loc_id").alias("node"))
     edges = location_transitions(checkins).drop("n").toDF("src", "dst", "share")
     return pagerank(nodes, edges, iterations).toDF("loc_id", "score")
+
+
+def location_communities(checkins: DataFrame) -> DataFrame:
+    """Divide the locations into neighbourhoods within which users mostly move.
+
+    One row per location: its ``community``, named after the busiest location in it, the
+    ``community_size``, its ``n_moves`` in or out, and the ``inside_share`` of those that stay in
+    the community. A location without moves is a community of its own.
+    """
+    edges = materialize(move_counts(checkins).toDF("src", "dst", "weight"))
+    labels = find_communities(edges)
+    arcs = rename_nodes(both_directions(edges).withColumn("loc_id", F.col("src")), labels)
+    inside = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
+    members = materialize(
+        arcs.groupBy("loc_id", F.col("src").alias("label")).agg(
+            F.sum("weight").alias("n_moves"),
+            (F.sum(inside) / F.sum("weight")).alias("inside_share"),
+        )
+    )
+    communities = members.groupBy("label").agg(
+        F.min_by("loc_id", F.struct(-F.col("n_moves"), "loc_id")).alias("community"),
+        F.count("*").alias("community_size"),
+    )
+    locations = timed_checkins(checkins).select("loc_id").distinct()
+    return locations.join(attach(members, communities, ["label"]), "loc_id", "left").select(
+        "loc_id",
+        F.coalesce("community", "loc_id").alias("community"),
+        F.coalesce("community_size", F.lit(1)).alias("community_size"),
+        F.coalesce("n_moves", F.lit(0)).alias("n_moves"),
+        "inside_share",
+    )

@@ -1,7 +1,7 @@
 """All six reports from one call that can be stopped and started again."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,16 @@ class ReportInputs:
     grades: str
     transcripts: str
 
+    @classmethod
+    def names(cls) -> list[str]:
+        """The names of the inputs."""
+        return [field.name for field in fields(cls)]
+
+    @classmethod
+    def in_folder(cls, folder: str) -> "ReportInputs":
+        """The inputs of a folder that has a file or folder under each of :meth:`names`."""
+        return cls(*[f"{folder}/{name}" for name in cls.names()])
+
 
 @dataclass(frozen=True)
 class _Report:

@@ -1,0 +1,150 @@
+"""Learning from check-ins where users will go, and when they are about."""
+
+from datetime import date
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymark.analyses.moves import LONGEST_MOVE
+from tallymark.analyses.visits import timed_checkins, visit_counts
+from tallymark.operators.graphs import both_directions
+from tallymark.operators.grouped import pair_counts, share_of_group
+from tallymark.operators.joins import TILE_ROWS, attach, spread_by
+from tallymark.operators.ranking import position_in_group, top_k_per_group, with_previous
+from tallymark.sources.scratch import materialize, materialize_measured
+
+# How much the moves of all users from the last location count against the user's own habits.
+_MOVE_WEIGHT = 2.0
+# Shares are taken of this many more check-ins than were seen, which discounts thin evidence.
+_UNSEEN_CHECKINS = 3
+
+
+def recommend_locations(
+    checkins: DataFrame, before: date, k: int, neighbours: int = 30
+) -> DataFrame:
+    """``user_id, rank, loc_id, score``: ``k`` locations that the user had not visited ``before``.
+
+    This is an item-based nearest-neighbour model. Two locations are close if many users went from
+    one straight to the other, and each visited location votes for its ``neighbours`` closest. A
+    list that stays short is filled with the most widely visited locations, at scores below zero.
+    """
+    training = timed_checkins(checkins).where(F.col("check_in_time").cast("date") < before)
+    visits = materialize(visit_counts(training))
+    closeness = share_of_group(_successions(training), ["loc_id"], "n", "closeness")
+    model = top_k_per_group(closeness, ["loc_id"], [F.desc("n"), "other"], neighbours)
+
+    votes = visits.join(materialize(model.select("loc_id", "other", "closeness")), "loc_id")
+    scores = votes.groupBy("user_id", F.col("other").alias("loc_id")).agg(
+        _stable_sum(F.log1p("n") * F.col("closeness")).alias("score")
+    )
+
+    def best_unvisited(scored: DataFrame) -> DataFrame:
+        unvisited = scored.join(visits, ["user_id", "loc_id"], "left_anti")
+        return top_k_per_group(unvisited, ["user_id"], [F.desc("score"), "loc_id"], k)
+
+    learned = materialize(best_unvisited(scores))
+    short_of_k = visits.join(learned.where(F.col("rank") == k), "user_id", "left_anti")
+    filled = learned.drop("rank").unionByName(_popular_locations(visits, short_of_k, k))
+    once = filled.groupBy("user_id", "loc_id").agg(F.max("score").alias("score"))
+    return best_unvisited(once).select("user_id", "rank", "loc_id", "score")
+
+
+def predict_next_location(checkins: DataFrame) -> DataFrame:
+    """``user_id, actual_loc, predicted_loc`` for each user's last check-in, which is held out.
+
+    A location scores by the user's habit of going there and, if the check-in before was within a
+    day, by how often anyone moved there from that place. Of the locations new to the user only the
+    likeliest destination can win, so it is the only one of them that is scored.
+    """
+    distinct = timed_checkins(checkins).groupBy("user_id", "loc_id", "check_in_time")
+    in_order = ["check_in_time", "seq"]
+    steps = with_previous(
+        distinct.agg(F.min("seq").alias("seq")), ["user_id"], in_order, ["loc_id", "check_in_time"]
+    )
+    last = steps.groupBy("user_id").agg(F.max_by("seq", F.struct(*in_order)).alias("last_seq"))
+    recent = F.col("check_in_time") <= F.col("previous.check_in_time") + LONGEST_MOVE
+    steps = materialize(
+        attach(steps, last, ["user_id"]).select(
+            "user_id",
+            "loc_id",
+            F.when(recent, F.col("previous.loc_id")).alias("origin"),
+            ((F.col("seq") == F.col("last_seq")) & F.col("previous").isNotNull()).alias("held_out"),
+        )
+    )
+    training = steps.where(~F.col("held_out"))
+    targets = steps.where("held_out").select("user_id", "origin", F.col("loc_id").alias("actual_loc"))
+
+    habits = _cautious_shares(training, "user_id", "habit")
+    moves = materialize(_cautious_shares(training.dropna(subset="origin"), "origin", "move"))
+    likeliest = moves.groupBy("origin").agg(_best_location(F.col("move")).alias("loc_id"))
+    candidates = attach(habits, targets, ["user_id"], "inner").unionByName(
+        attach(targets, likeliest, ["origin"], "inner").withColumn("habit", F.lit(0.0))
+    )
+    scored = attach(candidates, moves, ["origin", "loc_id"]).fillna(0, "move")
+    predicted = _best_location(F.col("habit") + _MOVE_WEIGHT * F.col("move"))
+    return scored.groupBy("user_id", "actual_loc").agg(predicted.alias("predicted_loc"))
+
+
+def user_time_segments(
+    checkins: DataFrame, segments: int, min_checkins: int, starts: int = 3
+) -> DataFrame:
+    """``user_id, n_checkins, segment``: k-means over each user's shares of the 24 hours.
+
+    The best of several ``starts`` is kept, and its segments are numbered by their busiest hour.
+    """
+    known = checkins.dropna(subset=["user_id", "check_in_time"])
+    hour = F.hour("check_in_time")
+    shares = [F.count_if(hour == each) / F.count("*") for each in range(24)]
+    users = known.groupBy("user_id").agg(
+        F.count("*").alias("n_checkins"), array_to_vector(F.array(*shares)).alias("features")
+    )
+    active = users.where(F.col("n_checkins") >= min_checkins)
+    profiles, n_users = materialize_measured(active, F.count("*"))
+    if not n_users:
+        return profiles.select("user_id", "n_checkins", F.lit(0).alias("segment"))
+
+    fits = [KMeans(k=segments, seed=seed, tol=1e-3).fit(profiles) for seed in range(starts)]
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    peaks = [centre.argmax() for centre in model.clusterCenters()]
+    by_peak = sorted(range(len(peaks)), key=peaks.__getitem__)
+    segment = F.array_position(F.lit(by_peak), F.col("prediction")).cast("int") - 1
+    return model.transform(profiles).select("user_id", "n_checkins", segment.alias("segment"))
+
+
+def _successions(checkins: DataFrame) -> DataFrame:
+    """``loc_id, other, n``: the users who checked in at one right after the other, in any order."""
+    steps = with_previous(checkins, ["user_id"], ["check_in_time", "seq"], ["loc_id"])
+    changes = steps.select("user_id", "loc_id", F.col("previous.loc_id").alias("other"))
+    links = both_directions(changes.where(F.col("loc_id") != F.col("other")), "loc_id", "other")
+    return pair_counts(links.distinct(), "loc_id", "other")
+
+
+def _popular_locations(visits: DataFrame, own_visits: DataFrame, k: int) -> DataFrame:
+    """For each user of ``own_visits``, enough top locations that ``k`` of them must be new."""
+    popularity = visits.groupBy("loc_id").agg(F.count("*").alias("users"))
+    chart = position_in_group(popularity, [], [F.desc("users"), "loc_id"])
+    depths = own_visits.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
+    # The places are listed a page at a time, since one user may have been nearly everywhere.
+    pages = depths.withColumn("page", F.explode(F.sequence(F.lit(1), "depth", F.lit(TILE_ROWS))))
+    on_page = F.sequence("page", F.least("depth", F.col("page") + (TILE_ROWS - 1)))
+    places = spread_by(pages, "user_id", "page").select("user_id", F.explode(on_page).alias("pos"))
+    listed = attach(places, chart, ["pos"], "inner")
+    return listed.select("user_id", "loc_id", (-1 / F.col("users")).alias("score"))
+
+
+def _cautious_shares(steps: DataFrame, given: str, name: str) -> DataFrame:
+    counts = pair_counts(steps, given, "loc_id")
+    totals = counts.groupBy(given).agg((F.sum("n") + _UNSEEN_CHECKINS).alias("total"))
+    share = (F.col("n") / F.col("total")).alias(name)
+    return attach(counts, totals, [given]).select(given, "loc_id", share)
+
+
+def _best_location(score: Column) -> Column:
+    return F.min_by("loc_id", F.struct(-score, "loc_id"))
+
+
+def _stable_sum(value: Column) -> Column:
+    """A sum in whole billionths, so that the order of addition cannot reorder close scores."""
+    return F.sum(F.ceil(value * 1e9)) / 1e9

@@ -19,6 +19,14 @@ def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     return edges.select(F.inline(F.array(forward, backward)), *others)
 
 
+def rename_nodes(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace both ends of each edge by way of ``names``, whose two columns are old and new."""
+    for end in ("src", "dst"):
+        renamed = attach(edges, names.toDF(end, "_new"), [end])
+        edges = renamed.withColumn(end, F.col("_new")).drop("_new")
+    return edges
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node with an edge; ``component`` is one of its nodes.
 
@@ -31,9 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining != 0:
         leaders = materialize(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
-        for end in ("src", "dst"):
-            renamed = attach(edges, leaders.toDF(end, "leader"), [end])
-            edges = renamed.drop(end).withColumnRenamed("leader", end)
+        edges = rename_nodes(edges, leaders)
         open_edges = edges.where(F.col("src") != F.col("dst")).select(
             F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         )

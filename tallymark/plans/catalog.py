@@ -12,6 +12,7 @@ from tallymark.plans import (
     headlines,
     loads,
     merges,
+    models,
     reports,
     shingles,
     streams,
@@ -31,6 +32,7 @@ _MODULES = (
     grades,
     streams,
     estimates,
+    models,
 )
 
 

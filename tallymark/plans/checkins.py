@@ -51,3 +51,8 @@ def location_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each location in the network of moves, after 20 iterations of PageRank."""
     return moves.location_pagerank(read_table(spark, data_dir, "checkins"), iterations=20)
+
+
+def location_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood of every location, such that users mostly move within one."""
+    return moves.location_communities(read_table(spark, data_dir, "checkins"))

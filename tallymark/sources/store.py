@@ -12,7 +12,7 @@ that renames folders atomically.
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,12 +73,21 @@ class Store:
         commits = self.commits_of(table, as_of)
         return _current_rows(table, self._versions(table, commits), len(commits), among, where)
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that the store holds, by name."""
+        self._read_log()
+        described = (each for entry in self._log for each in entry["tables"].values())
+        return {
+            name: Table(name, schema, tuple(key), tuple(partition_by))
+            for name, schema, key, partition_by in described
+        }
+
     def commits_of(self, table: Table, as_of: int | None = None) -> list[int]:
         """The commits whose files make up the table. Earlier ones only serve ``as_of`` reads."""
         self._read_log()
         commits = []
         for number, entry in enumerate(self._log[:as_of], start=1):
-            if entry["tables"].get(table.name) == "whole":
+            if table.name in entry["replaced"]:
                 commits.clear()
             if table.name in entry["tables"]:
                 commits.append(number)
@@ -113,12 +122,16 @@ class Store:
         with files.publishing(self.spark, f"{self.path}/_pending-{number}") as draft:
             commit = Commit(self, number, draft)
             write(commit)
-            tables = {table.name: extent for table, extent in commit.extents.items()}
-            entry = {"inputs": inputs, "settings": self._settings, "tables": tables}
+            entry = {
+                "inputs": inputs,
+                "settings": self._settings,
+                "tables": {table.name: astuple(table) for table in commit.written},
+                "replaced": [table.name for table in commit.replaced],
+            }
             files.write_note(self.spark, f"{draft}/commit.json", json.dumps(entry))
             files.require_absent(self.spark, f"{self.path}/_log/{number}")
         self._finish_pending()
-        return list(commit.extents)
+        return commit.written
 
     def _finish_pending(self) -> None:
         """Move the tables of a decided commit into place and then show it to readers."""
@@ -154,7 +167,8 @@ class Commit:
 
     def __init__(self, store: Store, number: int, draft: str):
         self.number = number
-        self.extents: dict[Table, str] = {}
+        self.written: list[Table] = []
+        self.replaced: list[Table] = []
         self._store = store
         self._draft = draft
 
@@ -162,11 +176,10 @@ class Commit:
         self, table: Table, *, among: DataFrame | None = None, where: Column | None = None
     ) -> DataFrame:
         """Like :meth:`Store.read`, including what this commit has written so far."""
-        extent = self.extents.get(table)
-        if extent is None:
+        if table not in self.written:
             return self._store.read(table, among=among, where=where)
         versions = self._drafted(table).withColumn("commit", F.lit(self.number))
-        earlier = [] if extent == "whole" else self._store.commits_of(table)
+        earlier = [] if table in self.replaced else self._store.commits_of(table)
         if earlier:
             versions = versions.unionByName(self._store._versions(table, earlier))
         return _current_rows(table, versions, len(earlier) + 1, among, where)
@@ -180,18 +193,19 @@ class Commit:
         if delete is not None:
             markers = delete.select(*table.columns, F.lit(True).alias("deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        return self._save(table, changes, "changes")
+        return self._save(table, changes)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return a scan of them."""
-        return self._save(table, rows.select(table.columns), "whole")
+        self.replaced.append(table)
+        return self._save(table, rows.select(table.columns))
 
-    def _save(self, table: Table, rows: DataFrame, extent: str) -> DataFrame:
+    def _save(self, table: Table, rows: DataFrame) -> DataFrame:
         if table.partition_by:
             # Gathers small partitions into one file each and splits large ones.
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.parquet(f"{self._draft}/{table.name}", partitionBy=table.partition_by)
-        self.extents[table] = extent
+        self.written.append(table)
         return _current_rows(table, self._drafted(table), n_commits=1)
 
     def _drafted(self, table: Table) -> DataFrame:
