@@ -43,10 +43,9 @@ def candidate_overlaps(records: DataFrame, threshold: float) -> DataFrame:
     postings = similarity.split_sides(similarity.set_prefixes(sets, threshold))
     pairs = prefixes.distinct_pairs(prefixes.candidate_pairs(*postings, threshold))
     scored = similarity.jaccard_scores(similarity.set_overlap(pairs, *similarity.split_sides(sets)))
-    copies = similarity.split_sides(similarity.other_copies(records, sets))
-    return similarity.unfold_copies(
-        scored.select("rid1", "rid2", "n_common", "n_union", "sim"), *copies
-    )
+    copies = similarity.split_sides(similarity.copy_blocks(records, sets))
+    unfolded = similarity.unfold_copies(scored, *copies)
+    return unfolded.select("rid1", "rid2", "n_common", "n_union", "sim")
 
 
 def best_matches(records: DataFrame, threshold: float) -> DataFrame:
@@ -58,9 +57,9 @@ def best_matches(records: DataFrame, threshold: float) -> DataFrame:
         F.max("sim").alias("sim"),
         F.sum("copies2").alias("n_matches"),
     )
-    first_side = _all_copies(records, sets).where(F.col("side") == 1)
+    first_side = similarity.set_members(records, sets).where(F.col("side") == 1)
     linked = attach(first_side, best, ["rid"]).fillna(0, "n_matches")
-    return linked.select(F.col("copy").alias("rid1"), "rid2", "sim", "n_matches")
+    return linked.select(F.col("member").alias("rid1"), "rid2", "sim", "n_matches")
 
 
 def threshold_profile(records: DataFrame, percentages: Sequence[int]) -> DataFrame:
@@ -100,11 +99,11 @@ def record_groups(records: DataFrame, threshold: float) -> DataFrame:
     )
     grouped = attach(linked, groups, ["component"]).select("node.*", "least", "size")
     # Copies of a set without any match are not linked to each other: each stands alone.
-    return attach(_all_copies(records, sets), grouped, ["side", "rid"]).select(
+    return attach(similarity.set_members(records, sets), grouped, ["side", "rid"]).select(
         "side",
-        F.col("copy").alias("rid"),
+        F.col("member").alias("rid"),
         F.coalesce("least.side", "side").alias("group_side"),
-        F.coalesce("least.rid", "copy").alias("group_rid"),
+        F.coalesce("least.rid", "member").alias("group_rid"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
@@ -114,9 +113,3 @@ def frequent_token_sets(records: DataFrame, min_records: int, min_share: Fractio
     sets = similarity.distinct_sets(records)
     n_records = sets.agg(F.sum("copies")).first()[0] or 0
     return frequent_combinations(sets, max(min_records, math.ceil(n_records * min_share)))
-
-
-def _all_copies(records: DataFrame, sets: DataFrame) -> DataFrame:
-    """``side, rid, copy``: every record, under the id of the distinct set that stands for it."""
-    originals = sets.select("side", "rid", F.col("rid").alias("copy"))
-    return originals.union(similarity.other_copies(records, sets))

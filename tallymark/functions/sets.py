@@ -21,17 +21,26 @@ def set_digest(token_set: Column) -> Column:
 
 
 def set_bitmap(token_set: Column) -> Column:
-    """64 bits, of which every token flips one.
+    """128 bits, as a struct of two words, of which every token flips one."""
 
-    Shared tokens cancel when two bitmaps are compared, so these differ in no more bits than their
-    sets differ in tokens (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
-    """
-    one = F.lit(1).cast("long")
+    def word(number: int) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            in_word = (F.pmod(F.hash(token), 2) == number).cast("long")
+            place = F.shiftrightunsigned(F.hash(token), 26)
+            return bits.bitwiseXOR(F.call_function("shiftleft", in_word, place))
+
+        return F.aggregate(token_set, F.lit(0).cast("long"), flip)
+
+    return F.struct(word(0).alias("low"), word(1).alias("high"))
 
-    def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(F.hash(token), 64)))
 
-    return F.aggregate(token_set, F.lit(0).cast("long"), flip)
+def bitmap_distance(first: Column, second: Column) -> Column:
+    """A lower bound on the tokens that only one of two sets holds.
+
+    Shared tokens flip the same bits in both bitmaps and cancel (Sandes, Teodoro and Melo, 2020).
+    """
+    low, high = (F.bit_count(first[word].bitwiseXOR(second[word])) for word in ("low", "high"))
+    return low + high
 
 
 def least_similarity(threshold: float) -> int:

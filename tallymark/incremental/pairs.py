@@ -23,7 +23,10 @@ RECORDS = Table(
 SIMILAR_PAIRS = Table("similar_pairs", "rid1 bigint, rid2 bigint, sim double", key=("rid1", "rid2"))
 SETS = Table("sets", "side int, rid binary, tokens array<string>")
 TOKEN_ORDER = Table("token_order", "token string, first_commit int, freq bigint")
-POSTINGS = Table("postings", "token string, side int, rid binary, n int, pos int, bitmap bigint")
+POSTINGS = Table(
+    "postings",
+    "token string, side int, rid binary, n int, pos int, bitmap struct<low: bigint, high: bigint>",
+)
 
 
 def upsert_records(commit: Commit, records: DataFrame, threshold: float) -> None:

@@ -73,7 +73,8 @@ def upsert_grades(
     """
 
     def upsert_lines(commit: Commit, results: DataFrame) -> None:
-        grades.upsert_grades(commit, results.withColumnRenamed("line_no", "seq"))
+        last = latest_per_key(results, grades.CURRENT_GRADES.key, "line_no")
+        commit.write(grades.CURRENT_GRADES, last.withColumnRenamed("line_no", "seq"))
 
     store = Store(spark, store_path)
     _start_from(store, history, grades.upsert_grades)

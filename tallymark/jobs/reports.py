@@ -73,7 +73,8 @@ def jaccard_join(
     require_absent(spark, output_path)
     first = readers.read_token_sets(spark, first_path, 1, drop_malformed=drop_malformed)
     second = readers.read_token_sets(spark, second_path, 2, drop_malformed=drop_malformed)
-    pairs = similarity.jaccard_join(first, second, threshold)
+    records = materialize(similarity.tagged_union(first, second))
+    pairs = similarity.jaccard_join(*similarity.split_sides(records), threshold)
     return _report(pairs, writers.write_similar_pairs, output_path)
 
 

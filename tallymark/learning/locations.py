@@ -22,7 +22,7 @@ _UNSEEN_CHECKINS = 3
 
 
 def recommend_locations(
-    checkins: DataFrame, before: date, k: int, neighbours: int = 30
+    checkins: DataFrame, before: date, k: int, neighbours: int = 20
 ) -> DataFrame:
     """``user_id, rank, loc_id, score``: ``k`` locations that the user had not visited ``before``.
 
@@ -35,20 +35,17 @@ def recommend_locations(
     closeness = share_of_group(_successions(training), ["loc_id"], "n", "closeness")
     model = top_k_per_group(closeness, ["loc_id"], [F.desc("n"), "other"], neighbours)
 
-    votes = visits.join(materialize(model.select("loc_id", "other", "closeness")), "loc_id")
-    scores = votes.groupBy("user_id", F.col("other").alias("loc_id")).agg(
-        _stable_sum(F.log1p("n") * F.col("closeness")).alias("score")
+    votes = visits.join(materialize(model.select("loc_id", "other", "closeness")), "loc_id").select(
+        "user_id", F.col("other").alias("loc_id"), (F.log1p("n") * F.col("closeness")).alias("vote")
     )
+    learned = materialize(_best_unvisited(votes, visits, _stable_sum(F.col("vote")), k))
 
-    def best_unvisited(scored: DataFrame) -> DataFrame:
-        unvisited = scored.join(visits, ["user_id", "loc_id"], "left_anti")
-        return top_k_per_group(unvisited, ["user_id"], [F.desc("score"), "loc_id"], k)
-
-    learned = materialize(best_unvisited(scores))
-    short_of_k = visits.join(learned.where(F.col("rank") == k), "user_id", "left_anti")
-    filled = learned.drop("rank").unionByName(_popular_locations(visits, short_of_k, k))
-    once = filled.groupBy("user_id", "loc_id").agg(F.max("score").alias("score"))
-    return best_unvisited(once).select("user_id", "rank", "loc_id", "score")
+    served = learned.where(F.col("rank") == k).select("user_id")
+    own_visits = visits.join(served, "user_id", "left_anti")
+    so_far = learned.join(served, "user_id", "left_anti").select("user_id", "loc_id", "score")
+    fallback = _popular_locations(visits, own_visits, k).union(so_far)
+    filled = _best_unvisited(fallback, own_visits, F.max("vote"), k)
+    return learned.join(served, "user_id", "left_semi").union(filled)
 
 
 def predict_next_location(checkins: DataFrame) -> DataFrame:
@@ -113,6 +110,16 @@ def user_time_segments(
     return model.transform(profiles).select("user_id", "n_checkins", segment.alias("segment"))
 
 
+def _best_unvisited(votes: DataFrame, visits: DataFrame, score: Column, k: int) -> DataFrame:
+    """Aggregate the votes into a ``score`` and keep each user's ``k`` best new locations."""
+    # A visit is a veto within the same aggregation, which saves joining the scores to the visits.
+    ballots = votes.unionByName(visits, allowMissingColumns=True).groupBy("user_id", "loc_id")
+    scores = ballots.agg(score.alias("score"), F.count("n").alias("vetoes"))
+    unvisited = scores.where(F.col("vetoes") == 0)
+    best = top_k_per_group(unvisited, ["user_id"], [F.desc("score"), "loc_id"], k)
+    return best.select("user_id", "rank", "loc_id", "score")
+
+
 def _successions(checkins: DataFrame) -> DataFrame:
     """``loc_id, other, n``: the users who checked in at one right after the other, in any order."""
     steps = with_previous(checkins, ["user_id"], ["check_in_time", "seq"], ["loc_id"])
@@ -131,7 +138,7 @@ def _popular_locations(visits: DataFrame, own_visits: DataFrame, k: int) -> Data
     on_page = F.sequence("page", F.least("depth", F.col("page") + (TILE_ROWS - 1)))
     places = spread_by(pages, "user_id", "page").select("user_id", F.explode(on_page).alias("pos"))
     listed = attach(places, chart, ["pos"], "inner")
-    return listed.select("user_id", "loc_id", (-1 / F.col("users")).alias("score"))
+    return listed.select("user_id", "loc_id", (-1 / F.col("users")).alias("vote"))
 
 
 def _cautious_shares(steps: DataFrame, given: str, name: str) -> DataFrame:

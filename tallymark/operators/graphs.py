@@ -7,10 +7,14 @@ iteration. Neighbours are only ever aggregated, never listed, so a hub is no pro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.joins import attach
+from tallymark.functions.numbers import ceil_div
+from tallymark.operators.joins import attach, spread_by
 from tallymark.sources.scratch import materialize, materialize_measured
 from tallymark.validation import require_count
 
+# About this many of a hub's edges stay together in one partition.
+BUNDLE_EDGES = 10_000
+
 
 def both_directions(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Each edge as given and reversed, from one pass over the edges."""
@@ -71,17 +75,36 @@ def pagerank(
     """
     require_count("iterations", iterations)
     nodes, n_nodes = materialize_measured(nodes.select("node").distinct(), F.count("*"))
-    edges = materialize(edges.select(F.col("src").alias("node"), "dst", "share"))
+    # The cache keeps the edges partitioned for every join; the table behind it makes that safe.
+    edges = spread_by(materialize(_in_bundles(materialize(edges))), "node", "bundle").persist()
+    bundles = F.explode(F.sequence(F.lit(0), F.col("bundles") - 1))
     senders, score = edges, F.lit(1 / max(n_nodes, 1))
-    for _ in range(iterations):
-        sums = senders.groupBy("dst").agg(F.sum(F.col("share") * score)).toDF("node", "received")
-        received, along_edges = materialize_measured(sums, F.sum("received"))
-        even_part = (1 - damping * (along_edges or 0.0)) / max(n_nodes, 1)
-        score = even_part + damping * F.coalesce("received", F.lit(0.0))
-        senders = edges.join(received, "node", "left")
+    try:
+        for _ in range(iterations):
+            sums = senders.groupBy("dst", "dst_bundles").agg(F.sum(F.col("share") * score))
+            sums = sums.toDF("node", "bundles", "received")
+            received, along_edges = materialize_measured(sums, F.sum("received"))
+            even_part = (1 - damping * (along_edges or 0.0)) / max(n_nodes, 1)
+            score = even_part + damping * F.coalesce("received", F.lit(0.0))
+            senders = edges.join(received.withColumn("bundle", bundles), ["node", "bundle"], "left")
+    finally:
+        edges.unpersist()
     return nodes.join(received, "node", "left").select("node", score.alias("score"))
 
 
+def _in_bundles(edges: DataFrame) -> DataFrame:
+    """Deal each node's outgoing edges into bundles, and note how many its destinations have."""
+    counts = edges.groupBy("src").agg(ceil_div(F.count("*"), BUNDLE_EDGES).alias("bundles"))
+    sized = attach(attach(edges, counts, ["src"]), counts.toDF("dst", "dst_bundles"), ["dst"])
+    return sized.fillna(1, "dst_bundles").select(
+        F.col("src").alias("node"),
+        F.pmod(F.xxhash64("dst"), "bundles").alias("bundle"),
+        "dst",
+        "dst_bundles",
+        "share",
+    )
+
+
 def core_nodes(edges: DataFrame, min_degree: int) -> DataFrame:
     """The ``node``s that keep ``min_degree`` neighbours when all others are peeled away.
 

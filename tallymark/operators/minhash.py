@@ -34,8 +34,8 @@ def approx_jaccard_join(
     buckets = materialize(_buckets(sets, bands, width))
     candidates = candidate_pairs(*similarity.split_sides(buckets), threshold)
     matches = similarity.verify(candidates, *similarity.split_sides(sets), threshold)
-    copies = similarity.split_sides(similarity.other_copies(records, sets))
-    return similarity.unfold_copies(matches.select("rid1", "rid2", "sim"), *copies)
+    copies = similarity.split_sides(similarity.copy_blocks(records, sets))
+    return similarity.unfold_copies(matches, *copies).select("rid1", "rid2", "sim")
 
 
 def banding(threshold: float, miss_rate: float) -> tuple[int, int]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import floor_div
-from tallymark.functions.sets import could_match, prefix_length, set_bitmap
+from tallymark.functions.sets import bitmap_distance, could_match, prefix_length, set_bitmap
 from tallymark.operators.joins import attach, suffixed, tiled_join
 from tallymark.operators.ranking import Order
 
@@ -81,7 +81,7 @@ def prune_by_position(candidates: DataFrame, threshold: float) -> DataFrame:
 def prune_by_bitmap(candidates: DataFrame, threshold: float) -> DataFrame:
     """Drop candidates whose bitmaps prove that they differ in too many tokens."""
     n1, n2 = F.col("n1"), F.col("n2")
-    differing = F.bit_count(F.col("bitmap1").bitwiseXOR(F.col("bitmap2")))
+    differing = bitmap_distance(F.col("bitmap1"), F.col("bitmap2"))
     return candidates.where(could_match(n1, n2, floor_div(n1 + n2 - differing, 2), threshold))
 
 

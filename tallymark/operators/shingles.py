@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import shingle_count, shingles
+from tallymark.operators.grouped import sum_by_key
 from tallymark.operators.joins import attach, spread_by, suffixed, tiled_join
 from tallymark.sources.scratch import materialize
 
@@ -17,16 +18,8 @@ BROADCAST_SHINGLES = 200_000
 
 
 def char_shingles(texts: DataFrame, k: int = 2) -> DataFrame:
-    """``id, total, shingle, n``: how often each shingle occurs among the text's ``total``.
-
-    The texts are shuffled instead of their far larger shingles, and stay partitioned by ``id``.
-    """
-    text = F.col("text")
-    positions = spread_by(texts.select("id", "text"), "id").select(
-        "id", shingle_count(text, k).alias("total"), "text"
-    )
-    positions = positions.select("id", "total", F.explode(shingles(text, k)).alias("shingle"))
-    return positions.groupBy("id", "total", "shingle").agg(F.count("*").alias("n"))
+    """``id, total, shingle, n``: how often each shingle occurs among the text's ``total``."""
+    return sum_by_key([_occurrences(texts, k)], ["id", "total", "shingle"])
 
 
 def shingle_overlap(left: DataFrame, right: DataFrame, *, small_right: bool = False) -> DataFrame:
@@ -46,7 +39,7 @@ def shingle_overlap(left: DataFrame, right: DataFrame, *, small_right: bool = Fa
 def shingle_match(left: DataFrame, right: DataFrame, k: int = 2) -> DataFrame:
     """``id1, id2, same, nosame`` for every left and right text that share a shingle."""
     overlaps = shingle_overlap(
-        char_shingles(left, k), char_shingles(right, k), small_right=_is_small(right, k)
+        _occurrences(left, k), char_shingles(right, k), small_right=_is_small(right, k)
     )
     nosame = F.col("total1") * F.col("total2") - F.col("same")
     return overlaps.select("id1", "id2", "same", nosame.alias("nosame"))
@@ -66,7 +59,7 @@ def shingle_match_pairs(
 ) -> DataFrame:
     """Add ``same`` and ``nosame`` to requests ``id1, id2``; both are 0 if a text is missing."""
     ids = ["id1", "id2"]
-    texts = pairs.select(ids).distinct()
+    texts = spread_by(pairs.select(ids), *ids).distinct()
     for end, side in ((1, left), (2, right)):
         long_enough = side.select("id", "text").where(F.length("text") >= k)
         texts = texts.join(suffixed(long_enough, end), f"id{end}")
@@ -89,6 +82,14 @@ def shingle_match_pairs(
     return attach(pairs, scores, ids).fillna(0, ["same", "nosame"])
 
 
+def _occurrences(texts: DataFrame, k: int) -> DataFrame:
+    """One row per shingle position. The texts are shuffled instead of their far larger shingles."""
+    text = F.col("text")
+    sized = spread_by(texts.select("id", "text"), "id").withColumn("total", shingle_count(text, k))
+    shingle = F.explode(shingles(text, k)).alias("shingle")
+    return sized.select("id", "total", shingle, F.lit(1).alias("n"))
+
+
 def _is_small(texts: DataFrame, k: int) -> bool:
     total = texts.agg(F.sum(shingle_count(F.col("text"), k))).first()[0]
     return (total or 0) <= BROADCAST_SHINGLES

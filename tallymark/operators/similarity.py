@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.numbers import rounded_ratio
+from tallymark.functions.numbers import ceil_div, floor_div, rounded_ratio
 from tallymark.functions.sets import as_set, set_digest
 from tallymark.operators import prefixes
-from tallymark.operators.joins import suffixed, tiled_join
+from tallymark.operators.joins import TILE_ROWS, spread_by, suffixed
 from tallymark.sources.scratch import materialize
 from tallymark.validation import require_threshold
 
@@ -31,8 +31,9 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     require_threshold(threshold)
     records = tagged_union(left, right)
     sets = distinct_sets(records)
-    matches = similar_sets_across(sets, threshold).select("rid1", "rid2", "sim")
-    return unfold_copies(matches, *split_sides(other_copies(records, sets)))
+    matches = similar_sets_across(sets, threshold)
+    pairs = unfold_copies(matches, *split_sides(copy_blocks(records, sets)))
+    return pairs.select("rid1", "rid2", "sim")
 
 
 def jaccard_self_join(records: DataFrame, threshold: float) -> DataFrame:
@@ -40,15 +41,17 @@ def jaccard_self_join(records: DataFrame, threshold: float) -> DataFrame:
     require_threshold(threshold)
     sets = distinct_sets(records)
     different = similar_sets_within(sets, threshold).select(
-        "side", "rid1", "rid2", "n_common", "sim", F.lit(False).alias("equal")
+        "side", "rid1", "rid2", "copies1", "copies2", "n_common", "n_union", "sim"
     )
-    repeated = sets.where((F.col("copies") > 1) & (F.size("tokens") > 0))
-    equal = repeated.select("side", "rid", "rid", F.size("tokens"), F.lit(1.0), F.lit(True))
-    copies = other_copies(records, sets)
+    size = F.size("tokens")
+    repeated = sets.where((F.col("copies") > 1) & (size > 0))
+    equal = repeated.select("side", "rid", "rid", "copies", "copies", size, size, F.lit(1.0))
+    copies = copy_blocks(records, sets)
     pairs = unfold_copies(different.union(equal), copies, copies, ["side"])
     # Unfolding a set against itself yields each pair of its copies in both directions.
-    once = pairs.where(~F.col("equal") | (F.col("rid1") < F.col("rid2"))).drop("equal")
-    return once.withColumns({"rid1": F.least("rid1", "rid2"), "rid2": F.greatest("rid1", "rid2")})
+    once = pairs.where((F.col("n_common") < F.col("n_union")) | (F.col("rid1") < F.col("rid2")))
+    lesser, greater = F.least("rid1", "rid2"), F.greatest("rid1", "rid2")
+    return once.select("side", lesser.alias("rid1"), greater.alias("rid2"), "n_common", "sim")
 
 
 def tagged_union(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -73,13 +76,23 @@ def distinct_sets(records: DataFrame) -> DataFrame:
     return materialize(by_set.agg(F.min("rid").alias("rid"), F.count("*").alias("copies")))
 
 
-def other_copies(records: DataFrame, sets: DataFrame) -> DataFrame:
-    """``side, rid, copy``: the further records that each of :func:`distinct_sets` stands for."""
+def copy_blocks(records: DataFrame, sets: DataFrame) -> DataFrame:
+    """``side, rid, block, members``: the record ids behind each set that has several copies.
+
+    The ids are dealt into numbered blocks of about ``TILE_ROWS``, however many there are.
+    """
     digest = set_digest(as_set(F.col("tokens"))).alias("digest")
-    repeated = sets.where(F.col("copies") > 1).select("side", digest, "rid")
-    members = records.select("side", digest, F.col("rid").alias("copy"))
-    others = members.join(repeated, ["side", "digest"]).where(F.col("copy") != F.col("rid"))
-    return materialize(others.select("side", "rid", "copy").distinct())
+    repeated = sets.where(F.col("copies") > 1).select("side", digest, "rid", "copies")
+    members = records.select("side", digest, F.col("rid").alias("member"))
+    block = F.pmod(F.xxhash64("member"), ceil_div(F.col("copies"), TILE_ROWS)).alias("block")
+    blocks = members.join(repeated, ["side", "digest"]).groupBy("side", "rid", block)
+    return materialize(blocks.agg(F.collect_set("member").alias("members")))
+
+
+def set_members(records: DataFrame, sets: DataFrame) -> DataFrame:
+    """``side, rid, member``: every record, under the distinct set that stands for it."""
+    single = sets.where(F.col("copies") == 1).select("side", "rid", F.col("rid").alias("member"))
+    return single.union(copy_blocks(records, sets).select("side", "rid", F.explode("members")))
 
 
 def set_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
@@ -121,8 +134,10 @@ def set_overlap(
     """Add ``n_common`` and ``n_union`` of the two sets, and their other columns with a suffix."""
     for end, sets in ((1, left), (2, right)):
         pairs = pairs.join(suffixed(sets, end, within), [*within, f"rid{end}"])
+    # As a generator, the intersection is computed once; filters would copy a plain expression.
+    n_common = F.explode(F.array(F.size(F.array_intersect("tokens1", "tokens2"))))
     return (
-        pairs.withColumn("n_common", F.size(F.array_intersect("tokens1", "tokens2")))
+        pairs.withColumn("n_common", n_common)
         .withColumn("n_union", F.size("tokens1") + F.size("tokens2") - F.col("n_common"))
         .drop("tokens1", "tokens2")
     )
@@ -141,9 +156,18 @@ def filter_similar(scored: DataFrame, threshold: float) -> DataFrame:
 def unfold_copies(
     pairs: DataFrame, left: DataFrame, right: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Repeat each pair of sets for every combination of their :func:`other_copies`."""
-    pairs = materialize(pairs)
-    for rid, copies in (("rid1", left), ("rid2", right)):
-        repeats = tiled_join(pairs, copies.withColumnRenamed("rid", rid), [*within, rid])
-        pairs = pairs.unionByName(repeats.drop(rid).withColumnRenamed("copy", rid))
-    return pairs
+    """Turn pairs of distinct sets into the pairs of their records, given their copy blocks.
+
+    The combinations of blocks are spread first, so all tasks share the pairs of two crowds.
+    """
+    for end in (1, 2):
+        last_block = floor_div(F.col(f"copies{end}") - 1, TILE_ROWS)
+        pairs = pairs.withColumn(f"block{end}", F.explode(F.sequence(F.lit(0), last_block)))
+    pairs = spread_by(pairs, "rid1", "block1", "rid2", "block2")
+    for end, blocks in ((1, left), (2, right)):
+        keys = [*within, f"rid{end}", f"block{end}"]
+        pairs = pairs.join(suffixed(blocks, end, within), keys, "left")
+    for end in (1, 2):
+        members = F.coalesce(f"members{end}", F.array(f"rid{end}"))
+        pairs = pairs.withColumn(f"rid{end}", F.explode(members))
+    return pairs.drop("block1", "block2", "members1", "members2", "copies1", "copies2")

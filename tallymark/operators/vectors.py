@@ -62,8 +62,9 @@ def nearest_neighbours(
         points = points / np.linalg.norm(points, axis=1, keepdims=True).clip(min=1e-300)
         cosines = (points @ points.T).round(6)
         np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(k, len(ids) - 1)]
-        rows, columns = np.arange(len(ids)).repeat(best.shape[1]), best.ravel()
+        kept = min(k, len(ids) - 1)
+        rows = np.arange(len(ids)).repeat(kept)
+        columns = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
         found = {"id": ids[rows], "neighbour": ids[columns], "cosine": cosines[rows, columns]}
         return pd.DataFrame(found)
 

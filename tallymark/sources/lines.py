@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.operators.ranking import number_across_blocks
+from tallymark.sources.scans import on_all_cores
 
 Paths = str | Sequence[str]
 
@@ -23,7 +24,7 @@ def read_lines(spark: SparkSession, paths: Paths, *, numbered: bool = False) ->
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if all(path.rstrip("/").endswith(".parquet") for path in paths):
-        return spark.read.parquet(*paths)
+        return on_all_cores(spark.read.parquet(*paths), paths, key="line_no")
     text = spark.read.text(paths, recursiveFileLookup=True)
     raw_line = F.col("value").alias("raw_line")
     if not numbered:

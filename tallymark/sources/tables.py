@@ -4,8 +4,11 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymark.sources.scans import on_all_cores
+
 _LINES = "line_no bigint, raw_line string"
 
+# The first column of each table is its id.
 SCHEMAS = {
     "checkins": "seq bigint, user_id string, loc_id string, check_in_time timestamp_ntz",
     "headlines": "headline_id bigint, pub_date string, headline string",
@@ -29,4 +32,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    scan = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return on_all_cores(scan, [path], key=scan.columns[0])
