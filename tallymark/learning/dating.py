@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.numbers import MILLION
 from tallymark.operators.joins import attach
 from tallymark.operators.terms import distinct_terms, term_counts, tokenize_by_period
+from tallymark.sources.scratch import materialize
 
 # Each term is smoothed with this many occurrences, dealt over the years like all terms together.
 _SMOOTHING = 10.0
@@ -33,7 +34,7 @@ def predict_headline_year(
 
 def train_year_model(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
     """``term, evidence``: by how much the term raises the log odds of each year that it was in."""
-    counts = term_counts(corpus, stopwords)
+    counts = materialize(term_counts(corpus, stopwords))
     volumes = _share_of_all(counts.groupBy("period").agg(F.sum("tf").alias("share")))
     lift = F.log1p(F.col("tf") / (_SMOOTHING * F.col("share")))
     weights = attach(counts, volumes, ["period"]).select("term", _evidence(lift))
@@ -51,7 +52,8 @@ def apply_year_model(model: DataFrame, corpus: DataFrame) -> DataFrame:
         "headline_id", "period", F.inline_outer("evidence")
     )
     odds = evidence.groupBy("headline_id", "period", "year").agg(F.sum("weight").alias("odds"))
-    likeliest = F.min_by("year", F.struct(-F.col("odds"), "year"))
+    # Unknown terms leave a row without a year, which must not compete.
+    likeliest = F.min_by("year", F.when(F.col("year").isNotNull(), F.struct(-F.col("odds"), "year")))
     return odds.groupBy("headline_id", "period").agg(likeliest.alias("predicted_period"))
 
 

@@ -13,7 +13,7 @@ from tallymark.operators.graphs import both_directions
 from tallymark.operators.grouped import pair_counts, share_of_group
 from tallymark.operators.joins import TILE_ROWS, attach, spread_by
 from tallymark.operators.ranking import position_in_group, top_k_per_group, with_previous
-from tallymark.sources.scratch import materialize, materialize_measured
+from tallymark.sources.scratch import materialize
 
 # How much the moves of all users from the last location count against the user's own habits.
 _MOVE_WEIGHT = 2.0
@@ -97,12 +97,13 @@ def user_time_segments(
     users = known.groupBy("user_id").agg(
         F.count("*").alias("n_checkins"), array_to_vector(F.array(*shares)).alias("features")
     )
-    active = users.where(F.col("n_checkins") >= min_checkins)
-    profiles, n_users = materialize_measured(active, F.count("*"))
-    if not n_users:
+    profiles = materialize(users.where(F.col("n_checkins") >= min_checkins))
+    # MLlib fails unless it finds k distinct starting points; each initial step adds at least one.
+    k = profiles.select("features").distinct().limit(segments).count()
+    if k < 2:
         return profiles.select("user_id", "n_checkins", F.lit(0).alias("segment"))
 
-    fits = [KMeans(k=segments, seed=seed, tol=1e-3).fit(profiles) for seed in range(starts)]
+    fits = [KMeans(k=k, initSteps=k, tol=1e-3, seed=seed).fit(profiles) for seed in range(starts)]
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     peaks = [centre.argmax() for centre in model.clusterCenters()]
     by_peak = sorted(range(len(peaks)), key=peaks.__getitem__)
