@@ -49,8 +49,8 @@ def frequent_terms(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
 
     Every term with 1/500 of the year's occurrences is reported, and none with under 1/1000.
     """
-    most_reported = int(2 / _FREQUENT_SHARE)
-    top = F.call_function("approx_top_k", F.col("term"), F.lit(most_reported), F.lit(_TRACKED_TERMS))
+    most_reported = F.lit(int(2 / _FREQUENT_SHARE))
+    top = F.call_function("approx_top_k", F.col("term"), most_reported, F.lit(_TRACKED_TERMS))
     years = _yearly_terms(headlines, stopwords).groupBy("period")
     summaries = years.agg(top.alias("top"), F.count("*").alias("total_tf"))
     counts = summaries.select("period", F.inline("top").alias("term", "approx_tf"), "total_tf")

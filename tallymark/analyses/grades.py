@@ -113,10 +113,26 @@ def adjusted_course_averages(grades: DataFrame, iterations: int) -> DataFrame:
     """Each course's plain mean, and its level once the strength of its students is taken out."""
     results = materialize(current_grades(grades).drop("seq"))
     levels, _ = additive_effects(results, "course", "student", "grade", iterations)
-    plain = results.groupBy("course").agg(F.count("*").alias("n"), F.avg("grade").alias("avg_grade"))
+    by_course = results.groupBy("course")
+    plain = by_course.agg(F.count("*").alias("n"), F.avg("grade").alias("avg_grade"))
     return plain.join(levels.withColumnRenamed("effect", "adjusted_avg"), "course")
 
 
+def course_regrades(grades: DataFrame) -> DataFrame:
+    """Per course: how many students' grades ended above or below their first, and by how much."""
+    named = usable_grades(grades).where(F.col("student").isNotNull())
+    results = named.groupBy("student", "course").agg(
+        (F.max_by("grade", "seq") - F.min_by("grade", "seq")).alias("change")
+    )
+    change = F.col("change")
+    return results.groupBy("course").agg(
+        F.count("*").alias("n_students"),
+        F.count_if(change > 0).alias("n_raised"),
+        F.count_if(change < 0).alias("n_lowered"),
+        F.avg(F.when(change != 0, change)).alias("avg_change"),
+    )
+
+
 def reconcile_grades(grades: DataFrame, transcripts: DataFrame) -> DataFrame:
     """The results that only the flat rows or only the transcripts hold.
 

@@ -52,6 +52,22 @@ def top_terms(
     return terms.heaviest_terms(term_weights(headlines, stopwords, period_of), k)
 
 
+def top_phrases(headlines: DataFrame, stopwords: DataFrame, k: int) -> DataFrame:
+    """``period, phrase, weight, rank``: like :func:`top_terms`, for two words in a row.
+
+    Names often consist of words that are unremarkable alone. Neither word may be a stop word.
+    """
+    corpus = dated_corpus(headlines)
+    with_next = F.arrays_zip("tokens", F.slice("tokens", 2, F.array_size("tokens")))
+    pairs = corpus.select("period", F.inline(F.array_distinct(with_next)).alias("word", "next"))
+    pairs = pairs.where(F.col("next").isNotNull())
+    for word in ("word", "next"):
+        pairs = pairs.join(stopwords, F.col(word) == F.col("term"), "left_anti")
+    counts = terms.term_frequency(pairs.withColumn("term", F.concat_ws(" ", "word", "next")))
+    best = terms.heaviest_terms(terms.tfidf_weights(counts, corpus), k)
+    return best.withColumnRenamed("term", "phrase")
+
+
 def term_count_maps(
     headlines: DataFrame, stopwords: DataFrame, largest_map: int = LARGEST_MAP
 ) -> DataFrame:
@@ -75,7 +91,7 @@ def term_count_maps(
 
 
 def term_period_spread(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Per term: in how many of all years it occurs, from when to when, and in how many headlines."""
+    """Per term: how many years and headlines hold it, and its first and last year."""
     corpus = dated_corpus(headlines)
     spread = terms.period_frequency(terms.term_counts(corpus, stopwords))
     spread = terms.attach_period_count(spread, corpus).withColumnRenamed("tf", "n_headlines")
@@ -84,6 +100,28 @@ def term_period_spread(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
     )
 
 
+def stopword_audit(headlines: DataFrame, stopwords: DataFrame, one_in: int) -> DataFrame:
+    """``term, status, n_headlines``: how well the stop-word list fits the dated headlines.
+
+    A listed word is ``used`` or ``unused``. An unlisted one is a ``candidate`` if it occurs in
+    every year and in at least one of ``one_in`` headlines.
+    """
+    corpus = dated_corpus(headlines)
+    words = terms.period_frequency(terms.term_frequency(terms.distinct_terms(corpus)))
+    listed = stopwords.select("term", F.lit(True).alias("listed")).distinct()
+    everywhere = F.col("term_periods") == terms.period_count(corpus).scalar()
+    common = F.col("tf") * one_in >= corpus.agg(F.count("*")).scalar()
+    status = (
+        F.when(F.col("tf").isNull(), "unused")
+        .when(F.col("listed"), "used")
+        .when(everywhere & common, "candidate")
+    )
+    audit = words.join(listed, "term", "full").select(
+        "term", status.alias("status"), F.coalesce("tf", F.lit(0)).alias("n_headlines")
+    )
+    return audit.where(F.col("status").isNotNull())
+
+
 def term_pair_counts(index: DataFrame, weight: Column | int = 1) -> DataFrame:
     """``term, other_term, n``: the total ``weight`` of the headlines that hold both terms.
 

@@ -57,12 +57,13 @@ def monthly_checkin_probability(checkins: DataFrame) -> DataFrame:
 
     def month_before(value: str, *key: str) -> Column:
         # These windows hold one row per calendar month, however busy the user is.
-        by_month = Window.partitionBy(*key).orderBy("month_start")
-        adjacent = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
-        return F.when(adjacent, F.lag(value).over(by_month))
+        in_order = Window.partitionBy(*key).orderBy("month_start")
+        adjacent = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
+        return F.when(adjacent, F.lag(value).over(in_order))
 
     month = month_start(F.col("check_in_time")).alias("month_start")
-    counts = timed_checkins(checkins).groupBy("user_id", "loc_id", month).agg(F.count("*").alias("n"))
+    by_month = timed_checkins(checkins).groupBy("user_id", "loc_id", month)
+    counts = by_month.agg(F.count("*").alias("n"))
     totals = counts.groupBy("user_id", "month_start").agg(F.sum("n").alias("total"))
     months = attach(
         counts.withColumn("prev_n", month_before("n", "user_id", "loc_id")),
@@ -76,6 +77,20 @@ def monthly_checkin_probability(checkins: DataFrame) -> DataFrame:
     )
 
 
+def returning_visitors(checkins: DataFrame) -> DataFrame:
+    """Each location's distinct visitors per month: all, first-time, and kept from last month."""
+    month = F.col("month_start")
+    months = timed_checkins(checkins).withColumn("month_start", month_start(F.col("check_in_time")))
+    # A list holds each calendar month once, however often the user came.
+    stays = months.groupBy("loc_id", "user_id").agg(F.collect_set(month).alias("months"))
+    by_month = stays.withColumn("month_start", F.explode("months")).groupBy("loc_id", month)
+    return by_month.agg(
+        F.count("*").alias("n_visitors"),
+        F.count_if(month == F.array_min("months")).alias("n_new"),
+        F.count_if(F.array_contains("months", F.add_months(month, -1))).alias("n_retained"),
+    )
+
+
 def user_visit_profiles(checkins: DataFrame) -> DataFrame:
     """Per user: activity, the favourite location and the entropy of the visits, in bits."""
     n, total = F.col("n"), F.col("n_checkins")

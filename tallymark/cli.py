@@ -92,7 +92,7 @@ def _checked(convert: Callable[[str], float]) -> Callable[[str], float]:
     return checked
 
 
-_COUNT = _checked(lambda text: require_count("it", int(text)))
+_COUNT = _checked(lambda text: require_count("the value", int(text)))
 _THRESHOLD = _checked(lambda text: require_threshold(float(text)))
 
 _ARGUMENTS = {

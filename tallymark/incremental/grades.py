@@ -49,7 +49,8 @@ def add_transcripts(commit: Commit, transcripts: DataFrame) -> None:
     added = by_course.agg(F.count("grade").alias("n_grades"), F.sum("grade").alias("grade_sum"))
     stored = commit.read(COURSE_AVERAGES, among=added.select("course"))
     sums = sum_by_key([stored.drop("avg_grade"), added], ["course"])
-    commit.write(COURSE_AVERAGES, sums.withColumn("avg_grade", F.try_divide("grade_sum", "n_grades")))
+    means = sums.withColumn("avg_grade", F.try_divide("grade_sum", "n_grades"))
+    commit.write(COURSE_AVERAGES, means)
 
 
 def update_leaders(commit: Commit, grades: DataFrame, k: int) -> None:
@@ -59,5 +60,6 @@ def update_leaders(commit: Commit, grades: DataFrame, k: int) -> None:
     """
     superseded = commit.read(CURRENT_GRADES, among=grades.select(*CURRENT_GRADES.key))
     courses = upsert_grades(commit, grades.unionByName(superseded)).select("course")
-    leaders = top_k_per_group(commit.read(CURRENT_GRADES, among=courses), ["course"], best_first(), k)
+    contenders = commit.read(CURRENT_GRADES, among=courses)
+    leaders = top_k_per_group(contenders, ["course"], best_first(), k)
     commit.write(COURSE_LEADERS, leaders, delete=commit.read(COURSE_LEADERS, among=courses))

@@ -30,14 +30,21 @@ POSTINGS = Table(
 
 
 def upsert_records(commit: Commit, records: DataFrame, threshold: float) -> None:
-    """Add or replace records ``side, rid, tokens`` so that exactly the current matches remain."""
-    delivered = similarity.distinct_records(records).withColumn("digest", set_digest(F.col("tokens")))
-    known = commit.read(RECORDS, among=records.select(*RECORDS.key))
-    changed = commit.write(RECORDS, delivered.join(known, ["side", "rid", "digest"], "left_anti"))
+    """Add or replace records ``side, rid, tokens`` so that exactly the current matches remain.
+
+    A changed record is paired with the unchanged records of the other side. Two changed records
+    are paired from side 1 only, so that no pair is found twice.
+    """
+    key = list(RECORDS.key)
+    stored, replaced = commit.read(RECORDS), commit.read(RECORDS, among=records.select(key))
+    delivered = similarity.distinct_records(records)
+    delivered = delivered.withColumn("digest", set_digest(F.col("tokens")))
+    changed = commit.write(RECORDS, delivered.join(replaced, [*key, "digest"], "left_anti"))
 
     sets = commit.write(SETS, changed.withColumn("rid", F.col("digest")).distinct())
     matches = materialize(_match_with_index(commit, sets, threshold))
-    pairs = _record_pairs(matches, changed, commit.read(RECORDS))
+    partners = stored.join(changed, key, "left_anti").union(changed.where(F.col("side") == 2))
+    pairs = _record_pairs(matches, changed, partners)
 
     first, second = (side.select("rid") for side in similarity.split_sides(changed))
     outdated = commit.read(SIMILAR_PAIRS, among=first.toDF("rid1")).union(
@@ -60,33 +67,34 @@ def _match_with_index(commit: Commit, sets: DataFrame, threshold: float) -> Data
     ordered = prefixes.order_tokens_by_frequency(
         sets, commit.read(TOKEN_ORDER), [F.desc("first_commit"), "freq", "token"]
     )
+    earlier = commit.read(POSTINGS)
     postings = commit.write(POSTINGS, prefixes.prefix_tokens(ordered, threshold))
+    index = earlier.union(postings.where(F.col("side") == 2))
 
-    def facing_other_side(df: DataFrame) -> DataFrame:
-        return df.withColumn("side", 3 - F.col("side"))
-
-    candidates = prefixes.candidate_pairs(
-        facing_other_side(postings), commit.read(POSTINGS), threshold, ["side"]
-    )
+    candidates = prefixes.candidate_pairs(_facing_other_side(postings), index, threshold, ["side"])
     candidates = prefixes.prune_by_position(candidates, threshold)
     matches = similarity.verify(
-        candidates, facing_other_side(sets), commit.read(SETS), threshold, ["side"]
+        candidates, _facing_other_side(sets), commit.read(SETS), threshold, ["side"]
     )
     # A set that came in several batches is in the index once for each.
     once = matches.select("side", "rid1", "rid2", "sim").distinct()
     return once.toDF("other_side", "digest", "other_digest", "sim")
 
 
-def _record_pairs(matches: DataFrame, changed: DataFrame, current: DataFrame) -> DataFrame:
-    """Pair the changed records with the current records of the sets that theirs match."""
-    own = changed.select((3 - F.col("side")).alias("other_side"), "digest", "rid")
-    others = current.select("side", "digest", "rid").toDF("other_side", "other_digest", "other_rid")
+def _record_pairs(matches: DataFrame, changed: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pair the changed records with the partners whose sets match theirs."""
+    columns = ["side", "digest", "rid"]
+    own = _facing_other_side(changed).select(columns).toDF("other_side", "digest", "rid")
+    others = partners.select(columns).toDF("other_side", "other_digest", "other_rid")
     pairs = tiled_join(matches, own, ["other_side", "digest"])
     pairs = tiled_join(pairs, others, ["other_side", "other_digest"])
     own_first = F.col("other_side") == 2
-    # Two records of the same batch find each other from both sides.
     return pairs.select(
         F.when(own_first, F.col("rid")).otherwise(F.col("other_rid")).alias("rid1"),
         F.when(own_first, F.col("other_rid")).otherwise(F.col("rid")).alias("rid2"),
         "sim",
-    ).distinct()
+    )
+
+
+def _facing_other_side(df: DataFrame) -> DataFrame:
+    return df.withColumn("side", 3 - F.col("side"))

@@ -31,7 +31,8 @@ def add_headlines(
     unseen = corpus.select("period").distinct().join(commit.read(PERIODS), "period", "left_anti")
     new_year = not commit.write(PERIODS, unseen).isEmpty()
 
-    added = term_counts(corpus, stopwords).withColumn("old_tf", F.col("tf") if history else F.lit(0))
+    old_tf = F.col("tf") if history else F.lit(0)
+    added = term_counts(corpus, stopwords).withColumn("old_tf", old_tf)
     stored = commit.read(TERM_COUNTS, among=None if new_year else added.select("term"))
     counts = sum_by_key([stored.drop("weight"), added], TERM_COUNTS.key)
     save = commit.replace if new_year else commit.write

@@ -1,15 +1,18 @@
 """All six reports from one call that can be stopped and started again."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.jobs import reports
 from tallymark.sources import files, layouts
 from tallymark.sources.lines import read_lines
+from tallymark.sources.scratch import scratch_scope
 from tallymark.validation import require_count, require_threshold
 
 
@@ -70,8 +73,16 @@ def run_all_reports(
     def finished(report: _Report) -> bool:
         return files.exists(spark, f"{folder(report)}/_SUCCESS")
 
-    for report in [report for report in planned if not finished(report)][:stop_after]:
-        report.write(output_path=folder(report))
+    def write(report: _Report) -> None:
+        with scratch_scope():
+            report.write(output_path=folder(report))
+
+    pending = [report for report in planned if not finished(report)][:stop_after]
+    # Side by side, one report's stages fill the cores that another's last tasks leave idle.
+    with ThreadPoolExecutor(len(planned)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(write), report) for report in pending]
+    for run in runs:
+        run.result()
     accounts = [_account(spark, report, folder(report)) for report in planned if finished(report)]
     return reduce(DataFrame.union, accounts)
 

@@ -33,8 +33,10 @@ def deliver_token_sets(store: Store, first_path: str, second_path: str, update:
     listed = {1: list_files(store.spark, first_path), 2: list_files(store.spark, second_path)}
 
     def apply(commit: Commit, fresh: list[str]) -> None:
-        by_side = {side: [path for path in fresh if path in listed[side]] for side in listed}
-        sides = [read_side_lines(store.spark, paths, side) for side, paths in by_side.items() if paths]
+        sides = []
+        for side, side_files in listed.items():
+            if paths := [path for path in fresh if path in side_files]:
+                sides.append(read_side_lines(store.spark, paths, side))
         lines = reduce(DataFrame.union, sides)
         update(commit, parse_or_quarantine(commit, lines, layouts.TOKEN_SET))
 

@@ -53,7 +53,8 @@ def apply_year_model(model: DataFrame, corpus: DataFrame) -> DataFrame:
     )
     odds = evidence.groupBy("headline_id", "period", "year").agg(F.sum("weight").alias("odds"))
     # Unknown terms leave a row without a year, which must not compete.
-    likeliest = F.min_by("year", F.when(F.col("year").isNotNull(), F.struct(-F.col("odds"), "year")))
+    best_first = F.when(F.col("year").isNotNull(), F.struct(-F.col("odds"), "year"))
+    likeliest = F.min_by("year", best_first)
     return odds.groupBy("headline_id", "period").agg(likeliest.alias("predicted_period"))
 
 

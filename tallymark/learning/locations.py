@@ -71,7 +71,7 @@ def predict_next_location(checkins: DataFrame) -> DataFrame:
         )
     )
     training = steps.where(~F.col("held_out"))
-    targets = steps.where("held_out").select("user_id", "origin", F.col("loc_id").alias("actual_loc"))
+    targets = steps.where("held_out").drop("held_out").withColumnRenamed("loc_id", "actual_loc")
 
     habits = _cautious_shares(training, "user_id", "habit")
     moves = materialize(_cautious_shares(training.dropna(subset="origin"), "origin", "move"))

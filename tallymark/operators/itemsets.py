@@ -39,8 +39,9 @@ def frequent_combinations(sets: DataFrame, min_support: int) -> DataFrame:
 
     # A triple is only counted if all three of its pairs are frequent.
     followers = doubles.groupBy("token1").agg(F.collect_list("token2").alias("followers"))
-    starts = attach(baskets.withColumn("token1", F.explode("items")), followers, ["token1"], "inner")
-    tails = starts.withColumn("tail", F.sort_array(F.array_intersect("items", "followers")))
+    starts = baskets.withColumn("token1", F.explode("items"))
+    tail = F.sort_array(F.array_intersect("items", "followers"))
+    tails = attach(starts, followers, ["token1"], "inner").withColumn("tail", tail)
     candidates = (
         pairs_in_list(tails, "tail")
         .withColumnsRenamed({"first": "token2", "second": "token3"})

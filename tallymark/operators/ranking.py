@@ -5,9 +5,9 @@ the rows by group *and* order, so a large group is cut into slices that are hand
 then linked through one summary row per slice. ``order_by`` must leave no ties within a group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import attach
@@ -28,7 +28,8 @@ def position_in_group(
     pieces = rows.groupBy("_slice", *group).agg(
         F.count("*").alias("_size"), F.min("_row").alias("_first_row")
     )
-    shift = _sum_of_earlier_slices("_size", group) + 1 - F.col("_first_row")
+    rows_before = F.coalesce(F.sum("_size").over(_earlier_slices(group)), F.lit(0))
+    shift = rows_before + 1 - F.col("_first_row")
     shifts = pieces.select("_slice", *group, shift.alias("_shift"))
     positioned = attach(rows, shifts, ["_slice", *group])
     return positioned.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
@@ -38,12 +39,16 @@ def running_total(
     df: DataFrame, group: Sequence[str], order_by: Order, value: str, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's rows up to and including each row."""
-    rows = _with_row_ids(_sorted_slices(df, group, order_by))
-    pieces = rows.groupBy("_slice", *group).agg(F.sum(value).alias("_sum"))
-    carried = pieces.select("_slice", *group, _sum_of_earlier_slices("_sum", group).alias("_carry"))
-    within = F.sum(value).over(Window.partitionBy("_slice", *group).orderBy("_row"))
-    totals = attach(rows.withColumn("_within", within), carried, ["_slice", *group])
-    return totals.select(*df.columns, (F.col("_carry") + F.col("_within")).alias(name))
+    total = F.coalesce("_carry", F.lit(0)) + F.coalesce("_within", F.lit(0))
+    return _running(df, group, order_by, value, F.sum).select(*df.columns, total.alias(name))
+
+
+def running_max(
+    df: DataFrame, group: Sequence[str], order_by: Order, value: str, name: str
+) -> DataFrame:
+    """Add the greatest ``value`` of the group's rows up to and including each row."""
+    greatest = F.greatest("_carry", "_within")
+    return _running(df, group, order_by, value, F.max).select(*df.columns, greatest.alias(name))
 
 
 def with_previous(
@@ -123,6 +128,21 @@ def _with_row_ids(df: DataFrame) -> DataFrame:
     return materialize(df.withColumn("_row", F.monotonically_increasing_id()))
 
 
-def _sum_of_earlier_slices(value: str, group: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+def _running(
+    df: DataFrame,
+    group: Sequence[str],
+    order_by: Order,
+    value: str,
+    aggregate: Callable[[str], Column],
+) -> DataFrame:
+    """Add the aggregate ``_within`` the slice so far, and the ``_carry`` from earlier slices."""
+    rows = _with_row_ids(_sorted_slices(df, group, order_by))
+    pieces = rows.groupBy("_slice", *group).agg(aggregate(value).alias("_carry"))
+    carried = pieces.withColumn("_carry", aggregate("_carry").over(_earlier_slices(group)))
+    within = aggregate(value).over(Window.partitionBy("_slice", *group).orderBy("_row"))
+    return attach(rows.withColumn("_within", within), carried, ["_slice", *group])
+
+
+def _earlier_slices(group: Sequence[str]) -> WindowSpec:
+    """A window over the summaries of a group's slices, which are one per partition at most."""
+    return Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.analyses import moves, visits
+from tallymark.analyses import feed, moves, visits
 from tallymark.operators import grouped
 from tallymark.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkin_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense core of the visits, where each user has five locations and each of those five users."""
+    """The dense core of the visits, with five locations per user and five users per location."""
     return visits.checkin_core(read_table(spark, data_dir, "checkins"), min_degree=5)
 
 
@@ -56,3 +56,19 @@ def location_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood of every location, such that users mostly move within one."""
     return moves.location_communities(read_table(spark, data_dir, "checkins"))
+
+
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's monthly visitors, and how many are new or came the month before too."""
+    return visits.returning_visitors(read_table(spark, data_dir, "checkins"))
+
+
+def checkin_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many check-ins arrive how many days late."""
+    return feed.checkin_lateness(read_table(spark, data_dir, "checkins"))
+
+
+def sleepless_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely automated accounts: 100 or more check-ins, 15% of them in their quietest six hours."""
+    checkins = read_table(spark, data_dir, "checkins")
+    return feed.sleepless_users(checkins, min_checkins=100, min_share=0.15)

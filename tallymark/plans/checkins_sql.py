@@ -20,7 +20,8 @@ WITH counts AS (
     FROM {TIMED_CHECKINS} GROUP BY ALL),
 shares AS (SELECT *, n / sum(n) OVER (PARTITION BY user_id, month_start) AS prob FROM counts),
 earlier AS (
-    SELECT user_id, loc_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, prob FROM shares),
+    SELECT user_id, loc_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, prob
+    FROM shares),
 active AS (SELECT DISTINCT user_id, month_start, 0e0 AS prob FROM earlier)
 SELECT shares.*, coalesce(earlier.prob, active.prob) AS prev_prob
 FROM shares
@@ -84,3 +85,28 @@ ranks AS (
         FROM ranks JOIN edges ON loc_id = from_loc GROUP BY to_loc) USING (loc_id)
     WHERE step < 20)
 SELECT loc_id, score FROM ranks WHERE step = 20"""
+
+RETURNING_VISITORS = f"""
+SELECT loc_id, month_start, count(*) AS n_visitors, count(*) FILTER (came_last IS NULL) AS n_new,
+       count(*) FILTER (came_last + INTERVAL 1 MONTH = month_start) AS n_retained
+FROM (
+    SELECT *, lag(month_start) OVER (PARTITION BY loc_id, user_id ORDER BY month_start) AS came_last
+    FROM (
+        SELECT DISTINCT loc_id, user_id, date_trunc('month', check_in_time)::DATE AS month_start
+        FROM {TIMED_CHECKINS}))
+GROUP BY loc_id, month_start"""
+
+CHECKIN_LATENESS = """
+SELECT ceil((epoch_us(latest) - epoch_us(check_in_time)) / 86400e6)::INT AS days_late,
+       count(*) AS n_checkins
+FROM (SELECT check_in_time, max(check_in_time) OVER (ORDER BY seq) AS latest FROM checkins)
+WHERE check_in_time IS NOT NULL GROUP BY days_late"""
+
+SLEEPLESS_USERS = """
+SELECT user_id, n_checkins, min(in_night) / n_checkins AS quietest_share
+FROM (
+    SELECT user_id, count(*) AS n_checkins,
+           count(*) FILTER ((hour(check_in_time) + shift) % 24 < 6) AS in_night
+    FROM checkins, range(24) shifts(shift)
+    WHERE user_id IS NOT NULL AND check_in_time IS NOT NULL GROUP BY user_id, shift)
+WHERE n_checkins >= 100 GROUP BY user_id, n_checkins HAVING quietest_share >= 0.15"""

@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL that several of the SQL statements share."""
 
 WHITESPACE = r"'[ \t\n\x0B\f\r]+'"
+STOPWORDS = f"(SELECT unnest(string_split_regex(raw_line, {WHITESPACE})) term FROM stopword_lines)"
 
 
 def rounded_ratio(part: str, whole: str) -> str:
@@ -36,8 +37,7 @@ def terms_of(texts: str) -> str:
     return f"""(
     SELECT * FROM (
         SELECT *, unnest(list_distinct(string_split(headline, ' '))) AS term FROM {texts})
-    WHERE term <> '' AND term NOT IN (
-        SELECT unnest(string_split_regex(raw_line, {WHITESPACE})) FROM stopword_lines))"""
+    WHERE term <> '' AND term NOT IN {STOPWORDS})"""
 
 
 def weights_of(texts: str) -> str:

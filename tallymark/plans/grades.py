@@ -32,3 +32,8 @@ def reconcile_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "transcript_lines")
     transcripts = read_nested_grades(spark, path, drop_malformed=True)
     return grades.reconcile_grades(read_table(spark, data_dir, "grades"), transcripts)
+
+
+def course_regrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, which way and how far each course's grades were changed after the first entry."""
+    return grades.course_regrades(read_table(spark, data_dir, "grades"))

@@ -41,7 +41,16 @@ WITH results AS (
     SELECT student, course, grade, 'flat' AS source FROM {USABLE_GRADES} WHERE student IS NOT NULL
     UNION ALL
     SELECT student, course, grade, 'nested' FROM {TRANSCRIPT_ENTRIES} WHERE grade IS NOT NULL),
-enrolments AS (SELECT student, course, count(DISTINCT source) = 2 AS conflict FROM results GROUP BY ALL)
+enrolments AS (
+    SELECT student, course, count(DISTINCT source) = 2 AS conflict FROM results GROUP BY ALL)
 SELECT student, course, grade, min(source) AS only_in, count(*) AS n, conflict
 FROM results JOIN enrolments USING (student, course)
 GROUP BY student, course, grade, conflict HAVING count(DISTINCT source) = 1"""
+
+COURSE_REGRADES = f"""
+SELECT course, count(*) AS n_students, count(*) FILTER (change > 0) AS n_raised,
+       count(*) FILTER (change < 0) AS n_lowered, avg(nullif(change, 0)) AS avg_change
+FROM (
+    SELECT course, last(grade ORDER BY seq) - first(grade ORDER BY seq) AS change
+    FROM {USABLE_GRADES} WHERE student IS NOT NULL GROUP BY student, course)
+GROUP BY course"""

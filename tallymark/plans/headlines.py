@@ -59,3 +59,13 @@ def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two years compared by their shared vocabulary and by their term weights."""
     return trends.period_similarity(*headlines_and_stopwords(spark, data_dir))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 two-word phrases that best characterise each year, by TF-IDF over years."""
+    return headlines.top_phrases(*headlines_and_stopwords(spark, data_dir), k=20)
+
+
+def stopword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stop words are used, and which unlisted words are in every year and 1% of headlines."""
+    return headlines.stopword_audit(*headlines_and_stopwords(spark, data_dir), one_in=100)

@@ -2,6 +2,7 @@
 
 from tallymark.plans.common_sql import (
     DATED_HEADLINES,
+    STOPWORDS,
     all_overlaps,
     terms_of,
     top_terms_of,
@@ -85,3 +86,34 @@ SELECT a.period AS period1, b.period AS period2, coalesce(n, 0) AS n_common,
        coalesce(dot, 0) / nullif(a.norm * b.norm, 0) AS cosine
 FROM years a JOIN years b ON a.period < b.period
 LEFT JOIN shared ON shared.period1 = a.period AND shared.period2 = b.period"""
+
+_WORDS = f"""(
+    SELECT headline_id, period, unnest(words) AS word, unnest(words[2:]) AS next_word
+    FROM (
+        SELECT *, list_filter(string_split(headline, ' '), lambda x: x <> '') AS words
+        FROM {DATED_HEADLINES}))"""
+_N_PERIODS = f"(SELECT count(DISTINCT period) FROM {DATED_HEADLINES})"
+
+TOP_PHRASES = f"""
+WITH counts AS (
+    SELECT period, word || ' ' || next_word AS phrase, count(DISTINCT headline_id) AS tf
+    FROM {_WORDS}
+    WHERE next_word IS NOT NULL AND word NOT IN {STOPWORDS} AND next_word NOT IN {STOPWORDS}
+    GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY period ORDER BY weight DESC, phrase)::INT AS rank
+FROM (
+    SELECT period, phrase,
+           round(tf * log10({_N_PERIODS} / count(*) OVER (PARTITION BY phrase)), 6) AS weight
+    FROM counts)
+QUALIFY rank <= 20"""
+
+STOPWORD_AUDIT = f"""
+WITH counts AS (
+    SELECT word AS term, count(DISTINCT headline_id) AS n, count(DISTINCT period) AS n_years
+    FROM {_WORDS} GROUP BY word)
+SELECT DISTINCT term, if(n IS NULL, 'unused', 'used') AS status, coalesce(n, 0) AS n_headlines
+FROM {STOPWORDS} LEFT JOIN counts USING (term) WHERE term <> ''
+UNION ALL
+SELECT term, 'candidate', n FROM counts
+WHERE term NOT IN {STOPWORDS} AND n_years = {_N_PERIODS}
+    AND n * 100 >= (SELECT count(*) FROM {DATED_HEADLINES})"""

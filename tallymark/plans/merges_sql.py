@@ -32,7 +32,8 @@ UPSERT_GRADES = f"""
 WITH delivered AS (
     SELECT student, course, arg_max(grade, line_no) AS grade
     FROM {common.DELIVERED_GRADES} WHERE grade IS NOT NULL GROUP BY student, course)
-SELECT student, course, earlier.grade AS old_grade, coalesce(delivered.grade, earlier.grade) AS grade,
+SELECT student, course, earlier.grade AS old_grade,
+       coalesce(delivered.grade, earlier.grade) AS grade,
        CASE WHEN earlier.grade IS NULL THEN 'inserted'
             WHEN earlier.grade <> delivered.grade THEN 'updated' ELSE 'unchanged' END AS action
 FROM {common.CURRENT_GRADES} earlier FULL JOIN delivered USING (student, course)"""

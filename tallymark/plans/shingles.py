@@ -27,7 +27,7 @@ def shingle_match_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten headlines closest in spelling to each watch phrase, by the cosine of bigram counts."""
+    """The ten headlines closest in spelling to each watch phrase, by cosine of bigram counts."""
     scores = shingles.shingle_cosine(_headlines(spark, data_dir), _phrases(spark, data_dir))
     scores = scores.select("id2", "id1", "score").toDF("phrase_id", "headline_id", "score")
     return top_k_per_group(scores, ["phrase_id"], [F.desc("score"), "headline_id"], k=10)

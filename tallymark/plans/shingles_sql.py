@@ -6,7 +6,8 @@ def _bags(table: str, key: str, text: str) -> str:
     SELECT id, substr(text, start, 2) AS shingle, count(*) AS n,
            sum(count(*)) OVER (PARTITION BY id) AS total,
            sum(count(*) * count(*)) OVER (PARTITION BY id) AS own_overlap
-    FROM (SELECT {key} AS id, {text} AS text, unnest(range(1, length({text}))) AS start FROM {table})
+    FROM (
+        SELECT {key} AS id, {text} AS text, unnest(range(1, length({text}))) AS start FROM {table})
     GROUP BY id, shingle)"""
 
 

@@ -68,13 +68,19 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
-    path = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
-    fs, folder = _resolve(spark, path)
-    fs.mkdirs(folder)
-    fs.deleteOnExit(folder)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that goes away on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._fs, self._folder = _resolve(spark, self.path)
+        self._fs.mkdirs(self._folder)
+        self._fs.deleteOnExit(self._folder)
+
+    def close(self) -> None:
+        """Remove the folder and all that was written into it."""
+        self._fs.delete(self._folder, True)
+        self._fs.cancelDeleteOnExit(self._folder)
 
 
 @contextmanager
@@ -86,11 +92,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """
     require_absent(spark, path)
     parent, name = posixpath.split(path.rstrip("/"))
-    workspace = posixpath.join(parent, f".draft-{uuid.uuid4().hex}")
-    draft = posixpath.join(workspace, name)
-    try:
+    with closing(TemporaryFolder(spark, parent, ".draft")) as workspace:
+        draft = posixpath.join(workspace.path, name)
         yield draft
         move(spark, draft, path)
-    finally:
-        fs, own_folder = _resolve(spark, workspace)
-        fs.delete(own_folder, True)

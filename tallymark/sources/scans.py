@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tallymark.operators.joins import spread_by
 from tallymark.sources.files import list_files
 
 # Parquet is split at row groups, which are usually about this large.
@@ -17,8 +16,10 @@ def on_all_cores(scan: DataFrame, paths: list[str], key: str) -> DataFrame:
     Inputs of any real size have enough row groups and are returned as they are.
     """
     spark = scan.sparkSession
-    enough = spark.sparkContext.defaultParallelism // 2
-    if len(scan.inputFiles()) >= enough:
+    cores = spark.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores / 2:
         return scan
     size = sum(size for path in paths for size in list_files(spark, path).values())
-    return spread_by(scan, key) if _TRIVIAL_BYTES < size < enough * _ROW_GROUP_BYTES else scan
+    if size <= _TRIVIAL_BYTES or size / _ROW_GROUP_BYTES >= cores / 2:
+        return scan
+    return scan.repartition(cores, key)

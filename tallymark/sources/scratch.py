@@ -1,16 +1,35 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallymark.sources import files
+from tallymark.sources.files import TemporaryFolder
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, kept until the application ends."""
-    return f"{files.temporary_folder(spark, _checkpoint_dir(spark), 'tallymark')}/{label}"
+    """An unused path under ``spark.checkpoint.dir``.
+
+    What is written there lasts until the enclosing :func:`scratch_scope` or the application ends.
+    """
+    folder = TemporaryFolder(spark, _checkpoint_dir(spark), "tallymark")
+    if scope := _SCOPE.get():
+        scope.callback(folder.close)
+    return f"{folder.path}/{label}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends. Results must be saved inside it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:

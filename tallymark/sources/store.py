@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tallymark.operators.grouped import latest_per_key
 from tallymark.operators.joins import attach
 from tallymark.sources import files
+from tallymark.sources.scratch import scratch_scope
 
 # A keyed table is written out whole once a read has to merge this many commits.
 COMPACT_AFTER = 16
@@ -119,7 +120,8 @@ class Store:
 
     def _commit(self, inputs: dict[str, int], write: Callable[["Commit"], object]) -> list[Table]:
         number = len(self._log) + 1
-        with files.publishing(self.spark, f"{self.path}/_pending-{number}") as draft:
+        pending = f"{self.path}/_pending-{number}"
+        with scratch_scope(), files.publishing(self.spark, pending) as draft:
             commit = Commit(self, number, draft)
             write(commit)
             entry = {

@@ -45,5 +45,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             got, wanted = next((a, e) for a, e in rows if a[name] != e[name])
             raise AssertionError(f"{name} differs: got {got}, expected {wanted}")
     for name in doubles:
-        assert actual[name].is_null().equals(expected[name].is_null()), name
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-10, atol=1e-12, err_msg=name)
+        got, wanted = actual[name], expected[name]
+        assert got.is_null().equals(wanted.is_null()), name
+        np.testing.assert_allclose(got, wanted, rtol=1e-10, atol=1e-12, err_msg=name)

@@ -70,14 +70,16 @@ def _checkins(rng):
     for _ in range(700):
         user = _hot(rng, "bot", users)
         place = _hot(rng, "hub", [None, *ODD_IDS, f"rare{rng.randrange(40)}"])
-        time = rng.choice(days) + timedelta(minutes=20 * rng.randrange(24), seconds=rng.randrange(2))
+        time = rng.choice(days)
+        time += timedelta(minutes=20 * rng.randrange(24), seconds=rng.randrange(2))
         rows.append((user, place, None if rng.random() < 0.03 else time))
     return rows + rng.sample(rows, 60)
 
 
 def _checkin_lines(rng):
     times = ["2024-03-10 02:30:00", "29/02/2024, 23:59:59", "0001-01-01 00:00:00", "", "2024-1-1"]
-    times += ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60", "1/1/2024, 1:1:1"]
+    times += ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:60"]
+    times += ["1/1/2024, 1:1:1", "01/01/2024 10:00:00", "2024-01-01 10:00:00.5"]
     times += ["0000-01-01 00:00:00", " 2024-01-01 10:00:00", "2024-01-01 10:00:00\u2028"]
     times += ["2024-01-01T10:00:00", "10/10/1582, 00:00:00", "2024-01-01 10:00:00,extra"]
     users = [*ODD_IDS, "new"]
@@ -125,11 +127,13 @@ def _token_sets(rng):
 
 
 def _token_set_lines(rng):
+    separators = [" ", "\t", "  "]
     lines = [
-        rng.choice([" ", "\t", "  "]).join([f"{rng.randrange(90):0{rng.randrange(4)}}", *tokens, ""])
+        rng.choice(separators).join([str(rng.randrange(90)).zfill(rng.randrange(4)), *tokens, ""])
         for tokens in _token_lists(rng, 140)
     ]
-    lines += ["", "  ", "x 7", "-3 7", "1" * 19 + " 7", "1" * 18 + " 7", "2", " 4\x0b7", "5x 7", "6 "]
+    lines += ["", "  ", "x 7", "-3 7", "1" * 19 + " 7", "1" * 18 + " 7"]
+    lines += ["2", " 4\x0b7", "5x 7", "6 "]
     return [(line, rng.choice([1, 2])) for line in lines]
 
 
@@ -141,13 +145,14 @@ def _enrolment(rng):
 def _grades(rng):
     marks = [None, float("nan"), float("inf"), float("-inf"), -1.0, 0.0, 9.0, 90.0, 90.0, 100.0]
     rows = [(*_enrolment(rng), rng.choice([*marks, rng.uniform(0, 100)])) for _ in range(400)]
-    rows += [(None, "CORE", 99.0), ("s1", None, 50.0), ("s1", "unmarked", None), ("s2", "solo", 7.5)]
+    rows += [(None, "CORE", 99.0), ("s1", None, 50.0)]
+    rows += [("s1", "unmarked", None), ("s2", "solo", 7.5)]
     return rows + rng.sample(rows, 30)
 
 
 def _mark(rng):
-    marks = ["9", "90", "90.0", "100", "-1", "007.50", "0", "-0", "", "NaN", "71%", "1e2", "5.", ".5"]
-    return rng.choice([*marks, "90", "100", "+3", "9\u0660", "Infinity"])
+    marks = ["9", "90", "90.0", "100", "-1", "007.50", "0", "-0", "", "NaN", "71%"]
+    return rng.choice([*marks, "90", "100", "1e2", "5.", ".5", "+3", "9\u0660", "Infinity"])
 
 
 def _grade_lines(rng):

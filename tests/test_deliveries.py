@@ -51,7 +51,8 @@ def test_a_later_load_replaces_a_token_set(spark, tmp_path):
     for _ in range(2):
         store = loads.load_token_sets(*arguments)
 
-    assert tuples(store.read(loads.TOKEN_SETS).drop("line_no")) == [(1, 7, ["b", "c"]), (2, 7, ["y"])]
+    records = store.read(loads.TOKEN_SETS).drop("line_no")
+    assert tuples(records) == [(1, 7, ["b", "c"]), (2, 7, ["y"])]
     assert tuples(store.read(QUARANTINE)) == [(2, 2, "x y")]
 
 
@@ -89,7 +90,8 @@ def test_weights_of_untouched_years_follow_new_terms_and_new_years(spark, tmp_pa
     def weights_after(name, text):
         source = text_file(tmp_path / name, text)
         store = merges.merge_term_counts(spark, source, str(tmp_path / "store"), stopwords)
-        return {row.period + row.term: row.weight for row in store.read(terms.TERM_COUNTS).collect()}
+        rows = store.read(terms.TERM_COUNTS).collect()
+        return {row.period + row.term: row.weight for row in rows}
 
     assert weights_after("1.txt", "2001,a\n2002,b") == {"2001a": 0.30103, "2002b": 0.30103}
     assert weights_after("2.txt", "2002,a") == {"2001a": 0, "2002a": 0, "2002b": 0.30103}
@@ -108,9 +110,10 @@ def test_pairs_follow_records_that_change_and_change_back(spark, tmp_path):
         store = merges.refresh_similar_pairs(spark, first, second, 0.6, str(tmp_path / "store"))
         return tuples(store.read(pairs.SIMILAR_PAIRS))
 
-    assert pairs_after("1.txt", "1 a b c\n2 x y") == [(1, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)]
+    of_first = [(1, 1, 1.0), (1, 2, 1.0)]
+    assert pairs_after("1.txt", "1 a b c\n2 x y") == [*of_first, (2, 3, 1.0)]
     assert pairs_after("2.txt", "1\n2 x y new") == [(2, 3, 0.666667)]
-    assert pairs_after("3.txt", "1 c b a\n2 new y x") == [(1, 1, 1.0), (1, 2, 1.0), (2, 3, 0.666667)]
+    assert pairs_after("3.txt", "1 c b a\n2 new y x") == [*of_first, (2, 3, 0.666667)]
 
 
 def test_an_unusable_regrade_is_quarantined_and_changes_nothing(spark, tmp_path):

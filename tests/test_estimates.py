@@ -63,7 +63,8 @@ def test_location_visitors(spark, data_dir):
         FROM {common_sql.TIMED_CHECKINS}"""
     sql = f"SELECT loc_id, period, count(*), count(DISTINCT user_id) FROM ({sql}) GROUP BY ALL"
     found = tuples(estimates.approx_location_visitors(spark, data_dir))
-    for (*key, estimate), (*true_key, users) in zip(found, sorted(exact(sql, data_dir)), strict=True):
+    true_rows = sorted(exact(sql, data_dir))
+    for (*key, estimate), (*true_key, users) in zip(found, true_rows, strict=True):
         assert key == true_key
         assert estimate >= 1
         assert abs(estimate - users) <= max(0.05 * users, 2)
@@ -77,7 +78,8 @@ def test_frequent_terms(spark, data_dir):
         assert total == totals[period]
         assert abs(estimate - years[period][term]) <= total / 1000 <= years[period][term]
     for period, counts in years.items():
-        assert {term for term, tf in counts.items() if tf >= totals[period] / 500} <= reported[period]
+        frequent = {term for term, tf in counts.items() if tf >= totals[period] / 500}
+        assert frequent <= reported[period]
 
 
 def test_period_overlap(spark, data_dir):

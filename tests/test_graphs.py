@@ -24,8 +24,9 @@ def partition(labelled):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(5000, 5000)]
-    components = graphs.connected_components(frame(spark, edges + edges[:5], EDGES))
+    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)]
+    edges += [(5000, 5000), *edges[:5]]
+    components = graphs.connected_components(frame(spark, edges, EDGES))
     assert partition(tuples(components)) == [list(range(301)), list(range(1000, 1200)), [5000]]
 
 
@@ -60,7 +61,8 @@ def test_communities_are_the_towns_despite_a_hub_that_all_visit(spark):
         for user in range(40)
         for step in (timedelta(hours=hour) for hour in range(40))
     ]
-    visits += [("loner", "island", start), (None, "a1", start), ("u1", None, start), ("u1", "x", None)]
+    visits += [("loner", "island", start), (None, "a1", start)]
+    visits += [("u1", None, start), ("u1", "x", None)]
     checkins = frame(spark, [(seq, *row) for seq, row in enumerate(visits)], SCHEMAS["checkins"])
 
     found = {row.loc_id: row for row in location_communities(checkins).collect()}

@@ -44,5 +44,6 @@ def test_tiled_join_shares_one_key_among_all_tasks(spark):
 
 
 def test_latest_per_key_keeps_the_nulls_of_the_latest_row(spark):
-    rows = frame(spark, [("k", 1, "old", 5), ("k", 2, None, 6)], "key string, v int, a string, b int")
+    versions = [("k", 1, "old", 5), ("k", 2, None, 6)]
+    rows = frame(spark, versions, "key string, v int, a string, b int")
     assert tuples(latest_per_key(rows, ["key"], "v")) == [("k", 2, None, 6)]

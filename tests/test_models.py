@@ -46,7 +46,8 @@ def checked_recommendations(rows, known, k):
 
 def test_recommendations_beat_popularity(spark, medium_dir):
     known, later = visited(medium_dir, "< '2023-10-01'"), visited(medium_dir, ">= '2023-10-01'")
-    lists = checked_recommendations(tuples(models.recommend_locations(spark, medium_dir)), known, 10)
+    found = models.recommend_locations(spark, medium_dir)
+    lists = checked_recommendations(tuples(found), known, 10)
 
     visitors = Counter(place for places in known.values() for place in places)
     chart = sorted(visitors, key=lambda place: (-visitors[place], place))
@@ -81,7 +82,8 @@ def test_next_location_follows_moves_and_habits_but_not_the_held_out_row(spark):
     ]
     rows += [("once", "hotel", START), ("once", None, START), ("tied", "gym", START)]
     rows += [("tied", "secret", START), ("tied", "gym", START)]
-    found = {row[0]: row[1:] for row in tuples(locations.predict_next_location(numbered(spark, "checkins", rows)))}
+    predictions = locations.predict_next_location(numbered(spark, "checkins", rows))
+    found = {row[0]: row[1:] for row in tuples(predictions)}
     assert "once" not in found
     assert found["visitor"] == ("secret", "office")
     assert found["tied"] == ("secret", "gym")
@@ -96,7 +98,8 @@ def test_segments_explain_the_hour_profiles(spark, medium_dir):
 
     rows = tuples(models.user_time_segments(spark, medium_dir))
 
-    assert [row[:2] for row in rows] == sorted((u, n.sum()) for u, n in counts.items() if n.sum() >= 10)
+    active = [(user, hours.sum()) for user, hours in counts.items() if hours.sum() >= 10]
+    assert [row[:2] for row in rows] == sorted(active)
     profiles = np.array([counts[user] / n for user, n, _ in rows])
     segments = np.array([segment for *_, segment in rows])
     assert set(segments) == set(range(5))

@@ -31,9 +31,13 @@ def test_position_in_group(rows, group):
     assert tuples(ranking.position_in_group(rows, group, order())) == tuples(expected)
 
 
-def test_running_total(rows):
-    expected = rows.withColumn("total", F.sum("id").over(window("group")))
-    assert tuples(ranking.running_total(rows, ["group"], order(), "id", "total")) == tuples(expected)
+@pytest.mark.parametrize("group", [["group"], []])
+@pytest.mark.parametrize(
+    "running, aggregate", [(ranking.running_total, F.sum), (ranking.running_max, F.max)]
+)
+def test_running_aggregates(rows, group, running, aggregate):
+    expected = rows.withColumn("so_far", aggregate("id").over(window(*group)))
+    assert tuples(running(rows, group, order(), "id", "so_far")) == tuples(expected)
 
 
 @pytest.mark.parametrize("size", [900, 7])

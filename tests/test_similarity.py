@@ -32,7 +32,8 @@ def random_records(seed, count=70):
 def test_join_equals_brute_force(spark, threshold):
     left, right = random_records(1), random_records(2)
     scored = [(a, b, jaccard(x, y)) for (a, x), (b, y) in product(left, right)]
-    pairs = similarity.jaccard_join(frame(spark, left, RECORDS), frame(spark, right, RECORDS), threshold)
+    first, second = frame(spark, left, RECORDS), frame(spark, right, RECORDS)
+    pairs = similarity.jaccard_join(first, second, threshold)
     assert tuples(pairs) == [pair for pair in scored if pair[2] >= threshold]
 
 
@@ -52,13 +53,13 @@ def test_threshold_must_be_a_similarity(spark, threshold):
 
 def test_pairs_of_two_crowds_are_whole_and_spread(spark):
     tokens = F.when(F.col("id") < 2100, F.lit(list("abcd"))).otherwise(F.lit(list("abc")))
-    records = spark.range(2200).select(F.lit(1).alias("side"), "id", tokens).toDF("side", "rid", "tokens")
+    records = spark.range(2200).select(F.lit(1), "id", tokens).toDF("side", "rid", "tokens")
 
     pairs = similarity.jaccard_self_join(records, 0.7)
 
-    per_task = pairs.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("n"), F.sum(F.col("rid1") * 2200 + F.col("rid2")).alias("checksum")
-    ).collect()
+    checksum = F.sum(F.col("rid1") * 2200 + F.col("rid2")).alias("checksum")
+    per_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), checksum)
+    per_task = per_task.collect()
     assert sum(row.n for row in per_task) == 2200 * 2199 // 2
     assert sum(row.checksum for row in per_task) == sum(
         a * 2200 + b for a, b in combinations(range(2200), 2)
@@ -125,7 +126,8 @@ def test_shingle_match_with_and_without_a_broadcast(spark, monkeypatch, broadcas
     monkeypatch.setattr(shingles, "BROADCAST_SHINGLES", broadcast_limit)
     texts = frame(spark, enumerate(TEXTS), "id int, text string")
     compared = [
-        (a, b, *compare_positions(x, y, 2)) for (a, x), (b, y) in product(enumerate(TEXTS), repeat=2)
+        (a, b, *compare_positions(x, y, 2))
+        for (a, x), (b, y) in product(enumerate(TEXTS), repeat=2)
     ]
     assert tuples(shingles.shingle_match(texts, texts)) == [row for row in compared if row[2]]
 
@@ -133,5 +135,6 @@ def test_shingle_match_with_and_without_a_broadcast(spark, monkeypatch, broadcas
 def test_requested_pairs_of_texts_by_trigrams(spark):
     texts = frame(spark, enumerate(TEXTS), "id int, text string")
     requests = list(product(range(len(TEXTS)), repeat=2))
-    matched = shingles.shingle_match_pairs(frame(spark, requests, "id1 int, id2 int"), texts, texts, 3)
-    assert tuples(matched) == [(a, b, *compare_positions(TEXTS[a], TEXTS[b], 3)) for a, b in requests]
+    pairs = frame(spark, requests, "id1 int, id2 int")
+    expected = [(a, b, *compare_positions(TEXTS[a], TEXTS[b], 3)) for a, b in requests]
+    assert tuples(shingles.shingle_match_pairs(pairs, texts, texts, k=3)) == expected

@@ -44,7 +44,8 @@ def test_a_late_checkin_bridges_two_outings_across_the_new_year(deliver):
         lone,
     ]
     assert outings_after((4, "u", "b", bridge)) == [("u", first, last, 3, 2), lone]
-    assert outings_after((5, "u", "b", early), (6, None, "b", early)) == [("u", early, last, 4, 2), lone]
+    nobody = (6, None, "b", early)
+    assert outings_after((5, "u", "b", early), nobody) == [("u", early, last, 4, 2), lone]
     assert outings_after((7, "u", "d", last)) == [("u", early, last, 5, 3), lone]
 
 
@@ -66,7 +67,8 @@ def test_a_checkin_sent_again_a_year_later_is_not_passed_on(deliver):
 
 def test_a_regrade_lets_an_outsider_move_in(deliver):
     def leaders_after(*rows):
-        return tuples(deliver(streams.course_leaders, "grades", rows, 2).read(grades.COURSE_LEADERS))
+        store = deliver(streams.course_leaders, "grades", rows, 2)
+        return tuples(store.read(grades.COURSE_LEADERS))
 
     results = [(1, "a", "art", 90.0), (2, "b", "art", 80.0), (3, "c", "art", 70.0)]
     assert leaders_after(*results) == [("art", "a", 90, 1), ("art", "b", 80, 2)]
@@ -99,7 +101,8 @@ def test_a_batch_that_spark_offers_again_counts_once(spark, tmp_path, monkeypatc
     streams.course_averages(spark, *paths).awaitTermination()
 
     store = Store(spark, paths[1])
-    assert tuples(store.read(grades.COURSE_AVERAGES)) == [("art", 3, 90, 30), ("law", 0, None, None)]
+    averages = store.read(grades.COURSE_AVERAGES)
+    assert tuples(averages) == [("art", 3, 90, 30), ("law", 0, None, None)]
     assert tuples(store.read(QUARANTINE).select("raw_line")) == [("no colon",)]
 
 
