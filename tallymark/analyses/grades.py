@@ -70,9 +70,9 @@ def course_grade_summary(grades: DataFrame) -> DataFrame:
     """
     grade, count, upto = F.col("grade"), F.col("count"), F.col("upto")
     histogram = materialize(usable_grades(grades).groupBy("course", "grade").count())
-    courses = histogram.groupBy("course").agg(
-        F.sum(count).alias("n"), (F.sum(count * grade) / F.sum(count)).alias("avg_grade")
-    )
+    # Equal grades are their own mean, so that float error cannot give them a spread.
+    mean = F.when(F.count("*") == 1, F.min(grade)).otherwise(F.sum(count * grade) / F.sum(count))
+    courses = histogram.groupBy("course").agg(F.sum(count).alias("n"), mean.alias("avg_grade"))
     cumulative = running_total(histogram, ["course"], ["grade"], "count", "upto")
 
     def quantile(q: float) -> Column:

@@ -41,8 +41,8 @@ def term_weights(
     headlines: DataFrame, stopwords: DataFrame, period_of: PeriodOf = year_period
 ) -> DataFrame:
     """``period, term, tf, term_periods, n_periods, weight`` for every term of every period."""
-    corpus = dated_corpus(headlines, period_of)
-    return terms.tfidf_weights(terms.term_counts(corpus, stopwords), corpus)
+    counts, periods = terms.term_counts(dated_corpus(headlines, period_of), stopwords)
+    return terms.tfidf_weights(counts, periods)
 
 
 def top_terms(
@@ -76,15 +76,14 @@ def term_count_maps(
     A year without terms has an empty map. One with more than ``largest_map`` terms has several
     maps of about that size, which share no term.
     """
-    corpus = dated_corpus(headlines)
-    counts = materialize(terms.term_counts(corpus, stopwords))
+    counts, periods = terms.term_counts(dated_corpus(headlines), stopwords)
     parts = counts.groupBy("period").agg(ceil_div(F.count("*"), largest_map).alias("parts"))
     entries = attach(counts, parts, ["period"]).select(
         "period",
         F.pmod(F.xxhash64("term"), "parts").alias("part"),
         F.struct("term", "tf").alias("entry"),
     )
-    every_period = corpus.select("period", F.lit(0).alias("part")).distinct()
+    every_period = periods.select("period", F.lit(0).alias("part"))
     maps = entries.unionByName(every_period, allowMissingColumns=True).groupBy("period", "part")
     as_map = F.map_from_entries(F.sort_array(F.collect_list("entry")))
     return maps.agg(as_map.alias("counts")).drop("part")
@@ -92,10 +91,9 @@ def term_count_maps(
 
 def term_period_spread(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Per term: how many years and headlines hold it, and its first and last year."""
-    corpus = dated_corpus(headlines)
-    spread = terms.period_frequency(terms.term_counts(corpus, stopwords))
-    spread = terms.attach_period_count(spread, corpus).withColumnRenamed("tf", "n_headlines")
-    return spread.select(
+    counts, periods = terms.term_counts(dated_corpus(headlines), stopwords)
+    spread = terms.attach_period_count(terms.period_frequency(counts), periods)
+    return spread.withColumnRenamed("tf", "n_headlines").select(
         "term", "term_periods", "n_periods", "first_period", "last_period", "n_headlines"
     )
 
@@ -106,11 +104,11 @@ def stopword_audit(headlines: DataFrame, stopwords: DataFrame, one_in: int) -> D
     A listed word is ``used`` or ``unused``. An unlisted one is a ``candidate`` if it occurs in
     every year and in at least one of ``one_in`` headlines.
     """
-    corpus = dated_corpus(headlines)
-    words = terms.period_frequency(terms.term_frequency(terms.distinct_terms(corpus)))
+    counts, periods = terms.term_counts(dated_corpus(headlines), stopwords=None)
+    words = terms.period_frequency(counts)
     listed = stopwords.select("term", F.lit(True).alias("listed")).distinct()
-    everywhere = F.col("term_periods") == terms.period_count(corpus).scalar()
-    common = F.col("tf") * one_in >= corpus.agg(F.count("*")).scalar()
+    everywhere = F.col("term_periods") == terms.period_count(periods).scalar()
+    common = F.col("tf") * one_in >= periods.agg(F.sum("n_texts")).scalar()
     status = (
         F.when(F.col("tf").isNull(), "unused")
         .when(F.col("listed"), "used")

@@ -3,26 +3,25 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymark.analyses.headlines import dated_corpus, term_weights
+from tallymark.analyses.headlines import dated_corpus
 from tallymark.operators.joins import attach, pairs_in_list, suffixed
 from tallymark.operators.ranking import top_k_per_group
-from tallymark.operators.terms import term_counts
+from tallymark.operators.terms import term_counts, tfidf_weights
 from tallymark.sources.scratch import materialize
 
 
 def rising_terms(headlines: DataFrame, stopwords: DataFrame, k: int) -> DataFrame:
     """Each year's ``k`` terms whose share of the headlines grew most since the year before."""
-    corpus = dated_corpus(headlines)
+    counts, periods = term_counts(dated_corpus(headlines), stopwords)
     year = F.col("period").try_cast("int")
 
-    volumes = corpus.groupBy(year.alias("year")).agg(F.count("*").alias("total"))
-    year_before = volumes.select(F.col("year") + 1, "total").toDF("year", "prev_total")
-    volumes = attach(volumes, year_before, ["year"])
+    year_before = periods.select(year + 1, "n_texts").toDF("year", "prev_total")
+    volumes = periods.select(year, "n_texts").toDF("year", "total").join(year_before, "year")
 
     # However common a term is, its window has one row per year.
     by_year = Window.partitionBy("term").orderBy("year")
     adjacent = F.lag("year").over(by_year) == F.col("year") - 1
-    counts = term_counts(corpus, stopwords).withColumn("year", year)
+    counts = counts.withColumn("year", year)
     counts = counts.withColumn("prev_tf", F.when(adjacent, F.lag("tf").over(by_year)).otherwise(0))
 
     def product(count: str, total: str) -> Column:
@@ -49,9 +48,10 @@ def period_pairs(df: DataFrame) -> DataFrame:
 
 def period_similarity(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
     """For every two years: their common terms, and Jaccard and cosine similarity."""
+    counts, periods = term_counts(dated_corpus(headlines), stopwords)
     # A term lists at most one weight per year. The products of those weights add up to the dot
     # products of all years, where a year with itself gives its vocabulary size and squared norm.
-    by_term = term_weights(headlines, stopwords).groupBy("term")
+    by_term = tfidf_weights(counts, periods).groupBy("term")
     lists = by_term.agg(F.sort_array(F.collect_list(F.struct("period", "weight"))).alias("years"))
     products = materialize(
         pairs_in_list(lists, "years", with_self=True)
@@ -64,7 +64,7 @@ def period_similarity(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
     diagonal = products.where(F.col("period1") == F.col("period2"))
     years = diagonal.select("period1", "n_common", F.sqrt("dot")).toDF("period", "size", "norm")
 
-    pairs = attach(period_pairs(dated_corpus(headlines)), products, ["period1", "period2"])
+    pairs = attach(period_pairs(periods), products, ["period1", "period2"])
     for end in (1, 2):
         pairs = attach(pairs, suffixed(years, end), [f"period{end}"])
     n_union = F.col("size1") + F.col("size2") - F.col("n_common")

@@ -27,12 +27,11 @@ def add_headlines(
     weight. ``old_tf`` is the part of a count that came from the ``history`` the table was started
     with.
     """
-    corpus = dated_corpus(headlines)
-    unseen = corpus.select("period").distinct().join(commit.read(PERIODS), "period", "left_anti")
+    added, periods = term_counts(dated_corpus(headlines), stopwords)
+    unseen = periods.join(commit.read(PERIODS), "period", "left_anti")
     new_year = not commit.write(PERIODS, unseen).isEmpty()
 
-    old_tf = F.col("tf") if history else F.lit(0)
-    added = term_counts(corpus, stopwords).withColumn("old_tf", old_tf)
+    added = added.withColumn("old_tf", F.col("tf") if history else F.lit(0))
     stored = commit.read(TERM_COUNTS, among=None if new_year else added.select("term"))
     counts = sum_by_key([stored.drop("weight"), added], TERM_COUNTS.key)
     save = commit.replace if new_year else commit.write

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallymark.functions.numbers import MILLION
 from tallymark.operators.joins import attach
 from tallymark.operators.terms import distinct_terms, term_counts, tokenize_by_period
-from tallymark.sources.scratch import materialize
 
 # Each term is smoothed with this many occurrences, dealt over the years like all terms together.
 _SMOOTHING = 10.0
@@ -34,12 +33,12 @@ def predict_headline_year(
 
 def train_year_model(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
     """``term, evidence``: by how much the term raises the log odds of each year that it was in."""
-    counts = materialize(term_counts(corpus, stopwords))
+    counts, periods = term_counts(corpus, stopwords)
     volumes = _share_of_all(counts.groupBy("period").agg(F.sum("tf").alias("share")))
     lift = F.log1p(F.col("tf") / (_SMOOTHING * F.col("share")))
     weights = attach(counts, volumes, ["period"]).select("term", _evidence(lift))
 
-    priors = _share_of_all(corpus.groupBy("period").agg(F.count("*").alias("share")))
+    priors = _share_of_all(periods.withColumnRenamed("n_texts", "share"))
     weights = weights.union(priors.select(F.lit(_PRIOR), _evidence(F.log("share"))))
     return weights.groupBy("term").agg(F.collect_list("evidence").alias("evidence"))
 

@@ -86,7 +86,7 @@ def copy_blocks(records: DataFrame, sets: DataFrame) -> DataFrame:
     members = records.select("side", digest, F.col("rid").alias("member"))
     block = F.pmod(F.xxhash64("member"), ceil_div(F.col("copies"), TILE_ROWS)).alias("block")
     blocks = members.join(repeated, ["side", "digest"]).groupBy("side", "rid", block)
-    return materialize(blocks.agg(F.collect_set("member").alias("members")))
+    return blocks.agg(F.collect_set("member").alias("members"))
 
 
 def set_members(records: DataFrame, sets: DataFrame) -> DataFrame:

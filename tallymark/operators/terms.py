@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import words
 from tallymark.operators.ranking import top_k_per_group
+from tallymark.sources.scratch import materialize
 
 
 def tokenize_by_period(df: DataFrame, period: Column, text: str) -> DataFrame:
@@ -31,14 +32,22 @@ def term_frequency(terms: DataFrame) -> DataFrame:
     return terms.groupBy("period", "term").agg(F.count("*").alias("tf"))
 
 
-def term_counts(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """How many texts of each period hold each term that is no stop word."""
-    return remove_stopwords(term_frequency(distinct_terms(corpus)), stopwords)
+def term_counts(corpus: DataFrame, stopwords: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The counts of all terms but the stop words, and ``period, n_texts`` of all periods.
 
+    Both come from one pass over the corpus, in which every text also counts under the null term.
+    A period whose texts have no terms is in the second table only.
+    """
+    marked = corpus.withColumn("tokens", F.array_append(F.coalesce("tokens", F.array()), None))
+    counts = term_frequency(distinct_terms(marked))
+    counts = materialize(counts if stopwords is None else remove_stopwords(counts, stopwords))
+    periods = counts.where(F.col("term").isNull()).select("period", F.col("tf").alias("n_texts"))
+    return counts.where(F.col("term").isNotNull()), periods
 
-def period_count(corpus: DataFrame) -> DataFrame:
-    """One row with ``n_periods``, the number of distinct periods."""
-    return corpus.agg(F.count_distinct("period").alias("n_periods"))
+
+def period_count(periods: DataFrame) -> DataFrame:
+    """One row with ``n_periods``, the number of distinct values of ``period``."""
+    return periods.agg(F.count_distinct("period").alias("n_periods"))
 
 
 def period_frequency(counts: DataFrame) -> DataFrame:
@@ -56,14 +65,14 @@ def attach_period_frequency(counts: DataFrame) -> DataFrame:
     return counts.withColumn("term_periods", F.count("*").over(Window.partitionBy("term")))
 
 
-def attach_period_count(counts: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add ``n_periods``, taken from the corpus so that periods without terms count too."""
-    return counts.withColumn("n_periods", period_count(corpus).scalar())
+def attach_period_count(counts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``n_periods``. The counts cannot tell it, because periods without terms count too."""
+    return counts.withColumn("n_periods", period_count(periods).scalar())
 
 
-def tfidf_weights(counts: DataFrame, corpus: DataFrame) -> DataFrame:
+def tfidf_weights(counts: DataFrame, periods: DataFrame) -> DataFrame:
     """Add ``weight = tf * log10(n_periods / term_periods)``, to six decimals, and its inputs."""
-    spread = attach_period_count(attach_period_frequency(counts), corpus)
+    spread = attach_period_count(attach_period_frequency(counts), periods)
     rarity = F.log10(F.col("n_periods") / F.col("term_periods"))
     return spread.withColumn("weight", F.round(F.col("tf") * rarity, 6))
 

@@ -17,7 +17,7 @@ def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """Rows as a DataFrame that needs no Python worker."""
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def tuples(df: DataFrame) -> list[tuple]:
