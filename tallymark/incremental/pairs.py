@@ -71,8 +71,7 @@ def _match_with_index(commit: Commit, sets: DataFrame, threshold: float) -> Data
     postings = commit.write(POSTINGS, prefixes.prefix_tokens(ordered, threshold))
     index = earlier.union(postings.where(F.col("side") == 2))
 
-    candidates = prefixes.candidate_pairs(_facing_other_side(postings), index, threshold, ["side"])
-    candidates = prefixes.prune_by_position(candidates, threshold)
+    candidates = prefixes.promising_pairs(_facing_other_side(postings), index, threshold, ["side"])
     matches = similarity.verify(
         candidates, _facing_other_side(sets), commit.read(SETS), threshold, ["side"]
     )

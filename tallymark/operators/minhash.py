@@ -16,8 +16,9 @@ from tallymark.operators.prefixes import candidate_pairs
 from tallymark.sources.scratch import materialize
 from tallymark.validation import require_threshold
 
-_MOST_HASHES_PER_BAND = 8
-_HASH_BUDGET = 64
+_WIDEST_BAND = 16
+# Spark generates no code for an aggregation with many more columns than this.
+_HASHES_AT_ONCE = 64
 
 
 def approx_jaccard_join(
@@ -28,40 +29,48 @@ def approx_jaccard_join(
     A pair right at the threshold is missed with probability ``miss_rate``, closer pairs far less
     often, and equal sets never.
     """
-    bands, width = banding(threshold, miss_rate)
+    require_threshold(threshold)
     records = similarity.tagged_union(left, right)
     sets = similarity.distinct_sets(records)
-    buckets = materialize(_buckets(sets, bands, width))
+    buckets = materialize(_buckets(sets, *banding(threshold, miss_rate, sets.count())))
     candidates = candidate_pairs(*similarity.split_sides(buckets), threshold)
     matches = similarity.verify(candidates, *similarity.split_sides(sets), threshold)
     copies = similarity.split_sides(similarity.copy_blocks(records, sets))
     return similarity.unfold_copies(matches, *copies).select("rid1", "rid2", "sim")
 
 
-def banding(threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band: the most selective choice within the budget."""
+def banding(threshold: float, miss_rate: float, n_sets: int) -> tuple[int, int]:
+    """The number of bands and of hashes per band: the most selective choice within a budget.
+
+    Chance collisions grow with the square of the data, so larger inputs get wider bands.
+    """
     if not 0 < miss_rate < 1:
         raise ValueError(f"the miss rate must lie between 0 and 1, not {miss_rate!r}")
-    if require_threshold(threshold) == 1:
-        return 1, _MOST_HASHES_PER_BAND
-    for width in range(_MOST_HASHES_PER_BAND, 0, -1):
+    if threshold == 1:
+        return 1, _WIDEST_BAND
+    most_hashes = max(_HASHES_AT_ONCE, 1.5 * n_sets ** (1 / 3))
+    for width in range(_WIDEST_BAND, 0, -1):
         bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
-        if bands * width <= _HASH_BUDGET:
+        if bands * width <= most_hashes:
             break
     return bands, width
 
 
 def _buckets(sets: DataFrame, bands: int, width: int) -> DataFrame:
-    """One posting per set and band, whose ``token`` is the hash of that band's minima."""
+    """One posting per non-empty set and band, whose ``token`` hashes that band's minima."""
+    bands_at_once = min(bands, _HASHES_AT_ONCE // width)
+    first_bands = F.sequence(F.lit(0), F.lit(bands - 1), F.lit(bands_at_once))
     tokens = (
         spread_by(sets, "side", "rid")
         .withColumn("bitmap", set_bitmap(F.col("tokens")))
-        .select("side", "rid", "bitmap", F.explode("tokens").alias("token"))
-        .withColumn("token", F.xxhash64("token"))
+        .select("side", "rid", "bitmap.*", "tokens", F.explode(first_bands).alias("first_band"))
+        .withColumn("token", F.explode("tokens"))
+        .withColumn("token", F.xxhash64("first_band", "token"))
     )
-    minima = [F.min(F.xxhash64(F.lit(seed), "token")) for seed in range(bands * width)]
-    keys = [F.xxhash64(*minima[band * width : (band + 1) * width]) for band in range(bands)]
-    signatures = tokens.groupBy("side", "rid", "bitmap").agg(
+    minima = [F.min(F.xxhash64(F.lit(seed), "token")) for seed in range(bands_at_once * width)]
+    keys = [F.xxhash64(*minima[band::bands_at_once]) for band in range(bands_at_once)]
+    signatures = tokens.groupBy("side", "rid", "low", "high", "first_band").agg(
         F.count("*").alias("n"), F.array(*keys).alias("keys")
     )
-    return signatures.select("side", "rid", "n", "bitmap", F.explode("keys").alias("token"))
+    bitmap = F.struct("low", "high").alias("bitmap")
+    return signatures.select("side", "rid", "n", bitmap, F.explode("keys").alias("token"))

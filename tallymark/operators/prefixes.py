@@ -68,14 +68,27 @@ def candidate_pairs(
     return pairs.where(could_match(F.col("n1"), F.col("n2"), F.least("n1", "n2"), threshold))
 
 
-def prune_by_position(candidates: DataFrame, threshold: float) -> DataFrame:
-    """Drop candidates with too few tokens left after the shared one (Xiao et al., 2008).
+def promising_pairs(
+    left: DataFrame, right: DataFrame, threshold: float, within: Sequence[str] = ()
+) -> DataFrame:
+    """Those :func:`candidate_pairs` that have enough tokens left after the shared one.
 
-    A true match always survives through the first token that its sets share.
+    A true match always survives through the first token that its sets share (Xiao et al., 2008).
+    A posting is *late* if it leaves too few tokens even for a set of its own size, so that only a
+    smaller set can match through it. Two late postings are kept apart by the join key. Otherwise
+    records made from one template, which differ just too much, would all meet only to be dropped.
     """
-    n1, n2 = F.col("n1"), F.col("n2")
-    most_shared = F.least(n1 - F.col("pos1"), n2 - F.col("pos2")) + 1
-    return candidates.where(could_match(n1, n2, most_shared, threshold))
+
+    def remaining(end: int | str) -> Column:
+        return F.col(f"n{end}") - F.col(f"pos{end}") + 1
+
+    late = ~could_match(F.col("n"), F.col("n"), remaining(""), threshold)
+    meets = F.when(late, F.lit([False])).otherwise(F.lit([False, True]))
+    left = left.withColumn("left_late", late)
+    right = right.withColumn("left_late", F.explode(meets))
+    pairs = candidate_pairs(left, right, threshold, [*within, "left_late"]).drop("left_late")
+    most_shared = F.least(remaining(1), remaining(2))
+    return pairs.where(could_match(F.col("n1"), F.col("n2"), most_shared, threshold))
 
 
 def prune_by_bitmap(candidates: DataFrame, threshold: float) -> DataFrame:

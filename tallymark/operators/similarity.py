@@ -104,15 +104,14 @@ def set_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
 
 def similar_sets_across(sets: DataFrame, threshold: float) -> DataFrame:
     """The matches between the two sides of :func:`distinct_sets`, scored by :func:`verify`."""
-    candidates = prefixes.candidate_pairs(*split_sides(set_prefixes(sets, threshold)), threshold)
-    return verify(prefixes.prune_by_position(candidates, threshold), *split_sides(sets), threshold)
+    candidates = prefixes.promising_pairs(*split_sides(set_prefixes(sets, threshold)), threshold)
+    return verify(candidates, *split_sides(sets), threshold)
 
 
 def similar_sets_within(sets: DataFrame, threshold: float) -> DataFrame:
     """The matches among each side's :func:`distinct_sets`, with ``rid1`` less than ``rid2``."""
     postings = set_prefixes(sets, threshold)
-    candidates = prefixes.candidate_pairs(postings, postings, threshold, ["side"])
-    candidates = prefixes.prune_by_position(candidates, threshold)
+    candidates = prefixes.promising_pairs(postings, postings, threshold, ["side"])
     return verify(candidates.where(F.col("rid1") < F.col("rid2")), sets, sets, threshold, ["side"])
 
 

@@ -1,7 +1,8 @@
 """The report formats.
 
 A report is a folder of part files that are written in parallel and are in report order when read
-by name. It appears only when complete, and never in place of an existing path.
+by name. It appears only when complete, with a ``_SUCCESS`` file, and never in place of an existing
+path.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -79,4 +80,5 @@ def write_averages(averages: DataFrame, path: str) -> None:
 
 def _publish(rows: DataFrame, path: str, file_format: str, **options: str | bool) -> None:
     with publishing(rows.sparkSession, path) as draft:
-        rows.write.save(draft, format=file_format, **options)
+        with_marker = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        with_marker.save(draft, format=file_format, **options)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymark.analyses import visits
-from tallymark.operators import minhash, shingles, similarity
+from tallymark.operators import minhash, prefixes, shingles, similarity
 from tallymark.operators.overlap import overlapping_sets
 from tests.helpers import frame, tuples
 
@@ -67,6 +67,20 @@ def test_pairs_of_two_crowds_are_whole_and_spread(spark):
     assert len(per_task) > 3
 
 
+def test_records_from_one_template_that_just_fail_to_match_never_meet(spark, monkeypatch):
+    meetings, tiled_join = [], prefixes.tiled_join
+
+    def counting_join(*arguments):
+        joined = tiled_join(*arguments)
+        meetings.append(joined.where("rid1 != rid2").count())
+        return joined
+
+    monkeypatch.setattr(prefixes, "tiled_join", counting_join)
+    rows = [(n, ["daily", "market", "report", "no", str(n)], 1) for n in range(500)]
+    assert similarity.jaccard_self_join(frame(spark, rows, f"{RECORDS}, side int"), 0.8).isEmpty()
+    assert meetings == [0]
+
+
 def test_minhash_finds_nearly_all_pairs_and_no_others(spark):
     left, right = random_records(3, 300), random_records(4, 300)
     scored = [(a, b, jaccard(x, y)) for (a, x), (b, y) in product(left, right)]
@@ -82,8 +96,9 @@ def test_minhash_finds_nearly_all_pairs_and_no_others(spark):
 
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6, 0.9, 1.0])
 def test_banding_meets_the_miss_rate(threshold):
-    bands, width = minhash.banding(threshold, 0.02)
-    assert (1 - threshold**width) ** bands <= 0.02
+    for n_sets in (0, 10**6, 10**10):
+        bands, width = minhash.banding(threshold, 0.02, n_sets)
+        assert (1 - threshold**width) ** bands <= 0.02
 
 
 @pytest.mark.parametrize("min_common, busy", [(1, 5), (3, 1000), (3, 20), (4, 1)])
