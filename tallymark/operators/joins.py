@@ -10,9 +10,9 @@ from tallymark.functions.numbers import ceil_div
 # Rows of each side that meet in one tile of a many-to-many join.
 TILE_ROWS = 1024
 
-# Only this many of the heaviest keys are tiled, which bounds the table that is broadcast. Any other
-# key yields less than a ten-thousandth of the joined rows and is joined as usual.
-_MOST_TILED_KEYS = 10_000
+# A key is only tiled if it has at least one in this many of all tiles, so no more keys than this
+# are collected and broadcast. A lighter key cannot hold up the join, and is joined as usual.
+_MOST_TILED_KEYS = 100_000
 
 
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -73,9 +73,11 @@ def _tile_grid(
         ceil_div(F.count_if(is_left), tile_rows).alias("_left_blocks"),
         ceil_div(F.count_if(~is_left), tile_rows).alias("_right_blocks"),
     )
-    tiles = F.col("_left_blocks") * F.col("_right_blocks")
-    heaviest = blocks.where(tiles > 1).orderBy(tiles.desc()).limit(_MOST_TILED_KEYS).toArrow()
-    return left.sparkSession.createDataFrame(heaviest) if heaviest.num_rows else None
+    tiles = F.greatest("_left_blocks", F.lit(1)) * F.greatest("_right_blocks", F.lit(1))
+    crowded = blocks.where(tiles > 1)
+    heaviest = crowded.where(tiles >= crowded.agg(F.sum(tiles) / _MOST_TILED_KEYS).scalar())
+    grid = heaviest.toArrow()
+    return left.sparkSession.createDataFrame(grid) if grid.num_rows else None
 
 
 def _deal(rows: DataFrame, grid: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
@@ -83,6 +85,7 @@ def _deal(rows: DataFrame, grid: DataFrame, keys: Sequence[str], own: str, other
     own_blocks, other_blocks = (F.coalesce(f"{side}s", F.lit(1)) for side in (own, other))
     return (
         rows.join(F.broadcast(grid), list(keys), "left")
+        .where(other_blocks > 0)
         .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_blocks))
         .withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
         .select(*rows.columns, own, other)

@@ -157,15 +157,15 @@ def unfold_copies(
 ) -> DataFrame:
     """Turn pairs of distinct sets into the pairs of their records, given their copy blocks.
 
-    The combinations of blocks are spread first, so all tasks share the pairs of two crowds.
+    The combinations of blocks are spread before they are opened, so that all tasks share the
+    pairs of two crowds.
     """
-    for end in (1, 2):
+    for end, blocks in ((1, left), (2, right)):
         last_block = floor_div(F.col(f"copies{end}") - 1, TILE_ROWS)
         pairs = pairs.withColumn(f"block{end}", F.explode(F.sequence(F.lit(0), last_block)))
-    pairs = spread_by(pairs, "rid1", "block1", "rid2", "block2")
-    for end, blocks in ((1, left), (2, right)):
         keys = [*within, f"rid{end}", f"block{end}"]
         pairs = pairs.join(suffixed(blocks, end, within), keys, "left")
+    pairs = spread_by(pairs, "rid1", "block1", "rid2", "block2")
     for end in (1, 2):
         members = F.coalesce(f"members{end}", F.array(f"rid{end}"))
         pairs = pairs.withColumn(f"rid{end}", F.explode(members))

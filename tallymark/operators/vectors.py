@@ -4,6 +4,7 @@ The matrix and the vectors stay in tables. Only square matrices as wide as one v
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,11 +16,14 @@ from tallymark.operators.joins import attach, spread_by
 from tallymark.operators.ranking import position_in_group, top_k_per_group
 from tallymark.sources.scratch import materialize
 
+# Hyperplanes per ordering; each gives one bit of the sort key.
+_KEY_BITS = 48
 
-def spectral_vectors(matrix: DataFrame, dimensions: int = 32, passes: int = 2) -> DataFrame:
+
+def spectral_vectors(matrix: DataFrame, dimensions: int = 32) -> DataFrame:
     """``id, vector`` in the span of the leading eigenvectors of a symmetric ``id, other, value``.
 
-    Random vectors are multiplied by the matrix again and again (Halko, Martinsson and Tropp, 2011).
+    Random vectors are multiplied by the matrix four times (Halko, Martinsson and Tropp, 2011).
     Each multiplication is one join and one aggregation.
     """
     axes = range(dimensions)
@@ -32,10 +36,9 @@ def spectral_vectors(matrix: DataFrame, dimensions: int = 32, passes: int = 2) -
         entries = attach(matrix, vectors.withColumnRenamed("id", "other"), ["other"])
         return multiplied(entries, [F.col("vector")[axis] for axis in axes])
 
-    vectors = multiplied(matrix, [F.hash(F.lit(axis), "other") / 2**31 for axis in axes])
-    for done in range(passes):
-        vectors = _balanced(materialize(times_matrix(times_matrix(vectors) if done else vectors)))
-    return vectors
+    once = multiplied(matrix, [F.hash(F.lit(axis), "other") / 2**31 for axis in axes])
+    twice = _balanced(materialize(times_matrix(once)))
+    return _balanced(materialize(times_matrix(times_matrix(twice))))
 
 
 def nearest_neighbours(
@@ -52,8 +55,8 @@ def nearest_neighbours(
     @F.pandas_udf("array<bigint>")
     def sort_keys(batch: pd.Series) -> pd.Series:
         points = np.stack(batch)
-        planes = np.random.default_rng(0).normal(size=(orderings, points.shape[1], 48))
-        keys = (points @ planes > 0) @ (1 << np.arange(48))
+        planes = np.random.default_rng(0).normal(size=(orderings, points.shape[1], _KEY_BITS))
+        keys = (points @ planes > 0) @ (1 << np.arange(_KEY_BITS))
         return pd.Series(list(keys.T))
 
     def closest_in_block(block: pd.DataFrame) -> pd.DataFrame:
@@ -84,7 +87,7 @@ def nearest_neighbours(
 def _balanced(vectors: DataFrame) -> DataFrame:
     """Rotate the vectors to their principal axes and damp the strong axes, which drown the rest."""
 
-    def gram_of_batches(batches):
+    def gram_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             points = np.stack(batch["vector"])
             products = (points.T @ points).ravel()

@@ -1,11 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallymark.sources.tables import SCHEMAS
+from tests.helpers import COALESCING, spark_setting
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -31,21 +33,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes a Spark setting for one test."""
-    earlier = {}
-
-    def change(key, value):
-        earlier.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(spark_setting(spark, key, value))
 
 
 @pytest.fixture
 def many_partitions(configure):
     """Keeps small shuffles in several partitions, as large ones are."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure(COALESCING, "false")
 
 
 @pytest.fixture(scope="session")

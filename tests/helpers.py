@@ -1,6 +1,7 @@
 """Small conveniences for building inputs and looking at results."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,6 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+@contextmanager
+def spark_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """Rows as an Arrow table with the types of a Spark schema."""

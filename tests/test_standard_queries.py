@@ -1,46 +1,88 @@
 """Every standard query against its SQL, on generated, awkward and empty tables."""
 
+import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tallymark.plans.catalog import standard_queries
 from tests.comparison import assert_same_rows, run_sql, sql_of
-from tests.helpers import physical_plan
+from tests.helpers import COALESCING, physical_plan, spark_setting
 
 QUERIES = standard_queries()
 EXACT = [name for name, query in QUERIES.items() if sql_of(query)]
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plans of all DataFrames that are written during a test."""
-    plans, writer_of = [], DataFrame.write.fget
+def run_selected(request, spark, data_dir):
+    """The rows, as futures, of the queries whose tests use the requesting fixture.
 
-    def recording_writer(df):
-        plans.append(physical_plan(df))
-        return writer_of(df)
+    On tables this small a query mostly waits for its next stage, so several run side by side.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
 
-    monkeypatch.setattr(DataFrame, "write", property(recording_writer))
-    return plans
+    def rows_of(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(rows_of, name) for name in names}
+
+
+def checking_plan(action):
+    """The action, made to fail on a DataFrame with a cross join or row-at-a-time Python."""
+
+    def checked(df):
+        assert not UNSCALABLE_STEPS.findall(physical_plan(df))
+        return action(df)
+
+    return checked
+
+
+@pytest.fixture(scope="module")
+def on_generated(request, spark, small_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checking_plan(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "toArrow", checking_plan(DataFrame.toArrow))
+        return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_dir):
+    with spark_setting(spark, COALESCING, "false"):
+        return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_is_a_cross_join_or_row_at_a_time_python(on_generated, name):
+    assert on_generated[name].exception() is None
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_equals_sql_on_generated_tables(spark, small_dir, written_plans, name):
-    result = QUERIES[name](spark, small_dir)
-    assert_same_rows(result.toArrow(), run_sql(sql_of(QUERIES[name]), small_dir))
-    assert not UNSCALABLE_STEPS.findall("".join([*written_plans, physical_plan(result)]))
+def test_equals_sql_on_generated_tables(on_generated, small_dir, name):
+    assert_same_rows(on_generated[name].result(), run_sql(sql_of(QUERIES[name]), small_dir))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_equals_sql_on_odd_tables(spark, odd_dir, many_partitions, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert_same_rows(result.toArrow(), run_sql(sql_of(QUERIES[name]), odd_dir))
+def test_equals_sql_on_odd_tables(on_odd, odd_dir, name):
+    assert_same_rows(on_odd[name].result(), run_sql(sql_of(QUERIES[name]), odd_dir))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
+def test_estimates_and_models_cope_with_odd_tables(on_odd, name):
+    rows = [tuple(row.values()) for row in on_odd[name].result().to_pylist()]
+    assert len(set(rows)) == len(rows) > 0
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows_but_the_fixed_ones(spark, empty_dir, name):
+def test_empty_tables_give_no_rows_but_the_fixed_ones(on_empty, name):
     fixed_rows = {"run_all_reports": 6, "jaccard_threshold_profile": 8}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert on_empty[name].result().num_rows == fixed_rows.get(name, 0)
