@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import finite
+from tallymark.functions.sets import or_empty
 from tallymark.operators.effects import additive_effects
 from tallymark.operators.grouped import group_average, latest_per_key
 from tallymark.operators.joins import attach
@@ -33,7 +34,7 @@ def current_grades(grades: DataFrame) -> DataFrame:
 
 def unnest_grades(transcripts: DataFrame) -> DataFrame:
     """One row per entry, with its ``course``, ``grade`` and place ``pos`` in the list, from 1."""
-    entries = transcripts.select("*", F.posexplode("grades").alias("pos", "entry"))
+    entries = transcripts.select("*", F.posexplode(or_empty("grades")).alias("pos", "entry"))
     numbered = entries.withColumn("pos", F.col("pos") + 1)
     return numbered.select("*", "entry.*").drop("grades", "entry")
 

@@ -10,14 +10,25 @@ from tallymark.functions.numbers import MILLION, ceil_div
 from tallymark.validation import require_threshold
 
 
+def or_empty(items: Column | str) -> Column:
+    """The list, or an empty one for null.
+
+    Exploding this instead of a bare column also keeps Spark from inferring a filter for empty
+    lists, into which it would copy the list's whole computation twice.
+    """
+    return F.coalesce(items, F.array())
+
+
 def as_set(tokens: Column) -> Column:
     """The distinct non-null tokens in ascending order; a null list is the empty set."""
-    return F.coalesce(F.sort_array(F.array_except(tokens, F.array(F.lit(None)))), F.array())
+    return or_empty(F.sort_array(F.array_except(tokens, F.array(F.lit(None)))))
 
 
 def set_digest(token_set: Column) -> Column:
     """128 bits of SHA-256 that stand for a result of :func:`as_set` as a join key."""
-    return F.unhex(F.substring(F.sha2(F.to_json(token_set), 256), 1, 32))
+    digest = F.unhex(F.substring(F.sha2(F.to_json(token_set), 256), 1, 32))
+    # A join would compute a nullable key a second time just to test it for null.
+    return F.coalesce(digest, F.lit(b""))
 
 
 def set_bitmap(token_set: Column) -> Column:

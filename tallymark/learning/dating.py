@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import MILLION
+from tallymark.functions.sets import or_empty
 from tallymark.operators.joins import attach
 from tallymark.operators.terms import distinct_terms, term_counts, tokenize_by_period
 
@@ -45,7 +46,7 @@ def train_year_model(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def apply_year_model(model: DataFrame, corpus: DataFrame) -> DataFrame:
     """The likeliest year of each headline, ties going to the earliest."""
-    tokens = F.array_append(F.coalesce("tokens", F.array()), _PRIOR).alias("tokens")
+    tokens = F.array_append(or_empty("tokens"), _PRIOR).alias("tokens")
     terms = distinct_terms(corpus.select("headline_id", "period", tokens))
     evidence = attach(terms, model, ["term"]).select(
         "headline_id", "period", F.inline_outer("evidence")

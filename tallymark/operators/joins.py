@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div
+from tallymark.functions.sets import or_empty
 
 # Rows of each side that meet in one tile of a many-to-many join.
 TILE_ROWS = 1024
@@ -98,5 +99,5 @@ def pairs_in_list(df: DataFrame, items: str, *, with_self: bool = False) -> Data
     A row's pairs are made by one task, so this is for lists whose length has a known bound.
     """
     rest = F.slice(items, F.col("_index") + (1 if with_self else 2), F.size(items))
-    firsts = df.select("*", F.posexplode(items).alias("_index", "first"))
+    firsts = df.select("*", F.posexplode(or_empty(items)).alias("_index", "first"))
     return firsts.withColumn("second", F.explode(rest)).drop("_index")

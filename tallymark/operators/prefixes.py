@@ -13,14 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import floor_div
-from tallymark.functions.sets import bitmap_distance, could_match, prefix_length, set_bitmap
+from tallymark.functions.sets import (
+    bitmap_distance,
+    could_match,
+    or_empty,
+    prefix_length,
+    set_bitmap,
+)
 from tallymark.operators.joins import attach, suffixed, tiled_join
 from tallymark.operators.ranking import Order
 
 
 def token_frequency(sets: DataFrame, weight: Column | int = 1) -> DataFrame:
     """``token, freq1, freq2, freq``: the total ``weight`` of the sets that hold each token."""
-    tokens = sets.select("side", F.lit(weight).alias("weight"), F.explode("tokens").alias("token"))
+    token = F.explode(or_empty("tokens")).alias("token")
+    tokens = sets.select("side", F.lit(weight).alias("weight"), token)
     by_side = [
         F.sum(F.when(F.col("side") == side, F.col("weight")).otherwise(0)).alias(f"freq{side}")
         for side in (1, 2)

@@ -7,6 +7,7 @@ per ``period`` and ``term``, with ``tf``.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymark.functions.sets import or_empty
 from tallymark.functions.text import words
 from tallymark.operators.ranking import top_k_per_group
 from tallymark.sources.scratch import materialize
@@ -38,7 +39,7 @@ def term_counts(corpus: DataFrame, stopwords: DataFrame | None) -> tuple[DataFra
     Both come from one pass over the corpus, in which every text also counts under the null term.
     A period whose texts have no terms is in the second table only.
     """
-    marked = corpus.withColumn("tokens", F.array_append(F.coalesce("tokens", F.array()), None))
+    marked = corpus.withColumn("tokens", F.array_append(or_empty("tokens"), None))
     counts = term_frequency(distinct_terms(marked))
     counts = materialize(counts if stopwords is None else remove_stopwords(counts, stopwords))
     periods = counts.where(F.col("term").isNull()).select("period", F.col("tf").alias("n_texts"))

@@ -39,21 +39,20 @@ class Layout:
 
 
 def _checkin(line: Column) -> dict[str, Column]:
-    parts = F.split(line, ",", 3)
+    time_text = F.get(F.split(line, ",", 3), 2)
     return {
-        "user_id": F.get(parts, 0),
-        "loc_id": F.get(parts, 1),
-        "time_text": F.get(parts, 2),
-        "check_in_time": parse_time(F.get(parts, 2)),
+        "user_id": F.substring_index(line, ",", 1),
+        "loc_id": F.substring_index(F.substring_index(line, ",", 2), ",", -1),
+        "time_text": time_text,
+        "check_in_time": parse_time(time_text),
     }
 
 
 def _headline(line: Column) -> dict[str, Column]:
-    parts = F.split(line, ",", 2)
     return {
-        "pub_date": F.get(parts, 0),
+        "pub_date": F.substring_index(line, ",", 1),
         "period": F.substring(line, 1, 4),
-        "headline": F.get(parts, 1),
+        "headline": F.get(F.split(line, ",", 2), 1),
     }
 
 
