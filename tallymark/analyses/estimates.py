@@ -15,7 +15,7 @@ from tallymark.analyses.visits import timed_checkins
 from tallymark.functions.numbers import ceil_div
 from tallymark.operators.joins import attach, suffixed
 from tallymark.operators.terms import distinct_terms, remove_stopwords
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 # Distinct-count sketches keep 2 ** 13 entries, for a standard error of about 1.2%.
 _DISTINCT_BITS = 13

@@ -13,7 +13,7 @@ from tallymark.operators.effects import additive_effects
 from tallymark.operators.grouped import group_average, latest_per_key
 from tallymark.operators.joins import attach
 from tallymark.operators.ranking import Order, position_in_group, running_total, top_k_per_group
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 
 def best_first() -> Order:

@@ -16,7 +16,7 @@ from tallymark.operators.graphs import both_directions
 from tallymark.operators.grouped import share_of_group, sum_by_key
 from tallymark.operators.joins import attach, tiled_join
 from tallymark.operators.ranking import top_k_per_group
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 PeriodOf = Callable[[Column], Column]
 

@@ -15,7 +15,7 @@ from tallymark.operators.graphs import both_directions, pagerank, rename_nodes
 from tallymark.operators.grouped import pair_counts, share_of_group
 from tallymark.operators.joins import attach
 from tallymark.operators.ranking import with_previous
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 LONGEST_MOVE = timedelta(hours=24)
 

@@ -16,7 +16,7 @@ from tallymark.operators.graphs import connected_components
 from tallymark.operators.itemsets import frequent_combinations
 from tallymark.operators.joins import attach
 from tallymark.operators.ranking import position_in_group
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 
 def ranked_vocabulary(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tallymark.analyses.headlines import dated_corpus
 from tallymark.operators.joins import attach, pairs_in_list, suffixed
 from tallymark.operators.ranking import top_k_per_group
 from tallymark.operators.terms import term_counts, tfidf_weights
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 
 def rising_terms(headlines: DataFrame, stopwords: DataFrame, k: int) -> DataFrame:

@@ -19,7 +19,7 @@ from tallymark.operators.grouped import pair_counts, share_of_group
 from tallymark.operators.joins import attach
 from tallymark.operators.overlap import overlapping_sets
 from tallymark.operators.ranking import top_k_per_group
-from tallymark.sources.scratch import materialize, materialize_measured
+from tallymark.runtime.scratch import materialize, materialize_measured
 
 # The most locations of one user that are gathered into an array.
 LARGEST_ARRAY = 50_000

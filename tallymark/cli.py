@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tallymark.jobs import exports, loads, merges, reports
 from tallymark.jobs.all_reports import ReportInputs, run_all_reports
 from tallymark.plans.catalog import standard_queries
-from tallymark.sources.files import require_absent
+from tallymark.runtime.files import require_absent
 from tallymark.streaming import streams
 from tallymark.validation import require_count, require_threshold
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.sets import set_digest
 from tallymark.operators import prefixes, similarity
 from tallymark.operators.joins import tiled_join
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 from tallymark.sources.store import Commit, Store, Table
 
 RECORDS = Table(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymark.analyses.visits import timed_checkins, visit_counts
 from tallymark.functions.dates import hour_start, month_number
 from tallymark.operators.grouped import share_of_group, sum_by_key
-from tallymark.sources.scratch import materialize_measured
+from tallymark.runtime.scratch import materialize_measured
 from tallymark.sources.store import Commit, Table
 
 # At least an hour, so that a user's check-ins in one clock hour always belong to one outing.

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.jobs import reports
-from tallymark.sources import files, layouts
+from tallymark.runtime import files
+from tallymark.runtime.scratch import scratch_scope
+from tallymark.sources import layouts
 from tallymark.sources.lines import read_lines
-from tallymark.sources.scratch import scratch_scope
 from tallymark.validation import require_count, require_threshold
 
 

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallymark.incremental.quarantine import parse_or_quarantine
+from tallymark.runtime.files import list_files
 from tallymark.sources import layouts
-from tallymark.sources.files import list_files
 from tallymark.sources.lines import read_lines, read_side_lines
 from tallymark.sources.store import Commit, Store
 

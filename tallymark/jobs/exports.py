@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.sources.files import publishing
+from tallymark.runtime.files import publishing
 from tallymark.sources.store import Store
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallymark.jobs.deliveries import deliver, deliver_token_sets
 from tallymark.operators.joins import attach
+from tallymark.runtime.scratch import materialize
 from tallymark.sources import layouts
-from tallymark.sources.scratch import materialize
 from tallymark.sources.store import Commit, Store, Table
 
 CHECKINS = Table(
@@ -69,4 +69,10 @@ def load_token_sets(
 
 
 def _load(store: Store, path: str, layout: layouts.Layout, table: Table) -> Store:
-    return deliver(store, path, layout, lambda commit, rows: commit.write(table, rows))
+    def update(commit: Commit, rows: DataFrame) -> None:
+        if table.partition_by:
+            # Saves every task from writing a small file into every folder; a large one is split.
+            rows = rows.select(table.columns).hint("rebalance", *table.partition_by)
+        commit.write(table, rows)
+
+    return deliver(store, path, layout, update)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.analyses import grades, headlines, visits
 from tallymark.operators import similarity
+from tallymark.runtime.files import require_absent
+from tallymark.runtime.scratch import materialize
 from tallymark.sources import readers, writers
-from tallymark.sources.files import require_absent
-from tallymark.sources.scratch import materialize
 from tallymark.validation import require_count, require_threshold
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.analyses.headlines import stories, term_pair_counts
 from tallymark.operators.joins import attach
 from tallymark.operators.vectors import nearest_neighbours, spectral_vectors
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 
 def term_vectors(headlines: DataFrame, stopwords: DataFrame, min_stories: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.analyses.grades import current_grades
 from tallymark.operators.effects import additive_effects
 from tallymark.operators.joins import attach
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 
 def predict_grades(training: DataFrame, wanted: DataFrame, iterations: int = 2) -> DataFrame:

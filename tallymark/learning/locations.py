@@ -13,7 +13,7 @@ from tallymark.operators.graphs import both_directions
 from tallymark.operators.grouped import pair_counts, share_of_group
 from tallymark.operators.joins import TILE_ROWS, attach, spread_by
 from tallymark.operators.ranking import position_in_group, top_k_per_group, with_previous
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 # How much the moves of all users from the last location count against the user's own habits.
 _MOVE_WEIGHT = 2.0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymark.operators.graphs import both_directions, rename_nodes
 from tallymark.operators.grouped import sum_by_key
 from tallymark.operators.joins import attach
-from tallymark.sources.scratch import materialize, materialize_measured
+from tallymark.runtime.scratch import materialize, materialize_measured
 
 
 def find_communities(edges: DataFrame, sweeps: Sequence[int] = (7, 3)) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div
 from tallymark.operators.joins import attach, spread_by
-from tallymark.sources.scratch import materialize, materialize_measured
+from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.validation import require_count
 
 # About this many of a hub's edges stay together in one partition.
@@ -74,35 +74,39 @@ def pagerank(
     the same for all nodes and is kept as one number.
     """
     require_count("iterations", iterations)
-    nodes, n_nodes = materialize_measured(nodes.select("node").distinct(), F.count("*"))
+    edges = materialize(edges)
+    nodes, n_nodes = materialize_measured(_numbered_nodes(nodes, edges), F.count("*"))
     # The cache keeps the edges partitioned for every join; the table behind it makes that safe.
-    edges = spread_by(materialize(_in_bundles(materialize(edges))), "node", "bundle").persist()
+    edges = spread_by(materialize(_bundled_edges(nodes, edges)), "id", "bundle").persist()
     bundles = F.explode(F.sequence(F.lit(0), F.col("bundles") - 1))
-    senders, score = edges, F.lit(1 / max(n_nodes, 1))
+    senders, even_part = edges.withColumn("received", F.lit(0.0)), 1 / max(n_nodes, 1)
+    own_part = damping * F.coalesce("received", F.lit(0.0))
     try:
         for _ in range(iterations):
-            sums = senders.groupBy("dst", "dst_bundles").agg(F.sum(F.col("share") * score))
-            sums = sums.toDF("node", "bundles", "received")
+            passed_on = even_part * F.sum("share") + F.sum(F.col("share") * own_part)
+            sums = senders.groupBy("dst_id", "dst_bundles").agg(passed_on)
+            sums = sums.toDF("id", "bundles", "received")
             received, along_edges = materialize_measured(sums, F.sum("received"))
             even_part = (1 - damping * (along_edges or 0.0)) / max(n_nodes, 1)
-            score = even_part + damping * F.coalesce("received", F.lit(0.0))
-            senders = edges.join(received.withColumn("bundle", bundles), ["node", "bundle"], "left")
+            senders = edges.join(received.withColumn("bundle", bundles), ["id", "bundle"], "left")
     finally:
         edges.unpersist()
-    return nodes.join(received, "node", "left").select("node", score.alias("score"))
-
-
-def _in_bundles(edges: DataFrame) -> DataFrame:
-    """Deal each node's outgoing edges into bundles, and note how many its destinations have."""
-    counts = edges.groupBy("src").agg(ceil_div(F.count("*"), BUNDLE_EDGES).alias("bundles"))
-    sized = attach(attach(edges, counts, ["src"]), counts.toDF("dst", "dst_bundles"), ["dst"])
-    return sized.fillna(1, "dst_bundles").select(
-        F.col("src").alias("node"),
-        F.pmod(F.xxhash64("dst"), "bundles").alias("bundle"),
-        "dst",
-        "dst_bundles",
-        "share",
-    )
+    return nodes.join(received, "id", "left").select("node", (even_part + own_part).alias("score"))
+
+
+def _numbered_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, id, bundles``: a number to shuffle in the node's place, and its count of bundles."""
+    ends = edges.select(F.col("src").alias("node")).union(nodes.select("node").distinct())
+    counted = ends.groupBy("node").agg(ceil_div(F.count("*"), BUNDLE_EDGES).alias("bundles"))
+    return counted.select("node", F.monotonically_increasing_id().alias("id"), "bundles")
+
+
+def _bundled_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges between node numbers, each dealt into one of its source's bundles."""
+    numbered = edges.join(nodes.toDF("src", "id", "bundles"), "src")
+    numbered = numbered.join(nodes.toDF("dst", "dst_id", "dst_bundles"), "dst")
+    bundle = F.pmod(F.xxhash64("dst"), "bundles").alias("bundle")
+    return numbered.select("id", bundle, "dst_id", "dst_bundles", "share")
 
 
 def core_nodes(edges: DataFrame, min_degree: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import attach, pairs_in_list, spread_by
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 
 def frequent_combinations(sets: DataFrame, min_support: int) -> DataFrame:

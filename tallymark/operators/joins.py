@@ -11,8 +11,8 @@ from tallymark.functions.sets import or_empty
 # Rows of each side that meet in one tile of a many-to-many join.
 TILE_ROWS = 1024
 
-# A key is only tiled if it has at least one in this many of all tiles, so no more keys than this
-# are collected and broadcast. A lighter key cannot hold up the join, and is joined as usual.
+# No more keys than this are collected and broadcast for tiling. Should more be crowded, those with
+# less than one in this many of all tiles are joined as usual; they cannot hold up the join.
 _MOST_TILED_KEYS = 100_000
 
 
@@ -76,8 +76,10 @@ def _tile_grid(
     )
     tiles = F.greatest("_left_blocks", F.lit(1)) * F.greatest("_right_blocks", F.lit(1))
     crowded = blocks.where(tiles > 1)
-    heaviest = crowded.where(tiles >= crowded.agg(F.sum(tiles) / _MOST_TILED_KEYS).scalar())
-    grid = heaviest.toArrow()
+    grid = crowded.limit(_MOST_TILED_KEYS + 1).toArrow()
+    if grid.num_rows > _MOST_TILED_KEYS:
+        least_tiles = crowded.agg(F.sum(tiles) / _MOST_TILED_KEYS).scalar()
+        grid = crowded.where(tiles >= least_tiles).toArrow()
     return left.sparkSession.createDataFrame(grid) if grid.num_rows else None
 
 

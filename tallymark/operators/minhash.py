@@ -13,7 +13,7 @@ from tallymark.functions.sets import set_bitmap
 from tallymark.operators import similarity
 from tallymark.operators.joins import spread_by
 from tallymark.operators.prefixes import candidate_pairs
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 from tallymark.validation import require_threshold
 
 _WIDEST_BAND = 16

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.joins import TILE_ROWS, attach, suffixed, tiled_join
 from tallymark.operators.ranking import top_k_per_group
-from tallymark.sources.scratch import materialize, materialize_measured
+from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.validation import require_count
 
 _PAIR = ["id1", "id2", "n1", "n2"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.text import shingle_count, shingles
 from tallymark.operators.grouped import sum_by_key
 from tallymark.operators.joins import attach, spread_by, suffixed, tiled_join
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 # The right side is broadcast while its texts hold no more shingles than this in all.
 BROADCAST_SHINGLES = 200_000

@@ -19,7 +19,7 @@ from tallymark.functions.numbers import ceil_div, floor_div, rounded_ratio
 from tallymark.functions.sets import as_set, set_digest
 from tallymark.operators import prefixes
 from tallymark.operators.joins import TILE_ROWS, spread_by, suffixed
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 from tallymark.validation import require_threshold
 
 

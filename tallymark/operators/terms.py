@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.sets import or_empty
 from tallymark.functions.text import words
 from tallymark.operators.ranking import top_k_per_group
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 
 def tokenize_by_period(df: DataFrame, period: Column, text: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.numbers import floor_div
 from tallymark.operators.joins import attach, spread_by
 from tallymark.operators.ranking import position_in_group, top_k_per_group
-from tallymark.sources.scratch import materialize
+from tallymark.runtime.scratch import materialize
 
 # Hyperplanes per ordering; each gives one bit of the sort key.
 _KEY_BITS = 48

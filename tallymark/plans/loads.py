@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymark.analyses.grades import unnest_grades
 from tallymark.incremental.quarantine import QUARANTINE
 from tallymark.jobs import loads
-from tallymark.sources.scratch import scratch_path
+from tallymark.runtime.scratch import scratch_path
 from tallymark.sources.store import Store
 from tallymark.sources.tables import table_path
 

@@ -8,7 +8,7 @@ from tallymark.incremental.terms import TERM_COUNTS
 from tallymark.incremental.visits import VISIT_COUNTS
 from tallymark.jobs import merges
 from tallymark.plans.token_sets import THRESHOLD
-from tallymark.sources.scratch import scratch_path
+from tallymark.runtime.scratch import scratch_path
 from tallymark.sources.tables import read_table, table_path
 
 

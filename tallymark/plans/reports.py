@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymark.jobs import all_reports, reports
 from tallymark.plans.token_sets import THRESHOLD
+from tallymark.runtime.scratch import scratch_path
 from tallymark.sources import writers
-from tallymark.sources.scratch import scratch_path
 from tallymark.sources.tables import table_path
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.incremental import grades, pairs, terms, visits
 from tallymark.plans.token_sets import THRESHOLD
-from tallymark.sources.scratch import scratch_path
+from tallymark.runtime.scratch import scratch_path
 from tallymark.sources.store import Store
 from tallymark.sources.tables import read_table, table_path
 from tallymark.streaming import streams

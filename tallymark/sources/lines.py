@@ -1,8 +1,8 @@
 """Raw input lines, from text files or from an archive of them.
 
-Text files may be compressed and may end their lines in LF or CRLF. A path that ends in
-``.parquet`` is an archive instead: a table of lines that were read earlier, with ``line_no`` and
-``raw_line``. Every job that takes text files also takes an archive.
+Text files may be compressed and may end their lines in LF or CRLF. A file or folder whose name
+ends in ``.parquet`` is an archive instead: a table of lines that were read earlier, with
+``line_no`` and ``raw_line``. Every batch job that takes text files also takes an archive.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, paths: Paths, *, numbered: bool = False) ->
     costs an extra pass over text files, so only jobs that depend on input order ask for it.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    if all(path.rstrip("/").endswith(".parquet") for path in paths):
+    if all(".parquet/" in f"{path}/" for path in paths):
         return on_all_cores(spark.read.parquet(*paths), paths, key="line_no")
     text = spark.read.text(paths, recursiveFileLookup=True)
     raw_line = F.col("value").alias("raw_line")

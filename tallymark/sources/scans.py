@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallymark.sources.files import list_files
+from tallymark.runtime.files import list_files
 
 # Parquet is split at row groups, which are usually about this large.
 _ROW_GROUP_BYTES = 128 * 2**20

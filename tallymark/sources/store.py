@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 
 from tallymark.operators.grouped import latest_per_key
 from tallymark.operators.joins import attach
-from tallymark.sources import files
-from tallymark.sources.scratch import scratch_scope
+from tallymark.runtime import files
+from tallymark.runtime.scratch import scratch_scope
 
 # A keyed table is written out whole once a read has to merge this many commits.
 COMPACT_AFTER = 16
@@ -203,9 +203,6 @@ class Commit:
         return self._save(table, rows.select(table.columns))
 
     def _save(self, table: Table, rows: DataFrame) -> DataFrame:
-        if table.partition_by:
-            # Gathers small partitions into one file each and splits large ones.
-            rows = rows.hint("rebalance", *table.partition_by)
         rows.write.parquet(f"{self._draft}/{table.name}", partitionBy=table.partition_by)
         self.written.append(table)
         return _current_rows(table, self._drafted(table), n_commits=1)

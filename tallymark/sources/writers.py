@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.numbers import decimal_text
 from tallymark.functions.text import json_string
 from tallymark.operators.ranking import collect_ranked
-from tallymark.sources.files import publishing
+from tallymark.runtime.files import publishing
 
 
 def sort_probabilities(probabilities: DataFrame) -> DataFrame:

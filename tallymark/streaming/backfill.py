@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymark.sources import files
+from tallymark.runtime import files
 from tallymark.validation import require_count
 
 

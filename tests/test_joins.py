@@ -1,5 +1,6 @@
 """Joins and aggregations under hot keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallymark.operators.grouped import latest_per_key, share_of_group
@@ -27,7 +28,9 @@ def test_a_hot_group_is_split_when_its_total_is_joined_back(spark, configure):
     assert "skew=true" in physical_plan(total)
 
 
-def test_tiled_join_equals_a_plain_join(spark):
+@pytest.mark.parametrize("most_tiled_keys", [2, 100])
+def test_tiled_join_equals_a_plain_join(spark, monkeypatch, most_tiled_keys):
+    monkeypatch.setattr("tallymark.operators.joins._MOST_TILED_KEYS", most_tiled_keys)
     keys = ["hot"] * 23 + ["left only"] * 9 + ["lopsided"] * 12 + ["cold", None]
     left = frame(spark, [(key, n % 20) for n, key in enumerate(keys)], "key string, a int")
     keys = ["hot"] * 17 + ["lopsided", "cold", "cold", None]

@@ -9,7 +9,7 @@ import pytest
 from tallymark.analyses.headlines import term_count_maps
 from tallymark.jobs import reports
 from tallymark.jobs.all_reports import ReportInputs, run_all_reports
-from tallymark.sources import files
+from tallymark.runtime import files
 from tallymark.sources.lines import read_lines
 from tests.helpers import frame, report_lines, text_file, tuples
 

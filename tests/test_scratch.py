@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallymark.sources.scratch import materialize, scratch_path, scratch_scope
+from tallymark.runtime.scratch import materialize, scratch_path, scratch_scope
 from tallymark.sources.tables import read_table
 from tests.helpers import physical_plan
 from tests.odd_tables import write_tables

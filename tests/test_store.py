@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallymark.sources import files
+from tallymark.runtime import files
 from tallymark.sources import store as store_module
 from tallymark.sources.store import Store, Table
 from tests.helpers import frame, tuples
