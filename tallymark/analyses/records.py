@@ -39,7 +39,7 @@ def shared_prefixes(records: DataFrame, threshold: float) -> DataFrame:
 
 def candidate_overlaps(records: DataFrame, threshold: float) -> DataFrame:
     """Every cross-side pair that passes the prefix and size filters, scored, match or not."""
-    sets = similarity.distinct_sets(records)
+    sets = similarity.distinct_sets(records, drop_repeats=True)
     postings = similarity.split_sides(similarity.set_prefixes(sets, threshold))
     pairs = prefixes.distinct_pairs(prefixes.candidate_pairs(*postings, threshold))
     scored = similarity.jaccard_scores(similarity.set_overlap(pairs, *similarity.split_sides(sets)))
@@ -50,7 +50,7 @@ def candidate_overlaps(records: DataFrame, threshold: float) -> DataFrame:
 
 def best_matches(records: DataFrame, threshold: float) -> DataFrame:
     """``rid1, rid2, sim, n_matches``: each side-1 record's closest match, ties to the least id."""
-    sets = similarity.distinct_sets(records)
+    sets = similarity.distinct_sets(records, drop_repeats=True)
     by_set = similarity.similar_sets_across(sets, threshold).groupBy(F.col("rid1").alias("rid"))
     best = by_set.agg(
         F.min_by("rid2", F.struct(-F.col("sim"), "rid2")).alias("rid2"),
@@ -64,9 +64,8 @@ def best_matches(records: DataFrame, threshold: float) -> DataFrame:
 
 def threshold_profile(records: DataFrame, percentages: Sequence[int]) -> DataFrame:
     """The pairs and matched records of each side at several thresholds, from a single search."""
-    matches = similarity.similar_sets_across(
-        similarity.distinct_sets(records), min(percentages) / 100
-    )
+    sets = similarity.distinct_sets(records, drop_repeats=True)
+    matches = similarity.similar_sets_across(sets, min(percentages) / 100)
     thresholds = F.explode(F.lit(sorted(set(percentages)))).alias("threshold_pct")
     ends = F.stack(F.lit(2), F.lit(1), "rid1", "copies1", F.lit(2), "rid2", "copies2")
     matched_sets = (
@@ -88,7 +87,7 @@ def threshold_profile(records: DataFrame, percentages: Sequence[int]) -> DataFra
 
 def record_groups(records: DataFrame, threshold: float) -> DataFrame:
     """Each record's group under chains of cross-side matches, named after its least record."""
-    sets = similarity.distinct_sets(records)
+    sets = similarity.distinct_sets(records, drop_repeats=True)
     ends = [F.struct(F.lit(end).alias("side"), F.col(f"rid{end}").alias("rid")) for end in (1, 2)]
     links = similarity.similar_sets_across(sets, threshold).select(*ends).toDF("src", "dst")
 
@@ -110,6 +109,6 @@ def record_groups(records: DataFrame, threshold: float) -> DataFrame:
 
 def frequent_token_sets(records: DataFrame, min_records: int, min_share: Fraction) -> DataFrame:
     """Tokens, pairs and triples held by ``min_records`` records and by ``min_share`` of all."""
-    sets = similarity.distinct_sets(records)
+    sets = similarity.distinct_sets(records, drop_repeats=True)
     n_records = sets.agg(F.sum("copies")).first()[0] or 0
     return frequent_combinations(sets, max(min_records, math.ceil(n_records * min_share)))

@@ -65,14 +65,24 @@ def split_sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return df.where(F.col("side") == 1).drop("side"), df.where(F.col("side") == 2).drop("side")
 
 
+def normalized(records: DataFrame) -> DataFrame:
+    """The records with their distinct non-null tokens in ascending order."""
+    return records.select("side", "rid", as_set(F.col("tokens")).alias("tokens"))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Each record once, with its distinct non-null tokens in ascending order."""
-    return records.select("side", "rid", as_set(F.col("tokens")).alias("tokens")).distinct()
+    """The :func:`normalized` records, each once."""
+    return normalized(records).distinct()
 
 
-def distinct_sets(records: DataFrame) -> DataFrame:
-    """Each side's distinct sets, with their least ``rid`` and their number of ``copies``."""
-    by_set = distinct_records(records).groupBy("side", "tokens")
+def distinct_sets(records: DataFrame, *, drop_repeats: bool = False) -> DataFrame:
+    """Each side's distinct sets, with their least ``rid`` and their number of ``copies``.
+
+    A repeated row counts as a further copy, which does no harm where pairs are unfolded. Where the
+    number itself matters, ``drop_repeats`` makes it exact for the price of one more shuffle.
+    """
+    rows = distinct_records(records) if drop_repeats else normalized(records)
+    by_set = rows.groupBy("side", "tokens")
     return materialize(by_set.agg(F.min("rid").alias("rid"), F.count("*").alias("copies")))
 
 
@@ -81,9 +91,9 @@ def copy_blocks(records: DataFrame, sets: DataFrame) -> DataFrame:
 
     The ids are dealt into numbered blocks of about ``TILE_ROWS``, however many there are.
     """
-    digest = set_digest(as_set(F.col("tokens"))).alias("digest")
+    digest = set_digest(F.col("tokens")).alias("digest")
     repeated = sets.where(F.col("copies") > 1).select("side", digest, "rid", "copies")
-    members = records.select("side", digest, F.col("rid").alias("member"))
+    members = normalized(records).select("side", digest, F.col("rid").alias("member"))
     block = F.pmod(F.xxhash64("member"), ceil_div(F.col("copies"), TILE_ROWS)).alias("block")
     blocks = members.join(repeated, ["side", "digest"]).groupBy("side", "rid", block)
     return blocks.agg(F.collect_set("member").alias("members"))
@@ -167,6 +177,7 @@ def unfold_copies(
         pairs = pairs.join(suffixed(blocks, end, within), keys, "left")
     pairs = spread_by(pairs, "rid1", "block1", "rid2", "block2")
     for end in (1, 2):
-        members = F.coalesce(f"members{end}", F.array(f"rid{end}"))
+        alone = F.col(f"copies{end}") == 1
+        members = F.when(alone, F.array(f"rid{end}")).otherwise(F.col(f"members{end}"))
         pairs = pairs.withColumn(f"rid{end}", F.explode(members))
     return pairs.drop("block1", "block2", "members1", "members2", "copies1", "copies2")

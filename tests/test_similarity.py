@@ -67,6 +67,12 @@ def test_pairs_of_two_crowds_are_whole_and_spread(spark):
     assert len(per_task) > 3
 
 
+def test_a_row_repeated_thousands_of_times_is_one_record(spark):
+    left = frame(spark, [(1, ["a", "b"])] * 5000, RECORDS)
+    right = frame(spark, [(1, ["a", "b"]), (2, ["b", "a"])] * 2000, RECORDS)
+    assert tuples(similarity.jaccard_join(left, right, 0.5)) == [(1, 1, 1.0), (1, 2, 1.0)]
+
+
 def test_records_from_one_template_that_just_fail_to_match_never_meet(spark, monkeypatch):
     meetings, tiled_join = [], prefixes.tiled_join
 
