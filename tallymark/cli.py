@@ -7,6 +7,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallymark.jobs import exports, loads, merges, reports
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["history"] = spark.read.parquet(arguments["history"])
     try:
         result = job(spark, **arguments)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if job in _GROUPS["stream"].values():
         result.awaitTermination()

@@ -1,12 +1,12 @@
 """Small file operations on any file system that Spark can read."""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -27,22 +27,16 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 
 def list_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """Sizes of the data files that a file, folder or glob names, by a path that Spark can read."""
+    """The size of each data file that a file, folder or glob names; no content is read."""
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    without_globs = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
+    return dict(listing.select(without_globs, "length").collect())
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files that a file, folder or glob names."""
     fs, pattern = _resolve(spark, path)
-    matches = fs.globStatus(pattern)
-    if not matches:
-        raise FileNotFoundError(f"{path} does not exist")
-    sizes = {}
-    pending = list(matches)
-    while pending:
-        status = pending.pop()
-        if status.isDirectory():
-            children = fs.listStatus(status.getPath())
-            pending += [child for child in children if child.getPath().getName()[0] not in "._"]
-        else:
-            without_globs = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", status.getPath().toString())
-            sizes[without_globs] = status.getLen()
-    return sizes
+    return sum(fs.getContentSummary(each.getPath()).getLength() for each in fs.globStatus(pattern))
 
 
 def read_note(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallymark.runtime.files import list_files
+from tallymark.runtime.files import total_size
 
 # Parquet is split at row groups, which are usually about this large.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -17,9 +17,10 @@ def on_all_cores(scan: DataFrame, paths: list[str], key: str) -> DataFrame:
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores / 2:
+    enough = cores / 2
+    if len(paths) >= enough:
         return scan
-    size = sum(size for path in paths for size in list_files(spark, path).values())
-    if size <= _TRIVIAL_BYTES or size / _ROW_GROUP_BYTES >= cores / 2:
-        return scan
-    return scan.repartition(cores, key)
+    size = sum(total_size(spark, path) for path in paths)
+    if _TRIVIAL_BYTES < size < enough * _ROW_GROUP_BYTES and len(scan.inputFiles()) < enough:
+        return scan.repartition(cores, key)
+    return scan

@@ -1,5 +1,6 @@
 """Bringing a streaming job up to date from a table of what has arrived so far."""
 
+import json
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -22,17 +23,33 @@ def backfill(
 
     Each instalment is put into ``inbox``, as text if the rows are raw lines and else as Parquet.
     The stream is then started and runs until it has caught up, which bounds the size of a batch
-    and keeps the ranges in order.
+    and keeps the ranges in order. Called again after a stop, it goes on where it was.
     """
     require_count("instalments", instalments)
-    fractions = [part / instalments for part in range(instalments)]
-    starts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or []
-    reached = [F.lit(True), *[position >= cut for cut in sorted(set(starts))[1:]], F.lit(False)]
+    spark = rows.sparkSession
+    cuts = _fixed_cuts(rows, position, f"{inbox}/_backfill", instalments)
+    reached = [F.lit(True), *[position >= cut for cut in cuts], F.lit(False)]
     for number, (this_range, next_range) in enumerate(pairwise(reached)):
-        instalment = rows.where(this_range & ~next_range)
-        with files.publishing(rows.sparkSession, f"{inbox}/backfill-{number}") as draft:
-            if "raw_line" in rows.columns:
-                instalment.select("raw_line").write.text(draft)
-            else:
-                instalment.write.parquet(draft)
+        folder = f"{inbox}/backfill-{number}"
+        if not files.exists(spark, folder):
+            _put(rows.where(this_range & ~next_range), folder)
         start().awaitTermination()
+
+
+def _fixed_cuts(rows: DataFrame, position: Column, folder: str, instalments: int) -> list[float]:
+    """Where the later instalments begin. The estimate is saved, as a second one could differ."""
+    spark = rows.sparkSession
+    if not files.exists(spark, folder):
+        fractions = [part / instalments for part in range(instalments)]
+        starts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or []
+        with files.publishing(spark, folder) as draft:
+            files.write_note(spark, f"{draft}/cuts.json", json.dumps(sorted(set(starts))[1:]))
+    return json.loads(files.read_note(spark, f"{folder}/cuts.json"))
+
+
+def _put(rows: DataFrame, folder: str) -> None:
+    with files.publishing(rows.sparkSession, folder) as draft:
+        if "raw_line" in rows.columns:
+            rows.select("raw_line").write.text(draft)
+        else:
+            rows.write.parquet(draft)

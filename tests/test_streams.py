@@ -12,7 +12,8 @@ from tallymark.incremental.quarantine import QUARANTINE
 from tallymark.sources.store import Store
 from tallymark.sources.tables import SCHEMAS
 from tallymark.streaming import streams
-from tests.helpers import arrow_table, text_file, tuples
+from tallymark.streaming.backfill import backfill
+from tests.helpers import arrow_table, frame, text_file, tuples
 
 
 @pytest.fixture
@@ -106,6 +107,24 @@ def test_a_batch_that_spark_offers_again_counts_once(spark, tmp_path, monkeypatc
     assert tuples(store.read(QUARANTINE).select("raw_line")) == [("no colon",)]
 
 
+def test_a_backfill_goes_on_where_it_was_stopped(spark, tmp_path):
+    lines = frame(spark, [(n, f"s:art,{n}") for n in range(9)], SCHEMAS["transcript_lines"])
+    inbox, folder, starts = str(tmp_path / "inbox"), str(tmp_path / "store"), count()
+
+    def start():
+        if next(starts) == 1:
+            raise OSError("cut off")
+        return streams.course_averages(spark, inbox, folder)
+
+    with pytest.raises(OSError, match="cut off"):
+        backfill(lines, lines.line_no, inbox, start, instalments=3)
+    backfill(lines, lines.line_no, inbox, start, instalments=3)
+
+    store = Store(spark, folder)
+    assert store.commits_of(grades.COURSE_AVERAGES) == [1, 2, 3]
+    assert tuples(store.read(grades.COURSE_AVERAGES)) == [("art", 9, 36, 4)]
+
+
 def test_a_polling_stream_is_current_after_each_file(spark, tmp_path):
     inbox, store = tmp_path / "inbox", Store(spark, str(tmp_path / "store"))
     inbox.mkdir()
