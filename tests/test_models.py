@@ -8,7 +8,15 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from tallymark.learning import dating, embeddings, grades, locations, topics
+from tallymark.learning import (
+    dating,
+    embeddings,
+    grades,
+    next_location,
+    recommendations,
+    segments,
+    topics,
+)
 from tallymark.operators.vectors import nearest_neighbours
 from tallymark.plans import common_sql, models
 from tallymark.sources.tables import SCHEMAS
@@ -61,7 +69,8 @@ def test_recommendations_are_filled_up_and_ignore_later_rows(spark):
     rows = [(user, place, START) for user, places in known.items() for place in sorted(places)]
     rows += [(None, "y", START), ("hermit", "y", None), ("hermit", "a", datetime(2023, 2, 1))]
     rows += [("newcomer", "x", datetime(2023, 2, 1))]
-    found = locations.recommend_locations(numbered(spark, "checkins", rows), date(2023, 2, 1), k=3)
+    checkins = numbered(spark, "checkins", rows)
+    found = recommendations.recommend_locations(checkins, date(2023, 2, 1), k=3)
     lists = checked_recommendations(tuples(found), known, 3)
     assert lists == {"bot": {"z"}, "nearly": {"h", "z"}, "": set("bcd"), "hermit": set("abc")}
 
@@ -82,7 +91,7 @@ def test_next_location_follows_moves_and_habits_but_not_the_held_out_row(spark):
     ]
     rows += [("once", "hotel", START), ("once", None, START), ("tied", "gym", START)]
     rows += [("tied", "secret", START), ("tied", "gym", START)]
-    predictions = locations.predict_next_location(numbered(spark, "checkins", rows))
+    predictions = next_location.predict_next_location(numbered(spark, "checkins", rows))
     found = {row[0]: row[1:] for row in tuples(predictions)}
     assert "once" not in found
     assert found["visitor"] == ("secret", "office")
@@ -101,9 +110,9 @@ def test_segments_explain_the_hour_profiles(spark, medium_dir):
     active = [(user, hours.sum()) for user, hours in counts.items() if hours.sum() >= 10]
     assert [row[:2] for row in rows] == sorted(active)
     profiles = np.array([counts[user] / n for user, n, _ in rows])
-    segments = np.array([segment for *_, segment in rows])
-    assert set(segments) == set(range(5))
-    parts = [profiles[segments == segment] for segment in range(5)]
+    assigned = np.array([segment for *_, segment in rows])
+    assert set(assigned) == set(range(5))
+    parts = [profiles[assigned == segment] for segment in range(5)]
     within = sum(len(part) * part.var(axis=0).sum() for part in parts)
     assert within < 0.55 * len(profiles) * profiles.var(axis=0).sum()
 
@@ -112,7 +121,7 @@ def test_segments_of_fewer_profiles_than_segments(spark):
     hours = {"lark": 6, "": 6, "owl": 23, None: 12}
     rows = [(user, None, START.replace(hour=hour)) for user, hour in hours.items()] * 3
     checkins = numbered(spark, "checkins", [*rows, ("owl", "a", None), ("rare", "a", START)])
-    found = locations.user_time_segments(checkins, segments=5, min_checkins=3, starts=1)
+    found = segments.user_time_segments(checkins, segments=5, min_checkins=3, starts=1)
     assert tuples(found) == [("", 3, 0), ("lark", 3, 0), ("owl", 3, 1)]
 
 
