@@ -1,4 +1,7 @@
-"""The command line."""
+"""The command line.
+
+All input lines are made up for the tests, and the malformed ones are so on purpose.
+"""
 
 import pytest
 

@@ -1,4 +1,7 @@
-"""Loads and merges of text files that keep coming."""
+"""Loads and merges of text files that keep coming.
+
+All input lines are made up for the tests, and the malformed ones are so on purpose.
+"""
 
 from datetime import datetime
 

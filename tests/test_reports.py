@@ -1,4 +1,7 @@
-"""The report jobs, from text files to text files."""
+"""The report jobs, from text files to text files.
+
+All input lines are made up for the tests, and the malformed ones are so on purpose.
+"""
 
 import gzip
 import json

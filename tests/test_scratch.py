@@ -1,10 +1,10 @@
 """Where intermediate tables go, how long they stay, and how small inputs are scanned."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tallymark.runtime.files import exists
 from tallymark.runtime.scratch import materialize, scratch_path, scratch_scope
 from tallymark.sources.tables import read_table
 from tests.helpers import physical_plan
@@ -12,16 +12,20 @@ from tests.odd_tables import write_tables
 
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = materialize(spark.range(3))
-    before = set(shared.iterdir())
     with scratch_scope():
-        assert materialize(spark.range(5)).count() == 5
-        [made] = set(shared.iterdir()) - before
-    assert not made.exists()
+        made = materialize(spark.range(5)).inputFiles()[0]
+        assert exists(spark, made)
+    assert not exists(spark, made)
     assert kept.count() == 3
 
 
+def test_scratch_space_is_in_the_checkpoint_folder(spark):
+    path = scratch_path(spark, "table")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    assert path.startswith(named or spark.sparkContext.getCheckpointDir())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,4 +1,7 @@
-"""The streaming jobs, batch by batch, with late rows and restarts."""
+"""The streaming jobs, batch by batch, with late rows and restarts.
+
+All input lines are made up for the tests, and the malformed ones are so on purpose.
+"""
 
 from datetime import datetime
 from itertools import count
