@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, which means the same place on every machine."""
+    fs, target = _resolve(spark, path)
+    return fs.makeQualified(target).toString()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if anything is at ``path``."""
     if exists(spark, path):

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallymark.runtime.files import TemporaryFolder
+from tallymark.runtime.workers import is_local
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -18,10 +19,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     What is written there lasts until the enclosing :func:`scratch_scope` or the application ends.
     """
-    folder = TemporaryFolder(spark, _checkpoint_dir(spark), "tallymark")
-    if scope := _SCOPE.get():
-        scope.callback(folder.close)
-    return f"{folder.path}/{label}"
+    return f"{_new_folder(spark, _SCOPE.get()).path}/{label}"
 
 
 @contextmanager
@@ -38,16 +36,45 @@ def materialize(df: DataFrame) -> DataFrame:
     The table outlives any executor. Later plans can prune its columns and know its real size when
     they choose a join strategy.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Rounds().store(df)
 
 
 def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """:func:`materialize`, with the value of one aggregate taken during the same pass."""
-    observation = Observation()
-    table = materialize(df.observe(observation, measure.alias("measure")))
-    return table, observation.get["measure"]
+    return Rounds().store_measured(df, measure)
+
+
+class Rounds:
+    """The successive states of a loop. Storing one removes all but the latest ``keep``.
+
+    Those last until the scope ends in which the loop began.
+    """
+
+    def __init__(self, keep: int = 1):
+        self._keep, self._scope = keep, _SCOPE.get()
+        self._folders: list[TemporaryFolder] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write the next state, which may be computed from those before, and return a scan."""
+        folder = _new_folder(df.sparkSession, self._scope)
+        df.write.parquet(f"{folder.path}/table")
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.pop(0).close()
+        return df.sparkSession.read.schema(df.schema).parquet(f"{folder.path}/table")
+
+    def store_measured(self, df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """:meth:`store`, with the value of one aggregate taken during the same pass."""
+        observation = Observation()
+        table = self.store(df.observe(observation, measure.alias("measure")))
+        return table, observation.get["measure"]
+
+
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _checkpoint_dir(spark), "tallymark")
+    if scope:
+        scope.callback(folder.close)
+    return folder
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -55,7 +82,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymark-"))
     return context.getCheckpointDir()
