@@ -28,8 +28,9 @@ PASSAGE_NGRAMS = 512
 # documents were labelled, and over a whole text they would drown the real ones.
 LEAST_CONTRAST = 8
 LEAST_DEVIATIONS = 2.5
-# A token that equals this many before it counts as one and the same stutter, whatever the word.
-STUTTER_AFTER = 3
+# Once this many tokens have only repeated one or two, the next ones that go on doing so all count
+# as the same stutter, whatever the word.
+STUTTER_AFTER = 5
 
 _BUCKETS = 2 * 2**BUCKET_BITS
 
@@ -85,9 +86,11 @@ def _buckets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """The buckets of the words and those of the word pairs, each with their bounds by text."""
     words = split_words(texts, BY_PUNCTUATION)
     hashes = words.hashes()
-    stutters = np.ones(len(hashes), bool)
-    for back in range(1, STUTTER_AFTER + 1):
-        stutters[back:] &= hashes[back:] == hashes[:-back]
+    echoes = np.zeros(len(hashes), bool)
+    echoes[2:] = hashes[2:] == hashes[:-2]
+    stutters = echoes.copy()
+    for back in range(1, STUTTER_AFTER - 1):
+        stutters[back:] &= echoes[:-back]
     stutters[ranges(words.bounds[:-1], np.minimum(np.diff(words.bounds), STUTTER_AFTER))] = False
     hashes[stutters] = 1
     orders = [(hashes, words.bounds), ngram_hashes(hashes, words.bounds, 2)]
