@@ -71,13 +71,13 @@ def apply_quality_rules(
 
     sizes = holdout.groupBy("name").agg(F.count_if("is_good").alias("n_good"))
     sizes, n_strata = materialize_measured(sizes, F.count("*"))
-    alone = F.col("n_good") >= guarantee.least_labels(n_strata)
+    alone = F.col("n_good") >= guarantee.least_labels(n_strata, len(RULES))
     key = F.when(alone, F.to_json(F.array("name"))).otherwise("pool")
 
     def stratified(rows: DataFrame) -> DataFrame:
         return attach(rows, sizes, ["name"]).withColumn("stratum", key)
 
-    cutoffs = settle(calibrate(stratified(holdout), guarantee, n_strata))
+    cutoffs = settle(calibrate(stratified(holdout), guarantee, n_strata, len(RULES)))
     verdicts = [
         F.when(F.col("signals")[place] > F.col("cutoffs")[place], rule)
         for place, rule in enumerate(RULES)

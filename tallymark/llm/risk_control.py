@@ -3,15 +3,17 @@
 Each rule looks at one *signal*, a whole percentage, and rejects a document whose signal exceeds the
 rule's cutoff. The rules are fixed beforehand, so all labelled documents are a holdout for them.
 
-In each stratum, one cutoff common to all rules is lowered from 100 for as long as an exact binomial
-test shows that the rules together reject less than the allowed share of good documents. Testing in
-a fixed order needs no correction within a stratum, and the strata divide the error probability
-among them (Angelopoulos et al., "Learn then test", 2021). Raising a cutoff can only reject fewer, so
-each rule is then free to move up to where it best separates the stratum's good from its bad.
+In each stratum, one cutoff common to a *team* of rules is lowered from 100 for as long as an exact
+binomial test shows that the team rejects less than the allowed share of good documents. Testing in
+a fixed order needs no correction; the strata and teams divide the error probability among them by
+Bonferroni's method (Angelopoulos et al., "Learn then test", 2021). Every subset of the rules is a
+team, since a rule may not suit a stratum at all, and the one that catches most is chosen. Raising a
+cutoff can only reject fewer, so each of its rules then moves up to where it separates best.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from tallymark.llm.tasks import Columns, map_groups
 # No signal exceeds this cutoff.
 NEVER = 100
 
+# A team's part of the error probability shrinks by this factor for each rule that it lacks.
+_LACKING_RULE = 1 / 16
+
 
 @dataclass(frozen=True)
 class Guarantee:
@@ -35,33 +40,45 @@ class Guarantee:
         if not (0 < self.max_rejection < 1 and 0 < self.confidence < 1):
             raise ValueError("the share and the confidence must lie between 0 and 1")
 
-    def error_each(self, n_strata: int) -> float:
-        """The error probability that each stratum may spend, by Bonferroni's correction."""
-        return (1 - self.confidence) / max(n_strata, 1)
+    def errors(self, n_strata: int, n_rules: int) -> dict[tuple[int, ...], float]:
+        """The error probability that each team may spend in a stratum, the largest team first."""
+        sizes = range(n_rules, 0, -1)
+        teams = [team for size in sizes for team in combinations(range(n_rules), size)]
+        weights = [_LACKING_RULE ** (n_rules - len(team)) for team in teams]
+        unit = (1 - self.confidence) / max(n_strata, 1) / sum(weights)
+        return {team: unit * weight for team, weight in zip(teams, weights)}
 
-    def least_labels(self, n_strata: int) -> int:
+    def least_labels(self, n_strata: int, n_rules: int) -> int:
         """How many good documents a stratum needs before any cutoff can pass the test."""
-        return math.ceil(math.log(self.error_each(n_strata)) / math.log1p(-self.max_rejection))
+        error = max(self.errors(n_strata, n_rules).values())
+        return math.ceil(math.log(error) / math.log1p(-self.max_rejection))
 
 
-def calibrate(holdout: DataFrame, guarantee: Guarantee, n_strata: int) -> DataFrame:
+def calibrate(holdout: DataFrame, guarantee: Guarantee, n_strata: int, n_rules: int) -> DataFrame:
     """``stratum, cutoffs`` from labelled rows of ``stratum, signals, is_good``.
 
-    ``n_strata`` is at least the number of strata. Each is reduced to a histogram of fixed size.
+    ``n_strata`` is at least the number of strata. Each is reduced to histograms of fixed size.
     """
-    signals = F.array_prepend("signals", F.array_max("signals"))
-    values = holdout.select("stratum", "is_good", F.posexplode(signals).alias("rule", "percent"))
-    histograms = values.groupBy("stratum", "is_good", "rule", "percent").count()
+    errors = guarantee.errors(n_strata, n_rules)
+    teams = list(errors)
+    worst = [F.array_max(F.array(*[F.col("signals")[rule] for rule in team])) for team in teams]
+    values = holdout.select("*", F.posexplode(F.array(*worst)).alias("team", "percent"))
+    histograms = values.groupBy("stratum", "is_good", "team", "percent").count()
 
     def choose(cells: pa.Table) -> Columns:
-        where = [cells[name].to_numpy().astype(int) for name in ("is_good", "rule", "percent")]
-        counts = np.zeros((2, where[1].max() + 1, NEVER + 1), int)
+        where = [cells[name].to_numpy().astype(int) for name in ("is_good", "team", "percent")]
+        counts = np.zeros((2, len(teams), NEVER + 1), int)
         counts[*where] = cells["count"].to_numpy()
-        bad, good = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
-        p_values = binomial_cdf(good[0], counts[1, 0].sum(), guarantee.max_rejection)
-        failed = np.flatnonzero(p_values > guarantee.error_each(n_strata))
-        strictest = min(failed.max(initial=-1) + 1, NEVER)
-        cutoffs = [strictest + _middle_of_best(gains[strictest:]) for gains in (bad - good)[1:]]
+        caught, lost = counts.sum(axis=2, keepdims=True) - counts.cumsum(axis=2)
+        p_values = binomial_cdf(lost, counts[1, 0].sum(), guarantee.max_rejection)
+        # A lower cutoff never loses fewer, so the cutoffs that fail are the lowest ones.
+        strictest = (p_values.T > list(errors.values())).sum(axis=0).clip(max=NEVER)
+        gains = caught - lost
+        best = max(range(len(teams)), key=lambda team: gains[team, strictest[team] :].max())
+        cutoffs = [NEVER] * n_rules
+        for rule in teams[best]:
+            alone = gains[teams.index((rule,))]
+            cutoffs[rule] = strictest[best] + _middle_of_best(alone[strictest[best] :])
         return {"stratum": cells["stratum"][:1], "cutoffs": [cutoffs]}
 
     stratum_type = holdout.schema["stratum"].dataType.simpleString()
