@@ -33,6 +33,8 @@ LEAST_DEVIATIONS = 2.5
 STUTTER_AFTER = 5
 
 _BUCKETS = 2 * 2**BUCKET_BITS
+# Cutoffs are tried in steps of this size.
+_KEY_STEP = 0.125
 
 
 def resample_documents(
@@ -41,32 +43,35 @@ def resample_documents(
     *,
     k: int | None = None,
     rejection_cost: float = 10,
-    max_labels: int = 200_000,
+    max_targets: int = 200_000,
     seed: int = 0,
 ) -> DataFrame:
     """``doc_id, row_key, log_weight, rank, kept`` for every row; ``kept`` marks the first ``k``.
 
-    ``labels`` are ``doc_id, is_target``. A random sample of at most ``max_labels`` of them is used;
-    null labels are ignored, and a document with conflicting ones is no target. The raw model always
-    covers all documents. By default, ``k`` is the number that errs least on the labelled documents,
-    where losing a target counts ``rejection_cost`` times as much as keeping any other.
+    ``labels`` are ``doc_id, is_target``; null labels are ignored, and a document with conflicting
+    ones is no target. The target model is fitted to a random sample of at most ``max_targets``
+    targets, and the raw model to all documents. By default, ``k`` is the number that errs least on
+    all labelled documents, where losing a target counts ``rejection_cost`` times as much as keeping
+    any other.
 
     A text without tokens has no weight, ranks last and is never kept. Without targets, all weights
     are equal and by default all other texts are kept. Repeated rows draw the same noise.
     """
-    require_count("max_labels", max_labels)
+    require_count("max_targets", max_targets)
     if k is not None:
         require_count("k", k)
-    # The sample's size is bounded by ``max_labels``.
-    sample = F.broadcast(_sample_labels(labels, max_labels, seed))
-    texts = id_and_text(docs, row_key()).join(sample, "doc_id", "left")
-    log_ratios = _fit_log_ratios(texts.select("text", "is_target"))
-    weighted = _weigh(texts, log_ratios).withColumn("key", F.col("log_weight") + _gumbel(seed))
+    known = labels.select(F.col("doc_id").cast("long"), F.col("is_target").cast("boolean")).dropna()
+    agreed = known.groupBy("doc_id").agg(F.bool_and("is_target").alias("is_target"))
+    sample = agreed.where("is_target").orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_targets)
+    marked = id_and_text(docs).join(F.broadcast(sample), "doc_id", "left")
+    log_ratios = _fit_log_ratios(marked.select("text", "is_target"))
+    weighted = _weigh(id_and_text(docs, row_key()), log_ratios)
+    weighted = weighted.withColumn("key", F.col("log_weight") + _gumbel(seed))
     if k is None:
-        least_key = _best_cutoff(weighted, rejection_cost) if log_ratios.any() else -np.inf
-        k = weighted.where(F.col("key") > least_key).count()
-    order = [F.desc_nulls_last("key"), "row_key"]
-    ranked = position_in_group(weighted.drop("is_target"), [], order, "rank")
+        labelled = weighted.join(agreed, "doc_id")
+        least_key = _best_cutoff(labelled, rejection_cost) if log_ratios.any() else -np.inf
+        k = weighted.where(F.col("key") >= least_key).count()
+    ranked = position_in_group(weighted, [], [F.desc_nulls_last("key"), "row_key"], "rank")
     kept = (F.col("rank") <= k) & F.col("key").isNotNull()
     return ranked.select("doc_id", "row_key", "log_weight", "rank", kept.alias("kept"))
 
@@ -76,12 +81,6 @@ def keep_resampled(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     return rows_among(docs, resample_documents(docs, labels, **options).where("kept"))
 
 
-def _sample_labels(labels: DataFrame, max_labels: int, seed: int) -> DataFrame:
-    known = labels.select(F.col("doc_id").cast("long"), F.col("is_target").cast("boolean")).dropna()
-    agreed = known.groupBy("doc_id").agg(F.bool_and("is_target").alias("is_target"))
-    return settle(agreed.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_labels))
-
-
 def _buckets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """The buckets of the words and those of the word pairs, each with their bounds by text."""
     words = split_words(texts, BY_PUNCTUATION)
@@ -133,10 +132,9 @@ def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
         totals = sum(row_sums(shipped.value[buckets], bounds) for buckets, bounds in orders)
         counts = sum(np.diff(bounds) for _, bounds in orders)
         weights = pa.array(PASSAGE_NGRAMS * totals / np.maximum(counts, 1), mask=counts == 0)
-        carried = {name: batch[name] for name in ("doc_id", "row_key", "is_target")}
-        return carried | {"log_weight": weights}
+        return {"doc_id": batch["doc_id"], "row_key": batch["row_key"], "log_weight": weights}
 
-    schema = "doc_id long, row_key long, is_target boolean, log_weight double"
+    schema = "doc_id long, row_key long, log_weight double"
     try:
         return settle(map_slices(texts, weigh, schema))
     finally:
@@ -149,11 +147,16 @@ def _gumbel(seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def _best_cutoff(weighted: DataFrame, rejection_cost: float) -> float:
-    """The key at and below which rejecting all labelled documents does the most good."""
-    labelled = weighted.dropna(subset=["is_target", "key"]).groupBy("doc_id", "is_target")
-    sample = labelled.agg(F.min("key").alias("key")).toArrow().sort_by("key")
-    gains = np.cumsum(np.where(sample["is_target"].to_numpy(), -rejection_cost, 1))
-    if not len(gains) or gains.max() <= 0:
+def _best_cutoff(labelled: DataFrame, rejection_cost: float) -> float:
+    """The key below which rejecting all labelled documents does the most good.
+
+    Keys are a fixed multiple of a mean logarithm of counts, which bounds the number of steps.
+    """
+    step = F.floor(F.col("key") / _KEY_STEP).alias("step")
+    gain = F.sum(F.when(F.col("is_target"), -rejection_cost).otherwise(1)).alias("gain")
+    histogram = labelled.dropna(subset=["key"]).groupBy(step).agg(gain).toArrow().sort_by("step")
+    gains = histogram["gain"].to_numpy().cumsum()
+    if gains.max(initial=0) <= 0:
         return -np.inf
-    return float(sample["key"].to_numpy()[gains.argmax() :][:2].mean())
+    steps = histogram["step"].to_numpy()[gains.argmax() :]
+    return float(_KEY_STEP * max(steps[:2].mean(), steps[0] + 1))

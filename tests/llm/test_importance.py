@@ -39,9 +39,9 @@ def corpus(spark):
     return frame(spark, rows, TEXTS), frame(spark, labels, TARGETS)
 
 
-@pytest.mark.parametrize("max_labels", [400, 10_000])
-def test_unlabelled_documents_are_told_apart(corpus, max_labels):
-    sample = resample_documents(*corpus, max_labels=max_labels).where("kept AND doc_id >= 700")
+@pytest.mark.parametrize("max_targets", [400, 10_000])
+def test_unlabelled_documents_are_told_apart(corpus, max_targets):
+    sample = resample_documents(*corpus, max_targets=max_targets).where("kept AND doc_id >= 700")
     kept = Counter(KINDS[row.doc_id % 7] for row in sample.collect())
     assert kept["clean"] >= 495 and kept["junk"] == 0 and kept["rude"] <= 5
 
