@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div
 from tallymark.operators.joins import attach, spread_by
-from tallymark.runtime.scratch import materialize, materialize_measured
+from tallymark.runtime.scratch import Rounds, materialize, materialize_measured
 from tallymark.validation import require_count
 
 # About this many of a hub's edges stay together in one partition.
@@ -38,16 +38,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     this closes. The graph shrinks by a constant factor per level even along a chain (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, remaining = materialize(edges.select("src", "dst")), None
-    levels = []
-    while remaining != 0:
+    graphs, levels = Rounds(), []
+    edges, remaining = graphs.store_measured(edges.select("src", "dst"), F.count("*"))
+    if not remaining:
+        return edges.toDF("node", "component")
+    while remaining:
         leaders = materialize(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
         edges = rename_nodes(edges, leaders)
         open_edges = edges.where(F.col("src") != F.col("dst")).select(
             F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         )
-        edges, remaining = materialize_measured(open_edges.distinct(), F.count("*"))
+        edges, remaining = graphs.store_measured(open_edges.distinct(), F.count("*"))
 
     components = levels.pop().toDF("node", "component")
     for leaders in reversed(levels):
@@ -81,12 +83,13 @@ def pagerank(
     bundles = F.explode(F.sequence(F.lit(0), F.col("bundles") - 1))
     senders, even_part = edges.withColumn("received", F.lit(0.0)), 1 / max(n_nodes, 1)
     own_part = damping * F.coalesce("received", F.lit(0.0))
+    scores = Rounds()
     try:
         for _ in range(iterations):
             passed_on = even_part * F.sum("share") + F.sum(F.col("share") * own_part)
             sums = senders.groupBy("dst_id", "dst_bundles").agg(passed_on)
             sums = sums.toDF("id", "bundles", "received")
-            received, along_edges = materialize_measured(sums, F.sum("received"))
+            received, along_edges = scores.store_measured(sums, F.sum("received"))
             even_part = (1 - damping * (along_edges or 0.0)) / max(n_nodes, 1)
             senders = edges.join(received.withColumn("bundle", bundles), ["id", "bundle"], "left")
     finally:
@@ -119,8 +122,9 @@ def core_nodes(edges: DataFrame, min_degree: int) -> DataFrame:
     arcs = both_directions(edges.select("src", "dst")).toDF("node", "neighbour")
     weak = F.col("degree") < min_degree
     degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
+    peelings = Rounds()
     while True:
-        degrees, n_weak = materialize_measured(degrees, F.count_if(weak))
+        degrees, n_weak = peelings.store_measured(degrees, F.count_if(weak))
         if not n_weak:
             return degrees.select("node")
         cut = arcs.join(degrees.where(weak), "node", "left_semi")

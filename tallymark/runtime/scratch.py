@@ -84,5 +84,6 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymark-"))
+    local = TemporaryFolder(spark, f"file://{tempfile.gettempdir()}", "tallymark")
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()

@@ -4,23 +4,30 @@ from pyspark.sql import DataFrame
 
 from tallymark.runtime.files import total_size
 
-# Parquet is split at row groups, which are usually about this large.
+# Parquet is split at row groups, which are usually about this large. Larger inputs are left alone.
 _ROW_GROUP_BYTES = 128 * 2**20
 # On less input than this, a shuffle takes longer than the work that it would share out.
 _TRIVIAL_BYTES = 256 * 2**10
 
 
 def on_all_cores(scan: DataFrame, paths: list[str], key: str) -> DataFrame:
-    """Partition a Parquet scan by ``key`` if its files would leave most cores idle.
-
-    Inputs of any real size have enough row groups and are returned as they are.
-    """
+    """Partition a small Parquet scan by ``key`` if its files would leave most cores idle."""
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     enough = cores / 2
     if len(paths) >= enough:
         return scan
     size = sum(total_size(spark, path) for path in paths)
-    if _TRIVIAL_BYTES < size < enough * _ROW_GROUP_BYTES and len(scan.inputFiles()) < enough:
+    if _TRIVIAL_BYTES < size < _ROW_GROUP_BYTES and len(scan.inputFiles()) < enough:
         return scan.repartition(cores, key)
     return scan
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, divided among the same tasks however often and whenever they are read.
+
+    Spark otherwise splits the files anew for every action, by the cores that it has just then.
+    """
+    spark = scan.sparkSession
+    rows = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(rows, spark)

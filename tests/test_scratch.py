@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from tallymark.runtime.files import exists
-from tallymark.runtime.scratch import materialize, scratch_path, scratch_scope
+from tallymark.runtime.scratch import Rounds, materialize, scratch_path, scratch_scope
+from tallymark.sources import scans
 from tallymark.sources.tables import read_table
 from tests.helpers import physical_plan
 from tests.odd_tables import write_tables
@@ -20,6 +21,16 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert kept.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    rounds, state, written = Rounds(), spark.range(3), []
+    for _ in range(3):
+        with scratch_scope():
+            state = rounds.store(state.withColumn("id", state.id + 1))
+        written.append(state.inputFiles()[0])
+    assert [exists(spark, file) for file in written] == [False, False, True]
+    assert sorted(row.id for row in state.collect()) == [3, 4, 5]
+
+
 def test_scratch_space_is_in_the_checkpoint_folder(spark):
     path = scratch_path(spark, "table")
     named = spark.conf.get("spark.checkpoint.dir", None)
@@ -39,3 +50,9 @@ def test_a_single_file_is_spread_without_losing_pruning_or_pushdown(spark, tmp_p
     assert "Exchange hashpartitioning(seq" in plan
     assert "GreaterThan(grade,5.0)" in plan
     assert "ReadSchema: struct<seq:bigint,grade:double>" in plan
+
+
+def test_a_large_file_is_left_for_spark_to_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "total_size", lambda *_: 200 * 2**20)
+    grades = read_table(spark, write_tables(tmp_path, grades=[]), "grades")
+    assert "Exchange" not in physical_plan(grades)
