@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.analyses.headlines import stories, term_pair_counts
+from tallymark.analyses.headlines import headline_terms, stories, term_pair_counts
 from tallymark.operators.joins import attach
-from tallymark.operators.vectors import nearest_neighbours, spectral_vectors
+from tallymark.operators.neighbours import nearest_neighbours
+from tallymark.operators.vectors import spectral_vectors
 from tallymark.runtime.scratch import materialize
 
 
-def term_vectors(headlines: DataFrame, stopwords: DataFrame, min_stories: int) -> DataFrame:
-    """``id, vector`` for the terms of at least ``min_stories`` distinct stories.
+def term_vectors(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """``id, vector`` for every term that shares a headline with another.
 
     The vectors factorise the positive pointwise mutual information of term pairs, which is what
     word2vec approximates (Levy and Goldberg, 2014), without holding a model in one process. A
@@ -21,10 +22,7 @@ def term_vectors(headlines: DataFrame, stopwords: DataFrame, min_stories: int) -
         (1 / (F.size("tokens") - 1)).alias("weight"),
         F.explode("tokens").alias("term"),
     )
-    vocabulary = index.groupBy("term").count().where(F.col("count") >= min_stories)
-    index = materialize(attach(index, vocabulary, ["term"], "left_semi"))
-
-    pairs = term_pair_counts(index, F.col("weight")).toDF("id", "other", "n")
+    pairs = term_pair_counts(materialize(index), F.col("weight")).toDF("id", "other", "n")
     totals = pairs.groupBy("id").agg(F.sum("n").alias("total"))
     pairs = attach(attach(pairs, totals, ["id"]), totals.toDF("other", "other_total"), ["other"])
     by_chance = F.col("total") * F.col("other_total") / totals.agg(F.sum("total")).scalar()
@@ -33,8 +31,13 @@ def term_vectors(headlines: DataFrame, stopwords: DataFrame, min_stories: int) -
 
 
 def related_terms(
-    headlines: DataFrame, stopwords: DataFrame, k: int, min_stories: int = 5
+    headlines: DataFrame, stopwords: DataFrame, k: int, recall: float = 0.9
 ) -> DataFrame:
-    """``term, related_term, cosine, rank``: the ``k`` terms with the closest vectors."""
-    neighbours = nearest_neighbours(term_vectors(headlines, stopwords, min_stories), k)
-    return neighbours.toDF("term", "related_term", "cosine", "rank")
+    """``term, related_term, cosine, rank``: the ``k`` terms with the closest vectors.
+
+    The search finds at least the share ``recall`` of the truly closest. A term that only ever
+    stands alone has no vector, and one row in which the other columns are null.
+    """
+    neighbours = nearest_neighbours(term_vectors(headlines, stopwords), k, recall)
+    terms = headline_terms(headlines, stopwords).select("term").distinct()
+    return terms.join(neighbours.toDF("term", "related_term", "cosine", "rank"), "term", "left")

@@ -2,41 +2,35 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.analyses.visits import timed_checkins, visit_counts
+from tallymark.functions.numbers import floor_div
 from tallymark.operators.graphs import both_directions
-from tallymark.operators.grouped import pair_counts, share_of_group
+from tallymark.operators.grouped import pair_counts
 from tallymark.operators.joins import TILE_ROWS, attach, spread_by
 from tallymark.operators.ranking import position_in_group, top_k_per_group, with_previous
 from tallymark.runtime.scratch import materialize
 
 
-def recommend_locations(
-    checkins: DataFrame, before: date, k: int, neighbours: int = 20
-) -> DataFrame:
+def recommend_locations(checkins: DataFrame, before: date, k: int) -> DataFrame:
     """``user_id, rank, loc_id, score``: ``k`` locations that the user had not visited ``before``.
 
     This is an item-based nearest-neighbour model. Two locations are close if many users went from
-    one straight to the other, and each visited location votes for its ``neighbours`` closest. A
-    list that stays short is filled with the most widely visited locations, at scores below zero.
+    one straight to the other. A location scores by its strongest link from any that the user has
+    visited, weighted by how often. A list that stays short is filled with the most widely visited
+    locations, at scores below zero.
     """
     training = timed_checkins(checkins).where(F.col("check_in_time").cast("date") < before)
     visits = materialize(visit_counts(training))
-    closeness = share_of_group(_successions(training), ["loc_id"], "n", "closeness")
-    closest = top_k_per_group(closeness, ["loc_id"], [F.desc("n"), "other"], neighbours)
-    model = materialize(closest.select("loc_id", "other", "closeness"))
-
-    vote = (F.log1p("n") * F.col("closeness")).alias("vote")
-    votes = visits.join(model, "loc_id").select("user_id", F.col("other").alias("loc_id"), vote)
-    learned = materialize(_best_unvisited(votes, visits, _stable_sum(F.col("vote")), k))
+    learned = _best_linked(visits, materialize(_successions(training)), k)
 
     served = learned.where(F.col("rank") == k).select("user_id")
     own_visits = visits.join(served, "user_id", "left_anti")
     so_far = learned.join(served, "user_id", "left_anti").select("user_id", "loc_id", "score")
     fallback = _popular_locations(visits, own_visits, k).union(so_far)
-    filled = _best_unvisited(fallback, own_visits, F.max("vote"), k)
+    filled = _best_unvisited(fallback, own_visits, k)
     return learned.join(served, "user_id", "left_semi").union(filled)
 
 
@@ -48,11 +42,43 @@ def _successions(checkins: DataFrame) -> DataFrame:
     return pair_counts(links.distinct(), "loc_id", "other")
 
 
-def _best_unvisited(votes: DataFrame, visits: DataFrame, score: Column, k: int) -> DataFrame:
-    """Aggregate the votes into a ``score`` and keep each user's ``k`` best new locations."""
+def _best_linked(visits: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """Each user's exact top ``k`` over all links, without joining a hub's visitors to all of its.
+
+    A location's links are read in pages, strongest first. After the first page, a visit reads on
+    only if its next link could still enter the user's list. It never needs more than ``k`` links
+    plus one for each location that the user has visited, since that many hold ``k`` new ones.
+    """
+    page_size = 2 * k
+    ranked = position_in_group(links, ["loc_id"], [F.desc("n"), "other"])
+    totals = links.groupBy("loc_id").agg(F.sum("n").alias("total"), F.count("*").alias("degree"))
+    closeness, page = F.col("n") / F.col("total"), floor_div(F.col("pos") - 1, page_size)
+    model = attach(ranked, totals, ["loc_id"]).withColumns({"closeness": closeness, "page": page})
+    model = materialize(model.drop("n", "total"))
+    vote = (F.log1p("n") * F.col("closeness")).alias("vote")
+
+    def votes(pages: DataFrame) -> DataFrame:
+        linked = pages.join(model, ["loc_id", "page"])
+        return linked.select("user_id", F.col("other").alias("loc_id"), vote)
+
+    first = materialize(_best_unvisited(votes(visits.withColumn("page", F.lit(0))), visits, k))
+    bars = first.where(F.col("rank") == k).select("user_id", F.col("score").alias("bar"))
+    next_links = visits.join(model.where(F.col("pos") == page_size + 1), "loc_id")
+    undecided = attach(next_links, bars, ["user_id"]).where(vote >= F.coalesce("bar", F.lit(0.0)))
+    depths = visits.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
+    last_page = floor_div(F.least("depth", "degree") - 1, page_size)
+    deeper = attach(undecided, depths, ["user_id"]).where(last_page > 0)
+    later_page = F.explode(F.sequence(F.lit(1), last_page)).alias("page")
+    deeper = deeper.select(*visits.columns, later_page)
+    so_far = first.select("user_id", "loc_id", "score")
+    return materialize(_best_unvisited(votes(deeper).union(so_far), visits, k))
+
+
+def _best_unvisited(votes: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` new locations with the highest single vote, which is their ``score``."""
     # A visit is a veto within the same aggregation, which saves joining the scores to the visits.
     ballots = votes.unionByName(visits, allowMissingColumns=True).groupBy("user_id", "loc_id")
-    scores = ballots.agg(score.alias("score"), F.count("n").alias("vetoes"))
+    scores = ballots.agg(F.max("vote").alias("score"), F.count("n").alias("vetoes"))
     unvisited = scores.where(F.col("vetoes") == 0)
     best = top_k_per_group(unvisited, ["user_id"], [F.desc("score"), "loc_id"], k)
     return best.select("user_id", "rank", "loc_id", "score")
@@ -69,8 +95,3 @@ def _popular_locations(visits: DataFrame, own_visits: DataFrame, k: int) -> Data
     places = spread_by(pages, "user_id", "page").select("user_id", F.explode(on_page).alias("pos"))
     listed = attach(places, chart, ["pos"], "inner")
     return listed.select("user_id", "loc_id", (-1 / F.col("users")).alias("vote"))
-
-
-def _stable_sum(value: Column) -> Column:
-    """A sum in whole billionths, so that the order of addition cannot reorder close scores."""
-    return F.sum(F.ceil(value * 1e9)) / 1e9

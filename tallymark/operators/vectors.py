@@ -1,4 +1,4 @@
-"""Dense vectors for the rows of a sparse matrix, and the search for their neighbours.
+"""Dense vectors for the rows of a sparse matrix.
 
 The matrix and the vectors stay in tables. Only square matrices as wide as one vector are collected.
 """
@@ -11,14 +11,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.numbers import floor_div
-from tallymark.operators.joins import attach, spread_by
-from tallymark.operators.ranking import position_in_group, top_k_per_group
+from tallymark.operators.joins import attach
 from tallymark.runtime.scratch import materialize
 
-# Hyperplanes per ordering; each gives one bit of the sort key.
-_KEY_BITS = 48
-
 
 def spectral_vectors(matrix: DataFrame, dimensions: int = 32) -> DataFrame:
     """``id, vector`` in the span of the leading eigenvectors of a symmetric ``id, other, value``.
@@ -41,49 +36,6 @@ def spectral_vectors(matrix: DataFrame, dimensions: int = 32) -> DataFrame:
     return _balanced(materialize(times_matrix(times_matrix(twice))))
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, orderings: int = 8, block_rows: int = 1024
-) -> DataFrame:
-    """``id, neighbour, cosine, rank``: approximately the ``k`` closest others of each vector.
-
-    Sorting vectors by their sides of random hyperplanes brings close ones together (Charikar,
-    2002). Each of several such orderings is cut into blocks of ``block_rows``, and neighbours are
-    sought within a block, so the work is linear however the vectors crowd together.
-    """
-    id_type = vectors.schema["id"].dataType.simpleString()
-
-    @F.pandas_udf("array<bigint>")
-    def sort_keys(batch: pd.Series) -> pd.Series:
-        points = np.stack(batch)
-        planes = np.random.default_rng(0).normal(size=(orderings, points.shape[1], _KEY_BITS))
-        keys = (points @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-        return pd.Series(list(keys.T))
-
-    def closest_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("id")
-        ids, points = block["id"].to_numpy(), np.stack(block["vector"])
-        points = points / np.linalg.norm(points, axis=1, keepdims=True).clip(min=1e-300)
-        cosines = (points @ points.T).round(6)
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(k, len(ids) - 1)
-        rows = np.arange(len(ids)).repeat(kept)
-        columns = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
-        found = {"id": ids[rows], "neighbour": ids[columns], "cosine": cosines[rows, columns]}
-        return pd.DataFrame(found)
-
-    keyed = materialize(vectors.withColumn("keys", sort_keys("vector")))
-    entries = keyed.select("id", "vector", F.posexplode("keys").alias("ordering", "key"))
-    placed = position_in_group(entries, ["ordering"], ["key", "id"])
-    blocks = placed.withColumn("block", floor_div(F.col("pos") - 1, block_rows))
-    candidates = (
-        spread_by(blocks, "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInPandas(closest_in_block, f"id {id_type}, neighbour {id_type}, cosine double")
-    )
-    once = candidates.groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"))
-    return top_k_per_group(once, ["id"], [F.desc("cosine"), "neighbour"], k)
-
-
 def _balanced(vectors: DataFrame) -> DataFrame:
     """Rotate the vectors to their principal axes and damp the strong axes, which drown the rest."""
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -17,8 +18,8 @@ from tallymark.learning import (
     segments,
     topics,
 )
-from tallymark.operators.vectors import nearest_neighbours
-from tallymark.plans import common_sql, models
+from tallymark.operators.neighbours import nearest_neighbours
+from tallymark.plans import common_sql, headlines_sql, models
 from tallymark.sources.tables import SCHEMAS
 from tests.comparison import run_sql
 from tests.helpers import frame, tuples
@@ -75,6 +76,29 @@ def test_recommendations_are_filled_up_and_ignore_later_rows(spark):
     assert lists == {"bot": {"z"}, "nearly": {"h", "z"}, "": set("bcd"), "hermit": set("abc")}
 
 
+def test_recommendations_are_the_best_over_all_links_however_weak(spark):
+    rng = random.Random(0)
+    places = [f"p{n:02d}" for n in range(60)]
+    routes = {f"u{n}": rng.choices(places, range(1, 61), k=rng.randrange(1, 9)) for n in range(300)}
+    routes |= {"busy": [stop for place in places[3:] for stop in (place, places[-1])]}
+    rows = [(user, place, START) for user, route in routes.items() for place in route]
+    links = defaultdict(Counter)
+    for route in routes.values():
+        for first, second in {*pairwise(route), *pairwise(route[::-1])}:
+            links[first][second] += first != second
+    expected = []
+    for user, route in sorted(routes.items()):
+        scores = Counter()
+        for place, n in Counter(route).items():
+            for other, users in (+links[place]).items():
+                scores[other] = max(scores[other], math.log1p(n) * (users / links[place].total()))
+        expected += [score for other, score in scores.most_common() if other not in route][:2]
+
+    found = recommendations.recommend_locations(numbered(spark, "checkins", rows), date.max, k=2)
+
+    assert [row[3] for row in tuples(found.where("score > 0"))] == pytest.approx(expected)
+
+
 def test_next_location_beats_the_commonest_location(spark, medium_dir):
     rows = models.predict_next_location(spark, medium_dir).collect()
     best_constant = max(Counter(row.actual_loc for row in rows).values())
@@ -196,22 +220,41 @@ def test_topics_are_the_themes_with_their_yearly_shares(themed):
     assert shares == pytest.approx(expected, abs=0.01)
 
 
-def test_related_terms_share_their_theme(themed):
-    rows = embeddings.related_terms(*themed, k=4).collect()
-    assert Counter(row.rank for row in rows) == dict.fromkeys([1, 2, 3, 4], 45)
+def test_every_dated_headline_with_a_term_counts_towards_the_topics(spark, small_dir):
+    sql = f"""
+        SELECT period, count(DISTINCT headline_id) AS n FROM ({headlines_sql.HEADLINE_TERMS})
+        WHERE period IS NOT NULL GROUP BY period"""
+    expected = {row["period"]: row["n"] for row in run_sql(sql, small_dir).to_pylist()}
+    totals = models.headline_topics(spark, small_dir).groupBy("period").sum("n_headlines")
+    assert dict(totals.collect()) == pytest.approx(expected)
+
+
+def test_every_term_has_related_terms_of_its_theme_or_a_null(spark, themed):
+    headlines, stopwords = themed
+    texts = [row.headline.split()[1:] for row in headlines.collect() if row.headline]
+    theme = {term: terms[0][0] for terms in texts for term in terms}
+    alone = frame(spark, [(-1, "2020", "the hermit")], SCHEMAS["headlines"])
+
+    rows = embeddings.related_terms(headlines.union(alone), stopwords, k=4).collect()
+
+    rows.remove(("hermit", None, None, None))
+    assert Counter(row.rank for row in rows) == dict.fromkeys([1, 2, 3, 4], 845)
     assert all(row.term != row.related_term for row in rows)
-    assert all(row.term[0] == row.related_term[0] for row in rows)
+    assert all(theme[row.term] == theme[row.related_term] for row in rows)
 
 
-def test_neighbour_search_finds_most_true_neighbours_in_small_blocks(spark):
+@pytest.mark.parametrize("n_vectors", [600, 6000])
+def test_neighbour_search_keeps_its_recall_as_the_vectors_grow(spark, n_vectors):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(40, 16)).repeat(15, axis=0) + 0.3 * rng.normal(size=(600, 16))
+    points = rng.normal(size=(n_vectors, 12))
+    # A third of the vectors crowd together and fill several tiles.
+    points[::3] = 1 + 0.1 * points[::3]
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    closest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
+    closest = [np.argpartition(-units @ unit, 6)[:6] for unit in units]
     vectors = frame(spark, enumerate(points.tolist()), "id bigint, vector array<double>")
 
-    found = nearest_neighbours(vectors, k=5, block_rows=50).collect()
+    found = nearest_neighbours(vectors, k=5, recall=0.9, bucket_rows=40).collect()
 
-    assert sum(row.neighbour in closest[row.id] for row in found) > 0.9 * closest.size
+    assert sum(row.neighbour in closest[row.id] for row in found) >= 0.9 * 5 * n_vectors
     true_cosines = [units[row.id] @ units[row.neighbour] for row in found]
     assert [row.cosine for row in found] == pytest.approx(true_cosines, abs=1e-6)
