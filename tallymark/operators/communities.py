@@ -4,7 +4,7 @@ A node joins the community to which it is tied more strongly than the community'
 explain. Unlike plain label propagation, this does not let one hub swallow the graph.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,43 +12,66 @@ from pyspark.sql import functions as F
 from tallymark.operators.graphs import both_directions, rename_nodes
 from tallymark.operators.grouped import sum_by_key
 from tallymark.operators.joins import attach
-from tallymark.runtime.scratch import materialize, materialize_measured
+from tallymark.runtime.scratch import Rounds, scratch_scope
 
+# Nodes move at the same time and by lot, so a single sweep without a gain may be bad luck.
+_PATIENCE = 2
 
-def find_communities(edges: DataFrame, sweeps: Sequence[int] = (7, 3)) -> DataFrame:
+
+def find_communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """``node, community`` for every node of ``edges``, which are ``src, dst, weight``.
 
-    Direction is ignored. ``sweeps`` has one entry per level: first single nodes move that many
-    times, then whole communities of the level before.
+    Direction is ignored. Single nodes move until modularity rises by no more than ``tolerance``.
+    The communities then become the nodes of the next level, until a whole level gains no more.
     """
-    arcs = materialize(sum_by_key([both_directions(edges)], ["src", "dst"]))
-    labels = _move_nodes(arcs, sweeps[0])
-    if len(sweeps) == 1:
-        return labels
-    merged = find_communities(rename_nodes(arcs, labels), sweeps[1:]).toDF("community", "merged")
-    return attach(labels, merged, ["community"]).select("node", F.col("merged").alias("community"))
+    graphs, memberships = Rounds(), Rounds()
+    arcs = graphs.store(sum_by_key([both_directions(edges)], ["src", "dst"]))
+    labels = arcs.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+    while True:
+        with scratch_scope():
+            moved = _move_nodes(arcs, tolerance)
+            if moved is None:
+                return labels
+            merged = attach(labels, moved.toDF("community", "merged"), ["community"])
+            labels = memberships.store(merged.select("node", F.col("merged").alias("community")))
+            arcs = graphs.store(sum_by_key([rename_nodes(arcs, moved)], ["src", "dst"]))
 
 
-def _move_nodes(arcs: DataFrame, sweeps: int) -> DataFrame:
+def _move_nodes(arcs: DataFrame, tolerance: float) -> DataFrame | None:
+    """The best ``node, community`` that sweeps reach, unless it hardly beats single nodes."""
+    sweeps = Rounds(keep=_PATIENCE + 2)
     strengths = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    labels, total = materialize_measured(
+    labels, total = sweeps.store_measured(
         strengths.withColumn("community", F.col("node")), F.sum("strength")
     )
     stays = F.col("option") == F.col("community")
     volume_without_node = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * (volume_without_node / (total or 1))
-    best = F.max_by("option", F.struct(gain, stays, "option")).alias("community")
+    by_chance = F.col("strength") * (volume_without_node / (total or 1))
+    gain = (F.col("weight") - by_chance) / (total or 1)
+    choice = F.max_by("option", F.when(stays | F.col("may_move"), F.struct(gain, stays, "option")))
+    # The gains of staying add up to the modularity before the sweep, but for a constant.
+    held, possible = F.max(F.when(stays, gain)).alias("held"), F.max(gain).alias("possible")
+    measures = F.array(*[F.coalesce(F.sum(name), F.lit(0.0)) for name in ("held", "possible")])
 
     links = arcs.where(F.col("src") != F.col("dst")).withColumnRenamed("src", "node")
-    for sweep in range(sweeps):
+    best, best_quality, last_rise = None, None, 0
+    for sweep in count():
         members = labels.withColumnRenamed("community", "option")
         own = members.select("node", "option", F.lit(0).alias("weight"))
         nearby = links.join(members.select(F.col("node").alias("dst"), "option"), "dst").drop("dst")
         volumes = members.groupBy("option").agg(F.sum("strength").alias("volume"))
         options = sum_by_key([own, nearby], ["node", "option"]).join(labels, "node")
-        allowed = attach(options, volumes, ["option"]).where(stays | _may_move(sweep))
-        labels = materialize(allowed.groupBy("node", "strength").agg(best))
-    return labels.select("node", "community")
+        options = attach(options, volumes, ["option"]).withColumn("may_move", _may_move(sweep))
+        decided = options.groupBy("node", "strength").agg(choice.alias("community"), held, possible)
+        decided, (quality, in_sight) = sweeps.store_measured(decided, measures)
+
+        if sweep and quality > best_quality + tolerance:
+            last_rise = sweep
+        if not sweep or quality > best_quality:
+            best, best_quality = labels, quality
+        if in_sight <= quality + tolerance or sweep - last_rise == _PATIENCE:
+            return best.select("node", "community") if last_rise else None
+        labels = decided.select(labels.columns)
 
 
 def _may_move(sweep: int) -> Column:

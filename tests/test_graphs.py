@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallymark.analyses.moves import location_communities
-from tallymark.operators import graphs
+from tallymark.operators import communities, graphs
 from tallymark.sources.tables import SCHEMAS
 from tests.helpers import frame, tuples
 
@@ -72,3 +72,19 @@ def test_communities_are_the_towns_despite_a_hub_that_all_visit(spark):
     assert partition((loc_id, row.community) for loc_id, row in found.items()) == towns
     assert (hub.community, hub.community_size) == ("hub", 9)
     assert min(row.inside_share for row in found.values()) > 0.6
+
+
+def test_communities_merge_for_as_many_levels_as_modularity_rises(spark, monkeypatch):
+    levels, move_nodes = [], communities._move_nodes
+
+    def counting(*arguments):
+        levels.append(move_nodes(*arguments))
+        return levels[-1]
+
+    monkeypatch.setattr(communities, "_move_nodes", counting)
+    # Sixty cubes, each tied much more weakly along one axis than along the one before.
+    ties = {1: 100, 2: 10, 4: 3}
+    edges = [(n, n + step, tie) for n in range(480) for step, tie in ties.items() if not n & step]
+    found = communities.find_communities(frame(spark, edges, f"{EDGES}, weight bigint"))
+    assert partition(tuples(found)) == [list(range(n, n + 8)) for n in range(0, 480, 8)]
+    assert len(levels) > 3
