@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.dates import year_period
-from tallymark.functions.numbers import ceil_div
 from tallymark.operators import similarity, terms
 from tallymark.operators.graphs import both_directions
 from tallymark.operators.grouped import share_of_group, sum_by_key
@@ -20,9 +19,6 @@ from tallymark.runtime.scratch import materialize
 
 PeriodOf = Callable[[Column], Column]
 
-# A period with more terms than this is continued in further maps, so that each fits in a task.
-LARGEST_MAP = 2_000_000
-
 
 def dated_corpus(headlines: DataFrame, period_of: PeriodOf = year_period) -> DataFrame:
     """The headlines whose date gives a period, with ``period`` and ``tokens``."""
@@ -68,25 +64,16 @@ def top_phrases(headlines: DataFrame, stopwords: DataFrame, k: int) -> DataFrame
     return best.withColumnRenamed("term", "phrase")
 
 
-def term_count_maps(
-    headlines: DataFrame, stopwords: DataFrame, largest_map: int = LARGEST_MAP
-) -> DataFrame:
-    """``period, counts``: per year, a map from each term to the headlines that hold it.
+def term_count_maps(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """``period, counts``: per year, one map from each term to the headlines that hold it.
 
-    A year without terms has an empty map. One with more than ``largest_map`` terms has several
-    maps of about that size, which share no term.
+    A year without terms has an empty map. The counting is distributed, but a map is one row, and
+    Spark fails the job on a row of over 2 GB. :func:`term_weights` has the same counts as a table.
     """
     counts, periods = terms.term_counts(dated_corpus(headlines), stopwords)
-    parts = counts.groupBy("period").agg(ceil_div(F.count("*"), largest_map).alias("parts"))
-    entries = attach(counts, parts, ["period"]).select(
-        "period",
-        F.pmod(F.xxhash64("term"), "parts").alias("part"),
-        F.struct("term", "tf").alias("entry"),
-    )
-    every_period = periods.select("period", F.lit(0).alias("part"))
-    maps = entries.unionByName(every_period, allowMissingColumns=True).groupBy("period", "part")
-    as_map = F.map_from_entries(F.sort_array(F.collect_list("entry")))
-    return maps.agg(as_map.alias("counts")).drop("part")
+    entries = counts.select("period", F.struct("term", "tf").alias("entry"))
+    maps = entries.unionByName(periods.select("period"), allowMissingColumns=True).groupBy("period")
+    return maps.agg(F.map_from_entries(F.sort_array(F.collect_list("entry"))).alias("counts"))
 
 
 def term_period_spread(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -43,8 +43,7 @@ def candidate_overlaps(records: DataFrame, threshold: float) -> DataFrame:
     postings = similarity.split_sides(similarity.set_prefixes(sets, threshold))
     pairs = prefixes.distinct_pairs(prefixes.candidate_pairs(*postings, threshold))
     scored = similarity.jaccard_scores(similarity.set_overlap(pairs, *similarity.split_sides(sets)))
-    copies = similarity.split_sides(similarity.copy_blocks(records, sets))
-    unfolded = similarity.unfold_copies(scored, *copies)
+    unfolded = similarity.unfold_across(scored, records, sets)
     return unfolded.select("rid1", "rid2", "n_common", "n_union", "sim")
 
 

@@ -71,10 +71,9 @@ def jaccard_join(
     """Report all pairs of records from two collections whose similarity reaches a threshold."""
     require_threshold(threshold)
     require_absent(spark, output_path)
-    first = readers.read_token_sets(spark, first_path, 1, drop_malformed=drop_malformed)
-    second = readers.read_token_sets(spark, second_path, 2, drop_malformed=drop_malformed)
-    records = materialize(similarity.tagged_union(first, second))
-    pairs = similarity.jaccard_join(*similarity.split_sides(records), threshold)
+    paths = first_path, second_path
+    records = readers.read_collections(spark, *paths, drop_malformed=drop_malformed)
+    pairs = similarity.jaccard_join_sides(records, threshold)
     return _report(pairs, writers.write_similar_pairs, output_path)
 
 

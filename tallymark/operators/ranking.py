@@ -21,10 +21,9 @@ def position_in_group(
     df: DataFrame, group: Sequence[str], order_by: Order, name: str = "pos"
 ) -> DataFrame:
     """Number each group's rows from 1. Without group columns, the whole table is one group."""
-    slices = _sorted_slices(df, group, order_by)
+    rows = _with_row_ids(_sorted_slices(df, group, order_by))
     if not group:
-        return number_across_blocks(slices, ["_slice"], name).drop("_slice")
-    rows = _with_row_ids(slices)
+        return number_across_blocks(rows, ["_slice"], name).drop("_slice")
     pieces = rows.groupBy("_slice", *group).agg(
         F.count("*").alias("_size"), F.min("_row").alias("_first_row")
     )
@@ -102,20 +101,21 @@ def collect_ranked(
     return top_k.groupBy(*group).agg(F.array_join(ranked["item"], separator).alias(name))
 
 
-def number_across_blocks(df: DataFrame, block: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1 by their ``block`` and then by their present order, without a shuffle.
+def number_across_blocks(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
+    """Number rows from 1 by their ``block`` and then by ``_row``, without a shuffle.
 
-    A block is an unbroken run of rows in one partition, such as a file split. One count per block
-    is collected and broadcast, which is no more than Spark holds to schedule the scan.
+    A block is a run of rows, such as a file split, in which ``_row`` is consecutive and the same
+    in every scan. One count per block is collected and broadcast, which is no more than Spark holds
+    to schedule the scan.
     """
-    rows = _with_row_ids(df)
     sizes = rows.groupBy(*block).agg(F.count("*").alias("rows"), F.min("_row").alias("first_row"))
     blocks = sizes.toArrow().sort_by([(column, "ascending") for column in block])
     counts = blocks["rows"].to_numpy()
     shift = counts.cumsum() - counts + 1 - blocks["first_row"].to_numpy()
-    shifts = df.sparkSession.createDataFrame(blocks.select(block).append_column("_shift", [shift]))
-    numbered = rows.join(F.broadcast(shifts), list(block))
-    return numbered.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    shifts = blocks.select(block).append_column("_shift", [shift])
+    numbered = rows.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), list(block))
+    number = (F.col("_row") + F.col("_shift")).alias(name)
+    return numbered.select(*rows.drop("_row").columns, number)
 
 
 def _sorted_slices(df: DataFrame, group: Sequence[str], order_by: Order) -> DataFrame:

@@ -28,11 +28,15 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
 
     ``sim`` is rounded half up to six decimals before it is compared. Empty sets match nothing.
     """
+    return jaccard_join_sides(tagged_union(left, right), threshold)
+
+
+def jaccard_join_sides(records: DataFrame, threshold: float) -> DataFrame:
+    """:func:`jaccard_join` of the two sides of ``records``, which are read only once."""
     require_threshold(threshold)
-    records = tagged_union(left, right)
+    records = materialize(digested(records))
     sets = distinct_sets(records)
-    matches = similar_sets_across(sets, threshold)
-    pairs = unfold_copies(matches, *split_sides(copy_blocks(records, sets)))
+    pairs = unfold_across(similar_sets_across(sets, threshold), records, sets)
     return pairs.select("rid1", "rid2", "sim")
 
 
@@ -70,6 +74,13 @@ def normalized(records: DataFrame) -> DataFrame:
     return records.select("side", "rid", as_set(F.col("tokens")).alias("tokens"))
 
 
+def digested(records: DataFrame) -> DataFrame:
+    """The :func:`normalized` records with the ``digest`` of their set, unless they have it."""
+    if "digest" in records.columns:
+        return records
+    return normalized(records).withColumn("digest", set_digest(F.col("tokens")))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """The :func:`normalized` records, each once."""
     return normalized(records).distinct()
@@ -81,9 +92,14 @@ def distinct_sets(records: DataFrame, *, drop_repeats: bool = False) -> DataFram
     A repeated row counts as a further copy, which does no harm where pairs are unfolded. Where the
     number itself matters, ``drop_repeats`` makes it exact for the price of one more shuffle.
     """
-    rows = distinct_records(records) if drop_repeats else normalized(records)
-    by_set = rows.groupBy("side", "tokens")
-    return materialize(by_set.agg(F.min("rid").alias("rid"), F.count("*").alias("copies")))
+    return materialize(folded(records, drop_repeats=drop_repeats))
+
+
+def folded(records: DataFrame, *, drop_repeats: bool = False) -> DataFrame:
+    """:func:`distinct_sets` before they are stored."""
+    rows = digested(records).drop("digest")
+    by_set = (rows.distinct() if drop_repeats else rows).groupBy("side", "tokens")
+    return by_set.agg(F.min("rid").alias("rid"), F.count("*").alias("copies"))
 
 
 def copy_blocks(records: DataFrame, sets: DataFrame) -> DataFrame:
@@ -93,7 +109,7 @@ def copy_blocks(records: DataFrame, sets: DataFrame) -> DataFrame:
     """
     digest = set_digest(F.col("tokens")).alias("digest")
     repeated = sets.where(F.col("copies") > 1).select("side", digest, "rid", "copies")
-    members = normalized(records).select("side", digest, F.col("rid").alias("member"))
+    members = digested(records).select("side", "digest", F.col("rid").alias("member"))
     block = F.pmod(F.xxhash64("member"), ceil_div(F.col("copies"), TILE_ROWS)).alias("block")
     blocks = members.join(repeated, ["side", "digest"]).groupBy("side", "rid", block)
     return blocks.agg(F.collect_set("member").alias("members"))
@@ -162,6 +178,11 @@ def filter_similar(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("sim") >= require_threshold(threshold))
 
 
+def unfold_across(pairs: DataFrame, records: DataFrame, sets: DataFrame) -> DataFrame:
+    """:func:`unfold_copies` for pairs of a set of side 1 and a set of side 2."""
+    return unfold_copies(pairs, *split_sides(materialize(copy_blocks(records, sets))))
+
+
 def unfold_copies(
     pairs: DataFrame, left: DataFrame, right: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:

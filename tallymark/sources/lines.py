@@ -11,35 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.operators.ranking import number_across_blocks
-from tallymark.sources.scans import on_all_cores
+from tallymark.sources.scans import on_all_cores, with_fixed_splits
 
 Paths = str | Sequence[str]
 
 
-def read_lines(spark: SparkSession, paths: Paths, *, numbered: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: Paths, *, numbered: bool = False, after: int | None = None
+) -> DataFrame:
     """One row per line, with its text in ``raw_line``.
 
-    With ``numbered``, ``line_no`` counts the lines from 1 through all files in name order. That
-    costs an extra pass over text files, so only jobs that depend on input order ask for it.
+    With ``numbered``, ``line_no`` counts the lines from 1 through all files in name order. Text
+    files are read once more to count them, so only jobs that depend on input order ask for it. An
+    archive keeps its own numbers. Either kind is moved up as far as it takes to exceed ``after``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    if all(".parquet/" in f"{path}/" for path in paths):
-        return on_all_cores(spark.read.parquet(*paths), paths, key="line_no")
+    archives = [path for path in paths if _is_archive(path)]
+    if archives and archives != paths:
+        raise ValueError(f"text files cannot be read together with the archive {archives[0]}")
+    if archives:
+        lines = spark.read.parquet(*paths)
+        if after is not None:
+            first = lines.agg(F.min("line_no")).first()[0] or 0
+            lines = lines.withColumn("line_no", F.col("line_no") + max(after + 1 - first, 0))
+        return on_all_cores(lines, paths, key="line_no")
     text = spark.read.text(paths, recursiveFileLookup=True)
     raw_line = F.col("value").alias("raw_line")
     if not numbered:
         return text.select(raw_line)
-    located = text.select(raw_line, "_metadata.file_path", "_metadata.file_block_start")
-    lines = number_across_blocks(located, ["file_path", "file_block_start"], "line_no")
-    return lines.select("line_no", "raw_line")
+    row = F.monotonically_increasing_id().alias("_row")
+    located = text.select(raw_line, "_metadata.file_path", "_metadata.file_block_start", row)
+    lines = number_across_blocks(with_fixed_splits(located), ["file_path", "file_block_start"], "n")
+    return lines.select((F.col("n") + (after or 0)).alias("line_no"), "raw_line")
 
 
-def read_side_lines(spark: SparkSession, paths: Paths, side: int) -> DataFrame:
+def read_side_lines(
+    spark: SparkSession, paths: Paths, side: int, *, after: int | None = None
+) -> DataFrame:
     """The numbered lines of one of two collections, tagged with ``side``.
 
     An archive may hold both collections and tell them apart by a ``side`` column of its own.
     """
-    lines = read_lines(spark, paths, numbered=True)
+    lines = read_lines(spark, paths, numbered=True, after=after)
     if "side" not in lines.columns:
         lines = lines.withColumn("side", F.lit(side))
     return lines.where(F.col("side") == side).select("line_no", "side", "raw_line")
+
+
+def _is_archive(path: str) -> bool:
+    """Whether the file or folder, or the folder that it lies in, is named as Parquet."""
+    return any(name.endswith(".parquet") for name in path.rstrip("/").split("/")[-2:])

@@ -30,10 +30,15 @@ def read_token_sets(
     spark: SparkSession, paths: Paths, side: int = 1, *, drop_malformed: bool = False
 ) -> DataFrame:
     """``rid, tokens`` of one collection. Of lines with the same id, the last one counts."""
-    lines = read_side_lines(spark, paths, side)
-    records = layouts.TOKEN_SET.parse(lines, drop_malformed=drop_malformed)
-    latest = latest_per_key(records.select("rid", "tokens", "line_no"), ["rid"], "line_no")
-    return latest.drop("line_no")
+    return _last_records(read_side_lines(spark, paths, side), drop_malformed).drop("side")
+
+
+def read_collections(
+    spark: SparkSession, first: Paths, second: Paths, *, drop_malformed: bool = False
+) -> DataFrame:
+    """``side, rid, tokens``: :func:`read_token_sets` for two collections, in one shuffle."""
+    lines = read_side_lines(spark, first, 1).union(read_side_lines(spark, second, 2))
+    return _last_records(lines, drop_malformed)
 
 
 def read_grades(spark: SparkSession, paths: Paths, *, drop_malformed: bool = False) -> DataFrame:
@@ -50,3 +55,8 @@ def read_nested_grades(
     lines = read_lines(spark, paths)
     transcripts = layouts.TRANSCRIPT.parse(lines, drop_malformed=drop_malformed)
     return transcripts.select("student", "grades")
+
+
+def _last_records(lines: DataFrame, drop_malformed: bool) -> DataFrame:
+    records = layouts.TOKEN_SET.parse(lines, drop_malformed=drop_malformed).drop("raw_line")
+    return latest_per_key(records, ["side", "rid"], "line_no").drop("line_no")

@@ -51,7 +51,8 @@ def write_probabilities(probabilities: DataFrame, path: str) -> None:
 def write_top_terms(top_terms: DataFrame, path: str) -> None:
     """``period<TAB>term,weight;term,weight...``, periods ascending and terms by rank."""
     item = F.concat_ws(",", "term", decimal_text(F.col("weight")))
-    periods = sort_by_key(collect_ranked(top_terms, ["period"], item, "terms"), "period")
+    in_ranges = top_terms.repartitionByRange("period")
+    periods = collect_ranked(in_ranges, ["period"], item, "terms").sortWithinPartitions("period")
     _publish(periods.select(F.concat_ws("\t", "period", "terms")), path, "text")
 
 

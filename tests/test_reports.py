@@ -12,7 +12,7 @@ import pytest
 from tallymark.analyses.headlines import term_count_maps
 from tallymark.jobs import reports
 from tallymark.jobs.all_reports import ReportInputs, run_all_reports
-from tallymark.runtime import files
+from tallymark.runtime import files, scratch
 from tallymark.sources.lines import read_lines
 from tests.helpers import frame, report_lines, text_file, tuples
 
@@ -35,6 +35,20 @@ def test_lines_are_numbered_through_files_and_splits(spark, tmp_path, configure)
     assert tuples(read_lines(spark, str(tmp_path), numbered=True)) == list(enumerate(lines, 1))
 
 
+def test_numbers_need_no_copy_and_survive_new_splits(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.delattr(scratch, "TemporaryFolder")
+    lines = [f"line {n}" for n in range(400)]
+    numbered = read_lines(spark, text_file(tmp_path / "a.txt", "\n".join(lines)), numbered=True)
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    assert tuples(numbered) == list(enumerate(lines, 1))
+    assert tuples(numbered.where("raw_line = 'line 250'")) == [(251, "line 250")]
+
+
+def test_text_files_are_not_read_together_with_an_archive(spark):
+    with pytest.raises(ValueError, match="archive"):
+        read_lines(spark, ["in/day1.txt", "in/day2.parquet"])
+
+
 def test_checkin_report(spark, tmp_path):
     lines = ["9,cafe,t", "10,cafe,", "7,cafe,1,2", "7,*,t", "7,*,t", 'q"\\,é\tx,t']
     source = text_file(tmp_path / "in.txt", "\r\n".join(lines))
@@ -69,12 +83,10 @@ def test_term_count_report_has_a_line_for_a_year_without_terms(spark, tmp_path):
     ]
 
 
-def test_a_huge_vocabulary_is_continued_in_further_maps(spark):
-    terms = [f"w{n}" for n in range(100)]
-    headlines = frame(spark, [("2020", " ".join(terms))], "pub_date string, headline string")
-    maps = term_count_maps(headlines, frame(spark, [], "term string"), largest_map=25).collect()
-    assert len(maps) == 4
-    assert sorted(term for row in maps for term in row.counts) == sorted(terms)
+def test_a_year_with_millions_of_terms_has_one_map(spark):
+    headlines = spark.range(2_000_001).selectExpr("'2020' AS pub_date", "string(id) AS headline")
+    maps = term_count_maps(headlines, frame(spark, [], "term string"))
+    assert tuples(maps.selectExpr("period", "size(counts)")) == [("2020", 2_000_001)]
 
 
 def test_similarity_report_is_in_numeric_order_and_takes_the_last_line_of_an_id(spark, tmp_path):
