@@ -1,76 +1,80 @@
 """Approximate Jaccard join by MinHash banding (Broder, 1997).
 
-A set's buckets follow from its own tokens, so the vocabulary is never counted, joined or sorted.
-Every candidate is scored exactly: matches can be missed but not invented.
+A set's buckets follow from its own tokens and are computed in the pass that folds equal sets, so
+the vocabulary is never counted, joined or sorted. Every candidate is scored exactly: matches can be
+missed but not invented, and whether a pair is found depends on no other row.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.sets import set_bitmap
 from tallymark.operators import similarity
-from tallymark.operators.joins import spread_by
 from tallymark.operators.prefixes import candidate_pairs
 from tallymark.runtime.scratch import materialize
-from tallymark.validation import require_threshold
-
-_WIDEST_BAND = 16
-# Spark generates no code for an aggregation with many more columns than this.
-_HASHES_AT_ONCE = 64
+from tallymark.validation import require_count, require_threshold
 
 
 def approx_jaccard_join(
-    left: DataFrame, right: DataFrame, threshold: float, miss_rate: float = 0.02
+    left: DataFrame,
+    right: DataFrame,
+    threshold: float,
+    miss_rate: float = 0.03,
+    most_hashes: int = 48,
 ) -> DataFrame:
     """``rid1, rid2, sim`` of nearly all matches; the same input always gives the same rows.
 
     A pair right at the threshold is missed with probability ``miss_rate``, closer pairs far less
-    often, and equal sets never.
+    often, and equal sets never. More hashes per set buy fewer chance collisions, which pays for
+    very large collections.
     """
-    require_threshold(threshold)
+    bands, width = banding(require_threshold(threshold), miss_rate, most_hashes)
     records = similarity.tagged_union(left, right)
-    sets = similarity.distinct_sets(records)
-    buckets = materialize(_buckets(sets, *banding(threshold, miss_rate, sets.count())))
-    candidates = candidate_pairs(*similarity.split_sides(buckets), threshold)
+    tokens = F.col("tokens")
+    signature = {"buckets": _buckets(tokens, bands, width), "bitmap": set_bitmap(tokens)}
+    sets = materialize(similarity.folded(records).withColumns(signature | {"n": F.size(tokens)}))
+    postings = sets.select("side", "rid", "n", "bitmap", F.explode("buckets").alias("token"))
+    candidates = candidate_pairs(*similarity.split_sides(postings), threshold)
     matches = similarity.verify(candidates, *similarity.split_sides(sets), threshold)
-    copies = similarity.split_sides(similarity.copy_blocks(records, sets))
-    return similarity.unfold_copies(matches, *copies).select("rid1", "rid2", "sim")
+    return similarity.unfold_across(matches, records, sets).select("rid1", "rid2", "sim")
 
 
-def banding(threshold: float, miss_rate: float, n_sets: int) -> tuple[int, int]:
-    """The number of bands and of hashes per band: the most selective choice within a budget.
+def banding(threshold: float, miss_rate: float, most_hashes: int) -> tuple[int, int]:
+    """The number of bands and of hashes per band that meet the miss rate.
 
-    Chance collisions grow with the square of the data, so larger inputs get wider bands.
+    The bands are as wide as ``most_hashes`` allows, and one hash wide if it allows nothing.
     """
     if not 0 < miss_rate < 1:
         raise ValueError(f"the miss rate must lie between 0 and 1, not {miss_rate!r}")
     if threshold == 1:
-        return 1, _WIDEST_BAND
-    most_hashes = max(_HASHES_AT_ONCE, 1.5 * n_sets ** (1 / 3))
-    for width in range(_WIDEST_BAND, 0, -1):
-        bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
-        if bands * width <= most_hashes:
-            break
-    return bands, width
-
-
-def _buckets(sets: DataFrame, bands: int, width: int) -> DataFrame:
-    """One posting per non-empty set and band, whose ``token`` hashes that band's minima."""
-    bands_at_once = min(bands, _HASHES_AT_ONCE // width)
-    first_bands = F.sequence(F.lit(0), F.lit(bands - 1), F.lit(bands_at_once))
-    tokens = (
-        spread_by(sets, "side", "rid")
-        .withColumn("bitmap", set_bitmap(F.col("tokens")))
-        .select("side", "rid", "bitmap.*", "tokens", F.explode(first_bands).alias("first_band"))
-        .withColumn("token", F.explode("tokens"))
-        .withColumn("token", F.xxhash64("first_band", "token"))
-    )
-    minima = [F.min(F.xxhash64(F.lit(seed), "token")) for seed in range(bands_at_once * width)]
-    keys = [F.xxhash64(*minima[band::bands_at_once]) for band in range(bands_at_once)]
-    signatures = tokens.groupBy("side", "rid", "low", "high", "first_band").agg(
-        F.count("*").alias("n"), F.array(*keys).alias("keys")
-    )
-    bitmap = F.struct("low", "high").alias("bitmap")
-    return signatures.select("side", "rid", "n", bitmap, F.explode("keys").alias("token"))
+        return 1, require_count("most_hashes", most_hashes)
+
+    def bands_of(width: int) -> int:
+        return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
+
+    width = 1
+    while bands_of(width + 1) * (width + 1) <= most_hashes:
+        width += 1
+    return bands_of(width), width
+
+
+def _buckets(tokens: Column, bands: int, width: int) -> Column:
+    """A hash of each band's minima; an empty set has none."""
+    factors = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | 1
+
+    @F.arrow_udf("array<bigint>")
+    def of_hashes(sets: pa.Array) -> pa.Array:
+        hashes, sizes = sets.flatten().to_numpy().view(np.uint64), sets.value_lengths().to_numpy()
+        starts = (sizes.cumsum() - sizes)[sizes > 0]
+        keys = np.zeros((bands, len(starts)), np.uint64)
+        for key, band in zip(keys, factors):
+            for factor in band:
+                key += np.minimum.reduceat(hashes * factor, starts)
+        bounds = pa.array(np.append(0, bands * (sizes > 0).cumsum()), pa.int32())
+        return pa.ListArray.from_arrays(bounds, keys.T.ravel().view(np.int64))
+
+    return of_hashes(F.transform(tokens, lambda token: F.xxhash64(token)))

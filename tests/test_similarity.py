@@ -102,8 +102,8 @@ def test_minhash_finds_nearly_all_pairs_and_no_others(spark):
 
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6, 0.9, 1.0])
 def test_banding_meets_the_miss_rate(threshold):
-    for n_sets in (0, 10**6, 10**10):
-        bands, width = minhash.banding(threshold, 0.02, n_sets)
+    for most_hashes in (1, 48, 3000):
+        bands, width = minhash.banding(threshold, 0.02, most_hashes)
         assert (1 - threshold**width) ** bands <= 0.02
 
 
