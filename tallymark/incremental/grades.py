@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymark.analyses.grades import best_first, current_grades, unnest_grades
 from tallymark.operators.grouped import sum_by_key
+from tallymark.operators.joins import attach
 from tallymark.operators.ranking import top_k_per_group
+from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.sources.store import Commit, Store, Table
 
 CURRENT_GRADES = Table(
@@ -18,11 +20,15 @@ COURSE_AVERAGES = Table(
     "course string, n_grades bigint, grade_sum double, avg_grade double",
     key=("course",),
 )
+# ``latest_seq`` is the highest that the course has seen.
 COURSE_LEADERS = Table(
     "course_leaders",
-    "course string, student string, grade double, rank int",
+    "course string, student string, grade double, rank int, seq bigint, latest_seq bigint",
     key=("course", "student"),
+    bucket_by="course",
 )
+# All results that may still count, from which a course's leaders can be chosen anew.
+RESULTS = Table("results", CURRENT_GRADES.schema, bucket_by="course")
 
 
 def upsert_grades(commit: Commit, grades: DataFrame) -> DataFrame:
@@ -54,12 +60,36 @@ def add_transcripts(commit: Commit, transcripts: DataFrame) -> None:
 
 
 def update_leaders(commit: Commit, grades: DataFrame, k: int) -> None:
-    """Apply results by ``seq`` and choose the ``k`` leaders of their courses anew.
+    """Apply results by ``seq`` and choose the ``k`` leaders of their courses.
 
-    All current grades are kept, since a regrade can lower a leader and let anyone move up.
+    As a rule, the batch only competes with the stored leaders. A course's earlier results are read
+    in two cases: a leader was regraded but not raised, so that anyone may move up, or a result
+    came late and would lead, though it may have been superseded already.
     """
-    superseded = commit.read(CURRENT_GRADES, among=grades.select(*CURRENT_GRADES.key))
-    courses = upsert_grades(commit, grades.unionByName(superseded)).select("course")
-    contenders = commit.read(CURRENT_GRADES, among=courses)
-    leaders = top_k_per_group(contenders, ["course"], best_first(), k)
-    commit.write(COURSE_LEADERS, leaders, delete=commit.read(COURSE_LEADERS, among=courses))
+    batch = commit.write(RESULTS, current_grades(grades))
+    stored = commit.read(COURSE_LEADERS, among=batch.select("course"))
+    entries = batch.withColumn("latest_seq", F.col("seq")).unionByName(
+        stored.withColumns({"old": F.struct("grade", "seq"), "old_latest": F.col("latest_seq")}),
+        allowMissingColumns=True,
+    )
+    merged = entries.groupBy("student", "course").agg(
+        F.max_by("grade", "seq").alias("grade"),
+        *[F.max(name).alias(name) for name in ("seq", "latest_seq", "old", "old_latest")],
+    )
+    merged = materialize(merged)
+    courses = merged.groupBy("course").agg(
+        F.max("latest_seq").alias("latest_seq"), F.max("old_latest").alias("old_latest")
+    )
+    leaders = top_k_per_group(merged.select(*RESULTS.columns, "old"), ["course"], best_first(), k)
+    leaders = materialize(attach(leaders, courses, ["course"]))
+
+    is_new = ~F.col("seq").eqNullSafe(F.col("old.seq"))
+    lowered = merged.where(is_new & (F.col("grade") <= F.col("old.grade")))
+    late = leaders.where(is_new & (F.col("seq") < F.col("old_latest")))
+    unsure = courses.join(lowered.select("course").union(late.select("course")), "course", "semi")
+    unsure, n_unsure = materialize_measured(unsure, F.count("*"))
+    if n_unsure:
+        results = current_grades(commit.read(RESULTS, among=unsure.select("course")))
+        anew = top_k_per_group(results, ["course"], best_first(), k).join(unsure, "course")
+        leaders = leaders.drop("old").join(unsure, "course", "left_anti").unionByName(anew)
+    commit.write(COURSE_LEADERS, leaders, delete=stored)

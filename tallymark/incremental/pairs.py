@@ -1,11 +1,12 @@
 """Two stored collections of token sets and the similar pairs between them.
 
-The prefix filter works with any order of the tokens, as long as all sets use the same. Here a
-token's place is fixed when it is first seen: newer tokens come first, then rarer ones. Stored
-prefixes therefore stay valid for good, and a batch only orders its own sets and looks them up.
+The prefix filter works with any order of the tokens that all sets share, and is fast if rare tokens
+come first. A token's place is its count at the time it was last placed. When it outgrows that
+several times over, it moves back, and just the sets whose prefix holds it are indexed anew. So a
+token that becomes common leaves the index before it is joined on, and moves only a few times.
 
-Sets go by the digest of their tokens, which the operators see as their ``rid``. A set that no
-record has any more stays in the index but leads to no pair.
+Sets go by the digest of their tokens, which the operators see as their ``rid``. A set is indexed
+when its first record arrives and leaves the index with its last.
 """
 
 from pyspark.sql import DataFrame
@@ -13,19 +14,47 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.sets import set_digest
 from tallymark.operators import prefixes, similarity
+from tallymark.operators.grouped import sum_by_key
 from tallymark.operators.joins import tiled_join
-from tallymark.runtime.scratch import materialize
+from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.sources.store import Commit, Store, Table
 
+# A token moves once its count exceeds this many times its place plus one.
+OUTGROWN = 4
+
+_KEY = ["side", "rid"]
+
 RECORDS = Table(
-    "records", "side int, rid bigint, tokens array<string>, digest binary", key=("side", "rid")
+    "records",
+    "side int, rid bigint, tokens array<string>, digest binary",
+    key=("side", "rid"),
+    bucket_by="rid",
+)
+# The records once more, to be looked up by their set.
+MEMBERS = Table(
+    "members",
+    "side int, digest binary, rid bigint",
+    key=("side", "digest", "rid"),
+    bucket_by="digest",
 )
 SIMILAR_PAIRS = Table("similar_pairs", "rid1 bigint, rid2 bigint, sim double", key=("rid1", "rid2"))
-SETS = Table("sets", "side int, rid binary, tokens array<string>")
-TOKEN_ORDER = Table("token_order", "token string, first_commit int, freq bigint")
+SETS = Table(
+    "sets",
+    "side int, rid binary, tokens array<string>, copies bigint",
+    key=("side", "rid"),
+    bucket_by="rid",
+)
+TOKEN_ORDER = Table(
+    "token_order",
+    "token string, freq bigint, place bigint, moved boolean",
+    key=("token",),
+    bucket_by="token",
+)
 POSTINGS = Table(
     "postings",
     "token string, side int, rid binary, n int, pos int, bitmap struct<low: bigint, high: bigint>",
+    key=("token", "side", "rid"),
+    bucket_by="token",
 )
 
 
@@ -35,21 +64,26 @@ def upsert_records(commit: Commit, records: DataFrame, threshold: float) -> None
     A changed record is paired with the unchanged records of the other side. Two changed records
     are paired from side 1 only, so that no pair is found twice.
     """
-    key = list(RECORDS.key)
-    stored, replaced = commit.read(RECORDS), commit.read(RECORDS, among=records.select(key))
     delivered = similarity.distinct_records(records)
-    delivered = delivered.withColumn("digest", set_digest(F.col("tokens")))
-    changed = commit.write(RECORDS, delivered.join(replaced, [*key, "digest"], "left_anti"))
-
-    sets = commit.write(SETS, changed.withColumn("rid", F.col("digest")).distinct())
-    matches = materialize(_match_with_index(commit, sets, threshold))
-    partners = stored.join(changed, key, "left_anti").union(changed.where(F.col("side") == 2))
-    pairs = _record_pairs(matches, changed, partners)
-
-    first, second = (side.select("rid") for side in similarity.split_sides(changed))
-    outdated = commit.read(SIMILAR_PAIRS, among=first.toDF("rid1")).union(
-        commit.read(SIMILAR_PAIRS, among=second.toDF("rid2"))
-    )
+    delivered = materialize(delivered.withColumn("digest", set_digest(F.col("tokens"))))
+    known = commit.read(RECORDS, among=delivered.select(_KEY))
+    changed = commit.write(RECORDS, delivered.join(known, [*_KEY, "digest"], "left_anti"))
+    replaced = known.join(changed, _KEY, "left_semi")
+    replaced, n_replaced = materialize_measured(replaced, F.count("*"))
+
+    touched = _count_copies(commit, changed, replaced)
+    matches = materialize(_match_with_index(commit, touched, threshold))
+    wanted = matches.select("other_side", "other_digest").toDF("side", "digest")
+    first_side = changed.where(F.col("side") == 1)
+    partners = commit.read(MEMBERS, among=wanted).join(first_side, _KEY, "left_anti")
+
+    outdated = None
+    if n_replaced:
+        first, second = (side.select("rid") for side in similarity.split_sides(replaced))
+        outdated = commit.read(SIMILAR_PAIRS, among=first.toDF("rid1")).union(
+            commit.read(SIMILAR_PAIRS, among=second.toDF("rid2"))
+        )
+    pairs = _record_pairs(matches, changed, materialize(partners))
     commit.write(SIMILAR_PAIRS, pairs, delete=outdated)
 
 
@@ -60,24 +94,72 @@ def pair_changes(store: Store, since: int) -> DataFrame:
     return before.join(now, ["rid1", "rid2"], "full")
 
 
-def _match_with_index(commit: Commit, sets: DataFrame, threshold: float) -> DataFrame:
-    """Index ``sets`` and find their matches: ``other_side, digest, other_digest, sim``."""
-    unseen = prefixes.token_frequency(sets).join(commit.read(TOKEN_ORDER), "token", "left_anti")
-    commit.write(TOKEN_ORDER, unseen.withColumn("first_commit", F.lit(commit.number)))
-    ordered = prefixes.order_tokens_by_frequency(
-        sets, commit.read(TOKEN_ORDER), [F.desc("first_commit"), "freq", "token"]
-    )
-    earlier = commit.read(POSTINGS)
-    postings = commit.write(POSTINGS, prefixes.prefix_tokens(ordered, threshold))
-    index = earlier.union(postings.where(F.col("side") == 2))
+def _count_copies(commit: Commit, changed: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Update the sets that gain or lose records; return them, and whether each is ``born``."""
+
+    def votes(records: DataFrame, count: int) -> DataFrame:
+        counts = {"rid": F.col("digest"), "copies": F.lit(count), "gained": F.lit(max(count, 0))}
+        return records.withColumns(counts).select(*SETS.columns, "gained", F.lit(0).alias("before"))
 
-    candidates = prefixes.promising_pairs(_facing_other_side(postings), index, threshold, ["side"])
-    matches = similarity.verify(
-        candidates, _facing_other_side(sets), commit.read(SETS), threshold, ["side"]
+    changes = votes(changed, 1).union(votes(replaced, -1))
+    stored = commit.read(SETS, among=changes.select(_KEY))
+    stored = stored.withColumns({"gained": F.lit(0), "before": F.col("copies")})
+    counted = sum_by_key([changes, stored], [*_KEY, "tokens"])
+    touched = materialize(counted.withColumn("born", F.col("before") == 0))
+    alive = F.col("copies") > 0
+    commit.write(SETS, touched.where(alive), delete=touched.where(~alive))
+    commit.write(MEMBERS, changed, delete=replaced)
+    return touched
+
+
+def _place_tokens(commit: Commit, born: DataFrame) -> DataFrame:
+    """Count the tokens of new sets, and return the stored sets whose prefixes that changes."""
+    added = prefixes.token_frequency(born).select("token", F.col("freq").alias("added"))
+    counted = added.join(commit.read(TOKEN_ORDER, among=_tokens_of(born)), "token", "left")
+    freq = F.col("added") + F.coalesce("freq", F.lit(0))
+    moved = freq > OUTGROWN * (F.col("place") + 1)
+    place = F.when(~moved, F.col("place")).otherwise(freq)
+    placed = counted.withColumns({"freq": freq, "place": place, "moved": moved})
+    outgrown = commit.write(TOKEN_ORDER, placed).where("moved").select("token")
+    return commit.read(SETS, among=commit.read(POSTINGS, among=outgrown).select(_KEY))
+
+
+def _match_with_index(commit: Commit, touched: DataFrame, threshold: float) -> DataFrame:
+    """Bring the index up to date and match the sets that gained a record.
+
+    Those sets are the ones that ``asks`` marks. The stored postings of a ``stale`` set are void.
+    Returns ``other_side, digest, other_digest, sim``.
+    """
+    displaced = _place_tokens(commit, touched.where("born")).withColumn("stale", F.lit(True))
+    flagged = touched.withColumns({"stale": F.col("copies") == 0, "asks": F.col("gained") > 0})
+    flags = [(F.count_if(name) > 0).alias(name) for name in ("born", "stale", "asks")]
+    concerned = flagged.unionByName(displaced, allowMissingColumns=True)
+    sets = materialize(concerned.groupBy(SETS.columns).agg(*flags))
+
+    alive = sets.where(F.col("copies") > 0)
+    places = commit.read(TOKEN_ORDER, among=_tokens_of(alive))
+    ordered = prefixes.order_tokens_by_frequency(alive, places, ["place", "token"])
+    postings = prefixes.prefix_tokens(ordered, threshold)
+    postings = materialize(postings.join(sets.drop("tokens"), _KEY))
+    asking, fresh = postings.where("asks").select(POSTINGS.columns), postings.where("born OR stale")
+
+    stale = sets.where("stale")
+    earlier = commit.read(POSTINGS, among=asking.select("token")).join(stale, _KEY, "left_anti")
+    commit.write(POSTINGS, fresh, delete=stale.select(*_KEY, F.explode("tokens").alias("token")))
+    index = earlier.unionByName(fresh.where("stale OR side = 2").select(POSTINGS.columns))
+
+    candidates = prefixes.promising_pairs(
+        _facing_other_side(asking), materialize(index), threshold, ["side"]
+    )
+    pairs = materialize(
+        prefixes.distinct_pairs(prefixes.prune_by_bitmap(candidates, threshold), ["side"])
+    )
+    others = commit.read(SETS, among=pairs.select("side", F.col("rid2").alias("rid")))
+    overlaps = similarity.set_overlap(pairs, _facing_other_side(sets), others, ["side"])
+    matches = similarity.filter_similar(similarity.jaccard_scores(overlaps), threshold)
+    return matches.select("side", "rid1", "rid2", "sim").toDF(
+        "other_side", "digest", "other_digest", "sim"
     )
-    # A set that came in several batches is in the index once for each.
-    once = matches.select("side", "rid1", "rid2", "sim").distinct()
-    return once.toDF("other_side", "digest", "other_digest", "sim")
 
 
 def _record_pairs(matches: DataFrame, changed: DataFrame, partners: DataFrame) -> DataFrame:
@@ -85,7 +167,7 @@ def _record_pairs(matches: DataFrame, changed: DataFrame, partners: DataFrame) -
     columns = ["side", "digest", "rid"]
     own = _facing_other_side(changed).select(columns).toDF("other_side", "digest", "rid")
     others = partners.select(columns).toDF("other_side", "other_digest", "other_rid")
-    pairs = tiled_join(matches, own, ["other_side", "digest"])
+    pairs = materialize(tiled_join(matches, own, ["other_side", "digest"]))
     pairs = tiled_join(pairs, others, ["other_side", "other_digest"])
     own_first = F.col("other_side") == 2
     return pairs.select(
@@ -95,5 +177,9 @@ def _record_pairs(matches: DataFrame, changed: DataFrame, partners: DataFrame) -
     )
 
 
+def _tokens_of(sets: DataFrame) -> DataFrame:
+    return sets.select(F.explode("tokens").alias("token"))
+
+
 def _facing_other_side(df: DataFrame) -> DataFrame:
     return df.withColumn("side", 3 - F.col("side"))

@@ -10,7 +10,12 @@ from tallymark.sources.store import Commit, Table
 QUARANTINE = Table("quarantine", "line_no bigint, side int, raw_line string")
 
 
+def quarantine(commit: Commit, lines: DataFrame, layout: Layout) -> None:
+    """Set the malformed lines aside."""
+    commit.write(QUARANTINE, layout.malformed(lines).to(StructType.fromDDL(QUARANTINE.schema)))
+
+
 def parse_or_quarantine(commit: Commit, lines: DataFrame, layout: Layout) -> DataFrame:
     """Set the malformed lines aside and return the others, parsed."""
-    commit.write(QUARANTINE, layout.malformed(lines).to(StructType.fromDDL(QUARANTINE.schema)))
+    quarantine(commit, lines, layout)
     return layout.parse(lines, drop_malformed=True)

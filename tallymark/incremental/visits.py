@@ -1,7 +1,7 @@
 """Stored results about check-ins.
 
 No row is ever too late. What a late row could change is kept in tables instead of in stream state,
-and where the time is part of a result's key, a batch only reads the months that it touches.
+and a batch only reads the months, or the buckets of users, that it touches.
 """
 
 from datetime import timedelta
@@ -22,6 +22,7 @@ VISIT_COUNTS = Table(
     "visit_counts",
     "user_id string, loc_id string, old_n bigint, n bigint, prob double",
     key=("user_id", "loc_id"),
+    bucket_by="user_id",
 )
 DISTINCT_CHECKINS = Table(
     "distinct_checkins",

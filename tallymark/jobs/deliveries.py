@@ -1,14 +1,16 @@
 """Applying delivered files to a store, each file once.
 
-Files are told apart by their path, so a delivered file must not be changed afterwards.
+Files are told apart by their path, so a delivered file must not be changed afterwards. Line
+numbers go on from one delivery to the next, so they give the order of all input to a store.
 """
 
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tallymark.incremental.quarantine import parse_or_quarantine
+from tallymark.incremental.quarantine import quarantine
 from tallymark.runtime.files import list_files
 from tallymark.sources import layouts
 from tallymark.sources.lines import read_lines, read_side_lines
@@ -21,8 +23,8 @@ def deliver(store: Store, path: str, layout: layouts.Layout, update: Update) ->
     """Commit ``update`` for the parsed lines of new files, and quarantine the malformed ones."""
 
     def apply(commit: Commit, fresh: list[str]) -> None:
-        lines = read_lines(store.spark, fresh, numbered=True)
-        update(commit, parse_or_quarantine(commit, lines, layout))
+        lines = read_lines(store.spark, fresh, numbered=True, after=commit.last_line)
+        update(commit, _take_in(commit, lines, layout))
 
     store.apply_once(list_files(store.spark, path), apply)
     return store
@@ -36,9 +38,18 @@ def deliver_token_sets(store: Store, first_path: str, second_path: str, update:
         sides = []
         for side, side_files in listed.items():
             if paths := [path for path in fresh if path in side_files]:
-                sides.append(read_side_lines(store.spark, paths, side))
+                sides.append(read_side_lines(store.spark, paths, side, after=commit.last_line))
         lines = reduce(DataFrame.union, sides)
-        update(commit, parse_or_quarantine(commit, lines, layouts.TOKEN_SET))
+        update(commit, _take_in(commit, lines, layouts.TOKEN_SET))
 
     store.apply_once(listed[1] | listed[2], apply)
     return store
+
+
+def _take_in(commit: Commit, lines: DataFrame, layout: layouts.Layout) -> DataFrame:
+    """The parsed lines. The pass that sets the malformed ones aside also notes the last number."""
+    seen = Observation()
+    last_line = F.greatest(F.max("line_no"), F.lit(commit.last_line)).alias("last_line")
+    quarantine(commit, lines.observe(seen, last_line), layout)
+    commit.last_line = seen.get["last_line"]
+    return layout.parse(lines, drop_malformed=True)

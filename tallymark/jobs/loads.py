@@ -2,8 +2,7 @@
 
 A load takes in the files that the store has not seen, so running it again adds nothing and a
 growing folder can be loaded as often as needed. Malformed lines go to the store's quarantine table
-in the same commit. Lines are numbered within each load, so a table's folder, read as plain
-Parquet, is in input order by ``commit`` and ``line_no``.
+in the same commit. ``line_no`` rises through all loads, so it gives the input order.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -37,9 +37,13 @@ def merge_term_counts(
     *,
     history: DataFrame | None = None,
 ) -> Store:
-    """Add headline files to the stored yearly term counts and refresh the weights."""
-    store = Store(spark, store_path)
-    add = partial(terms.add_headlines, stopwords=read_stopwords(spark, stopword_path))
+    """Add headline files to the stored yearly term counts and refresh the weights.
+
+    The counts depend on the stop words, so a store refuses any but those it was started with.
+    """
+    stopwords = read_stopwords(spark, stopword_path)
+    store = Store(spark, store_path, stopwords=terms.stopword_digest(stopwords))
+    add = partial(terms.add_headlines, stopwords=stopwords)
     _start_from(store, history, partial(add, history=True))
     return deliver(store, input_path, layouts.HEADLINE, add)
 

@@ -72,7 +72,8 @@ def stream_course_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_course_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's ten best students, kept current while results and regrades arrive."""
     job = partial(streams.course_leaders, k=10)
-    return _backfilled(spark, data_dir, "grades", job).read(grades.COURSE_LEADERS)
+    leaders = _backfilled(spark, data_dir, "grades", job).read(grades.COURSE_LEADERS)
+    return leaders.drop("seq", "latest_seq")
 
 
 def _backfilled(

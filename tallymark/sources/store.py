@@ -26,16 +26,23 @@ from tallymark.runtime.scratch import scratch_scope
 
 # A keyed table is written out whole once a read has to merge this many commits.
 COMPACT_AFTER = 16
+# How many buckets the tables of a new store get. Aim at about a gigabyte per bucket.
+BUCKETS_SETTING = "spark.tallymark.store.buckets"
+DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key`` it holds the latest row per key; without, it only grows."""
+    """A stored table. With a ``key`` it holds the latest row per key; without, it only grows.
+
+    A hash of the column ``bucket_by`` partitions the files, so a lookup by it skips the others.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -72,15 +79,15 @@ class Store:
         it must hold for the row's later versions too.
         """
         commits = self.commits_of(table, as_of)
-        return _current_rows(table, self._versions(table, commits), len(commits), among, where)
+        return self._current_rows(table, self._versions(table, commits), len(commits), among, where)
 
     def tables(self) -> dict[str, Table]:
         """The tables that the store holds, by name."""
         self._read_log()
         described = (each for entry in self._log for each in entry["tables"].values())
         return {
-            name: Table(name, schema, tuple(key), tuple(partition_by))
-            for name, schema, key, partition_by in described
+            name: Table(name, schema, tuple(key), tuple(partition_by), *bucket_by)
+            for name, schema, key, partition_by, *bucket_by in described
         }
 
     def commits_of(self, table: Table, as_of: int | None = None) -> list[int]:
@@ -122,11 +129,13 @@ class Store:
         number = len(self._log) + 1
         pending = f"{self.path}/_pending-{number}"
         with scratch_scope(), files.publishing(self.spark, pending) as draft:
-            commit = Commit(self, number, draft)
+            commit = Commit(self, number, draft, self._latest("last_line"))
             write(commit)
             entry = {
                 "inputs": inputs,
                 "settings": self._settings,
+                "buckets": self._n_buckets(),
+                "last_line": commit.last_line,
                 "tables": {table.name: astuple(table) for table in commit.written},
                 "replaced": [table.name for table in commit.replaced],
             }
@@ -156,19 +165,54 @@ class Store:
 
     def _versions(self, table: Table, commits: list[int]) -> DataFrame:
         folder = f"{self.path}/{table.name}"
-        schema = f"{table.schema}, deleted boolean, commit int"
+        schema = f"{table.schema}, deleted boolean, commit int, bucket int"
         if not commits:
             # The limit lets the optimizer see that the table is empty and drop joins with it.
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*[f"{folder}/commit={number}" for number in commits])
 
+    def _latest(self, field: str) -> int | None:
+        return self._log[-1].get(field) if self._log else None
+
+    def _n_buckets(self) -> int:
+        configured = self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        return self._latest("buckets") or int(configured)
+
+    def _bucket(self, table: Table) -> Column:
+        return F.pmod(F.xxhash64(table.bucket_by), F.lit(self._n_buckets())).cast("int")
+
+    def _current_rows(
+        self,
+        table: Table,
+        versions: DataFrame,
+        n_commits: int,
+        among: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        live = F.col("deleted").isNull()
+        if where is not None:
+            versions = versions.where(where)
+        if among is not None and n_commits:
+            if table.bucket_by in among.columns:
+                wanted = among.agg(F.collect_set(self._bucket(table))).first()[0]
+                versions = versions.where(F.col("bucket").isin(wanted))
+            versions = attach(versions, among.distinct(), among.columns, "left_semi")
+        if table.key and n_commits > 1:
+            # Within one commit, a row outranks the marker that deletes its key.
+            versions = latest_per_key(versions, table.key, F.col("commit") * 2 + live.cast("int"))
+        return versions.where(live).select(table.columns)
+
 
 class Commit:
-    """The changes being drafted for a store, at most one write per table."""
+    """The changes being drafted for a store, at most one write per table.
 
-    def __init__(self, store: Store, number: int, draft: str):
+    ``last_line`` is the highest line number given out so far. It is handed on to the next commit.
+    """
+
+    def __init__(self, store: Store, number: int, draft: str, last_line: int | None):
         self.number = number
+        self.last_line = last_line
         self.written: list[Table] = []
         self.replaced: list[Table] = []
         self._store = store
@@ -184,16 +228,16 @@ class Commit:
         earlier = [] if table in self.replaced else self._store.commits_of(table)
         if earlier:
             versions = versions.unionByName(self._store._versions(table, earlier))
-        return _current_rows(table, versions, len(earlier) + 1, among, where)
+        return self._store._current_rows(table, versions, len(earlier) + 1, among, where)
 
     def write(self, table: Table, rows: DataFrame, *, delete: DataFrame | None = None) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key, and return a scan of them.
 
-        ``delete`` holds stored rows to remove. A key that is also in ``rows`` is upserted instead.
+        ``delete`` holds the keys to remove. A key that is also in ``rows`` is upserted instead.
         """
         changes = rows.select(table.columns)
         if delete is not None:
-            markers = delete.select(*table.columns, F.lit(True).alias("deleted"))
+            markers = delete.select(*table.key, F.lit(True).alias("deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         return self._save(table, changes)
 
@@ -203,28 +247,15 @@ class Commit:
         return self._save(table, rows.select(table.columns))
 
     def _save(self, table: Table, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{self._draft}/{table.name}", partitionBy=table.partition_by)
+        folders = table.partition_by
+        if table.bucket_by:
+            # Saves every task from writing a small file into every bucket; a large one is split.
+            rows = rows.withColumn("bucket", self._store._bucket(table)).hint("rebalance", "bucket")
+            folders = (*folders, "bucket")
+        rows.write.parquet(f"{self._draft}/{table.name}", partitionBy=folders)
         self.written.append(table)
-        return _current_rows(table, self._drafted(table), n_commits=1)
+        return self._store._current_rows(table, self._drafted(table), n_commits=1)
 
     def _drafted(self, table: Table) -> DataFrame:
-        reader = self._store.spark.read.schema(f"{table.schema}, deleted boolean")
+        reader = self._store.spark.read.schema(f"{table.schema}, deleted boolean, bucket int")
         return reader.parquet(f"{self._draft}/{table.name}")
-
-
-def _current_rows(
-    table: Table,
-    versions: DataFrame,
-    n_commits: int,
-    among: DataFrame | None = None,
-    where: Column | None = None,
-) -> DataFrame:
-    live = F.col("deleted").isNull()
-    if where is not None:
-        versions = versions.where(where)
-    if among is not None:
-        versions = attach(versions, among.distinct(), among.columns, "left_semi")
-    if table.key and n_commits > 1:
-        # Within one commit, a row outranks the marker that deletes its key.
-        versions = latest_per_key(versions, table.key, F.col("commit") * 2 + live.cast("int"))
-    return versions.where(live).select(table.columns)

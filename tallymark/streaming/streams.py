@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.incremental import grades, pairs, terms, visits
 from tallymark.incremental.quarantine import parse_or_quarantine
+from tallymark.runtime.scratch import materialize
 from tallymark.sources import layouts
 from tallymark.sources.readers import read_stopwords
 from tallymark.sources.store import Commit, Store
@@ -66,14 +67,14 @@ def top_terms(
 ) -> StreamingQuery:
     """Keep each year's k characteristic terms current, revising old years as weights change."""
     require_count("k", k)
-    stopwords = read_stopwords(spark, stopword_path)
+    # A copy, so that editing the list cannot affect a stream that is running.
+    stopwords = materialize(read_stopwords(spark, stopword_path))
 
     def update(commit: Commit, headlines: DataFrame) -> None:
-        terms.add_headlines(commit, headlines, stopwords)
-        terms.refresh_top_terms(commit, k)
+        terms.refresh_top_terms(commit, terms.add_headlines(commit, headlines, stopwords), k)
 
-    headlines = arriving_rows(spark, inbox, "headlines")
-    return keep_current(headlines, Store(spark, store_path), update, every)
+    store = Store(spark, store_path, k=k, stopwords=terms.stopword_digest(stopwords))
+    return keep_current(arriving_rows(spark, inbox, "headlines"), store, update, every)
 
 
 def jaccard_join(

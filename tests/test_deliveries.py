@@ -3,15 +3,19 @@
 All input lines are made up for the tests, and the malformed ones are so on purpose.
 """
 
+import random
 from datetime import datetime
+from itertools import product
 
 import pytest
 
 from tallymark.incremental import grades, pairs, terms, visits
 from tallymark.incremental.quarantine import QUARANTINE
-from tallymark.jobs import loads, merges
+from tallymark.jobs import exports, loads, merges
+from tallymark.operators import prefixes
 from tallymark.sources.tables import SCHEMAS
 from tests.helpers import frame, text_file, tuples
+from tests.test_similarity import jaccard
 
 LOADS = [
     (
@@ -35,6 +39,34 @@ def test_loading_again_adds_nothing(spark, tmp_path, load, table, line, row):
     assert tuples(store.read(QUARANTINE)) == [(2, None, "nonsense")]
 
 
+def test_positions_rise_through_all_loads(spark, tmp_path):
+    archive = frame(spark, [(-3, "s art 70"), (2, "worse")], SCHEMAS["grade_lines"])
+    archive.write.parquet(str(tmp_path / "4.parquet"))
+    for name, text in {"1.txt": "s art 50\nbad\n", "2.txt": "", "3.txt": "s art 60\nbad\n"}.items():
+        text_file(tmp_path / name, text)
+    for delivery in sorted(tmp_path.iterdir()):
+        store = loads.load_grades(spark, str(delivery), str(tmp_path / "store"))
+
+    exports.export_table(spark, store.path, "grades", str(tmp_path / "out"))
+
+    expected = [(1, "s", "art", 50), (3, "s", "art", 60), (5, "s", "art", 70)]
+    assert tuples(store.read(loads.GRADES)) == expected
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == expected
+    assert tuples(store.read(QUARANTINE).drop("side")) == [(2, "bad"), (4, "bad"), (10, "worse")]
+
+
+def test_a_store_refuses_other_stop_words_but_not_another_order(spark, tmp_path):
+    def merge(name, stopwords):
+        source = text_file(tmp_path / f"{name}.txt", "2001,a b")
+        listed = text_file(tmp_path / f"stop{name}.txt", stopwords)
+        return merges.merge_term_counts(spark, source, str(tmp_path / "store"), listed)
+
+    merge(1, "a the")
+    assert tuples(merge(2, "the\na a").read(terms.TERM_COUNTS).select("term", "tf")) == [("b", 2)]
+    with pytest.raises(ValueError, match="stopwords"):
+        merge(3, "b the")
+
+
 def test_only_the_new_files_of_a_folder_are_loaded(spark, tmp_path):
     for name, line in [("day [1].txt", "20200101,a"), ("day {2}%20.txt", "20210101,b")]:
         text_file(tmp_path / "in" / name, line)
@@ -119,6 +151,58 @@ def test_pairs_follow_records_that_change_and_change_back(spark, tmp_path):
     assert pairs_after("3.txt", "1 c b a\n2 new y x") == [*of_first, (2, 3, 0.666667)]
 
 
+@pytest.fixture
+def refresh(spark, tmp_path):
+    """A function that delivers ``{(side, rid): tokens}`` and returns the store."""
+
+    def deliver(name, records):
+        paths = []
+        for side in (1, 2):
+            lines = [" ".join([str(n), *own]) for (s, n), own in records.items() if s == side]
+            paths.append(text_file(tmp_path / f"{name}-{side}.txt", "\n".join(lines)))
+        return merges.refresh_similar_pairs(spark, *paths, 0.6, str(tmp_path / "store"))
+
+    return deliver
+
+
+def test_a_token_that_becomes_common_leaves_the_candidate_join(refresh, monkeypatch):
+    meetings, tiled_join = [], prefixes.tiled_join
+
+    def counting_join(*arguments):
+        joined = tiled_join(*arguments)
+        meetings.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(prefixes, "tiled_join", counting_join)
+    keys = list(product((1, 2), range(2000)))
+    records = {(side, rid): [f"t{side}-{rid}-{n}" for n in range(8)] for side, rid in keys}
+    refresh("first", records | {(1, 9999): ["once-rare"]})
+    store = refresh("second", {key: [*own, "new", "once-rare"] for key, own in records.items()})
+
+    assert sum(meetings) < len(keys)
+    assert store.read(pairs.SETS).count() == len(keys) + 1
+    assert store.read(pairs.POSTINGS).count() == 5 * len(keys) + 1
+
+
+def test_pairs_equal_brute_force_after_every_delivery_while_tokens_drift(refresh, monkeypatch):
+    monkeypatch.setattr(pairs, "OUTGROWN", 1)
+    rng, records = random.Random(0), {}
+    for day in range(3):
+        tokens = [f"t{n}" for n in range(3 * day, 3 * day + 9)]
+        keys = rng.sample(list(product((1, 2), range(60))), 50)
+        delivery = {key: rng.sample(tokens, rng.randrange(7)) for key in keys}
+        store = refresh(day, delivery)
+        records |= delivery
+        scored = [
+            (first[1], second[1], jaccard(records[first], records[second]))
+            for first, second in product(sorted(records), repeat=2)
+            if first[0] < second[0]
+        ]
+        assert tuples(store.read(pairs.SIMILAR_PAIRS)) == [row for row in scored if row[2] >= 0.6]
+        alive = {(side, frozenset(own)) for (side, _), own in records.items() if own}
+        assert store.read(pairs.POSTINGS).where("pos = 1").count() == len(alive)
+
+
 def test_an_unusable_regrade_is_quarantined_and_changes_nothing(spark, tmp_path):
     history = frame(spark, [(900, "s", "art", 50.0), (901, "s", "law", 60.0)], SCHEMAS["grades"])
     source = text_file(tmp_path / "in.txt", "s art 70\ns art 55\ns law absent\nt art 1\nt")

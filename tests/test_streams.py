@@ -3,14 +3,16 @@
 All input lines are made up for the tests, and the malformed ones are so on purpose.
 """
 
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymark.incremental import grades, pairs, visits
+from tallymark.incremental import grades, pairs, terms, visits
 from tallymark.incremental.quarantine import QUARANTINE
 from tallymark.sources.store import Store
 from tallymark.sources.tables import SCHEMAS
@@ -72,7 +74,7 @@ def test_a_checkin_sent_again_a_year_later_is_not_passed_on(deliver):
 def test_a_regrade_lets_an_outsider_move_in(deliver):
     def leaders_after(*rows):
         store = deliver(streams.course_leaders, "grades", rows, 2)
-        return tuples(store.read(grades.COURSE_LEADERS))
+        return tuples(store.read(grades.COURSE_LEADERS).drop("seq", "latest_seq"))
 
     results = [(1, "a", "art", 90.0), (2, "b", "art", 80.0), (3, "c", "art", 70.0)]
     assert leaders_after(*results) == [("art", "a", 90, 1), ("art", "b", 80, 2)]
@@ -81,6 +83,71 @@ def test_a_regrade_lets_an_outsider_move_in(deliver):
     assert leaders_after((5, "a", "art", 100.0), (10, "b", "art", None)) == lowered
 
 
+@contextmanager
+def unreadable(store, table, needed="false"):
+    """Corrupt on purpose, for a while, all files of a table that hold no ``needed`` row."""
+    folder = Path(store.path) / table.name
+    rows = store.spark.read.parquet(str(folder)).where(needed)
+    spared = {f"bucket={row.bucket}" for row in rows.collect()}
+    files = [file for file in folder.rglob("*.parquet") if file.parent.name not in spared]
+    contents = [file.read_bytes() for file in files]
+    assert len(files) > 3
+    for file in files:
+        file.write_bytes(b"not Parquet")
+    yield
+    for file, content in zip(files, contents):
+        file.write_bytes(content)
+
+
+def test_new_results_and_a_raised_leader_read_no_earlier_results(deliver):
+    history = [(n, f"s{n}", f"c{n % 40}", n / 4) for n in range(200)]
+    store = deliver(streams.course_leaders, "grades", history, 2)
+    batch = [(200, "new", "c0", 99.0), (201, "s120", "c0", 50.0), (202, "s0", "c0", -1.0)]
+    touched = "course = 'c0'"
+    with unreadable(store, grades.RESULTS), unreadable(store, grades.COURSE_LEADERS, touched):
+        deliver(streams.course_leaders, "grades", batch, 2)
+    leaders = store.read(grades.COURSE_LEADERS).where(touched)
+    assert tuples(leaders.select("rank", "student")) == [(1, "new"), (2, "s120")]
+
+
+def test_one_users_checkin_reads_one_bucket(spark, tmp_path):
+    paths = str(tmp_path / "inbox"), str(tmp_path / "store")
+    text_file(tmp_path / "inbox" / "1.txt", "".join(f"u{n},a,t\n" for n in range(99)))
+    streams.checkin_probability(spark, *paths).awaitTermination()
+    text_file(tmp_path / "inbox" / "2.txt", "u7,b,t")
+    store = Store(spark, paths[1])
+    with unreadable(store, visits.VISIT_COUNTS, "user_id = 'u7'"):
+        streams.checkin_probability(spark, *paths).awaitTermination()
+    changed = store.read(visits.VISIT_COUNTS).where("prob < 1").select("user_id", "loc_id", "prob")
+    assert tuples(changed) == [("u7", "a", 0.5), ("u7", "b", 0.5)]
+
+
+def test_a_rising_term_reads_one_bucket(deliver, tmp_path):
+    arguments = text_file(tmp_path / "stop.txt", "the"), 1
+    history = [(n, f"200{n % 2}", f"w{n}") for n in range(10, 99)]
+    store = deliver(streams.top_terms, "headlines", history, *arguments)
+    with unreadable(store, terms.TERM_COUNTS, "term = 'w50'"):
+        deliver(streams.top_terms, "headlines", [(99, "2000", "w50")], *arguments)
+    leaders = tuples(store.read(terms.TOP_TERMS))
+    assert leaders == [("2000", "w50", 0.60206, 1), ("2001", "w11", 0.30103, 1)]
+
+
+def test_a_spreading_term_and_a_new_year_revise_old_years(deliver, tmp_path):
+    stopwords = text_file(tmp_path / "stop.txt", "the")
+
+    def leaders_after(*headlines):
+        rows = [(n, *headline) for n, headline in enumerate(headlines)]
+        store = deliver(streams.top_terms, "headlines", rows, stopwords, 1)
+        return tuples(store.read(terms.TOP_TERMS).drop("rank"))
+
+    first = [*[("2001", "flood")] * 3, ("2001", "fire"), ("2002", "vote")]
+    assert leaders_after(*first) == [("2001", "flood", 0.90309), ("2002", "vote", 0.30103)]
+    spread = leaders_after(("2002", "flood"))
+    assert spread == [("2001", "fire", 0.30103), ("2002", "vote", 0.30103)]
+    new_year = leaders_after(("2003", "the"))
+    assert new_year == [("2001", "flood", 0.528274), ("2002", "vote", 0.477121)]
+
+
 def test_a_pair_is_appended_once_though_its_records_come_again(spark, deliver):
     first, second = (1, 1, ["a", "b"]), (1, 2, ["b", "a", "c"])
     for rows in ([first], [second], [first, second]):
