@@ -3,8 +3,8 @@
 Every run of three words in a document is hashed and joined to the places where templates have it.
 A hit votes for the *diagonal* ``place in document - place in template``. A copy of a template puts
 all its votes on one diagonal, and each inserted or dropped word moves the later ones to the next
-(Pearson and Lipman, 1988). Neighbouring diagonals are therefore merged, and a span with enough votes
-is verified by aligning its actual words with the template's.
+(Pearson and Lipman, 1988). Neighbouring diagonals are therefore merged, and a span with enough
+votes is verified by aligning its actual words with the template's.
 
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased.
 """
@@ -34,6 +34,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A hit carries this many words from either side, so that spans are verified without the document.
 _MARGIN = MAX_DRIFT // 2
 _MATCH = "label string, template int, first_word long, n_words long, score double"
+_PER_TEMPLATE = ("row", "doc_id", "n_words", "template", "drift", "min_votes")
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -52,8 +53,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     hits = settle(_hits(docs, _template_grams(docs.sparkSession, templates)))
     # One shuffle by document serves all the grouping that follows.
     spans = _merge_diagonals(_vote(hits.repartition("row")))
-    enough = F.col("votes") >= F.col("min_votes")
-    verified = _verifier(docs.sparkSession, templates)(F.when(enough, F.col("template")), "contexts")
+    candidate = F.when(F.col("votes") >= F.col("min_votes"), F.col("template"))
+    verified = _verifier(docs.sparkSession, templates)(candidate, "contexts")
     matches = F.sort_array(F.collect_list("match")).alias("matches")
     by_row = spans.withColumn("match", verified).groupBy("row", "doc_id", "n_words")
     return by_row.agg(matches).drop("row")
@@ -84,7 +85,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 def _hits(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
     """A row per hit. A document's first place is kept even without one, so none is lost."""
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     texts = id_and_text(docs).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -93,7 +95,8 @@ def _hits(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
     last_place = F.greatest(F.size("words") - GRAM_WORDS, F.lit(0))
     place = F.col("place")
     grams = texts.withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
-    joined = grams.withColumn("gram", _gram_at(place)).join(F.broadcast(template_grams), "gram", "left")
+    grams = grams.withColumn("gram", _gram_at(place))
+    joined = grams.join(F.broadcast(template_grams), "gram", "left")
     first = F.greatest(place - _MARGIN, F.lit(0))
     around = F.slice("words", first + 1, place - first + GRAM_WORDS + _MARGIN)
     return joined.where(F.col("template").isNotNull() | (place == 0)).select(
@@ -108,9 +111,6 @@ def _hits(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
     )
 
 
-_PER_TEMPLATE = ("row", "doc_id", "n_words", "template", "drift", "min_votes")
-
-
 def _vote(hits: DataFrame) -> DataFrame:
     contexts = F.collect_list(F.col("context").withField("diagonal", F.col("diagonal")))
     by_diagonal = hits.groupBy(*_PER_TEMPLATE, "diagonal")

@@ -38,7 +38,8 @@ from tallymark.runtime.workers import share_package
 LEVELS = ("sections", "paragraphs", "sentences")
 SECTION_PARAGRAPHS = 4
 
-_TREE = "root string, " + ", ".join(f"{name} array<struct<digest long, size int>>" for name in LEVELS)
+_NODES = "array<struct<digest long, size int>>"
+_TREE = ", ".join(["root string", *[f"{name} {_NODES}" for name in LEVELS]])
 _SPANS = "array<struct<start long, length long>>"
 _COMPARISON = f"likeness double, removed {_SPANS}, added {_SPANS}"
 _TREES_AT_ONCE = 512

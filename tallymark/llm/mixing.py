@@ -50,7 +50,7 @@ class Recipe:
         if unknown := set(self.weights) - set(LEVELS):
             raise ValueError(f"weights are given by {LEVELS}, not by {sorted(unknown)}")
         weights = chain.from_iterable(level.values() for level in self.weights.values())
-        if not all(0 <= value < math.inf for value in (*weights, self.tokens or 0, self.max_epochs)):
+        if not all(0 <= each < math.inf for each in (*weights, self.tokens or 0, self.max_epochs)):
             raise ValueError("weights, tokens and epochs must be finite and not negative")
 
 

@@ -31,7 +31,7 @@ _LACKING_RULE = 1 / 16
 
 @dataclass(frozen=True)
 class Guarantee:
-    """With probability ``confidence``, no stratum loses over ``max_rejection`` of its good texts."""
+    """With this ``confidence``, no stratum loses over ``max_rejection`` of its good texts."""
 
     max_rejection: float = 0.05
     confidence: float = 0.95

@@ -8,7 +8,7 @@ look-ups decode a whole block without a branch (Lemire, Kurz and Rupp, "Stream V
 import numpy as np
 
 _SHIFTS = np.arange(0, 8, 2, dtype=np.uint8)
-# By control byte: the lengths of its four numbers, where each starts, and the bits that are its own.
+# By control byte: the lengths of its four numbers, where each starts, and which bits it fills.
 _LENGTHS = (np.arange(256)[:, None] >> _SHIFTS & 3) + 1
 _STARTS = np.cumsum(_LENGTHS, axis=1) - _LENGTHS
 _TOTALS = _LENGTHS.sum(axis=1)

@@ -65,8 +65,8 @@ def odd_rows():
         "one",
         "two  Words",
         "a b c\n\n\na b c\n \na b c\r\n",
-        "no break   em\u0085 　x \x1c y\x00z  'll it's 12,5. \n\n Ends in space ",
-        "İstanbul Kelvin ÉCOLE école é \U0001f3c6\U0001f3c6 字字 <|endoftext|> end",
+        "no\u00a0break \u2003 em\u0085 \u3000x \x1c y\x00z  'll it's 12,5. \n\n Ends in space ",
+        "İstanbul \u212aelvin ÉCOLE école e\u0301 \U0001f3c6\U0001f3c6 字字 <|endoftext|> end",
         "é" * 400,
         "ha " * 3000,
         "x" * 5000,

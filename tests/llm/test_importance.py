@@ -59,7 +59,8 @@ def test_a_sample_of_k_follows_the_seed_and_not_the_partitions(corpus):
 
 def test_gumbel_noise_picks_in_proportion_to_weight(spark):
     weight = F.col("row_key") % 3 + 1
-    keyed = spark.range(90_000).toDF("row_key").withColumn("key", F.log(weight) + importance._gumbel(0))
+    key = F.log(weight) + importance._gumbel(0)
+    keyed = spark.range(90_000).toDF("row_key").withColumn("key", key)
     winners = keyed.groupBy(F.expr("row_key div 3")).agg(F.max_by(weight, "key").alias("weight"))
     counts = [count for _, count in tuples(winners.groupBy("weight").count())]
     assert counts == pytest.approx([5000, 10_000, 15_000], rel=0.04)

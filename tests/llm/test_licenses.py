@@ -19,9 +19,9 @@ def matches_in(spark, texts, *templates):
 
 def test_base_phrases_equal_brute_force(spark, tmp_path):
     rng = random.Random(0)
-    parts = "under the MIT license,cc,by,nc,CC BY-NC,Apache\nLicense,version,2.0,20,the mit".split(",")
-    gaps = [" ", " ", "_", ".\n", " ", "é"]
-    texts = ["".join(rng.choice(parts) + rng.choice(gaps) for _ in range(n % 40)) for n in range(400)]
+    parts = "under the MIT license,cc,by,nc,CC BY-NC,Apache\nLicense,version,2.0,20,the mit"
+    pieces = [part + gap for part in parts.split(",") for gap in "  _\n\xa0é"]
+    texts = ["".join(rng.choices(pieces, k=n % 40)) for n in range(400)]
     texts += ["cc by nc", "cc by", "cc by nc " * 500, "under the MİT license"]
     rows = [*enumerate(texts, start=100), *odd_rows()]
     found = tuples(queries.license_findings(spark, write_corpus(tmp_path, rows, [])))

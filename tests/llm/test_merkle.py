@@ -32,7 +32,7 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 
 def test_a_tree_does_not_depend_on_the_texts_beside_it(spark):
     texts = ["a.", " b", "\n", "\nc", "d\n\n", "\n\ne. f\n", ""]
-    rows = [(n, text) for first in texts for n, second in enumerate(texts) for text in (first, second)]
+    rows = enumerate(text for first in texts for second in texts for text in (first, second))
     trees = fingerprint_documents(frame(spark, rows, TEXTS)).select("tree").distinct()
     assert trees.count() == len(texts)
 

@@ -20,7 +20,7 @@ from tests.llm.corpora import TEXTS, in_order, junk, odd_frame, odd_rows, prose
 
 GOOD = "doc_id bigint, is_good boolean"
 HOLDOUT = "stratum int, signals array<int>, is_good boolean"
-PIECES = st.lists(st.sampled_from([*"aA#|é \n\r ", "a ", "b ", "a b c\n"])).map("".join)
+PIECES = st.lists(st.sampled_from([*"aA#|é \n\r\u00a0", "a ", "b ", "a b c\n"])).map("".join)
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
