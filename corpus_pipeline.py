@@ -4,15 +4,19 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 that the stage before it kept. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymark.jobs.exports import write_parquet
 from tallymark.llm.documents import read_documents
 from tallymark.llm.importance import keep_resampled
 from tallymark.llm.mixing import mix_documents
 from tallymark.llm.near_duplicates import drop_near_duplicates
-from tallymark.llm.packing import pack_documents
+from tallymark.llm.packing import assemble_sequences, pack_documents
 from tallymark.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, STANDARD_RECIPE, target_labels
 from tallymark.llm.repeats import remove_repeats
+from tallymark.runtime.files import require_absent
 from tallymark.runtime.scratch import Rounds, scratch_scope
 
 
@@ -57,3 +61,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write one Parquet row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_path", help="folder to create")
+    arguments = parser.parse_args()
+    builder = SparkSession.builder.appName("tallymark corpus pipeline")
+    spark = builder.config("spark.ui.enabled", False).getOrCreate()
+    require_absent(spark, arguments.output_path)
+    write_parquet(assemble_sequences(run(spark, arguments.data_dir)), arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
