@@ -12,7 +12,9 @@ The suffixes are divided among tasks so that equal windows always meet:
    that is true of most text.
 3. All other windows travel, as stretches of text, to a place that their anchor decides. There their
    suffixes are sorted by bucket-pointer refinement, which yields the repeated windows.
-4. Their positions return to the documents.
+4. A *crowded* anchor is too common for one place. Its stretches are dealt to many places, each of
+   which passes every distinct window on only once, to be sorted where the window's own hash leads.
+5. The positions of all repeats return to the documents.
 
 Hashes only decide where a window goes. Whether two are equal is always settled by their bytes.
 """
@@ -21,10 +23,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymark.functions.numbers import ceil_div
 from tallymark.llm.arrays import (
     binary_rows,
     bounds_of,
@@ -40,20 +44,21 @@ from tallymark.llm.arrays import (
     true_runs,
 )
 from tallymark.llm.documents import BLOCK_BYTES, in_blocks
-from tallymark.llm.suffix_array import GRAM_BYTES, equal_windows, gram_offsets, repeated_windows
-from tallymark.llm.tasks import Columns, map_group_pairs, map_groups, map_small_groups
+from tallymark.llm.suffix_array import GRAM_BYTES, gram_offsets, repeated_windows
+from tallymark.llm.tasks import Columns, columns_of, map_group_pairs, map_groups, map_small_groups
 
 WIDEST_WINDOW = 2**15
 # Anchors that occur at most this often follow the text around one of their occurrences, so that a
 # copied passage travels in one piece.
 FEW_OCCURRENCES = 64
-# The windows of anchors that occur more often than this travel one by one, each by its own hash.
+# An anchor is crowded if it occurs more often than this. That bounds what meets in one place.
 MANY_OCCURRENCES = 20_000
 
 # The text that draws rare anchors after it is cut into neighbourhoods of at most this size.
 _NEIGHBOURHOOD_BYTES = 2**14
-_STRETCHES = """route long, doc_id long, row_key long, block int, start long, n_windows long,
-    text binary"""
+# A stretch without text is known to consist of repeats.
+_STRETCHES = """route long, crowded boolean, doc_id long, row_key long, block int, start long,
+    n_windows long, text binary"""
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start long, length long>>, kept binary"
 
 
@@ -102,8 +107,10 @@ def _cut_repeats(
     anchors = map_groups(blocks, "block", partial(_count_anchors, width), schema)
     cut = partial(_cut_stretches, width)
     stretches = map_group_pairs(blocks, _route_anchors(anchors), "block", cut, _STRETCHES)
-    schema = "block int, start long, n_windows long"
-    repeats = map_small_groups(stretches, "route", partial(_find_repeated, width), schema)
+    # What the first sort leaves are repeats and the single windows of crowded anchors.
+    for _ in range(2):
+        stretches = map_small_groups(stretches, "route", partial(_sort_out, width), _STRETCHES)
+    repeats = stretches.select("block", "start", "n_windows")
     result = StructType([*StructType.fromDDL(_RESULT), blocks.schema["carried"]])
     remove = partial(_remove, width, whole_characters)
     return map_group_pairs(blocks, repeats, "block", remove, result)
@@ -160,7 +167,7 @@ def _count_anchors(width: int, block: pa.Table) -> Columns:
 
 
 def _route_anchors(anchors: DataFrame) -> DataFrame:
-    """``block, anchor, route`` for anchors that occur twice; ``route`` is null for crowded ones.
+    """``block, anchor, route, places`` for the anchors that occur more than once.
 
     However common an anchor is, it has at most one row per block here.
     """
@@ -172,80 +179,70 @@ def _route_anchors(anchors: DataFrame) -> DataFrame:
         F.min(F.xxhash64("block", "neighbourhood")).over(everywhere).alias("home"),
     )
     n = F.col("n")
-    route = F.when(n <= FEW_OCCURRENCES, F.col("home")).when(n <= MANY_OCCURRENCES, F.col("anchor"))
-    return counted.where(n > 1).select("block", "anchor", route.alias("route"))
+    route = F.when(n <= FEW_OCCURRENCES, F.col("home")).otherwise(F.col("anchor")).alias("route")
+    places = ceil_div(n, MANY_OCCURRENCES).alias("places")
+    return counted.where(n > 1).select("block", "anchor", route, places)
 
 
 def _cut_stretches(width: int, block: pa.Table, shared: pa.Table) -> Columns:
-    """The stretches that a block sends out. Those without text are known to be repeats."""
+    """A stretch for each run of a block's windows that take the same route."""
     block = _in_order(block)
     data, bounds = flat_bytes(block["text"])
     starts, counts, anchors = _anchor_runs(data, bounds, width)
     found = look_up(shared["anchor"].to_numpy(), anchors)
-    starts, counts, routes = starts[found >= 0], counts[found >= 0], found[found >= 0]
-    routes = shared["route"].take(routes)
-    crowded = routes.is_null().to_numpy()
-
-    together = _join_runs(starts[~crowded], counts[~crowded], routes.drop_null().to_numpy())
-    single, known = _split_crowded(data, ranges(starts[crowded], counts[crowded]), width)
-    starts, counts, routes = (np.concatenate(parts) for parts in zip(known, together, single))
-    sizes = counts + width - 1
-    sizes[: len(known[0])] = 0
+    starts, before, found = starts[found >= 0], bounds_of(counts[found >= 0]), found[found >= 0]
+    routes = shared["route"].to_numpy()[found]
+    cuts = run_bounds(starts - before[:-1], routes)
+    starts, counts, routes = starts[cuts[:-1]], np.diff(before[cuts]), routes[cuts[:-1]]
     origins = block.select(["doc_id", "row_key", "block"]).take(row_of(starts, bounds))
-    return dict(zip(origins.column_names, origins.columns)) | {
+
+    # Equal stretches of a crowded anchor are dealt among the same few places.
+    places = shared["places"].to_numpy()[found[cuts[:-1]]]
+    crowded, lots = places > 1, (origins["row_key"].to_numpy() ^ starts) % places
+    routes[crowded] = _hash_windows(eight_grams(data), starts[crowded], width) ^ lots[crowded]
+    return columns_of(origins) | {
         "route": routes,
+        "crowded": crowded,
         "start": starts,
         "n_windows": counts,
-        "text": binary_rows(_gather(data, starts, sizes), bounds_of(sizes)),
+        "text": _excerpts(data, starts, counts + width - 1),
     }
 
 
-def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The given stretches one after another, without an index for each of their bytes."""
-    raw, joined = data.tobytes(), bytearray()
-    for start, end in zip(starts.tolist(), (starts + sizes).tolist()):
-        joined += raw[start:end]
-    return np.frombuffer(joined, np.uint8)
-
-
-_Runs = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def _join_runs(starts: np.ndarray, counts: np.ndarray, routes: np.ndarray) -> _Runs:
-    """Merge runs of windows that follow each other directly and take the same route."""
-    before = bounds_of(counts)
-    cuts = run_bounds(starts - before[:-1], routes)
-    return starts[cuts[:-1]], np.diff(before[cuts]), routes[cuts[:-1]]
-
-
-def _split_crowded(data: np.ndarray, windows: np.ndarray, width: int) -> tuple[_Runs, _Runs]:
-    """The windows to send singly, each string once per block, and the runs of all the others."""
-    hashes = _hash_windows(eight_grams(data), windows, width)
-    _, first, copy_of = np.unique(hashes, return_index=True, return_inverse=True)
-    is_copy = np.zeros(len(windows), bool)
-    is_copy[equal_windows(data, windows, windows[first][copy_of], width)] = True
-    is_copy[first] = False
-    copies = windows[is_copy]
-    cuts = run_bounds(copies - np.arange(len(copies)))
-    # Known repeats need no company, so they are scattered.
-    anywhere = hashes[is_copy][cuts[:-1]] ^ copies[cuts[:-1]]
-    single = windows[~is_copy], np.ones(len(windows) - len(copies), int), hashes[~is_copy]
-    return single, (copies[cuts[:-1]], np.diff(cuts), anywhere)
-
-
-def _find_repeated(width: int, stretches: pa.Table) -> Columns:
+def _sort_out(width: int, stretches: pa.Table) -> Columns:
+    """The repeats among the stretches in one place, and the crowded windows that may be first."""
     stretches = _in_order(stretches, "start")
+    known = pc.equal(pc.binary_length(stretches["text"]), 0)
+    repeats, stretches = stretches.filter(known), stretches.filter(pc.invert(known))
     data, bounds = flat_bytes(stretches["text"])
-    blocks, starts, counts = (stretches[n].to_numpy() for n in ("block", "start", "n_windows"))
-    known = np.diff(bounds) == 0
-    is_window = _covered(len(data), bounds[:-1][~known], counts[~known])
-    found, lengths = true_runs(repeated_windows(data, is_window, width), bounds)
-    rows = row_of(found, bounds)
-    return {
-        "block": np.concatenate([blocks[known], blocks[rows]]),
-        "start": np.concatenate([starts[known], starts[rows] + found - bounds[rows]]),
-        "n_windows": np.concatenate([counts[known], lengths]),
+    is_window = _covered(len(data), bounds[:-1], stretches["n_windows"].to_numpy())
+    repeated = repeated_windows(data, is_window, width)
+    crowded = np.repeat(stretches["crowded"].to_numpy(), np.diff(bounds))
+    singles = np.flatnonzero(is_window & crowded & ~repeated)
+    runs, lengths = true_runs(repeated, bounds)
+
+    positions = np.concatenate([singles, runs])
+    is_single, rows = np.arange(len(positions)) < len(singles), row_of(positions, bounds)
+    origins = stretches.select(["doc_id", "row_key", "block"]).take(rows)
+    starts = stretches["start"].to_numpy()[rows] + positions - bounds[rows]
+    # Repeats need no company, so they are scattered.
+    routes = origins["row_key"].to_numpy() ^ starts
+    routes[is_single] = _hash_windows(eight_grams(data), singles, width)
+    found = columns_of(origins) | {
+        "route": routes,
+        "crowded": np.zeros(len(positions), bool),
+        "start": starts,
+        "n_windows": np.concatenate([np.ones_like(singles), lengths]),
+        "text": _excerpts(data, positions, width * is_single),
     }
+    return columns_of(pa.concat_tables([repeats, pa.table(found, repeats.schema)]))
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column of the given stretches, made without an index for each of their bytes."""
+    raw = data.tobytes()
+    spans = zip(starts.tolist(), (starts + sizes).tolist())
+    return pa.array((raw[start:end] for start, end in spans), pa.binary(), size=len(starts))
 
 
 def _covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

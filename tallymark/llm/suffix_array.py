@@ -59,13 +59,13 @@ def repeated_windows(data: np.ndarray, is_window: np.ndarray, width: int) -> np.
     opens_class = np.ones(len(order), bool)
     opens_class[1:] = np.diff(buckets[order]) != 0
     apart = np.flatnonzero(opens_class)[1:]
-    opens_class[apart[equal_windows(data, order[apart - 1], order[apart], width)]] = False
+    opens_class[apart[_equal_windows(data, order[apart - 1], order[apart], width)]] = False
     repeated = is_window.copy()
     repeated[np.minimum.reduceat(order, np.flatnonzero(opens_class))] = False
     return repeated
 
 
-def equal_windows(data: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+def _equal_windows(data: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     """The indices at which ``left`` and ``right`` start the same ``width`` bytes."""
     grams = eight_grams(data)
     equal = np.arange(len(left))

@@ -43,6 +43,11 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Slices:
             yield batch.slice(start, end - start)
 
 
+def columns_of(rows: pa.Table | pa.RecordBatch) -> Columns:
+    """Arrow rows as the output of a step."""
+    return dict(zip(rows.column_names, rows.columns))
+
+
 def map_partitions(
     df: DataFrame, step: Callable[[Slices], Iterable[Columns]], schema: Schema
 ) -> DataFrame:

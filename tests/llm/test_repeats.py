@@ -60,18 +60,19 @@ def test_matches_need_the_whole_width_and_never_cross_documents(spark):
     assert tuples(found) == [(1, []), (2, []), (3, []), (4, [(1, 100)])]
 
 
-def test_a_line_in_every_document_is_split_over_routes(spark, monkeypatch):
+@pytest.mark.parametrize("page", ["{} the same line on all pages {}", "a page copied all over"])
+def test_text_in_every_document_is_split_over_routes(spark, monkeypatch, page):
     sent, sort_routes = [], repeats.map_small_groups
 
     def recording(stretches, *arguments):
-        sent.append(stretches)
+        sent.append(stretches.where("length(text) > 0").groupBy("route").count())
         return sort_routes(stretches, *arguments)
 
     monkeypatch.setattr(repeats, "map_small_groups", recording)
-    count = repeats.MANY_OCCURRENCES + 1000
-    rows = [(n, f"{n * 7919 % 9973} the very same line on all pages {n}") for n in range(count)]
-    assert_equals_brute_force(frame(spark, rows, TEXTS), 24)
-    assert sent[0].groupBy("route").count().agg(F.max("count")).first()[0] < count / 1.5
+    monkeypatch.setattr(repeats, "MANY_OCCURRENCES", 100)
+    rows = [(n, page.format(n * 7919 % 997, n)) for n in range(3000)]
+    assert_equals_brute_force(frame(spark, [*rows, (-1, "ha " * 900)], TEXTS), 20)
+    assert all(routes.agg(F.max("count")).first()[0] < 200 for routes in sent)
 
 
 def test_the_texts_are_shuffled_once(spark):
