@@ -2,7 +2,7 @@
 
 Suffixes start in buckets by their first eight bytes, and each has a pointer to its bucket. A bucket
 is refined by sorting it on the pointers of the suffixes that begin a little later. Its own pointers
-are updated at once, so the buckets that follow, and all deeper rounds, sort on better keys
+are updated at once, so the buckets that follow, and all deeper passes, sort on better keys
 (Schürmann and Stoye, "An incomplex algorithm for fast suffix array construction", 2007).
 """
 
