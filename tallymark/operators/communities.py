@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymark.operators.graphs import both_directions, rename_nodes
 from tallymark.operators.grouped import sum_by_key
 from tallymark.operators.joins import attach
-from tallymark.runtime.scratch import Rounds, scratch_scope
+from tallymark.runtime.scratch import LoopTables, scratch_scope
 
 # Nodes move at the same time and by lot, so a single sweep without a gain may be bad luck.
 _PATIENCE = 2
@@ -24,7 +24,7 @@ def find_communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     Direction is ignored. Single nodes move until modularity rises by no more than ``tolerance``.
     The communities then become the nodes of the next level, until a whole level gains no more.
     """
-    graphs, memberships = Rounds(), Rounds()
+    graphs, memberships = LoopTables(), LoopTables()
     arcs = graphs.store(sum_by_key([both_directions(edges)], ["src", "dst"]))
     labels = arcs.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
     while True:
@@ -39,7 +39,7 @@ def find_communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
 
 def _move_nodes(arcs: DataFrame, tolerance: float) -> DataFrame | None:
     """The best ``node, community`` that sweeps reach, unless it hardly beats single nodes."""
-    sweeps = Rounds(keep=_PATIENCE + 2)
+    sweeps = LoopTables(keep=_PATIENCE + 2)
     strengths = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     labels, total = sweeps.store_measured(
         strengths.withColumn("community", F.col("node")), F.sum("strength")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import attach
-from tallymark.runtime.scratch import Rounds
+from tallymark.runtime.scratch import LoopTables
 from tallymark.validation import require_count
 
 
@@ -24,9 +24,9 @@ def additive_effects(
         effect = F.sum(residual) / (F.count("*") + shrinkage)
         return explained.groupBy(key).agg(effect.alias("effect"))
 
-    explained, rounds = rows.withColumn("effect", F.lit(0.0)), Rounds()
+    explained, states = rows.withColumn("effect", F.lit(0.0)), LoopTables()
     for _ in range(iterations):
-        firsts = rounds.store(effects_of(first, explained))
+        firsts = states.store(effects_of(first, explained))
         seconds = effects_of(second, attach(rows, firsts, [first]))
         explained = attach(rows, seconds, [second])
     return firsts, seconds

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div
 from tallymark.operators.joins import attach, spread_by
-from tallymark.runtime.scratch import Rounds, materialize, materialize_measured
+from tallymark.runtime.scratch import LoopTables, materialize, materialize_measured
 from tallymark.validation import require_count
 
 # About this many of a hub's edges stay together in one partition.
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     this closes. The graph shrinks by a constant factor per level even along a chain (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    graphs, levels = Rounds(), []
+    graphs, levels = LoopTables(), []
     edges, remaining = graphs.store_measured(edges.select("src", "dst"), F.count("*"))
     if not remaining:
         return edges.toDF("node", "component")
@@ -83,7 +83,7 @@ def pagerank(
     bundles = F.explode(F.sequence(F.lit(0), F.col("bundles") - 1))
     senders, even_part = edges.withColumn("received", F.lit(0.0)), 1 / max(n_nodes, 1)
     own_part = damping * F.coalesce("received", F.lit(0.0))
-    scores = Rounds()
+    scores = LoopTables()
     try:
         for _ in range(iterations):
             passed_on = even_part * F.sum("share") + F.sum(F.col("share") * own_part)
@@ -122,7 +122,7 @@ def core_nodes(edges: DataFrame, min_degree: int) -> DataFrame:
     arcs = both_directions(edges.select("src", "dst")).toDF("node", "neighbour")
     weak = F.col("degree") < min_degree
     degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
-    peelings = Rounds()
+    peelings = LoopTables()
     while True:
         degrees, n_weak = peelings.store_measured(degrees, F.count_if(weak))
         if not n_weak:

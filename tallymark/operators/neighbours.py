@@ -62,7 +62,7 @@ def _pair_schema(vectors: DataFrame) -> str:
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    points = np.stack(vectors.to_numpy(zero_copy_only=False)).astype(float)
+    points = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(float)
     return points / np.linalg.norm(points, axis=1, keepdims=True).clip(min=1e-300)
 
 

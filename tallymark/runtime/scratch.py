@@ -36,15 +36,15 @@ def materialize(df: DataFrame) -> DataFrame:
     The table outlives any executor. Later plans can prune its columns and know its real size when
     they choose a join strategy.
     """
-    return Rounds().store(df)
+    return LoopTables().store(df)
 
 
 def materialize_measured(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """:func:`materialize`, with the value of one aggregate taken during the same pass."""
-    return Rounds().store_measured(df, measure)
+    return LoopTables().store_measured(df, measure)
 
 
-class Rounds:
+class LoopTables:
     """The successive states of a loop. Storing one removes all but the latest ``keep``.
 
     Those last until the scope ends in which the loop began.

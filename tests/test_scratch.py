@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallymark.runtime.files import exists
-from tallymark.runtime.scratch import Rounds, materialize, scratch_path, scratch_scope
+from tallymark.runtime.scratch import LoopTables, materialize, scratch_path, scratch_scope
 from tallymark.sources import scans
 from tallymark.sources.tables import read_table
 from tests.helpers import physical_plan
@@ -22,10 +22,10 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
 
 
 def test_a_loop_keeps_only_its_latest_state(spark):
-    rounds, state, written = Rounds(), spark.range(3), []
+    states, state, written = LoopTables(), spark.range(3), []
     for _ in range(3):
         with scratch_scope():
-            state = rounds.store(state.withColumn("id", state.id + 1))
+            state = states.store(state.withColumn("id", state.id + 1))
         written.append(state.inputFiles()[0])
     assert [exists(spark, file) for file in written] == [False, False, True]
     assert sorted(row.id for row in state.collect()) == [3, 4, 5]
