@@ -17,7 +17,7 @@ from tallymark.llm.packing import assemble_sequences, pack_documents
 from tallymark.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, STANDARD_RECIPE, target_labels
 from tallymark.llm.repeats import remove_repeats
 from tallymark.runtime.files import require_absent
-from tallymark.runtime.scratch import Rounds, scratch_scope
+from tallymark.runtime.scratch import LoopTables, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each to the Parquet table that the one before wrote."""
-    docs, results = read_documents(spark, sf_dir), Rounds()
+    docs, results = read_documents(spark, sf_dir), LoopTables()
     for _, stage in STAGES:
         with scratch_scope():
             docs = results.store(stage(spark, docs, sf_dir))
