@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div
+from tallymark.llm.components import connected_components
 from tallymark.llm.documents import BLOCK_BYTES, rows_picked
 from tallymark.llm.shingle_sets import shingle_sets
 from tallymark.llm.tasks import settle
-from tallymark.operators.graphs import connected_components
 from tallymark.operators.joins import attach, suffixed, tiled_join
 from tallymark.validation import require_count, require_threshold
 
