@@ -6,8 +6,8 @@ of groups that pass are expanded to their members and verified (Bouros, Ge and M
 
 A crowd of near copies must not be compared pair by pair, so the join has two passes:
 
-1. Under each prefix shingle, every group meets just one *pivot*, the set that has least of its own.
-   That links most of a crowd with one comparison per member.
+1. Under each prefix shingle, every group meets just one *pivot*, the set whose shingles are
+   commonest. That is the centre of a crowd, and links most of it with one comparison per member.
 2. Whatever is not yet in the pivot's component meets everything else under that shingle.
 
 A pair is skipped only if a bound rules it out or its sets are connected already, so the components
@@ -19,10 +19,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.numbers import ceil_div
+from tallymark.functions.numbers import ceil_div, floor_div
 from tallymark.llm.components import connected_components
 from tallymark.llm.documents import BLOCK_BYTES, rows_picked
-from tallymark.llm.shingle_sets import shingle_sets
+from tallymark.llm.shingle_sets import BITMAP_WORDS, shingle_sets
 from tallymark.llm.tasks import settle
 from tallymark.operators.joins import attach, suffixed, tiled_join
 from tallymark.validation import require_count, require_threshold
@@ -72,9 +72,8 @@ def _distinct_sets(rows: DataFrame, least: Fraction) -> DataFrame:
     Private shingles fill the front of a prefix. They match nothing, so only their number counts.
     """
     possible = rows.where(F.size("shared") > 0)
-    sets = possible.groupBy("digest", "size").agg(
-        F.min("first").alias("first"), F.first("shared").alias("shared")
-    )
+    alike = [F.first(name).alias(name) for name in ("shared", "bitmap", "commonness")]
+    sets = possible.groupBy("digest", "size").agg(F.min("first").alias("first"), *alike)
     must_share = ceil_div(F.col("size") * least.numerator, least.denominator)
     sets = sets.select(
         "*",
@@ -88,7 +87,7 @@ def _distinct_sets(rows: DataFrame, least: Fraction) -> DataFrame:
 def _components(sets: DataFrame, least: Fraction) -> DataFrame:
     """``node, component`` for all sets."""
     postings = _postings(sets, least)
-    nodes = sets.select("node", "group")
+    nodes = sets.select("node", "group", "size", "n_shared", "bitmap")
     links = _verified(_pivot_pairs(postings, nodes, least), sets, least)
     linked = connected_components(links.select("node1", "node2").toDF("src", "dst"))
     members = nodes.join(linked, "node", "left")
@@ -101,23 +100,24 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
-    """``shingle, group, size, rest, pivot`` for each group and shingle of its prefix.
+    """``shingle, group, size, n_shared, rest, pivot`` for each group and shingle of its prefix.
 
     ``rest`` counts the set's shingles from this one on. If this is the first that two sets share,
     their intersection is at most the lesser rest (Xiao et al., 2008). A posting whose rest is too
     short even for the smallest set under its shingle is dropped at once.
     """
-    groups = sets.groupBy("group", "size", "n_shared", "prefix").agg(F.min("node").alias("node"))
+    groups = sets.groupBy("group", "size", "n_shared", "prefix").agg(
+        F.max_by("node", "commonness").alias("node"), F.max("commonness").alias("commonness")
+    )
     postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle")).drop("prefix")
     postings = postings.withColumn("rest", F.col("n_shared") - F.col("place"))
-    own_share = (1 - F.col("n_shared") / F.col("size")).alias("own_share")
     lists = postings.groupBy("shingle").agg(
-        F.min(F.struct(own_share, "node", "size", "rest")).alias("pivot"),
+        F.max(F.struct("commonness", "node", "size", "rest")).alias("pivot"),
         F.min("size").alias("smallest"),
     )
     viable = _reaches(F.col("rest"), F.col("size"), F.col("smallest"), least)
     listed = attach(postings, lists, ["shingle"]).where(viable)
-    return settle(listed.select("shingle", "group", "size", "rest", "pivot"))
+    return settle(listed.select("shingle", "group", "size", "n_shared", "rest", "pivot"))
 
 
 def _pivot_pairs(postings: DataFrame, nodes: DataFrame, least: Fraction) -> DataFrame:
@@ -134,7 +134,11 @@ def _remaining_pairs(postings: DataFrame, members: DataFrame, least: Fraction) -
     A posting is *late* if its rest is too short for a set of its own size. Two late postings cannot
     match and are kept apart by the join key, or pages that share a template would all meet.
     """
-    parts = members.select("group", "component").distinct()
+    words = [F.col("bitmap")[word] for word in range(BITMAP_WORDS)]
+    parts = members.groupBy("group", "component").agg(
+        F.array(*map(F.bit_and, words)).alias("always"),
+        F.array(*map(F.bit_or, words)).alias("ever"),
+    )
     homes = members.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
     entries = postings.withColumn("pivot", F.col("pivot.node")).join(parts, "group")
     entries = entries.join(homes, "pivot").select(
@@ -143,6 +147,9 @@ def _remaining_pairs(postings: DataFrame, members: DataFrame, least: Fraction) -
         "component",
         "size",
         "rest",
+        "n_shared",
+        "always",
+        "ever",
         (F.col("component") != F.col("home")).alias("stray"),
         (~_reaches(F.col("rest"), F.col("size"), F.col("size"), least)).alias("late"),
     )
@@ -153,11 +160,28 @@ def _remaining_pairs(postings: DataFrame, members: DataFrame, least: Fraction) -
     strays = suffixed(entries.where("stray"), 1, keys)
     others = suffixed(entries.withColumn("late", F.explode(meets)), 2, keys)
     once = ~F.col("stray2") | (F.col("component1") < F.col("component2"))
-    possible = _reaches(F.least("rest1", "rest2"), F.col("size1"), F.col("size2"), least)
+    most_common = F.least("rest1", "rest2", _bitmap_bound("always", "ever"))
+    possible = _reaches(most_common, F.col("size1"), F.col("size2"), least)
     pairs = tiled_join(strays, others, keys).where(once & possible)
     pairs = pairs.select("group1", "component1", "group2", "component2").distinct()
     half_expanded = settle(pairs.join(suffixed(members, 1), ["group1", "component1"]))
-    return tiled_join(half_expanded, suffixed(members, 2), ["group2", "component2"])
+    pairs = tiled_join(half_expanded, suffixed(members, 2), ["group2", "component2"])
+    possible = _reaches(_bitmap_bound("bitmap", "bitmap"), F.col("size1"), F.col("size2"), least)
+    return pairs.where(possible).select("node1", "component1", "node2", "component2")
+
+
+def _bitmap_bound(always: str, ever: str) -> Column:
+    """The largest intersection that the bits ``always`` and ``ever`` set on two sides allow.
+
+    Common shingles flip the same bits on both sides, so a bit that is always set on one side and
+    never on the other proves a shingle that only one has (Sandes, Teodoro and Melo, 2020).
+    """
+    differing = sum(
+        F.bit_count(F.col(here)[word].bitwiseAND(F.bitwise_not(F.col(there)[word])))
+        for here, there in ((f"{always}1", f"{ever}2"), (f"{always}2", f"{ever}1"))
+        for word in range(BITMAP_WORDS)
+    )
+    return floor_div(F.col("n_shared1") + F.col("n_shared2") - differing, 2)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:

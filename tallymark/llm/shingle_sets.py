@@ -31,15 +31,19 @@ from tallymark.llm.documents import in_blocks
 from tallymark.llm.tasks import Columns, map_group_pairs, map_groups
 from tallymark.llm.words import ngram_hashes, split_words
 
+# Every shared shingle flips one bit in a bitmap of this many 64-bit words.
+BITMAP_WORDS = 4
+
 # A count travels as one byte: 0 for a private shingle, and this many levels per doubling.
 _LEVELS_PER_DOUBLING = 6
 
 
 def shingle_sets(docs: DataFrame, words: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """``doc_id, row_key, size, digest, shared`` for every row.
+    """``doc_id, row_key, size, digest, shared, bitmap, commonness`` for every row.
 
     ``digest`` is equal for equal sets. ``shared`` lists the shingles that are not private, rarest
     first. It is empty if they are too few for the set to reach ``threshold`` with any other.
+    ``commonness`` grows with the mean logarithm of the shingles' counts.
     """
     blocks, n_blocks = in_blocks(docs, block_bytes=block_bytes)
     n_buckets = math.ceil(n_blocks / 2)
@@ -47,7 +51,8 @@ def shingle_sets(docs: DataFrame, words: int, threshold: Fraction, block_bytes:
     counts = map_groups(blocks, "block", count, "bucket int, block int, keys binary, counts binary")
     levels = map_groups(counts, "bucket", _total_in_bucket, "bucket int, block int, levels binary")
     order = partial(_order_by_rarity, words, n_buckets, threshold)
-    schema = "doc_id long, row_key long, size long, digest binary, shared array<long>"
+    schema = """doc_id long, row_key long, size long, digest binary, shared array<long>,
+        bitmap array<long>, commonness double"""
     return map_group_pairs(blocks, levels, "block", order, schema)
 
 
@@ -105,8 +110,12 @@ def _order_by_rarity(
 
     listed = (found >= 0) & np.repeat(n_shared > 0, sizes)
     list_bounds = bounds_of(n_shared)
-    rarity = row_numbers(list_bounds) << 8 | levels[levels > 0][found[listed]]
+    levels = levels[levels > 0][found[listed]]
+    rarity = row_numbers(list_bounds) << 8 | levels
     shared = shingles[listed][np.argsort(rarity, kind="stable")].view(np.int64)
+    bitmaps = np.zeros((len(sizes), BITMAP_WORDS), np.int64)
+    words_hit = row_numbers(list_bounds) * BITMAP_WORDS + (shared >> 6) % BITMAP_WORDS
+    np.bitwise_xor.at(bitmaps.ravel(), words_hit, 1 << (shared & 63))
     cuts = bounds.tolist()
     return {
         "doc_id": block["doc_id"],
@@ -114,4 +123,6 @@ def _order_by_rarity(
         "size": sizes,
         "digest": [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in zip(cuts, cuts[1:])],
         "shared": list_rows(shared, list_bounds),
+        "bitmap": list_rows(bitmaps.ravel(), np.arange(len(bounds)) * BITMAP_WORDS),
+        "commonness": row_sums(levels, list_bounds) / np.maximum(sizes, 1),
     }

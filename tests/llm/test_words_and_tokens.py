@@ -13,7 +13,7 @@ from tallymark.llm.words import ngram_hashes, split_words
 from tests.llm import plain
 from tests.llm.corpora import odd_rows
 
-PIECES = [*"aZ9 \n\t\r,.'s\x00\x1c", "  ", "'ll", "\u00a0", "\u0085", "\u2003", "é", "字", "x" * 31]
+PIECES = [*"aZ9 \n\t\r,.'s\x00\x1c\xa0\x85\u2003é字", "  ", "'ll", "x" * 31]
 BATCHES = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 SETTINGS = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
