@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.llm.tasks import ROW_BYTES
+from tallymark.llm.tasks import ROW_BYTES, settle
 from tallymark.sources.scans import on_all_cores
 from tallymark.sources.tables import table_path
 from tallymark.validation import require_count
@@ -43,14 +43,23 @@ def in_blocks(
     """``doc_id, text, row_key, block`` and ``more``, and the number of blocks.
 
     Rows are dealt by their key, so sources and crowds of copies are spread evenly and a repeated
-    task deals them as before. Only rows equal in both id and text always share a block.
+    task deals them as before. Should the repeats of one and the same row overfill a block, the rows
+    are dealt by serial number instead, and stored so that this cannot change.
     """
     require_count("block_bytes", block_bytes)
     rows = id_and_text(docs, row_key(), *more)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    blocks = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    return rows.withColumn("block", F.pmod("row_key", F.lit(blocks)).cast("int")), blocks
+    by_key = rows.groupBy("row_key").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    total, repeated = by_key.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil((total or 0) / block_bytes), cores)
+
+    def dealt_by(key: Column) -> DataFrame:
+        return rows.withColumn("block", F.pmod(key, F.lit(blocks)).cast("int"))
+
+    if (repeated or 0) > block_bytes:
+        return settle(dealt_by(F.xxhash64(F.monotonically_increasing_id()))), blocks
+    return dealt_by(F.col("row_key")), blocks
 
 
 def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ FEW_OCCURRENCES = 64
 # An anchor is crowded if it occurs more often than this. That bounds what meets in one place.
 MANY_OCCURRENCES = 20_000
 
-# The text that draws rare anchors after it is cut into neighbourhoods of at most this size.
+# Text is cut into neighbourhoods of at most this size, which bounds a stretch and what follows it.
 _NEIGHBOURHOOD_BYTES = 2**14
 # A stretch without text is known to consist of repeats.
 _STRETCHES = """route long, crowded boolean, doc_id long, row_key long, block int, start long,
@@ -192,7 +192,7 @@ def _cut_stretches(width: int, block: pa.Table, shared: pa.Table) -> Columns:
     found = look_up(shared["anchor"].to_numpy(), anchors)
     starts, before, found = starts[found >= 0], bounds_of(counts[found >= 0]), found[found >= 0]
     routes = shared["route"].to_numpy()[found]
-    cuts = run_bounds(starts - before[:-1], routes)
+    cuts = run_bounds(starts - before[:-1], routes, starts // _NEIGHBOURHOOD_BYTES)
     starts, counts, routes = starts[cuts[:-1]], np.diff(before[cuts]), routes[cuts[:-1]]
     origins = block.select(["doc_id", "row_key", "block"]).take(row_of(starts, bounds))
 
@@ -211,7 +211,7 @@ def _cut_stretches(width: int, block: pa.Table, shared: pa.Table) -> Columns:
 
 def _sort_out(width: int, stretches: pa.Table) -> Columns:
     """The repeats among the stretches in one place, and the crowded windows that may be first."""
-    stretches = _in_order(stretches, "start")
+    stretches = _in_order(stretches, "block", "start")
     known = pc.equal(pc.binary_length(stretches["text"]), 0)
     repeats, stretches = stretches.filter(known), stretches.filter(pc.invert(known))
     data, bounds = flat_bytes(stretches["text"])

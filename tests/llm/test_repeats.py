@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymark.llm import repeats, suffix_array
-from tallymark.llm.documents import row_key
+from tallymark.llm.documents import in_blocks, row_key
 from tallymark.llm.repeats import find_repeats, remove_repeats
 from tests.helpers import frame, physical_plan, tuples
 from tests.llm import plain
@@ -75,6 +75,15 @@ def test_text_in_every_document_is_split_over_routes(spark, monkeypatch, page):
     assert all(routes.agg(F.max("count")).first()[0] < 200 for routes in sent)
 
 
+def test_one_row_repeated_many_times_is_spread_over_the_blocks(spark):
+    rng = random.Random(2)
+    rows = [(7, prose(rng, 30))] * 300 + [(n, prose(rng, 30)) for n in range(300)]
+    docs = frame(spark, rows, TEXTS)
+    blocks, _ = in_blocks(docs, block_bytes=10_000)
+    assert blocks.groupBy("block").count().agg(F.max("count")).first()[0] < 100
+    assert_equals_brute_force(docs, 100, block_bytes=10_000)
+
+
 def test_the_texts_are_shuffled_once(spark):
     found = find_repeats(frame(spark, [(n, "copied " * 30) for n in range(9)], TEXTS))
     found.collect()
