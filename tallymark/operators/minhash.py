@@ -20,11 +20,14 @@ from tallymark.validation import require_count, require_threshold
 
 
 def approx_jaccard_join(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: float,
-    miss_rate: float = 0.03,
-    most_hashes: int = 48,
+    left: DataFrame, right: DataFrame, threshold: float, **options: float
+) -> DataFrame:
+    """:func:`approx_jaccard_join_sides` for two collections of ``rid, tokens``."""
+    return approx_jaccard_join_sides(similarity.tagged_union(left, right), threshold, **options)
+
+
+def approx_jaccard_join_sides(
+    records: DataFrame, threshold: float, miss_rate: float = 0.03, most_hashes: int = 48
 ) -> DataFrame:
     """``rid1, rid2, sim`` of nearly all matches; the same input always gives the same rows.
 
@@ -33,7 +36,6 @@ def approx_jaccard_join(
     very large collections.
     """
     bands, width = banding(require_threshold(threshold), miss_rate, most_hashes)
-    records = similarity.tagged_union(left, right)
     tokens = F.col("tokens")
     signature = {"buckets": _buckets(tokens, bands, width), "bitmap": set_bitmap(tokens)}
     sets = materialize(similarity.folded(records).withColumns(signature | {"n": F.size(tokens)}))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.analyses import estimates
-from tallymark.operators import minhash, similarity
+from tallymark.operators import minhash
 from tallymark.plans.headlines import headlines_and_stopwords
 from tallymark.plans.token_sets import THRESHOLD
 from tallymark.sources.tables import read_table
@@ -11,8 +11,7 @@ from tallymark.sources.tables import read_table
 
 def approx_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all matching cross-collection pairs, found by MinHash, and no false ones."""
-    first, second = similarity.split_sides(read_table(spark, data_dir, "token_sets"))
-    return minhash.approx_jaccard_join(first, second, THRESHOLD)
+    return minhash.approx_jaccard_join_sides(read_table(spark, data_dir, "token_sets"), THRESHOLD)
 
 
 def approx_location_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,8 @@ class Store:
         self._finish_pending()
         if self._log and self._log[0]["settings"] != self._settings:
             raise ValueError(f"{self.path} was built with settings {self._log[0]['settings']}")
+        if self._log and not self._latest("buckets"):
+            raise ValueError(f"{self.path} has no buckets; it can still be read but not extended")
         for name, size in inputs.items():
             if self._applied.get(name, size) != size:
                 raise ValueError(f"{name} has changed since it was applied to {self.path}")
