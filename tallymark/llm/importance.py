@@ -33,6 +33,7 @@ LEAST_DEVIATIONS = 2.5
 STUTTER_AFTER = 5
 
 _BUCKETS = 2 * 2**BUCKET_BITS
+_BUCKETS_AT_ONCE = 2**16
 # Cutoffs are tried in steps of this size.
 _KEY_STEP = 0.125
 
@@ -103,29 +104,35 @@ def _fit_log_ratios(texts: DataFrame) -> np.ndarray:
     """The logarithm of each bucket's target probability over its raw probability."""
 
     def count(batches: Slices) -> np.ndarray:
-        counts = np.zeros(2 * _BUCKETS, np.int64)
+        counts = np.zeros(2 * _BUCKETS)
         for batch in batches:
             is_target = batch["is_target"].fill_null(False).to_numpy(zero_copy_only=False)
             for buckets, bounds in _buckets(batch["text"]):
-                np.add.at(counts, 2 * buckets + np.repeat(is_target, np.diff(bounds)), 1)
+                np.add.at(counts, 2 * buckets + np.repeat(is_target, np.diff(bounds)), 1.0)
         return counts
 
-    others, target = sum_vectors(texts, count, 2 * _BUCKETS).reshape(_BUCKETS, 2).T
+    raw, target = sum_vectors(texts, count, 2 * _BUCKETS).reshape(_BUCKETS, 2).T
     if not target.any():
-        return np.zeros(_BUCKETS)
-    raw = others + target
-    raw_model = raw / raw.sum()
-    observed, expected = target + 0.5, raw_model * target.sum() + 0.5
+        return np.zeros(_BUCKETS, np.float32)
+    raw += target
+    target_share, factors = target.sum() / raw.sum(), np.empty(_BUCKETS, np.float32)
+    for start in range(0, _BUCKETS, _BUCKETS_AT_ONCE):
+        part = slice(start, start + _BUCKETS_AT_ONCE)
+        factors[part] = _telling_contrast(target[part] + 0.5, raw[part] * target_share + 0.5)
+    factors *= raw.sum() / np.einsum("i,i", factors, raw)
+    return np.log(factors)
+
+
+def _telling_contrast(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The ratio of the counts where it is both strong and significant, and else 1."""
     contrast = observed / expected
-    telling = (np.maximum(contrast, 1 / contrast) > LEAST_CONTRAST) & (
-        np.abs(observed - expected) > LEAST_DEVIATIONS * np.sqrt(expected)
-    )
-    factors = np.where(telling, contrast, 1)
-    return np.log(factors / (factors @ raw_model))
+    strong = np.maximum(contrast, 1 / contrast) > LEAST_CONTRAST
+    significant = np.abs(observed - expected) > LEAST_DEVIATIONS * np.sqrt(expected)
+    return np.where(strong & significant, contrast, 1)
 
 
 def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(log_ratios.astype(np.float32))
+    shipped = texts.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batch: pa.RecordBatch) -> Columns:
         orders = _buckets(batch["text"])

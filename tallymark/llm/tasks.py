@@ -117,7 +117,7 @@ def sum_vectors(df: DataFrame, step: Callable[[Slices], np.ndarray], size: int)
     schema = "part int, values binary"
 
     def in_parts(batches: Slices) -> Iterator[Columns]:
-        vector = step(batches).astype(np.float64).ravel()
+        vector = step(batches).astype(np.float64, copy=False).ravel()
         if vector.any():
             yield {"part": np.arange(_VECTOR_PARTS), "values": binary_rows(vector, bounds)}
 
