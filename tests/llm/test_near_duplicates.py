@@ -43,6 +43,9 @@ def test_copies_of_copies_need_both_passes(spark, verified, words, threshold):
     texts = [prose(rng, rng.randrange(3, 150)) for _ in range(15)]
     while len(texts) < 400:
         texts.append(reworded(rng, rng.choice(texts) or "lone", rng.randrange(5)))
+    # These two are alike, but their pivot is a page that quotes them and matches neither.
+    quoted, footer = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("q", 40), ("f", 100)))
+    texts += [quoted, f"{quoted} more", f"{quoted} {footer}", *[footer] * 30]
     rows = list(zip(rng.sample(range(10**6), len(texts)), texts))
     assert_equals_brute_force(frame(spark, rows, TEXTS), rows, words, threshold, block_bytes=9000)
     assert all(links for _, links in verified)
