@@ -235,11 +235,13 @@ class Commit:
     def write(self, table: Table, rows: DataFrame, *, delete: DataFrame | None = None) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key, and return a scan of them.
 
-        ``delete`` holds the keys to remove. A key that is also in ``rows`` is upserted instead.
+        ``delete`` holds stored rows to remove: their keys, and any column that a reader's ``where``
+        may test. A key that is also in ``rows`` is upserted instead.
         """
         changes = rows.select(table.columns)
         if delete is not None:
-            markers = delete.select(*table.key, F.lit(True).alias("deleted"))
+            given = [name for name in table.columns if name in delete.columns]
+            markers = delete.select(*given, F.lit(True).alias("deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         return self._save(table, changes)
 
