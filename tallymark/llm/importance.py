@@ -1,10 +1,10 @@
 """Selecting good documents by importance resampling.
 
-Two bag-of-n-grams models over hashed words and word pairs are fitted, one to *target* documents
-that are labelled good and one to the whole *raw* corpus. A document's weight is the ratio of its
-probabilities under the two. Adding Gumbel noise to the log weights and keeping the top ``k`` then
-samples without replacement in proportion to weight (Xie et al., "Data selection for language models
-via importance resampling", 2023).
+Two bag-of-n-grams models over hashed words, word stems and word pairs are fitted, one to *target*
+documents that are labelled good and one to the whole *raw* corpus. A document's weight is the ratio
+of its probabilities under the two. Adding Gumbel noise to the log weights and keeping the top ``k``
+then samples without replacement in proportion to weight (Xie et al., "Data selection for language
+models via importance resampling", 2023).
 """
 
 import numpy as np
@@ -12,28 +12,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.llm.arrays import ranges, row_sums
+from tallymark.llm.arrays import bounds_of, mix, ranges, row_sums
 from tallymark.llm.documents import id_and_text, row_key, rows_among
 from tallymark.llm.tasks import Columns, Slices, map_slices, settle, sum_vectors
-from tallymark.llm.words import BY_PUNCTUATION, ngram_hashes, split_words
+from tallymark.llm.words import BY_PUNCTUATION, Words, hash_strings, ngram_hashes, split_words
 from tallymark.operators.ranking import position_in_group
 from tallymark.validation import require_count
 
-# Words and word pairs are each hashed to this many bits.
+# Words with their stems, and word pairs, are each hashed to this many bits.
 BUCKET_BITS = 20
+# The first bytes of a longer word are its stems, which carry what is learned to its other forms.
+STEM_BYTES = (4, 6, 8)
 # Weights are those of a passage of this many n-grams, so that long texts are not favoured.
-PASSAGE_NGRAMS = 512
+PASSAGE_NGRAMS = 1024
 # The target model keeps the raw probability of an n-gram unless its target count departs from that
 # by this factor and by this many standard deviations. Weaker contrasts are mostly luck in which
 # documents were labelled, and over a whole text they would drown the real ones.
 LEAST_CONTRAST = 8
 LEAST_DEVIATIONS = 2.5
+# Where some documents are labelled as no targets, an n-gram counts against a text only if they use
+# it this many times as often as the targets. Merely being common in the raw corpus is also true of
+# good text that has many copies.
+LEAST_BLAME = 16
 # Once this many tokens have only repeated one or two, the next ones that go on doing so all count
 # as the same stutter, whatever the word.
 STUTTER_AFTER = 5
 
 _BUCKETS = 2 * 2**BUCKET_BITS
 _BUCKETS_AT_ONCE = 2**16
+# A bucket has three counts: in documents labelled as no target, in targets, and in all the rest.
+_UNLABELLED = 2
 # Cutoffs are tried in steps of this size.
 _KEY_STEP = 0.125
 
@@ -51,9 +59,9 @@ def resample_documents(
 
     ``labels`` are ``doc_id, is_target``; null labels are ignored, and a document with conflicting
     ones is no target. The target model is fitted to a random sample of at most ``max_targets``
-    targets, and the raw model to all documents. By default, ``k`` is the number that errs least on
-    all labelled documents, where losing a target counts ``rejection_cost`` times as much as keeping
-    any other.
+    targets and checked against as many other labelled documents. The raw model is fitted to all
+    documents. By default, ``k`` is the number that errs least on all labelled documents, where
+    losing a target counts ``rejection_cost`` times as much as keeping any other.
 
     A text without tokens has no weight, ranks last and is never kept. Without targets, all weights
     are equal and by default all other texts are kept. Repeated rows draw the same noise.
@@ -63,8 +71,11 @@ def resample_documents(
         require_count("k", k)
     known = labels.select(F.col("doc_id").cast("long"), F.col("is_target").cast("boolean")).dropna()
     agreed = known.groupBy("doc_id").agg(F.bool_and("is_target").alias("is_target"))
-    sample = agreed.where("is_target").orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_targets)
-    marked = id_and_text(docs).join(F.broadcast(sample), "doc_id", "left")
+    targets, others = (
+        agreed.where(kind).orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_targets)
+        for kind in ("is_target", "NOT is_target")
+    )
+    marked = id_and_text(docs).join(F.broadcast(targets.union(others)), "doc_id", "left")
     log_ratios = _fit_log_ratios(marked.select("text", "is_target"))
     weighted = _weigh(id_and_text(docs, row_key()), log_ratios)
     weighted = weighted.withColumn("key", F.col("log_weight") + _gumbel(seed))
@@ -83,7 +94,7 @@ def keep_resampled(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
 
 
 def _buckets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of the words and those of the word pairs, each with their bounds by text."""
+    """The buckets of each kind of n-gram, with their bounds by text."""
     words = split_words(texts, BY_PUNCTUATION)
     hashes = words.hashes()
     echoes = np.zeros(len(hashes), bool)
@@ -93,42 +104,58 @@ def _buckets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         stutters[back:] &= echoes[:-back]
     stutters[ranges(words.bounds[:-1], np.minimum(np.diff(words.bounds), STUTTER_AFTER))] = False
     hashes[stutters] = 1
-    orders = [(hashes, words.bounds), ngram_hashes(hashes, words.bounds, 2)]
+    singles = [(hashes, words.bounds), *(_stems(words, size) for size in STEM_BYTES)]
+    orders = [singles, [ngram_hashes(hashes, words.bounds, 2)]]
     return [
         ((grams >> (64 - BUCKET_BITS)).view(np.int64) + order * 2**BUCKET_BITS, bounds)
-        for order, (grams, bounds) in enumerate(orders)
+        for order, kinds in enumerate(orders)
+        for grams, bounds in kinds
     ]
 
 
+def _stems(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the first ``size`` bytes of each longer word, and their bounds by text."""
+    longer = words.lengths > size
+    starts = words.starts[longer]
+    hashes = hash_strings(words.raw, starts, np.full(len(starts), size))
+    return mix(hashes), bounds_of(row_sums(longer, words.bounds))
+
+
 def _fit_log_ratios(texts: DataFrame) -> np.ndarray:
     """The logarithm of each bucket's target probability over its raw probability."""
 
     def count(batches: Slices) -> np.ndarray:
-        counts = np.zeros(2 * _BUCKETS)
+        counts = np.zeros(3 * _BUCKETS)
         for batch in batches:
-            is_target = batch["is_target"].fill_null(False).to_numpy(zero_copy_only=False)
+            labels = batch["is_target"].cast(pa.int8()).fill_null(_UNLABELLED).to_numpy()
             for buckets, bounds in _buckets(batch["text"]):
-                np.add.at(counts, 2 * buckets + np.repeat(is_target, np.diff(bounds)), 1.0)
+                np.add.at(counts, 3 * buckets + np.repeat(labels, np.diff(bounds)), 1.0)
         return counts
 
-    raw, target = sum_vectors(texts, count, 2 * _BUCKETS).reshape(_BUCKETS, 2).T
+    counts = sum_vectors(texts, count, 3 * _BUCKETS).reshape(_BUCKETS, 3)
+    other, target, raw = counts.T
     if not target.any():
         return np.zeros(_BUCKETS, np.float32)
-    raw += target
-    target_share, factors = target.sum() / raw.sum(), np.empty(_BUCKETS, np.float32)
+    raw += other + target
+    totals, factors = counts.sum(axis=0), np.empty(_BUCKETS, np.float32)
     for start in range(0, _BUCKETS, _BUCKETS_AT_ONCE):
         part = slice(start, start + _BUCKETS_AT_ONCE)
-        factors[part] = _telling_contrast(target[part] + 0.5, raw[part] * target_share + 0.5)
+        factors[part] = _telling_contrast(counts[part], totals)
     factors *= raw.sum() / np.einsum("i,i", factors, raw)
     return np.log(factors)
 
 
-def _telling_contrast(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The ratio of the counts where it is both strong and significant, and else 1."""
+def _telling_contrast(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Each target count over what the raw model expects where that is telling, and else 1."""
+    (other, target, raw), (n_other, n_target, n_raw) = counts.T, totals
+    observed, expected = target + 0.5, raw * n_target / n_raw + 0.5
     contrast = observed / expected
     strong = np.maximum(contrast, 1 / contrast) > LEAST_CONTRAST
-    significant = np.abs(observed - expected) > LEAST_DEVIATIONS * np.sqrt(expected)
-    return np.where(strong & significant, contrast, 1)
+    confirmed = np.abs(observed - expected) > LEAST_DEVIATIONS * np.sqrt(expected)
+    if n_other:
+        blamed = other / n_other > LEAST_BLAME * observed / n_target
+        confirmed = np.where(contrast < 1, blamed, confirmed)
+    return np.where(strong & confirmed, contrast, 1)
 
 
 def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:

@@ -46,6 +46,33 @@ def test_unlabelled_documents_are_told_apart(corpus, max_targets):
     assert kept["clean"] >= 495 and kept["junk"] == 0 and kept["rude"] <= 5
 
 
+def test_a_crowd_of_clean_copies_without_a_label_stays(spark, corpus):
+    docs, labels = corpus
+    text = prose(random.Random(1), 150)
+    crowd = frame(spark, [(n, text) for n in range(2000, 2700)], TEXTS)
+    assert keep_resampled(docs.union(crowd), labels).where("doc_id >= 2000").count() == 700
+
+
+def test_unseen_forms_of_a_rude_word_are_known_by_their_stem(spark):
+    rng = random.Random(2)
+
+    def text(n):
+        rude = [f"{RUDE_WORDS[0]}{n}{ending}" for ending in ("en", "er", "es") if n % 5 == 0]
+        return " ".join([prose(rng, 60), *rude, prose(rng, 60)])
+
+    docs = frame(spark, [(n, text(n)) for n in range(1000)], TEXTS)
+    labels = frame(spark, [(n, n % 5 > 0) for n in range(500)], TARGETS)
+    kept = keep_resampled(docs, labels).where("doc_id >= 500").collect()
+    is_clean = Counter(row.doc_id % 5 > 0 for row in kept)
+    assert is_clean[True] >= 396 and is_clean[False] == 0
+
+
+def test_targets_alone_suffice_for_a_sample_of_k(corpus):
+    docs, labels = corpus
+    kept = keep_resampled(docs, labels.where("is_target"), k=300).collect()
+    assert {KINDS[row.doc_id % 7] for row in kept} == {"clean"}
+
+
 def test_a_sample_of_k_follows_the_seed_and_not_the_partitions(corpus):
     docs, labels = corpus
 
