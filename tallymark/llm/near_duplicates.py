@@ -11,10 +11,11 @@ A crowd of near copies must not be compared pair by pair, so the join has two pa
 2. Whatever is not yet in the pivot's component meets everything else under that shingle.
 
 A pair is skipped only if a bound rules it out or its sets are connected already, so the components
-are exactly those of the full join.
+are exactly those of the full join. That join, with every link, is :func:`near_duplicate_links`.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,18 @@ from tallymark.operators.joins import attach, suffixed, tiled_join
 from tallymark.validation import require_count, require_threshold
 
 
+class Links(NamedTuple):
+    """A similarity join in which the row with the least id represents all rows with its set.
+
+    ``pairs`` has ``doc_id1, row_key1, doc_id2, row_key2, n_common, n_union, jaccard`` for every two
+    representatives that link, the lesser first. ``members`` has ``doc_id, row_key,
+    representative_id, representative_key, n_links`` for every row, counting links with all rows.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_components(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, *, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -41,22 +54,17 @@ def near_duplicate_components(
     A text that is null or has no words links with nothing. Rows without an id link like others and
     count as last. Rows that share an id are linked only through their texts.
     """
-    require_count("words", words)
-    least = Fraction(require_threshold(threshold)).limit_denominator(10**6)
-    rows = settle(shingle_sets(docs, words, least, block_bytes))
-    identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    sets = _distinct_sets(rows.withColumn("first", identity), least)
-
+    rows, sets, least = _rows_and_sets(docs, words, threshold, block_bytes)
     members = _components(sets, least).join(sets.select("node", "digest", "first"), "node")
     firsts = members.groupBy("component").agg(F.min("first").alias("first"))
     by_digest = attach(members.drop("first"), firsts, ["component"]).select("digest", "first")
-    first = F.coalesce("first", identity)
+    first = F.coalesce("first", _identity())
     return attach(rows.drop("shared"), by_digest, ["digest"]).select(
         "doc_id",
         "row_key",
         F.col("size").alias("n_shingles"),
         first["doc_id"].alias("component_id"),
-        (first == identity).alias("is_first"),
+        (first == _identity()).alias("is_first"),
     )
 
 
@@ -66,6 +74,58 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     return rows_picked(docs, firsts.select("doc_id", "row_key").distinct())
 
 
+def near_duplicate_links(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, *, block_bytes: int = BLOCK_BYTES
+) -> Links:
+    """All links behind :func:`near_duplicate_components`, to see why documents were grouped.
+
+    Exact copies cost no pairs, but different texts that all link have as many pairs as that makes;
+    a crowd of them is expanded in tiles. A text that is null or has no words represents itself and
+    has no links. Repeated rows link with each other, and rows without an id count as last.
+    """
+    rows, sets, least = _rows_and_sets(docs, words, threshold, block_bytes)
+    verified = _verified(_all_pairs(sets, least), sets, least)
+    links = settle(verified.withColumn("n_common", _n_common()).drop("shared1", "shared2"))
+    ends = {1: F.least("first1", "first2"), 2: F.greatest("first1", "first2")}
+    n_union = F.col("size1") + F.col("size2") - F.col("n_common")
+    pairs = links.select(
+        *[ends[end][name].alias(f"{name}{end}") for end in ends for name in ("doc_id", "row_key")],
+        F.col("n_common").cast("long"),
+        n_union.alias("n_union"),
+        (F.col("n_common") / n_union).alias("jaccard"),
+    )
+
+    partners = sets.select("node", (F.col("copies") - 1).alias("n_links"))
+    partners = partners.union(links.select("node1", "copies2"))
+    partners = partners.union(links.select("node2", "copies1"))
+    counts = partners.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    by_digest = counts.join(sets, "node").select("digest", "first", "n_links")
+    first = F.coalesce("first", _identity())
+    members = attach(rows, by_digest, ["digest"]).select(
+        "doc_id",
+        "row_key",
+        first["doc_id"].alias("representative_id"),
+        first["row_key"].alias("representative_key"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+    return Links(pairs, members)
+
+
+def _rows_and_sets(
+    docs: DataFrame, words: int, threshold: float, block_bytes: int
+) -> tuple[DataFrame, DataFrame, Fraction]:
+    """The set of every row, the distinct sets that may link, and the threshold as a fraction."""
+    require_count("words", words)
+    least = Fraction(require_threshold(threshold)).limit_denominator(10**6)
+    rows = settle(shingle_sets(docs, words, least, block_bytes))
+    return rows, _distinct_sets(rows.withColumn("first", _identity()), least), least
+
+
+def _identity() -> Column:
+    """What tells rows apart and orders them."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+
+
 def _distinct_sets(rows: DataFrame, least: Fraction) -> DataFrame:
     """A numbered ``node`` for each distinct set that may have a link, with its prefix and group.
 
@@ -73,7 +133,9 @@ def _distinct_sets(rows: DataFrame, least: Fraction) -> DataFrame:
     """
     possible = rows.where(F.size("shared") > 0)
     alike = [F.first(name).alias(name) for name in ("shared", "bitmap", "commonness")]
-    sets = possible.groupBy("digest", "size").agg(F.min("first").alias("first"), *alike)
+    sets = possible.groupBy("digest", "size").agg(
+        F.min("first").alias("first"), F.count("*").alias("copies"), *alike
+    )
     must_share = ceil_div(F.col("size") * least.numerator, least.denominator)
     sets = sets.select(
         "*",
@@ -93,12 +155,26 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
     members = nodes.join(linked, "node", "left")
     members = settle(members.withColumn("component", F.coalesce("component", "node")))
 
-    links = _verified(_remaining_pairs(postings, members, least), sets, least)
+    remaining = _member_pairs(_group_pairs(postings, members, least), members, least)
+    links = _verified(remaining, sets, least)
     merged = connected_components(links.select("component1", "component2").toDF("src", "dst"))
     members = attach(members, merged.toDF("component", "merged"), ["component"])
     return members.select("node", F.coalesce("merged", "component").alias("component"))
 
 
+def _all_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
+    """``node1, node2``: each pair of sets that passes the filters, once."""
+    own = F.col("group").alias("component")
+    members = sets.select("node", "group", own, "size", "n_shared", "bitmap")
+    lesser, greater = F.least("group1", "group2"), F.greatest("group1", "group2")
+    across = _group_pairs(_postings(sets, least), members, least)
+    across = across.select(lesser, lesser, greater, greater).toDF(*across.columns).distinct()
+    within = sets.groupBy("group").count().where(F.col("count") > 1).select(["group"] * 4)
+    pairs = _member_pairs(across.union(within), members, least)
+    once = (F.col("component1") != F.col("component2")) | (F.col("node1") < F.col("node2"))
+    return pairs.where(once).select("node1", "node2")
+
+
 def _postings(sets: DataFrame, least: Fraction) -> DataFrame:
     """``shingle, group, size, n_shared, rest, pivot`` for each group and shingle of its prefix.
 
@@ -128,8 +204,8 @@ def _pivot_pairs(postings: DataFrame, nodes: DataFrame, least: Fraction) -> Data
     return pairs.where(F.col("node1") != F.col("node2"))
 
 
-def _remaining_pairs(postings: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of members of different components whose groups pass the filters.
+def _group_pairs(postings: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
+    """``group1, component1, group2, component2`` that differ in component and pass the filters.
 
     A posting is *late* if its rest is too short for a set of its own size. Two late postings cannot
     match and are kept apart by the join key, or pages that share a template would all meet.
@@ -163,8 +239,12 @@ def _remaining_pairs(postings: DataFrame, members: DataFrame, least: Fraction) -
     most_common = F.least("rest1", "rest2", _bitmap_bound("always", "ever"))
     possible = _reaches(most_common, F.col("size1"), F.col("size2"), least)
     pairs = tiled_join(strays, others, keys).where(once & possible)
-    pairs = pairs.select("group1", "component1", "group2", "component2").distinct()
-    half_expanded = settle(pairs.join(suffixed(members, 1), ["group1", "component1"]))
+    return pairs.select("group1", "component1", "group2", "component2").distinct()
+
+
+def _member_pairs(groups: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
+    """Expand pairs of groups to those pairs of their members that the bitmaps allow."""
+    half_expanded = settle(groups.join(suffixed(members, 1), ["group1", "component1"]))
     pairs = tiled_join(half_expanded, suffixed(members, 2), ["group2", "component2"])
     possible = _reaches(_bitmap_bound("bitmap", "bitmap"), F.col("size1"), F.col("size2"), least)
     return pairs.where(possible).select("node1", "component1", "node2", "component2")
@@ -186,10 +266,14 @@ def _bitmap_bound(always: str, ever: str) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The pairs of ``node1`` and ``node2`` whose sets reach the threshold."""
+    whole = sets.select("node", "first", "copies", "size", "shared")
     for end in (1, 2):
-        pairs = pairs.join(suffixed(sets.select("node", "size", "shared"), end), f"node{end}")
-    common = F.size(F.array_intersect("shared1", "shared2"))
-    return pairs.where(_reaches(common, F.col("size1"), F.col("size2"), least))
+        pairs = pairs.join(suffixed(whole, end), f"node{end}")
+    return pairs.where(_reaches(_n_common(), F.col("size1"), F.col("size2"), least))
+
+
+def _n_common() -> Column:
+    return F.size(F.array_intersect("shared1", "shared2"))
 
 
 def _reaches(common: Column, size1: Column, size2: Column, least: Fraction) -> Column:

@@ -1,16 +1,29 @@
-"""The grouped prefix join finds exactly the components of all similar pairs."""
+"""The grouped prefix join finds exactly all similar pairs, and their components."""
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from tallymark.llm import near_duplicates
 from tallymark.llm.components import connected_components
-from tallymark.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from tallymark.llm.near_duplicates import (
+    drop_near_duplicates,
+    near_duplicate_components,
+    near_duplicate_links,
+)
 from tests.helpers import frame, tuples
 from tests.llm import plain
-from tests.llm.corpora import TEXTS, in_order, odd_frame, odd_rows, prose, reworded
+from tests.llm.corpora import (
+    TEXTS,
+    in_order,
+    odd_frame,
+    odd_rows,
+    prose,
+    reworded,
+    with_clashing_columns,
+)
 
 
 def assert_equals_brute_force(docs, rows, words, threshold, **options):
@@ -67,6 +80,37 @@ def test_crowds_and_templates_take_linear_work(spark, verified):
     assert sum(pairs for pairs, _ in verified) < 3 * len(rows)
 
 
+def test_links_and_their_counts_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randrange(60, 150)) for _ in range(8)]
+    while len(texts) < 200:
+        texts.append(reworded(rng, rng.choice(texts), rng.randrange(3)))
+    # These have the same size and prefix, so they link within one group.
+    texts += [f"{texts[0]} end{n}" for n in range(5)]
+    more = list(enumerate(texts, start=1000))
+    docs = odd_frame(spark).unionByName(with_clashing_columns(frame(spark, more, TEXTS)))
+    rows = [(doc_id, frozenset(plain.shingles(text, 5))) for doc_id, text in odd_rows() + more]
+
+    def link(first, second):
+        return bool(first) and 9 * len(first & second) >= 4 * (len(first) + len(second))
+
+    representatives = {}
+    for doc_id, own in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
+        representatives.setdefault(own, doc_id)
+    pairs, members = near_duplicate_links(docs)
+    assert tuples(pairs.drop("row_key1", "row_key2")) == in_order(
+        (representatives[a], representatives[b], len(a & b), len(a | b), len(a & b) / len(a | b))
+        for a, b in combinations(representatives, 2)
+        if link(a, b)
+    )
+    assert tuples(members.select("doc_id", "representative_id", "n_links")) == in_order(
+        (doc_id, representatives[own], sum(link(own, other) for _, other in rows) - 1)
+        if own
+        else (doc_id, doc_id, 0)
+        for doc_id, own in rows
+    )
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = odd_frame(spark)
     kept = drop_near_duplicates(docs)
@@ -77,6 +121,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [], TEXTS)).collect() == []
+    assert [table.count() for table in near_duplicate_links(frame(spark, [], TEXTS))] == [0, 0]
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 1000])
