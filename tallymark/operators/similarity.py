@@ -121,11 +121,16 @@ def set_members(records: DataFrame, sets: DataFrame) -> DataFrame:
     return single.union(copy_blocks(records, sets).select("side", "rid", F.explode("members")))
 
 
-def set_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """The prefix postings of :func:`distinct_sets`, with rarity counted in records."""
+def set_prefixes(sets: DataFrame, threshold: float, *, across: bool = True) -> DataFrame:
+    """The prefix postings of :func:`distinct_sets`, with rarity counted in records.
+
+    Prefixes consist of the rarest tokens, many of which can lead to no pair: those of a single
+    record and, in a join ``across`` the sides, those of a single side. They are not stored.
+    """
     frequency = prefixes.token_frequency(sets, F.col("copies"))
     ordered = prefixes.order_tokens_by_frequency(sets, frequency)
-    return materialize(prefixes.prefix_tokens(ordered, threshold))
+    can_meet = F.least("freq1", "freq2") > 0 if across else F.col("freq") > 1
+    return materialize(prefixes.prefix_tokens(ordered.where(can_meet), threshold))
 
 
 def similar_sets_across(sets: DataFrame, threshold: float) -> DataFrame:
@@ -136,7 +141,7 @@ def similar_sets_across(sets: DataFrame, threshold: float) -> DataFrame:
 
 def similar_sets_within(sets: DataFrame, threshold: float) -> DataFrame:
     """The matches among each side's :func:`distinct_sets`, with ``rid1`` less than ``rid2``."""
-    postings = set_prefixes(sets, threshold)
+    postings = set_prefixes(sets, threshold, across=False)
     candidates = prefixes.promising_pairs(postings, postings, threshold, ["side"])
     return verify(candidates.where(F.col("rid1") < F.col("rid2")), sets, sets, threshold, ["side"])
 
