@@ -125,14 +125,14 @@ def _fit_log_ratios(texts: DataFrame) -> np.ndarray:
     """The logarithm of each bucket's target probability over its raw probability."""
 
     def count(batches: Slices) -> np.ndarray:
-        counts = np.zeros(3 * _BUCKETS)
+        counts, one = np.zeros(3 * _BUCKETS, np.uint32), np.uint32(1)
         for batch in batches:
             labels = batch["is_target"].cast(pa.int8()).fill_null(_UNLABELLED).to_numpy()
             for buckets, bounds in _buckets(batch["text"]):
-                np.add.at(counts, 3 * buckets + np.repeat(labels, np.diff(bounds)), 1.0)
+                np.add.at(counts, 3 * buckets + np.repeat(labels, np.diff(bounds)), one)
         return counts
 
-    counts = sum_vectors(texts, count, 3 * _BUCKETS).reshape(_BUCKETS, 3)
+    counts = sum_vectors(texts, count, 3 * _BUCKETS, np.uint32).reshape(_BUCKETS, 3)
     other, target, raw = counts.T
     if not target.any():
         return np.zeros(_BUCKETS, np.float32)

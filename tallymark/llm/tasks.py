@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymark.llm.arrays import binary_rows, bounds_of, run_bounds
+from tallymark.llm.arrays import bounds_of, run_bounds
 from tallymark.runtime.scratch import materialize
 from tallymark.runtime.workers import share_package
 
@@ -108,24 +108,27 @@ def map_small_groups(
     return map_partitions(df.repartition(key).sortWithinPartitions(key), run, schema)
 
 
-def sum_vectors(df: DataFrame, step: Callable[[Slices], np.ndarray], size: int) -> np.ndarray:
+def sum_vectors(
+    df: DataFrame, step: Callable[[Slices], np.ndarray], size: int, dtype: type = np.float64
+) -> np.ndarray:
     """Add up the vectors of a fixed ``size`` that a step makes of each partition.
 
-    The vectors are summed part by part on the executors, so only the total is collected.
+    The vectors travel as ``dtype`` and are summed as doubles, part by part on the executors, so
+    only the total is collected.
     """
     bounds = np.linspace(0, size, _VECTOR_PARTS + 1).astype(int)
     schema = "part int, values binary"
 
     def in_parts(batches: Slices) -> Iterator[Columns]:
-        vector = step(batches).astype(np.float64, copy=False).ravel()
-        if vector.any():
-            yield {"part": np.arange(_VECTOR_PARTS), "values": binary_rows(vector, bounds)}
+        for part, values in enumerate(np.split(step(batches).ravel(), bounds[1:-1])):
+            if values.any():
+                yield {"part": [part], "values": [values.astype(dtype).tobytes()]}
 
     def added(batches: Slices) -> Iterator[Columns]:
         sums = {}
         for batch in batches:
             for part, values in zip(batch["part"].to_pylist(), batch["values"].to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(values)
+                sums[part] = sums.get(part, 0) + np.frombuffer(values, dtype).astype(np.float64)
         yield {"part": list(sums), "values": [values.tobytes() for values in sums.values()]}
 
     parts = map_partitions(df, in_parts, schema).repartition("part")
