@@ -42,6 +42,23 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in ascending order, and how often each occurs."""
+    ordered = np.sort(keys)
+    cuts = run_bounds(ordered)
+    return ordered[cuts[:-1]], np.diff(cuts)
+
+
+def tally_rows(
+    keys: np.ndarray, bounds: np.ndarray, n_keys: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`tally` for each row of keys below ``n_keys``, and the bounds of the result."""
+    bits = int(n_keys).bit_length()
+    firsts = np.arange(len(bounds)) << bits
+    cells, counts = tally(np.repeat(firsts[:-1], np.diff(bounds)) | keys)
+    return cells & (1 << bits) - 1, counts, np.searchsorted(cells, firsts)
+
+
 def true_runs(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each maximal run of true values within a row."""
     cut = np.ones(len(mask) + 1, bool)

@@ -26,6 +26,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, text``: the evaluation items of a data folder, which training must not see."""
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     """The two columns that every operator reads, in fixed types, and ``more``."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)

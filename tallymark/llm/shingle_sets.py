@@ -26,6 +26,7 @@ from tallymark.llm.arrays import (
     row_numbers,
     row_sums,
     run_bounds,
+    tally,
 )
 from tallymark.llm.documents import in_blocks
 from tallymark.llm.tasks import Columns, map_group_pairs, map_groups
@@ -71,14 +72,8 @@ def _keys(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((shingles >> 32) * n_buckets) >> 32 << 32 | shingles & 0xFFFFFFFF
 
 
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ordered = np.sort(keys)
-    cuts = run_bounds(ordered)
-    return ordered[cuts[:-1]], np.diff(cuts)
-
-
 def _count_in_block(words: int, n_buckets: int, block: pa.Table) -> Columns:
-    keys, counts = _tally(_keys(_sets(block["text"], words)[0], n_buckets))
+    keys, counts = tally(_keys(_sets(block["text"], words)[0], n_buckets))
     cuts = run_bounds(keys >> 32)
     return {
         "bucket": keys[cuts[:-1]] >> 32,
@@ -104,7 +99,7 @@ def _order_by_rarity(
     shingles, bounds = _sets(block["text"], words)
     keys, sizes = _keys(shingles, n_buckets), np.diff(bounds)
     levels = flat_bytes(answers.sort_by("bucket")["levels"])[0]
-    found = look_up(_tally(keys)[0][levels > 0], keys)
+    found = look_up(tally(keys)[0][levels > 0], keys)
     n_shared = row_sums(found >= 0, bounds)
     n_shared[n_shared * threshold.denominator < sizes * threshold.numerator] = 0
 

@@ -26,6 +26,7 @@ SLICE_BYTES = 2**20
 # What a row counts for besides its texts, so that many empty rows also fill a slice.
 ROW_BYTES = 32
 
+_MERGED_KEYS = 2**19
 _VECTOR_PARTS = 256
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
@@ -108,6 +109,23 @@ def map_small_groups(
     return map_partitions(df.repartition(key).sortWithinPartitions(key), run, schema)
 
 
+def merged_counts(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[Columns]:
+    """``key, n`` of the keys and counts of many slices, added up as far as a buffer allows."""
+
+    def merged(tables: list[pa.Table]) -> Columns:
+        sums = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("n", "sum")])
+        return {"key": sums["key"], "n": sums["n_sum"]}
+
+    pending = []
+    for keys, counts in tallies:
+        pending.append(pa.table({"key": keys, "n": counts}))
+        if sum(map(len, pending)) >= _MERGED_KEYS:
+            yield merged(pending)
+            pending = []
+    if pending:
+        yield merged(pending)
+
+
 def sum_vectors(
     df: DataFrame, step: Callable[[Slices], np.ndarray], size: int, dtype: type = np.float64
 ) -> np.ndarray:

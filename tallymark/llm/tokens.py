@@ -6,6 +6,7 @@ The strings of special tokens are ordinary text here, so a document cannot forge
 import json
 import os
 import string
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -16,6 +17,9 @@ from tokenizers import Tokenizer
 from tallymark.llm.arrays import bounds_of, flat_bytes, ranges, row_sums
 from tallymark.llm.words import hash_strings, is_among
 
+Ids = tuple[np.ndarray, np.ndarray]
+Tokenize = Callable[[np.ndarray], Ids]
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The memo of each worker takes about 70 MB: this many slots, and room for this many ids.
@@ -26,13 +30,16 @@ _CHUNKS_PER_CALL = 128
 _VISIBLE = bytes(range(0x21, 0x7F))
 # The first bytes of all characters that Unicode counts as white space, and of some others.
 _MAYBE_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+# A byte-level vocabulary writes the bytes that Latin-1 does not show as code points from 256 on.
+_UNSHOWN = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_STAND_INS = dict(enumerate(_UNSHOWN, start=256))
 
 
-def vocabulary_path(path: str | None = None) -> str:
-    """``path``, or the default vocabulary in ``TOKENIZER_DIR``. Every executor needs the file."""
+def vocabulary_path(path: str | None = None, default: str = DEFAULT_VOCABULARY) -> str:
+    """``path``, or the file ``default`` in ``TOKENIZER_DIR``. Every executor needs the file."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("name a tokenizer file or set TOKENIZER_DIR to the folder that holds one")
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], default)
 
 
 class Encoder:
@@ -43,14 +50,15 @@ class Encoder:
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self.id_type = np.min_scalar_type(self.n_ids - 1)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> Ids:
         """The ids of all texts, each text followed by ``end_id``, and their bounds by text."""
         if not 0 <= end_id < self.n_ids:
             raise ValueError(f"the end id {end_id} is not in the vocabulary")
-        ids, bounds = self._encode(*flat_bytes(texts))
+        ids, bounds = self.encode_bytes(*flat_bytes(texts))
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode_bytes(self, data: np.ndarray, bounds: np.ndarray) -> Ids:
+        """The ids of UTF-8 texts that lie end to end, and their bounds by text."""
         raw, cuts = data.tobytes(), bounds.tolist()
         texts = [raw[start:end].decode() for start, end in zip(cuts, cuts[1:])]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -58,68 +66,83 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), self.id_type), bounds_of(list(map(len, ids)))
 
 
-class MemoEncoder(Encoder):
-    """Gives the same ids for byte-level BPE, but tokenizes a word only the first time it occurs.
+class ChunkMemo:
+    """The ids of *chunks* of text, remembered under 64-bit hashes in a table of fixed size."""
 
-    Such a tokenizer splits text by a pattern and never merges across the splits. Texts are cut
-    into *chunks* where that pattern is sure to split, and the ids of each chunk are remembered
-    under its 64-bit hash in a table of fixed size.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer)
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(self.n_ids, int)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    def __init__(self, id_type: np.dtype):
+        self._id_type = id_type
         self._forget(_MEMO_IDS)
 
     def _forget(self, room: int) -> None:
         self._hashes = np.zeros(_MEMO_SLOTS, np.uint64)
         self._entries = np.zeros(_MEMO_SLOTS, np.int32)
-        self._ids = np.empty(room, self.id_type)
+        self._ids = np.empty(room, self._id_type)
         self._bounds = np.zeros(room + 1, np.int32)
         self._n_entries = 0
 
-    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if int(self._bounds[self._n_entries]) + len(data) > len(self._ids):
-            self._forget(max(_MEMO_IDS, len(data)))
-        raw = data.tobytes()
-        cuts, opens_word = _chunks(raw, bounds)
-        starts, lengths = cuts[:-1], np.diff(cuts)
-        hashes = hash_strings(raw, starts, lengths)
+    def encode(self, raw: bytes, bounds: np.ndarray, cuts: np.ndarray, tokenize: Tokenize) -> Ids:
+        """The ids of the texts between ``bounds``, which ``cuts`` divide into chunks.
+
+        ``tokenize`` is given the numbers of the chunks that are new, and returns their ids.
+        """
+        if int(self._bounds[self._n_entries]) + len(raw) > len(self._ids):
+            self._forget(max(_MEMO_IDS, len(raw)))
+        hashes = hash_strings(raw, cuts[:-1], np.diff(cuts))
         slots = (hashes & (_MEMO_SLOTS - 1)).view(np.int64)
         entries = self._entries[slots]
 
         missed = np.flatnonzero(self._hashes[slots] != hashes)
         _, first, copy_of = np.unique(hashes[missed], return_index=True, return_inverse=True)
         new = missed[first]
-        entries[missed] = self._learn(data, starts[new], lengths[new], opens_word[new])[copy_of]
+        entries[missed] = self._remember(*tokenize(new))[copy_of]
         self._hashes[slots[new]], self._entries[slots[new]] = hashes[new], entries[new]
 
         places = self._bounds[entries]
         counts = self._bounds[entries + 1] - places
-        per_text = row_sums(counts, np.searchsorted(starts, bounds))
+        per_text = row_sums(counts, np.searchsorted(cuts[:-1], bounds))
         return self._ids[ranges(places, counts)], bounds_of(per_text)
 
-    def _learn(
-        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opens_word: np.ndarray
-    ) -> np.ndarray:
-        """Tokenize and remember chunks; return their entries.
-
-        A chunk that opens a word is split from whatever precedes it, so many share one call.
-        """
-        bounds = bounds_of(lengths)
-        opens_call = ~opens_word | (np.arange(len(starts)) % _CHUNKS_PER_CALL == 0)
-        ids, _ = super()._encode(data[ranges(starts, lengths)], bounds[np.append(opens_call, True)])
-        entries = self._n_entries + np.arange(len(starts))
+    def _remember(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        entries = self._n_entries + np.arange(len(bounds) - 1)
         used = self._bounds[self._n_entries]
         self._ids[used : used + len(ids)] = ids
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
-        self._bounds[entries + 1] = used + ends
-        self._n_entries += len(starts)
+        self._bounds[entries + 1] = used + bounds[1:]
+        self._n_entries += len(entries)
         return entries
 
 
+class MemoEncoder(Encoder):
+    """Gives the same ids for byte-level BPE, but tokenizes a word only the first time it occurs.
+
+    Such a tokenizer splits text by a pattern and never merges across the splits, so texts are cut
+    into chunks where that pattern is sure to split.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self._token_sizes = np.array(list(map(len, self.token_bytes())))
+        self._memo = ChunkMemo(self.id_type)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        entries = (self._tokenizer.id_to_token(number) or "" for number in range(self.n_ids))
+        return [entry.translate(_STAND_INS).encode("latin-1", "replace") for entry in entries]
+
+    def encode_bytes(self, data: np.ndarray, bounds: np.ndarray) -> Ids:
+        raw = data.tobytes()
+        cuts, opens_word = _chunks(raw, bounds)
+
+        def tokenize(chunks: np.ndarray) -> Ids:
+            # A chunk that opens a word is split from whatever precedes it, so many share one call.
+            lengths = cuts[chunks + 1] - cuts[chunks]
+            joined, edges = data[ranges(cuts[chunks], lengths)], bounds_of(lengths)
+            opens_call = ~opens_word[chunks] | (np.arange(len(chunks)) % _CHUNKS_PER_CALL == 0)
+            ids, _ = Encoder.encode_bytes(self, joined, edges[np.append(opens_call, True)])
+            return ids, np.searchsorted(bounds_of(self._token_sizes[ids]), edges)
+
+        return self._memo.encode(raw, bounds, cuts, tokenize)
+
+
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
     """The encoder of a vocabulary file, kept for the later tasks of the same worker."""

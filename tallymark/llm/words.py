@@ -3,13 +3,16 @@
 Operators tell words and word n-grams apart by 64-bit hashes.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tallymark.llm.arrays import bounds_of, flat_bytes, mix, ranges
+from tallymark.llm.arrays import binary_rows, bounds_of, flat_bytes, mix, ranges
 
 WHITESPACE = b" \t\n\v\f\r"
 PUNCTUATION = rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
@@ -17,6 +20,9 @@ PUNCTUATION = rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 # The kind of each byte value. A word is a run of bytes of one kind other than 0.
 BY_WHITESPACE = bytes(byte not in WHITESPACE for byte in range(256))
 BY_PUNCTUATION = bytes(2 if byte in PUNCTUATION else BY_WHITESPACE[byte] for byte in range(256))
+BY_ALPHANUMERICS = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
+# The pattern of the words that ``BY_ALPHANUMERICS`` yields.
+ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # Longer strings are rare and are hashed one at a time.
@@ -36,6 +42,17 @@ class Words:
         """The hash of each word."""
         return hash_strings(self.raw, self.starts, self.lengths)
 
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """The words with these numbers, as strings."""
+        lengths = self.lengths[numbers]
+        data = np.frombuffer(self.raw, np.uint8)[ranges(self.starts[numbers], lengths)]
+        return binary_rows(data, bounds_of(lengths)).view(pa.string())
+
+
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z lower-cased and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
 
 def split_words(texts: pa.Array, kinds: bytes = BY_WHITESPACE, *, lower: bool = True) -> Words:
     """The words of each text, with A to Z lower-cased unless told otherwise."""
