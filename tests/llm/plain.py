@@ -4,13 +4,15 @@ import math
 import re
 import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tallymark.llm.pieces import DEFAULT_MODEL
 from tallymark.llm.tokens import vocabulary_path
 
 
@@ -22,6 +24,10 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def alphanumeric_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+
+
 @cache
 def tokenizer(path=None):
     loaded = Tokenizer.from_file(vocabulary_path(path))
@@ -96,7 +102,7 @@ def quality_counts(text):
 
 def license_phrases(text):
     """``n_words, n_base, first_word, last_word, base_labels``."""
-    found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+    found = alphanumeric_words(text)
     phrases = {
         "apache-2": ["apache", "license", "version", "2"],
         "cc-by-nc": ["cc", "by", "nc"],
@@ -111,3 +117,86 @@ def license_phrases(text):
     starts = [at for _, at in places]
     labels = ",".join(label for label, _ in groupby(label for label, _ in places))
     return len(found), len(places), min(starts, default=None), max(starts, default=None), labels
+
+
+def spelling_groups(counts, dominance=10):
+    """``word, form, root, n, n_near, form_n``, by trying every edit of every word."""
+    letters, near = set("".join(counts)), defaultdict(set)
+    for word in counts:
+        for at in range(len(word)):
+            for letter in ["", *letters - {word[at]}]:
+                if (other := word[:at] + letter + word[at + 1 :]) in counts:
+                    near[word].add(other)
+                    near[other].add(word)
+    forms = {word: min(near[word], key=lambda other: (-counts[other], other)) for word in near}
+    forms = {word: form for word, form in forms.items() if counts[form] >= dominance * counts[word]}
+    for word in sorted(counts):
+        root, form = word, forms.get(word)
+        while root in forms:
+            root = forms[root]
+        yield word, form, root, counts[word], len(near[word]), counts.get(form)
+
+
+def contamination(text, items, width, containment=1, order=3):
+    """The number of words, the set of hit words and the item ids, by trying every place."""
+    found, hit, ids = alphanumeric_words(text), set(), set()
+    places = defaultdict(list)
+    for at, word in enumerate(found):
+        places[word].append(at)
+    for item_id, item in items:
+        wanted = alphanumeric_words(item)
+        for first in range(max(len(wanted) - width + 1, bool(wanted))):
+            window = wanted[first : first + width]
+            offsets = range(max(len(window) - order + 1, 1))
+            starts = {at - offset for offset in offsets for at in places[window[offset]]}
+            for start in starts:
+                stretch = found[start : start + len(window)]
+                held = sum(stretch[at : at + order] == window[at : at + order] for at in offsets)
+                if 0 <= start <= len(found) - len(window) and held >= containment * len(offsets):
+                    hit.update(range(start, start + len(window)))
+                    ids.add(item_id)
+    return len(found), hit, sorted(ids - {None})
+
+
+@cache
+def piece_model():
+    return SentencePieceProcessor(model_file=vocabulary_path(None, DEFAULT_MODEL))
+
+
+def token_groups(text):
+    """The groups of A and B ids, and every pair of ids whose bytes overlap."""
+    a_ids, b_ids = token_ids(f" {text}", 0)[:-1], piece_model().encode(text or "")
+    pieces = [
+        bytes.fromhex(piece[3:5])
+        if re.fullmatch("<0x..>", piece)
+        else piece.replace("\u2581", " ").encode()
+        for piece in map(piece_model().id_to_piece, b_ids)
+    ]
+    if not text or b"".join(pieces) != f" {text}".encode():
+        return [], []
+    sizes = [len(tokenizer().id_to_token(number)) for number in a_ids], list(map(len, pieces))
+    owners = [[at for at, size in enumerate(side) for _ in range(size)] for side in sizes]
+    links = [(a_ids[a], b_ids[b]) for a, b in set(zip(*owners, strict=True))]
+    a_ends, b_ends = ({end: n for n, end in enumerate(accumulate(s, initial=0))} for s in sizes)
+    cuts = sorted(a_ends.keys() & b_ends.keys())
+    groups = [
+        (a_ids[a_ends[start] : a_ends[end]], b_ids[b_ends[start] : b_ends[end]])
+        for start, end in zip(cuts, cuts[1:])
+    ]
+    return groups, links
+
+
+def written(groups):
+    return ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+
+
+def alignments(texts):
+    """``n_a, n_b, n_groups, n_links, n_best, count_sum, groups`` of each text."""
+    aligned = list(map(token_groups, texts))
+    counts, highest = Counter(link for _, links in aligned for link in set(links)), Counter()
+    for (a, _), count in counts.items():
+        highest[a] = max(highest[a], count)
+    for groups, links in aligned:
+        sizes = [sum(len(group[side]) for group in groups) for side in (0, 1)]
+        n_best = sum(counts[link] == highest[link[0]] for link in links)
+        yield *sizes, len(groups), len(links), n_best, sum(map(counts.get, links)), groups
