@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.llm.documents import read_documents, read_labels
+from tallymark.llm.alignment import align_documents
+from tallymark.llm.decontamination import find_contamination
+from tallymark.llm.documents import read_benchmark, read_documents, read_labels
 from tallymark.llm.importance import resample_documents
 from tallymark.llm.language_model import score_documents
 from tallymark.llm.license_templates import BASE_PHRASES
@@ -116,3 +118,27 @@ def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts linked by 85% of their four-word shingles."""
     components = near_duplicate_components(read_documents(spark, data_dir), 4, 0.85)
     return components.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each text lie in ten-word passages of the benchmark, and of which items."""
+    found = find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir), 10)
+    names = F.sort_array(F.col("items").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers link in each text, and a digest of their groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+
+    aligned = align_documents(read_documents(spark, data_dir), groups_as=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -5,10 +5,13 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallymark.llm import queries
+from tallymark.llm import queries, queries_sql
+from tests.comparison import assert_same_rows
 from tests.helpers import tuples
 from tests.llm import plain
 from tests.llm.test_packing import expected_pieces
@@ -86,3 +89,20 @@ def test_license_findings(spark, small_dir, texts):
 def test_duplicate_components(spark, small_dir, texts):
     expected = list(plain.components(list(texts.items()), 4, 0.85))
     assert tuples(queries.duplicate_components(spark, small_dir)) == expected
+
+
+def test_benchmark_overlap(spark, small_dir):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{small_dir}/{name}.parquet'")
+        expected = pa.table(connection.sql(queries_sql.BENCHMARK_OVERLAP))
+    assert_same_rows(queries.benchmark_overlap(spark, small_dir).toArrow(), expected)
+    assert set(expected["contaminated"].to_pylist()) == {False, True}
+
+
+def test_tokenizer_alignment(spark, small_dir, texts):
+    expected = []
+    for doc_id, (*counts, groups) in zip(texts, plain.alignments(texts.values())):
+        written = plain.written(groups)
+        expected.append((doc_id, *counts, written and hashlib.sha256(written.encode()).hexdigest()))
+    assert tuples(queries.tokenizer_alignment(spark, small_dir)) == expected
