@@ -1,8 +1,10 @@
 """Queries over the ``checkins`` table."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.analyses import feed, moves, visits
+from tallymark.analyses import encounters, feed, moves, visits
 from tallymark.operators import grouped
 from tallymark.sources.tables import read_table
 
@@ -38,6 +40,12 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.similar_users(checkins, threshold=0.6, min_locations=5)
 
 
+def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who may go out together: at most an hour apart, at two or more locations."""
+    checkins = read_table(spark, data_dir, "checkins")
+    return encounters.user_encounters(checkins, within=timedelta(minutes=60), min_locations=2)
+
+
 def checkin_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense core of the visits, with five locations per user and five users per location."""
     return visits.checkin_core(read_table(spark, data_dir, "checkins"), min_degree=5)

@@ -46,6 +46,15 @@ WITH places AS (
 SELECT rid1 AS user1, rid2 AS user2, n_common::INT AS n_common, sim
 FROM {all_overlaps("places", "a.rid < b.rid")} WHERE sim >= 0.6"""
 
+USER_ENCOUNTERS = f"""
+WITH once AS (SELECT DISTINCT user_id, loc_id, check_in_time AS time FROM {TIMED_CHECKINS})
+SELECT a.user_id AS user1, b.user_id AS user2, count(*) AS n_encounters,
+       count(DISTINCT a.loc_id) AS n_locations,
+       min(least(a.time, b.time)) AS first_time, max(least(a.time, b.time)) AS last_time
+FROM once a JOIN once b ON a.loc_id = b.loc_id AND a.user_id < b.user_id
+WHERE b.time BETWEEN a.time - INTERVAL 60 MINUTE AND a.time + INTERVAL 60 MINUTE
+GROUP BY a.user_id, b.user_id HAVING n_locations >= 2"""
+
 CHECKIN_CORE = f"""
 WITH RECURSIVE peeled AS (
     SELECT *, false AS settled FROM {VISITS}

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymark.operators.joins import tiled_join
+
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
@@ -45,6 +47,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_join_rows(monkeypatch, *modules) -> list[int]:
+    """A list that gains the number of rows of every tiled join that the modules make."""
+    sizes = []
+
+    def counting_join(*arguments):
+        joined = tiled_join(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    for module in modules:
+        monkeypatch.setattr(module, "tiled_join", counting_join)
+    return sizes
+
+
 def text_file(path: Path, text: str) -> str:
     """Write exactly these characters and return the path."""
     path.parent.mkdir(parents=True, exist_ok=True)
