@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators import prefixes, similarity
-from tallymark.operators.graphs import connected_components
 from tallymark.operators.itemsets import frequent_combinations
 from tallymark.operators.joins import attach
 from tallymark.operators.ranking import position_in_group
@@ -87,15 +86,14 @@ def threshold_profile(records: DataFrame, percentages: Sequence[int]) -> DataFra
 def record_groups(records: DataFrame, threshold: float) -> DataFrame:
     """Each record's group under chains of cross-side matches, named after its least record."""
     sets = similarity.distinct_sets(records, drop_repeats=True)
-    ends = [F.struct(F.lit(end).alias("side"), F.col(f"rid{end}").alias("rid")) for end in (1, 2)]
-    links = similarity.similar_sets_across(sets, threshold).select(*ends).toDF("src", "dst")
-
-    node = F.struct("side", "rid").alias("node")
-    linked = materialize(connected_components(links).join(sets.select(node, "copies"), "node"))
+    linked = similarity.linked_sets_across(sets, threshold)
+    linked = materialize(linked.join(sets.drop("tokens"), ["side", "rid"]))
     groups = linked.groupBy("component").agg(
-        F.min("node").alias("least"), F.sum("copies").alias("size")
+        F.min(F.struct("side", "rid")).alias("least"),
+        F.sum("copies").alias("size"),
+        F.count("*").alias("n_sets"),
     )
-    grouped = attach(linked, groups, ["component"]).select("node.*", "least", "size")
+    grouped = attach(linked, groups.where(F.col("n_sets") > 1), ["component"], "inner")
     # Copies of a set without any match are not linked to each other: each stands alone.
     return attach(similarity.set_members(records, sets), grouped, ["side", "rid"]).select(
         "side",

@@ -85,17 +85,23 @@ def promising_pairs(
     smaller set can match through it. Two late postings are kept apart by the join key. Otherwise
     records made from one template, which differ just too much, would all meet only to be dropped.
     """
-
-    def remaining(end: int | str) -> Column:
-        return F.col(f"n{end}") - F.col(f"pos{end}") + 1
-
-    late = ~could_match(F.col("n"), F.col("n"), remaining(""), threshold)
+    late = is_late(threshold)
     meets = F.when(late, F.lit([False])).otherwise(F.lit([False, True]))
     left = left.withColumn("left_late", late)
     right = right.withColumn("left_late", F.explode(meets))
     pairs = candidate_pairs(left, right, threshold, [*within, "left_late"]).drop("left_late")
-    most_shared = F.least(remaining(1), remaining(2))
-    return pairs.where(could_match(F.col("n1"), F.col("n2"), most_shared, threshold))
+    return prune_by_position(pairs, threshold)
+
+
+def is_late(threshold: float) -> Column:
+    """Whether a posting leaves too few tokens to match a set of its own size."""
+    return ~could_match(F.col("n"), F.col("n"), F.col("n") - F.col("pos") + 1, threshold)
+
+
+def prune_by_position(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Drop candidates that cannot match if the token they met on is the first that they share."""
+    most_shared = F.least(*[F.col(f"n{end}") - F.col(f"pos{end}") + 1 for end in (1, 2)])
+    return candidates.where(could_match(F.col("n1"), F.col("n2"), most_shared, threshold))
 
 
 def prune_by_bitmap(candidates: DataFrame, threshold: float) -> DataFrame:

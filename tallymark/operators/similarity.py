@@ -7,10 +7,11 @@
 3. The remaining pairs fetch their tokens and are scored exactly.
 4. The matches are unfolded to all copies.
 
-Callers that only count or link matches stop after step 3.
+Callers that only count matches stop after step 3.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallymark.functions.numbers import ceil_div, floor_div, rounded_ratio
 from tallymark.functions.sets import as_set, set_digest
 from tallymark.operators import prefixes
 from tallymark.operators.joins import TILE_ROWS, spread_by, suffixed
+from tallymark.operators.linkage import join_components
 from tallymark.runtime.scratch import materialize
 from tallymark.validation import require_threshold
 
@@ -146,6 +148,31 @@ def similar_sets_within(sets: DataFrame, threshold: float) -> DataFrame:
     return verify(candidates.where(F.col("rid1") < F.col("rid2")), sets, sets, threshold, ["side"])
 
 
+def linked_sets_across(sets: DataFrame, threshold: float) -> DataFrame:
+    """``side, rid, component``: the sets that chains of :func:`similar_sets_across` connect.
+
+    Only as many matches are sought as it takes to connect them. A set without a match is either
+    missing or alone in its component.
+    """
+    kind = 2 * (F.col("side") - 1) + prefixes.is_late(threshold).cast("int")
+    # The kinds are early and late on side 1, then on side 2. Two late postings never meet.
+    meets = [[2, 3], [2], [0, 1], [0]]
+    postings = set_prefixes(sets, threshold).withColumn("kind", kind)
+    postings = postings.withColumnRenamed("token", "key")
+
+    def links_among(pairs: DataFrame, _: DataFrame) -> DataFrame:
+        likely = prefixes.prune_by_bitmap(prefixes.prune_by_position(pairs, threshold), threshold)
+        as_given, swapped = F.array("rid1", "rid2"), F.array("rid2", "rid1")
+        ids = F.when(F.col("side1") == 1, as_given).otherwise(swapped)
+        ends = F.least("component1", "component2"), F.greatest("component1", "component2")
+        once = likely.select(ids[0], ids[1], *ends).toDF("rid1", "rid2", "src", "dst").distinct()
+        return filter_similar(jaccard_scores(set_overlap(once, *split_sides(sets))), threshold)
+
+    nodes = postings.select("side", "rid").distinct()
+    alone = materialize(nodes.withColumn("component", F.monotonically_increasing_id()))
+    return join_components(alone, partial(postings.join, on=["side", "rid"]), meets, links_among)
+
+
 def verify(
     candidates: DataFrame,
     left: DataFrame,
