@@ -14,7 +14,8 @@ from tallymark.jobs import exports, loads, merges, reports
 from tallymark.jobs.all_reports import ReportInputs, run_all_reports
 from tallymark.plans.catalog import standard_queries
 from tallymark.runtime.files import require_absent
-from tallymark.streaming import streams
+from tallymark.sources.store import Store
+from tallymark.streaming import counts, streams
 from tallymark.validation import require_count, require_threshold
 
 
@@ -46,6 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
             _add_job(commands, name, job)
     _add_job(groups, "query", standard_query)
     _add_job(groups, "export", exports.export_table)
+    _add_job(groups, "probabilities", export_probabilities)
+    _add_job(groups, "compact", counts.compact_totals)
     return parser
 
 
@@ -70,6 +73,14 @@ def standard_query(spark: SparkSession, query: str, data_dir: str, output_path:
     exports.write_parquet(standard_queries()[query](spark, data_dir), output_path)
 
 
+def export_probabilities(spark: SparkSession, store_path: str, output_path: str) -> None:
+    """Write the current result of the check-in probability stream as Parquet."""
+    store = Store(spark, store_path)
+    if counts.VISITS.name not in store.tables():
+        raise ValueError(f"{store_path} is not a store of the check-in probability stream")
+    exports.write_parquet(counts.visit_probabilities(store), output_path)
+
+
 def _add_job(commands: argparse.Action, name: str, job: Callable) -> None:
     summary = inspect.getdoc(job).splitlines()[0]
     parser = commands.add_parser(name, help=summary, description=summary)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.analyses.headlines import dated_corpus
 from tallymark.operators.grouped import sum_by_key
-from tallymark.operators.terms import heaviest_terms, term_counts, tfidf_weights
+from tallymark.operators.terms import term_counts, tfidf_weights
 from tallymark.sources.store import Commit, Table
 
 TERM_COUNTS = Table(
@@ -16,7 +16,6 @@ TERM_COUNTS = Table(
 )
 # Kept apart from the counts, because a year without any term still counts as a year.
 PERIODS = Table("periods", "period string")
-TOP_TERMS = Table("top_terms", "period string, term string, weight double, rank int")
 
 
 def stopword_digest(stopwords: DataFrame) -> int:
@@ -26,8 +25,8 @@ def stopword_digest(stopwords: DataFrame) -> int:
 
 def add_headlines(
     commit: Commit, headlines: DataFrame, stopwords: DataFrame, *, history: bool = False
-) -> DataFrame:
-    """Add headlines to the counts, and refresh and return the weights that this changes.
+) -> None:
+    """Add headlines to the counts, and refresh the weights that this changes.
 
     Those are the weights of the batch's terms in all years or, if it brings a new year, every
     weight. ``old_tf`` is the part of a count that came from the ``history`` the table was started
@@ -41,22 +40,4 @@ def add_headlines(
     stored = commit.read(TERM_COUNTS, among=None if new_year else added.select("term"))
     counts = sum_by_key([stored.drop("weight"), added], TERM_COUNTS.key)
     save = commit.replace if new_year else commit.write
-    return save(TERM_COUNTS, tfidf_weights(counts, commit.read(PERIODS)))
-
-
-def refresh_top_terms(commit: Commit, changed: DataFrame, k: int) -> None:
-    """Choose each year's ``k`` heaviest terms among its leaders and the ``changed`` weights.
-
-    Only if a leader's weight falls can an unchanged term move up, and only then is the year reread.
-    """
-    key = list(TERM_COUNTS.key)
-    changed, leaders = changed.select(*key, "weight"), commit.read(TOP_TERMS).drop("rank")
-    contenders = leaders.join(changed, key, "left_anti").union(changed)
-    compared = leaders.withColumnRenamed("weight", "old_weight").join(changed, key)
-    fallen = compared.where(F.col("weight") < F.col("old_weight"))
-    # There are no more periods than years of four digits.
-    if shaken := fallen.agg(F.collect_set("period")).first()[0]:
-        reread = commit.read(TERM_COUNTS, where=F.col("period").isin(shaken))
-        calm = contenders.where(~F.col("period").isin(shaken))
-        contenders = calm.union(reread.select(changed.columns))
-    commit.replace(TOP_TERMS, heaviest_terms(contenders, k))
+    save(TERM_COUNTS, tfidf_weights(counts, commit.read(PERIODS)))

@@ -18,6 +18,11 @@ def tokenize_by_period(df: DataFrame, period: Column, text: str) -> DataFrame:
     return df.withColumns({"period": period, "tokens": words(F.col(text))})
 
 
+def with_null_term(corpus: DataFrame) -> DataFrame:
+    """Give every text the null term as well, under which the texts themselves are counted."""
+    return corpus.withColumn("tokens", F.array_append(or_empty("tokens"), None))
+
+
 def distinct_terms(corpus: DataFrame) -> DataFrame:
     """One row per text and distinct ``term`` of it."""
     return corpus.withColumn("term", F.explode(F.array_distinct("tokens"))).drop("tokens")
@@ -39,8 +44,7 @@ def term_counts(corpus: DataFrame, stopwords: DataFrame | None) -> tuple[DataFra
     Both come from one pass over the corpus, in which every text also counts under the null term.
     A period whose texts have no terms is in the second table only.
     """
-    marked = corpus.withColumn("tokens", F.array_append(or_empty("tokens"), None))
-    counts = term_frequency(distinct_terms(marked))
+    counts = term_frequency(distinct_terms(with_null_term(corpus)))
     counts = materialize(counts if stopwords is None else remove_stopwords(counts, stopwords))
     periods = counts.where(F.col("term").isNull()).select("period", F.col("tf").alias("n_texts"))
     return counts.where(F.col("term").isNotNull()), periods
@@ -74,8 +78,12 @@ def attach_period_count(counts: DataFrame, periods: DataFrame) -> DataFrame:
 def tfidf_weights(counts: DataFrame, periods: DataFrame) -> DataFrame:
     """Add ``weight = tf * log10(n_periods / term_periods)``, to six decimals, and its inputs."""
     spread = attach_period_count(attach_period_frequency(counts), periods)
-    rarity = F.log10(F.col("n_periods") / F.col("term_periods"))
-    return spread.withColumn("weight", F.round(F.col("tf") * rarity, 6))
+    return spread.withColumn("weight", tfidf(F.col("n_periods")))
+
+
+def tfidf(n_periods: Column) -> Column:
+    """The weight of a row with ``tf`` and ``term_periods``."""
+    return F.round(F.col("tf") * F.log10(n_periods / F.col("term_periods")), 6)
 
 
 def heaviest_terms(weights: DataFrame, k: int) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymark.incremental import grades, pairs, terms, visits
+from tallymark.incremental import grades, pairs, visits
 from tallymark.plans.token_sets import THRESHOLD
 from tallymark.runtime.scratch import scratch_path
 from tallymark.sources.store import Store
 from tallymark.sources.tables import read_table, table_path
-from tallymark.streaming import streams
+from tallymark.streaming import counts, streams
 from tallymark.streaming.backfill import backfill
 
 INSTALMENTS = 3
@@ -31,7 +31,7 @@ _ARRIVAL = {
 def stream_checkin_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's location probabilities, kept current while check-in lines arrive."""
     store = _backfilled(spark, data_dir, "checkin_lines", streams.checkin_probability)
-    return store.read(visits.VISIT_COUNTS).drop("old_n")
+    return counts.visit_probabilities(store)
 
 
 def stream_checkin_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_user_outings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's 20 characteristic terms, kept current while headlines arrive."""
     job = partial(streams.top_terms, stopword_path=table_path(data_dir, "stopword_lines"), k=20)
-    return _backfilled(spark, data_dir, "headlines", job).read(terms.TOP_TERMS)
+    return _backfilled(spark, data_dir, "headlines", job).read(counts.TOP_TERMS)
 
 
 def stream_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,12 @@ class Store:
         self._log: list[dict] = []
         self._applied: dict[str, int] = {}
 
+    @classmethod
+    def as_built(cls, spark: SparkSession, path: str) -> "Store":
+        """An existing store under the settings of its own commits."""
+        first = json.loads(files.read_note(spark, f"{path.rstrip('/')}/_log/1/commit.json"))
+        return cls(spark, path, **first["settings"])
+
     def read(
         self,
         table: Table,

@@ -3,13 +3,32 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tallymark.runtime.scratch import materialize, scratch_scope
 from tallymark.sources.store import Commit, Store
 from tallymark.sources.tables import SCHEMAS
 
 # A long backlog is worked off in batches of about this size.
 _LARGEST_BATCH_BYTES = 256 * 2**30
+# State on disk, of which a batch uploads only its changes, unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+Update = Callable[[Commit, DataFrame], object]
+
+
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, which stays as it is, and defaults for state."""
+    session = spark.newSession()
+    for key, value in (_STATE_SETTINGS | spark.conf.getAll).items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    return session
 
 
 def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
@@ -23,10 +42,7 @@ def arriving_rows(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def keep_current(
-    source: DataFrame,
-    store: Store,
-    update: Callable[[Commit, DataFrame], object],
-    every: str | None,
+    source: DataFrame, store: Store, update: Update, every: str | None
 ) -> StreamingQuery:
     """Start a query that commits ``update`` once for each batch of ``source``.
 
@@ -38,9 +54,29 @@ def keep_current(
     def apply(batch: DataFrame, batch_id: int) -> None:
         store.apply_once({f"batch {batch_id}": 0}, lambda commit, _: update(commit, batch))
 
+    return _start(source.writeStream.foreachBatch(apply), store, every)
+
+
+def keep_totals_current(
+    totals: DataFrame, store: Store, update: Update, every: str | None
+) -> StreamingQuery:
+    """:func:`keep_current` for a streaming aggregation; ``update`` gets the rows that changed.
+
+    Computing a batch is what advances the state. That is done exactly once per offer, before the
+    store is asked, so that a batch which the store skips still reaches the state.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            changed = materialize(batch)
+            store.apply_once({f"batch {batch_id}": 0}, lambda commit, _: update(commit, changed))
+
+    return _start(totals.writeStream.outputMode("update").foreachBatch(apply), store, every)
+
+
+def _start(writer: DataStreamWriter, store: Store, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = source.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.path}/_stream").start()
+    return writer.trigger(**trigger).option("checkpointLocation", f"{store.path}/_stream").start()
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:

@@ -1,9 +1,9 @@
 """The streaming jobs.
 
-Each watches the folder ``inbox`` and keeps tables of :mod:`tallymark.incremental` current in the
-store at ``store_path``. It polls at the interval ``every`` or, without one, stops when it has
-caught up. Started again, it resumes where it stopped. Results depend neither on how the input is
-cut into batches nor on how late a row is.
+Each watches the folder ``inbox`` and keeps tables current in the store at ``store_path``. It polls
+at the interval ``every`` or, without one, stops when it has caught up. Started again, it resumes
+where it stopped. Results depend neither on how the input is cut into batches nor on how late a row
+is.
 """
 
 from functools import partial
@@ -17,19 +17,27 @@ from tallymark.runtime.scratch import materialize
 from tallymark.sources import layouts
 from tallymark.sources.readers import read_stopwords
 from tallymark.sources.store import Commit, Store
-from tallymark.streaming.runner import arriving_lines, arriving_rows, keep_current
+from tallymark.streaming import counts
+from tallymark.streaming.runner import (
+    arriving_lines,
+    arriving_rows,
+    keep_current,
+    keep_totals_current,
+    session_for_state,
+)
 from tallymark.validation import require_count, require_threshold
 
 
 def checkin_probability(
     spark: SparkSession, inbox: str, store_path: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every user's location probabilities current while check-in text files arrive."""
+    """Keep every user's location probabilities current while check-in text files arrive.
 
-    def update(commit: Commit, lines: DataFrame) -> None:
-        visits.add_visits(commit, parse_or_quarantine(commit, lines, layouts.CHECKIN))
-
-    return keep_current(arriving_lines(spark, inbox), Store(spark, store_path), update, every)
+    :func:`tallymark.streaming.counts.visit_probabilities` reads them.
+    """
+    totals = counts.visit_totals(arriving_lines(session_for_state(spark), inbox))
+    store = Store(spark, store_path, keyed_state=True)
+    return keep_totals_current(totals, store, counts.save_visit_totals, every)
 
 
 def checkin_dedup(
@@ -69,12 +77,11 @@ def top_terms(
     require_count("k", k)
     # A copy, so that editing the list cannot affect a stream that is running.
     stopwords = materialize(read_stopwords(spark, stopword_path))
-
-    def update(commit: Commit, headlines: DataFrame) -> None:
-        terms.refresh_top_terms(commit, terms.add_headlines(commit, headlines, stopwords), k)
-
-    store = Store(spark, store_path, k=k, stopwords=terms.stopword_digest(stopwords))
-    return keep_current(arriving_rows(spark, inbox, "headlines"), store, update, every)
+    headlines = arriving_rows(session_for_state(spark), inbox, "headlines")
+    digest = terms.stopword_digest(stopwords)
+    store = Store(spark, store_path, k=k, stopwords=digest, keyed_state=True)
+    update = partial(counts.save_top_terms, k=k)
+    return keep_totals_current(counts.term_totals(headlines, stopwords), store, update, every)
 
 
 def jaccard_join(

@@ -3,6 +3,7 @@
 All input lines are made up for the tests, and the malformed ones are so on purpose.
 """
 
+import random
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -12,11 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymark.incremental import grades, pairs, terms, visits
+from tallymark import cli
+from tallymark.analyses.headlines import top_terms
+from tallymark.incremental import grades, pairs, visits
 from tallymark.incremental.quarantine import QUARANTINE
+from tallymark.operators import shortlists
+from tallymark.sources.readers import read_stopwords
 from tallymark.sources.store import Store
 from tallymark.sources.tables import SCHEMAS
-from tallymark.streaming import streams
+from tallymark.streaming import counts, streams
 from tallymark.streaming.backfill import backfill
 from tests.helpers import arrow_table, frame, text_file, tuples
 
@@ -110,26 +115,85 @@ def test_new_results_and_a_raised_leader_read_no_earlier_results(deliver):
     assert tuples(leaders.select("rank", "student")) == [(1, "new"), (2, "s120")]
 
 
-def test_one_users_checkin_reads_one_bucket(spark, tmp_path):
+def test_a_batch_of_a_thousand_users_reads_no_counts_and_writes_only_its_own(spark, tmp_path):
     paths = str(tmp_path / "inbox"), str(tmp_path / "store")
-    text_file(tmp_path / "inbox" / "1.txt", "".join(f"u{n},a,t\n" for n in range(99)))
+    history = [f"u{n},a,t" for n in range(10_000)] + [f"bot,l{n},t" for n in range(4999)]
+    text_file(tmp_path / "inbox" / "1.txt", "\n".join(history))
     streams.checkin_probability(spark, *paths).awaitTermination()
-    text_file(tmp_path / "inbox" / "2.txt", "u7,b,t")
+    batch = [f"u{n},b,t" for n in range(999)] + ["bot,l0,t", "cut,short", "cut,short"]
+    text_file(tmp_path / "inbox" / "2.txt", "\n".join(batch))
+
     store = Store(spark, paths[1])
-    with unreadable(store, visits.VISIT_COUNTS, "user_id = 'u7'"):
+    with unreadable(store, counts.VISITS), unreadable(store, counts.USER_TOTALS):
+        query = streams.checkin_probability(spark, *paths)
+        query.awaitTermination()
+
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (2000, 25_999)
+    assert spark.read.parquet(f"{store.path}/visits/commit=2").count() == 1000
+    assert tuples(store.read(QUARANTINE).select("raw_line")) == [("cut,short",)] * 2
+    shares = counts.visit_probabilities(store).where("user_id = 'u7' OR loc_id IN ('l0', 'l1')")
+    assert tuples(shares) == [
+        ("bot", "l0", 2, 0.0004),
+        ("bot", "l1", 1, 0.0002),
+        ("u7", "a", 1, 0.5),
+        ("u7", "b", 1, 0.5),
+    ]
+
+
+@pytest.mark.parametrize("store_commits", [False, True])
+def test_state_and_store_agree_after_a_stop_between_them(
+    spark, tmp_path, monkeypatch, store_commits
+):
+    paths, apply_once = (str(tmp_path / "inbox"), str(tmp_path / "store")), Store.apply_once
+
+    def cut_off(*arguments):
+        if store_commits:
+            apply_once(*arguments)
+        raise OSError("cut off")
+
+    text_file(tmp_path / "inbox" / "1.txt", "u,a,t\nu,a,t\n,,")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
+        patch.setattr(Store, "apply_once", cut_off)
         streams.checkin_probability(spark, *paths).awaitTermination()
-    changed = store.read(visits.VISIT_COUNTS).where("prob < 1").select("user_id", "loc_id", "prob")
-    assert tuples(changed) == [("u7", "a", 0.5), ("u7", "b", 0.5)]
+    text_file(tmp_path / "inbox" / "2.txt", "u,a,t\nu,b,t")
+    streams.checkin_probability(spark, *paths).awaitTermination()
+
+    cli.main(["compact", paths[1]])
+    cli.main(["probabilities", paths[1], str(tmp_path / "out")])
+    assert Store(spark, paths[1]).read(counts.VISITS).count() == 3
+    exported = spark.read.parquet(str(tmp_path / "out"))
+    assert tuples(exported) == [("", "", 1, 1.0), ("u", "a", 3, 0.75), ("u", "b", 1, 0.25)]
 
 
-def test_a_rising_term_reads_one_bucket(deliver, tmp_path):
+def test_a_thousand_terms_a_falling_leader_and_a_new_year_read_no_counts(deliver, tmp_path):
     arguments = text_file(tmp_path / "stop.txt", "the"), 1
-    history = [(n, f"200{n % 2}", f"w{n}") for n in range(10, 99)]
+    history = [(n, f"200{n % 4}", f"w{n}") for n in range(1000, 9000)]
     store = deliver(streams.top_terms, "headlines", history, *arguments)
-    with unreadable(store, terms.TERM_COUNTS, "term = 'w50'"):
-        deliver(streams.top_terms, "headlines", [(99, "2000", "w50")], *arguments)
-    leaders = tuples(store.read(terms.TOP_TERMS))
-    assert leaders == [("2000", "w50", 0.60206, 1), ("2001", "w11", 0.30103, 1)]
+    batch = [(n, "2004", f"w{n}") for n in range(5000, 6000)] + [(1, "2001", "w1000 w8001")]
+    with unreadable(store, counts.YEARLY_COUNTS):
+        deliver(streams.top_terms, "headlines", batch, *arguments)
+    assert tuples(store.read(counts.TOP_TERMS).drop("rank")) == [
+        ("2000", "w1004", 0.69897),
+        ("2001", "w8001", 1.39794),
+        ("2002", "w1002", 0.69897),
+        ("2003", "w1003", 0.69897),
+        ("2004", "w5000", 0.39794),
+    ]
+    assert store.read(counts.SHORTLIST).count() < 300
+
+
+def test_a_shortlist_that_runs_dry_gives_the_leaders_of_the_batch_job(
+    spark, deliver, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(shortlists, "RESERVE", 0)
+    rng, so_far, stopwords = random.Random(0), [], text_file(tmp_path / "stop.txt", "the")
+    for years in (["2001"], ["undated"], ["2001", "2002"], ["2002", "0003"], ["0003", "2001"]):
+        texts = [f"the w{rng.randrange(12)} w{rng.randrange(60)}" for _ in range(25)]
+        rows = [(n, rng.choice(years), text) for n, text in enumerate(texts)]
+        store, so_far = deliver(streams.top_terms, "headlines", rows, stopwords, 3), so_far + rows
+        inputs = frame(spark, so_far, SCHEMAS["headlines"]), read_stopwords(spark, stopwords)
+        assert tuples(store.read(counts.TOP_TERMS)) == tuples(top_terms(*inputs, k=3))
 
 
 def test_a_spreading_term_and_a_new_year_revise_old_years(deliver, tmp_path):
@@ -138,7 +202,7 @@ def test_a_spreading_term_and_a_new_year_revise_old_years(deliver, tmp_path):
     def leaders_after(*headlines):
         rows = [(n, *headline) for n, headline in enumerate(headlines)]
         store = deliver(streams.top_terms, "headlines", rows, stopwords, 1)
-        return tuples(store.read(terms.TOP_TERMS).drop("rank"))
+        return tuples(store.read(counts.TOP_TERMS).drop("rank"))
 
     first = [*[("2001", "flood")] * 3, ("2001", "fire"), ("2002", "vote")]
     assert leaders_after(*first) == [("2001", "flood", 0.90309), ("2002", "vote", 0.30103)]
@@ -203,9 +267,9 @@ def test_a_polling_stream_is_current_after_each_file(spark, tmp_path):
     def shares_after(name, text):
         text_file(tmp_path / name, text)
         (tmp_path / name).rename(inbox / name)
-        while not store.commits_of(visits.VISIT_COUNTS)[int(name) - 1 :]:
+        while not store.commits_of(counts.VISITS)[int(name) - 1 :]:
             query.processAllAvailable()
-        return tuples(store.read(visits.VISIT_COUNTS).select("loc_id", "prob"))
+        return tuples(counts.visit_probabilities(store).select("loc_id", "prob"))
 
     try:
         assert shares_after("1", "u,a,t\nnonsense\n") == [("a", 1.0)]
