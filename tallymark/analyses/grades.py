@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import finite
 from tallymark.functions.sets import or_empty
+from tallymark.operators.correlation import pairwise_correlations
 from tallymark.operators.effects import additive_effects
 from tallymark.operators.grouped import group_average, latest_per_key
 from tallymark.operators.joins import attach
@@ -119,6 +120,18 @@ def adjusted_course_averages(grades: DataFrame, iterations: int) -> DataFrame:
     return plain.join(levels.withColumnRenamed("effect", "adjusted_avg"), "course")
 
 
+def course_correlations(grades: DataFrame, min_students: int) -> DataFrame:
+    """Every two courses with ``min_students`` in common, compared by those students' grades.
+
+    Returns ``course1, course2, n, avg_grade1, avg_grade2, correlation``, the lesser name first.
+    Pearson's correlation has six decimals, and is null if either course graded them all alike.
+    """
+    results = current_grades(grades).select("course", "student", "grade")
+    pairs = pairwise_correlations(materialize(results.toDF("id", "member", "value")), min_students)
+    rounded = pairs.withColumn("correlation", F.round("correlation", 6))
+    return rounded.toDF("course1", "course2", "n", "avg_grade1", "avg_grade2", "correlation")
+
+
 def course_regrades(grades: DataFrame) -> DataFrame:
     """Per course: how many students' grades ended above or below their first, and by how much."""
     named = usable_grades(grades).where(F.col("student").isNotNull())

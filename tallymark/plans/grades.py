@@ -37,3 +37,8 @@ def reconcile_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_regrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, which way and how far each course's grades were changed after the first entry."""
     return grades.course_regrades(read_table(spark, data_dir, "grades"))
+
+
+def course_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which courses reward the same abilities, among those with ten students in common."""
+    return grades.course_correlations(read_table(spark, data_dir, "grades"), min_students=10)

@@ -54,3 +54,11 @@ FROM (
     SELECT course, last(grade ORDER BY seq) - first(grade ORDER BY seq) AS change
     FROM {USABLE_GRADES} WHERE student IS NOT NULL GROUP BY student, course)
 GROUP BY course"""
+
+COURSE_CORRELATIONS = f"""
+SELECT a.course AS course1, b.course AS course2, count(*) AS n,
+       avg(a.grade) AS avg_grade1, avg(b.grade) AS avg_grade2,
+       CASE WHEN min(a.grade) < max(a.grade) AND min(b.grade) < max(b.grade)
+            THEN round(corr(a.grade, b.grade), 6) END AS correlation
+FROM {CURRENT_GRADES} a JOIN {CURRENT_GRADES} b ON a.student = b.student AND a.course < b.course
+GROUP BY a.course, b.course HAVING n >= 10"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.analyses import headlines, trends
+from tallymark.analyses import headlines, trends, vocabulary
 from tallymark.functions.dates import month_period
 from tallymark.sources.readers import read_stopwords
 from tallymark.sources.tables import read_table, table_path
@@ -69,3 +69,9 @@ def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stopword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stop words are used, and which unlisted words are in every year and 1% of headlines."""
     return headlines.stopword_audit(*headlines_and_stopwords(spark, data_dir), one_in=100)
+
+
+def term_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each term's standard spelling, one edit away and ten times as common, and its new count."""
+    inputs = headlines_and_stopwords(spark, data_dir)
+    return vocabulary.term_spelling_variants(*inputs, min_length=5, dominance=10)

@@ -117,3 +117,25 @@ UNION ALL
 SELECT term, 'candidate', n FROM counts
 WHERE term NOT IN {STOPWORDS} AND n_years = {_N_PERIODS}
     AND n * 100 >= (SELECT count(*) FROM {DATED_HEADLINES})"""
+
+TERM_SPELLING_VARIANTS = f"""
+WITH held AS {terms_of("headlines")},
+counts AS (SELECT term, count(*) AS n FROM held GROUP BY term),
+cut AS (
+    SELECT term, place, left(term, place - 1) || substr(term, place + 1) AS rest
+    FROM (SELECT term, unnest(generate_series(1, length(term))) AS place FROM counts)),
+near AS (
+    SELECT a.term, b.term AS other FROM cut a JOIN cut b USING (place, rest)
+    UNION SELECT term, rest FROM cut
+    UNION SELECT rest, term FROM cut),
+chosen AS (
+    SELECT own.term, first(other ORDER BY theirs.n DESC, other) AS standard_term
+    FROM near JOIN counts own USING (term) JOIN counts theirs ON theirs.term = other
+    WHERE length(own.term) >= 5 AND theirs.n >= 10 * own.n GROUP BY own.term),
+mapped AS (
+    SELECT term, n, coalesce(standard_term, term) AS standard_term
+    FROM counts LEFT JOIN chosen USING (term)),
+merged AS (
+    SELECT standard_term, count(DISTINCT headline_id) AS merged_n
+    FROM held JOIN mapped USING (term) GROUP BY standard_term)
+SELECT term, n, standard_term, merged_n FROM mapped JOIN merged USING (standard_term)"""
