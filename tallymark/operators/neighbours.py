@@ -1,13 +1,13 @@
 """The nearest neighbours of every vector by cosine, to a stated recall.
 
-Vectors on the same sides of several random hyperplanes share a bucket, and close ones mostly do
-(Charikar, 2002). Every bucket is searched whole, a crowded one in tiles. How many such hash tables
-it takes is measured first, on a sample of vectors whose true neighbours are found by a full scan.
+The directions are divided into *cells* by k-means on a sample. Every vector is filed in its nearest
+cell and searches the few cells that are nearest to it (Jégou, Douze and Schmid, 2011). How many it
+takes is measured first, on a sample of vectors whose true neighbours are found by a full scan. A
+cell is searched whole, a crowded one in tiles.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div
-from tallymark.operators.joins import attach, spread_by
+from tallymark.operators.joins import spread_by
 from tallymark.operators.ranking import top_k_per_group
 from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.runtime.workers import share_package
@@ -25,14 +25,25 @@ from tallymark.validation import require_count
 # The recall is measured on this many vectors.
 PROBES = 500
 
+# A cell is fitted to at least this many vectors of the sample, which bounds the number of cells.
+_SAMPLE_ROWS_PER_CELL = 40
+_ITERATIONS = 8
+_ROWS_AT_ONCE = 1024
+
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.9, bucket_rows: int = 512
+    vectors: DataFrame,
+    k: int,
+    recall: float = 0.9,
+    *,
+    sample_rows: int = 200_000,
+    block_rows: int = 2048,
 ) -> DataFrame:
     """``id, neighbour, cosine, rank``: the ``k`` closest others found for each ``id, vector``.
 
     At least the share ``recall`` of all true neighbours is found, by a margin of three standard
-    errors of the sample. Buckets hold ``bucket_rows`` on average, which only affects the speed.
+    errors. The cells are fitted to at most ``sample_rows`` vectors, but all vectors are indexed. A
+    tile compares about ``block_rows`` with as many, which only affects the speed.
     """
     require_count("k", k)
     if not 0 < recall < 1:
@@ -40,20 +51,24 @@ def nearest_neighbours(
     share_package(vectors.sparkSession)
     compact = vectors.select("id", F.col("vector").cast("array<float>"))
     vectors, n_vectors = materialize_measured(compact, F.count("*"))
-    bits = max(math.ceil(math.log2(max(n_vectors, 1) / bucket_rows)), 0)
-    tables = _tables_needed(vectors, k, recall, bits)
+    if n_vectors < 2:
+        return vectors.sparkSession.createDataFrame([], f"{_pair_schema(vectors)}, rank int")
+
+    # The probes take no part in the fit, or they would suit the cells better than the others do.
+    sample = vectors.orderBy(F.xxhash64("id")).limit(PROBES + sample_rows).toArrow()
+    n_probes = min(PROBES, len(sample) // 2)
+    centres = _fit_cells(_units(sample["vector"][n_probes:]), n_vectors)
+    reach = _cells_needed(vectors, sample[:n_probes], centres, k, recall)
 
     def search_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
-        first, second = (tile.filter(pc.equal(tile[end], tile["block"])) for end in "ab")
-        sides = [(first, second)] if len(first) == len(tile) else [(first, second), (second, first)]
-        return pa.concat_tables(_closest(own, others, k).drop("vector") for own, others in sides)
+        seekers, filed = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"]))
+        return _closest(seekers, filed, k)[0]
 
-    tile = ["table", "bucket", "a", "b"]
-    tiles = spread_by(_tiles(vectors, bits, tables, 4 * bucket_rows), *tile).groupBy(*tile)
-    candidates = tiles.applyInArrow(search_tile, _pair_schema(vectors)).repartition("id")
-    once = candidates.groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"))
-    return top_k_per_group(once, ["id"], [F.desc("cosine"), "neighbour"], k)
+    tile = ["cell", "seeker_block", "filed_block"]
+    tiles = spread_by(_tiles(vectors, centres, reach, k, block_rows), *tile).groupBy(*tile)
+    candidates = tiles.applyInArrow(search_tile, _pair_schema(vectors))
+    return top_k_per_group(candidates, ["id"], [F.desc("cosine"), "neighbour"], k)
 
 
 def _pair_schema(vectors: DataFrame) -> str:
@@ -62,17 +77,40 @@ def _pair_schema(vectors: DataFrame) -> str:
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    points = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(float)
+    return _normalized(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(float))
+
+
+def _normalized(points: np.ndarray) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True).clip(min=1e-300)
 
 
-def _buckets(points: np.ndarray, table: int, bits: int) -> np.ndarray:
-    planes = np.random.default_rng(table).normal(size=(points.shape[1], bits))
-    return (points @ planes > 0) @ (1 << np.arange(bits))
+def _fit_cells(points: np.ndarray, n_vectors: int) -> np.ndarray:
+    """The centres of as many cells as balance the cost of choosing and of searching them."""
+    n_cells = min(2 * math.isqrt(n_vectors), len(points) // _SAMPLE_ROWS_PER_CELL)
+    centres = points[: max(n_cells, 1)]
+    for _ in range(_ITERATIONS):
+        homes = _nearest_cells(points, centres, 1).ravel()
+        sums = np.column_stack([np.bincount(homes, axis) for axis in points.T])
+        centres = _normalized(sums[np.unique(homes)])
+    return centres
+
+
+def _nearest_cells(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
+    """Each point's ``n`` nearest cells, the very nearest first."""
 
+    def nearest(part: np.ndarray) -> np.ndarray:
+        cosines = part @ centres.T
+        if n == 1:
+            return cosines.argmax(axis=1, keepdims=True)
+        cells = np.argpartition(-cosines, n - 1, axis=1)[:, :n]
+        return np.take_along_axis(cells, np.argsort(-np.take_along_axis(cosines, cells, 1)), 1)
 
-def _closest(own: pa.Table, others: pa.Table, k: int) -> pa.Table:
-    """For each of ``own``, the ``k`` closest of ``others`` but itself, with their vectors."""
+    parts = np.split(points, range(_ROWS_AT_ONCE, len(points), _ROWS_AT_ONCE))
+    return np.concatenate(list(map(nearest, parts)))
+
+
+def _closest(own: pa.Table, others: pa.Table, k: int) -> tuple[pa.Table, np.ndarray]:
+    """For each of ``own``, the ``k`` closest of ``others`` but itself, and their row numbers."""
     cosines = np.zeros((len(own), len(others)))
     if cosines.size:
         cosines = _units(own["vector"]) @ _units(others["vector"]).T
@@ -83,47 +121,56 @@ def _closest(own: pa.Table, others: pa.Table, k: int) -> pa.Table:
         "id": own["id"].take(rows),
         "neighbour": others["id"].take(columns),
         "cosine": cosines[rows, columns].round(6),
-        "vector": others["vector"].take(columns),
     }
-    return pa.table(pairs).filter(pc.not_equal(pairs["id"], pairs["neighbour"]))
+    distinct = pc.not_equal(pairs["id"], pairs["neighbour"])
+    return pa.table(pairs).filter(distinct), columns[distinct.to_numpy()]
 
 
-def _tables_needed(vectors: DataFrame, k: int, recall: float, bits: int) -> int:
-    """The fewest hash tables that bring enough of the probes and their true neighbours together."""
-    if not bits:
-        return 1
-    probes = vectors.orderBy(F.xxhash64("id")).limit(PROBES).toArrow()
+def _cells_needed(
+    vectors: DataFrame, probes: pa.Table, centres: np.ndarray, k: int, recall: float
+) -> int:
+    """The fewest cells in which the probes find enough of their true neighbours."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest(probes, pa.table(batch), k).to_batches()
+            pairs, rows = _closest(probes, pa.table(batch), k)
+            yield from pairs.append_column("vector", batch["vector"].take(rows)).to_batches()
 
     near = vectors.mapInArrow(scan, f"{_pair_schema(vectors)}, vector array<float>")
-    true = top_k_per_group(near, ["id"], [F.desc("cosine"), "neighbour"], k).toArrow()
-    true = true.sort_by("id")
-    own = _units(probes.sort_by("id")["vector"]).repeat(len(true) // len(probes), axis=0)
-    others, met = _units(true["vector"]), np.zeros(len(true), bool)
-    for table in count():
-        met |= _buckets(own, table, bits) == _buckets(others, table, bits)
-        per_probe = met.reshape(len(probes), -1).mean(axis=1)
+    true = top_k_per_group(near, ["id"], [F.desc("cosine"), "neighbour"], k).toArrow().sort_by("id")
+    homes = _nearest_cells(_units(true["vector"]), centres, 1).reshape(len(probes), -1)
+    by_nearness = _nearest_cells(_units(probes.sort_by("id")["vector"]), centres, len(centres))
+    places = np.take_along_axis(np.argsort(by_nearness), homes, 1)
+    for reach in range(1, len(centres)):
+        per_probe = (places < reach).mean(axis=1)
         if per_probe.mean() - 3 * per_probe.std() / math.sqrt(len(probes)) >= recall:
-            return table + 1
+            return reach
+    return len(centres)
 
 
-def _tiles(vectors: DataFrame, bits: int, tables: int, block_rows: int) -> DataFrame:
-    """Each vector in a ``block`` of its bucket, once for every pair ``a, b`` of that block."""
+def _tiles(
+    vectors: DataFrame, centres: np.ndarray, reach: int, k: int, block_rows: int
+) -> DataFrame:
+    """Each vector in the tiles of the cells where it ``seeks``, and of the one where it is filed.
+
+    Of equal vectors only the first ``k + 1`` are filed, since no other can be anyone's neighbour.
+    """
 
     @F.arrow_udf("array<bigint>")
-    def buckets_of(batch: pa.Array) -> pa.Array:
-        points = _units(batch)
-        keys = np.column_stack([_buckets(points, table, bits) for table in range(tables)])
-        return pa.array(list(keys))
-
-    keyed = materialize(vectors.withColumn("buckets", buckets_of("vector")))
-    entries = keyed.select("id", "vector", F.posexplode("buckets").alias("table", "bucket"))
-    blocks = ceil_div(F.count("*"), block_rows).alias("blocks")
-    sized = attach(entries, entries.groupBy("table", "bucket").agg(blocks), ["table", "bucket"])
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = sized.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", other)
-    ends = {"a": F.least("block", "other"), "b": F.greatest("block", "other")}
-    return dealt.withColumns(ends).drop("blocks", "other")
+    def cells_of(batch: pa.Array) -> pa.Array:
+        return pa.array(list(_nearest_cells(_units(batch), centres, reach)))
+
+    keyed = materialize(vectors.withColumn("cells", cells_of("vector")))
+    filed = top_k_per_group(keyed, ["vector"], ["id"], k + 1)
+    entries = keyed.select("id", "vector", F.explode("cells"), F.lit(True)).union(
+        filed.select("id", "vector", F.col("cells")[0], F.lit(False))
+    )
+    entries, seeks = entries.toDF("id", "vector", "cell", "seeks"), F.col("seeks")
+    sides = {"seeker_block": seeks, "filed_block": ~seeks}
+    sizes = [ceil_div(F.count_if(side), block_rows).alias(name) for name, side in sides.items()]
+    grid = entries.groupBy("cell").agg(*sizes).where(F.least(*sides) > 0)
+    tiles = entries.join(F.broadcast(grid), "cell")
+    for name, side in sides.items():
+        own, every = F.array(F.pmod(F.xxhash64("id"), name)), F.sequence(F.lit(0), F.col(name) - 1)
+        tiles = tiles.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
+    return tiles
