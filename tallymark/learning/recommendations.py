@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.analyses.visits import timed_checkins, visit_counts
-from tallymark.functions.numbers import floor_div
 from tallymark.operators.graphs import both_directions
-from tallymark.operators.grouped import pair_counts
-from tallymark.operators.joins import TILE_ROWS, attach, spread_by
+from tallymark.operators.grouped import pair_counts, share_of_group
+from tallymark.operators.joins import TILE_ROWS, attach, spread_by, tiled_join
 from tallymark.operators.ranking import position_in_group, top_k_per_group, with_previous
 from tallymark.runtime.scratch import materialize
 
+_BALLOT = ("user_id", "loc_id", "vote")
+
 
 def recommend_locations(checkins: DataFrame, before: date, k: int) -> DataFrame:
     """``user_id, rank, loc_id, score``: ``k`` locations that the user had not visited ``before``.
 
     This is an item-based nearest-neighbour model. Two locations are close if many users went from
-    one straight to the other. A location scores by its strongest link from any that the user has
-    visited, weighted by how often. A list that stays short is filled with the most widely visited
-    locations, at scores below zero.
+    one straight to the other. A location scores by the sum of its links from those that the user
+    has visited, weighted by how often. A list that stays short is filled with the most widely
+    visited locations, at scores below zero.
     """
     training = timed_checkins(checkins).where(F.col("check_in_time").cast("date") < before)
     visits = materialize(visit_counts(training))
@@ -45,42 +46,56 @@ def _successions(checkins: DataFrame) -> DataFrame:
 def _best_linked(visits: DataFrame, links: DataFrame, k: int) -> DataFrame:
     """Each user's exact top ``k`` over all links, without joining a hub's visitors to all of its.
 
-    A location's links are read in pages, strongest first. After the first page, a visit reads on
-    only if its next link could still enter the user's list. It never needs more than ``k`` links
-    plus one for each location that the user has visited, since that many hold ``k`` new ones.
+    This is the three-phase threshold algorithm (Cao and Wang, 2004):
+
+    1. The few strongest links of each visited location give a score that the ``k``-th must reach.
+    2. Half of that is the user's *bar*. All links are read down to a *floor* so low that weaker
+       ones, even from all visited locations together, stay within the bar.
+    3. Only locations that reach the bar without those can still win, and have them looked up.
     """
-    page_size = 2 * k
     ranked = position_in_group(links, ["loc_id"], [F.desc("n"), "other"])
-    totals = links.groupBy("loc_id").agg(F.sum("n").alias("total"), F.count("*").alias("degree"))
-    closeness, page = F.col("n") / F.col("total"), floor_div(F.col("pos") - 1, page_size)
-    model = attach(ranked, totals, ["loc_id"]).withColumns({"closeness": closeness, "page": page})
-    model = materialize(model.drop("n", "total"))
-    vote = (F.log1p("n") * F.col("closeness")).alias("vote")
-
-    def votes(pages: DataFrame) -> DataFrame:
-        linked = pages.join(model, ["loc_id", "page"])
-        return linked.select("user_id", F.col("other").alias("loc_id"), vote)
-
-    first = materialize(_best_unvisited(votes(visits.withColumn("page", F.lit(0))), visits, k))
-    bars = first.where(F.col("rank") == k).select("user_id", F.col("score").alias("bar"))
-    next_links = visits.join(model.where(F.col("pos") == page_size + 1), "loc_id")
-    undecided = attach(next_links, bars, ["user_id"]).where(vote >= F.coalesce("bar", F.lit(0.0)))
-    depths = visits.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
-    last_page = floor_div(F.least("depth", "degree") - 1, page_size)
-    deeper = attach(undecided, depths, ["user_id"]).where(last_page > 0)
-    later_page = F.explode(F.sequence(F.lit(1), last_page)).alias("page")
-    deeper = deeper.select(*visits.columns, later_page)
-    so_far = first.select("user_id", "loc_id", "score")
-    return materialize(_best_unvisited(votes(deeper).union(so_far), visits, k))
+    # Pages double in size, so even a hub has few.
+    page = F.floor(F.log2(1 + (F.col("pos") - 1) / (2 * k))).alias("page")
+    model = share_of_group(ranked, ["loc_id"], "n", "closeness")
+    model = materialize(model.select("loc_id", "other", "closeness", page))
+    pages = model.groupBy("loc_id", "page").agg(F.max("closeness").alias("strongest"))
+    weakest = model.groupBy("loc_id").agg(F.min("closeness").alias("weakest"))
+    weight, closeness, floor = F.log1p("n"), F.col("closeness"), F.col("floor")
+
+    def votes(linked: DataFrame) -> DataFrame:
+        return linked.select("user_id", "other", weight * closeness).toDF(*_BALLOT)
+
+    first = _best_unvisited(votes(visits.join(model.where("page = 0"), "loc_id")), visits, k)
+    bars = first.where(F.col("rank") == k).select("user_id", (F.col("score") / 2).alias("bar"))
+    users = visits.groupBy("user_id").agg(F.sum(weight).alias("weights"))
+    users = users.join(bars, "user_id", "left").fillna(0, "bar")
+    users = materialize(users.withColumn("floor", F.col("bar") / F.col("weights")))
+    sources = attach(visits, users.select("user_id", "floor"), ["user_id"])
+
+    opened = sources.join(pages, "loc_id").where(F.col("strongest") > floor)
+    strong = votes(opened.join(model, ["loc_id", "page"]).where(closeness > floor))
+    partial = attach(_unvisited_scores(strong, visits), users, ["user_id"])
+    contenders = materialize(partial.where("score >= bar").select("user_id", "loc_id", "score"))
+
+    unfinished = attach(sources, weakest, ["loc_id"]).where(F.col("weakest") <= floor)
+    sought = contenders.select("user_id", F.col("loc_id").alias("other"))
+    asked = tiled_join(sought, materialize(unfinished), ["user_id"])
+    weak = votes(asked.join(model, ["loc_id", "other"]).where(closeness <= floor))
+    return materialize(_best_unvisited(weak.union(contenders), visits, k))
+
+
+def _unvisited_scores(votes: DataFrame, visits: DataFrame) -> DataFrame:
+    """``user_id, loc_id, score``: the sum of the votes for each location that is new to a user."""
+    # A visit is a veto within the same aggregation, which saves joining the scores to the visits.
+    ballots = votes.unionByName(visits, allowMissingColumns=True).groupBy("user_id", "loc_id")
+    scores = ballots.agg(F.sum("vote").alias("score"), F.count("n").alias("vetoes"))
+    return scores.where(F.col("vetoes") == 0).drop("vetoes")
 
 
 def _best_unvisited(votes: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` new locations with the highest single vote, which is their ``score``."""
-    # A visit is a veto within the same aggregation, which saves joining the scores to the visits.
-    ballots = votes.unionByName(visits, allowMissingColumns=True).groupBy("user_id", "loc_id")
-    scores = ballots.agg(F.max("vote").alias("score"), F.count("n").alias("vetoes"))
-    unvisited = scores.where(F.col("vetoes") == 0)
-    best = top_k_per_group(unvisited, ["user_id"], [F.desc("score"), "loc_id"], k)
+    """Each user's ``k`` new locations with the highest score."""
+    scores = _unvisited_scores(votes, visits)
+    best = top_k_per_group(scores, ["user_id"], [F.desc("score"), "loc_id"], k)
     return best.select("user_id", "rank", "loc_id", "score")
 
 

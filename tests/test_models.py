@@ -91,7 +91,7 @@ def test_recommendations_are_the_best_over_all_links_however_weak(spark):
         scores = Counter()
         for place, n in Counter(route).items():
             for other, users in (+links[place]).items():
-                scores[other] = max(scores[other], math.log1p(n) * (users / links[place].total()))
+                scores[other] += math.log1p(n) * (users / links[place].total())
         expected += [score for other, score in scores.most_common() if other not in route][:2]
 
     found = recommendations.recommend_locations(numbered(spark, "checkins", rows), date.max, k=2)
@@ -253,8 +253,16 @@ def test_neighbour_search_keeps_its_recall_as_the_vectors_grow(spark, n_vectors)
     closest = [np.argpartition(-units @ unit, 6)[:6] for unit in units]
     vectors = frame(spark, enumerate(points.tolist()), "id bigint, vector array<double>")
 
-    found = nearest_neighbours(vectors, k=5, recall=0.9, bucket_rows=40).collect()
+    found = nearest_neighbours(vectors, k=5, recall=0.9, sample_rows=2000, block_rows=160).collect()
 
     assert sum(row.neighbour in closest[row.id] for row in found) >= 0.9 * 5 * n_vectors
     true_cosines = [units[row.id] @ units[row.neighbour] for row in found]
     assert [row.cosine for row in found] == pytest.approx(true_cosines, abs=1e-6)
+
+
+def test_equal_vectors_have_the_least_ids_among_them_as_neighbours(spark):
+    rows = [(n, [1.0, 0.0] if n < 3000 else [-1.0, n / 3000]) for n in range(3100)]
+    found = nearest_neighbours(frame(spark, rows, "id bigint, vector array<double>"), k=2)
+    assert tuples(found.where("id < 3000").select("id", "neighbour")) == [
+        (n, other) for n in range(3000) for other in sorted({0, 1, 2} - {n})[:2]
+    ]
