@@ -9,13 +9,16 @@ Sets go by the digest of their tokens, which the operators see as their ``rid``.
 when its first record arrives and leaves the index with its last.
 """
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.sets import set_digest
 from tallymark.operators import prefixes, similarity
 from tallymark.operators.grouped import sum_by_key
-from tallymark.operators.joins import tiled_join
+from tallymark.operators.joins import suffixed, tiled_join
 from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.sources.store import Commit, Store, Table
 
@@ -23,6 +26,7 @@ from tallymark.sources.store import Commit, Store, Table
 OUTGROWN = 4
 
 _KEY = ["side", "rid"]
+_FLAGS = ("born", "asks", "stale")
 
 RECORDS = Table(
     "records",
@@ -64,27 +68,30 @@ def upsert_records(commit: Commit, records: DataFrame, threshold: float) -> None
     A changed record is paired with the unchanged records of the other side. Two changed records
     are paired from side 1 only, so that no pair is found twice.
     """
-    delivered = similarity.distinct_records(records)
-    delivered = materialize(delivered.withColumn("digest", set_digest(F.col("tokens"))))
-    known = commit.read(RECORDS, among=delivered.select(_KEY))
-    changed = commit.write(RECORDS, delivered.join(known, [*_KEY, "digest"], "left_anti"))
-    replaced = known.join(changed, _KEY, "left_semi")
-    replaced, n_replaced = materialize_measured(replaced, F.count("*"))
-
+    changed, replaced, n_replaced = _compare_with_stored(commit, records)
     touched = _count_copies(commit, changed, replaced)
-    matches = materialize(_match_with_index(commit, touched, threshold))
-    wanted = matches.select("other_side", "other_digest").toDF("side", "digest")
-    first_side = changed.where(F.col("side") == 1)
-    partners = commit.read(MEMBERS, among=wanted).join(first_side, _KEY, "left_anti")
+    places, sets = _place_tokens(commit, touched)
+    alive = F.col("copies") > 0
+    ordered = prefixes.order_tokens_by_frequency(sets.where(alive), places, ["place", "token"])
+    postings = prefixes.prefix_tokens(ordered, threshold)
+    postings = materialize(postings.join(sets.drop("tokens"), _KEY))
 
-    outdated = None
-    if n_replaced:
-        first, second = (side.select("rid") for side in similarity.split_sides(replaced))
-        outdated = commit.read(SIMILAR_PAIRS, among=first.toDF("rid1")).union(
-            commit.read(SIMILAR_PAIRS, among=second.toDF("rid2"))
-        )
-    pairs = _record_pairs(matches, changed, materialize(partners))
-    commit.write(SIMILAR_PAIRS, pairs, delete=outdated)
+    matches = materialize(_match_with_index(commit, sets, postings, threshold))
+    wanted = matches.select("other_side", "other_digest").toDF("side", "digest")
+    unchanged = commit.read(MEMBERS, among=wanted).join(changed, _KEY, "left_anti")
+    partners = materialize(unchanged.unionByName(changed.where("side = 2").drop("tokens")))
+    outdated = commit.read(SIMILAR_PAIRS, where=_involves(replaced)) if n_replaced else None
+
+    void_postings = sets.where("stale").select(*_KEY, F.explode("tokens").alias("token"))
+    _write_together(
+        commit,
+        (RECORDS, changed, None),
+        (MEMBERS, changed, replaced),
+        (SETS, touched.where(alive), touched.where(~alive)),
+        (TOKEN_ORDER, places.where("added > 0"), None),
+        (POSTINGS, postings.where("born OR stale"), void_postings),
+        (SIMILAR_PAIRS, _record_pairs(matches, changed, partners), outdated),
+    )
 
 
 def pair_changes(store: Store, since: int) -> DataFrame:
@@ -94,8 +101,23 @@ def pair_changes(store: Store, since: int) -> DataFrame:
     return before.join(now, ["rid1", "rid2"], "full")
 
 
+def _compare_with_stored(commit: Commit, records: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The records that are new or differ, the stored ones that they replace, and their number."""
+    digest = set_digest(F.col("tokens"))
+    delivered = materialize(similarity.distinct_records(records).withColumn("digest", digest))
+    known = suffixed(commit.read(RECORDS, among=delivered.select(_KEY)), "_old", _KEY)
+    changes = delivered.join(known, _KEY, "left").where("NOT digest <=> digest_old")
+    changes, n_replaced = materialize_measured(changes, F.count("digest_old"))
+    replaced = changes.select(*_KEY, "tokens_old", "digest_old").dropna(subset="digest_old")
+    return changes.select(RECORDS.columns), replaced.toDF(*RECORDS.columns), n_replaced
+
+
 def _count_copies(commit: Commit, changed: DataFrame, replaced: DataFrame) -> DataFrame:
-    """Update the sets that gain or lose records; return them, and whether each is ``born``."""
+    """The sets that gain or lose records, with their new ``copies`` and three flags.
+
+    A set is ``born`` with its first record, and ``asks`` for matches whenever it gains one. The
+    stored postings of a ``stale`` set are void.
+    """
 
     def votes(records: DataFrame, count: int) -> DataFrame:
         counts = {"rid": F.col("digest"), "copies": F.lit(count), "gained": F.lit(max(count, 0))}
@@ -105,48 +127,46 @@ def _count_copies(commit: Commit, changed: DataFrame, replaced: DataFrame) -> Da
     stored = commit.read(SETS, among=changes.select(_KEY))
     stored = stored.withColumns({"gained": F.lit(0), "before": F.col("copies")})
     counted = sum_by_key([changes, stored], [*_KEY, "tokens"])
-    touched = materialize(counted.withColumn("born", F.col("before") == 0))
-    alive = F.col("copies") > 0
-    commit.write(SETS, touched.where(alive), delete=touched.where(~alive))
-    commit.write(MEMBERS, changed, delete=replaced)
-    return touched
+    flags = dict(zip(_FLAGS, (F.col("before") == 0, F.col("gained") > 0, F.col("copies") == 0)))
+    return materialize(counted.withColumns(flags).select(*SETS.columns, *_FLAGS))
 
 
-def _place_tokens(commit: Commit, born: DataFrame) -> DataFrame:
-    """Count the tokens of new sets, and return the stored sets whose prefixes that changes."""
-    added = prefixes.token_frequency(born).select("token", F.col("freq").alias("added"))
-    counted = added.join(commit.read(TOKEN_ORDER, among=_tokens_of(born)), "token", "left")
-    freq = F.col("added") + F.coalesce("freq", F.lit(0))
-    moved = freq > OUTGROWN * (F.col("place") + 1)
-    place = F.when(~moved, F.col("place")).otherwise(freq)
-    placed = counted.withColumns({"freq": freq, "place": place, "moved": moved})
-    outgrown = commit.write(TOKEN_ORDER, placed).where("moved").select("token")
-    return commit.read(SETS, among=commit.read(POSTINGS, among=outgrown).select(_KEY))
-
-
-def _match_with_index(commit: Commit, touched: DataFrame, threshold: float) -> DataFrame:
-    """Bring the index up to date and match the sets that gained a record.
+def _place_tokens(commit: Commit, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count the tokens of new sets. Return the places of tokens, and the sets that need them.
 
-    Those sets are the ones that ``asks`` marks. The stored postings of a ``stale`` set are void.
-    Returns ``other_side, digest, other_digest, sim``.
+    Those are the ``touched`` sets and, only if a token moves, the sets whose prefixes held it.
     """
-    displaced = _place_tokens(commit, touched.where("born")).withColumn("stale", F.lit(True))
-    flagged = touched.withColumns({"stale": F.col("copies") == 0, "asks": F.col("gained") > 0})
-    flags = [(F.count_if(name) > 0).alias(name) for name in ("born", "stale", "asks")]
-    concerned = flagged.unionByName(displaced, allowMissingColumns=True)
-    sets = materialize(concerned.groupBy(SETS.columns).agg(*flags))
-
-    alive = sets.where(F.col("copies") > 0)
-    places = commit.read(TOKEN_ORDER, among=_tokens_of(alive))
-    ordered = prefixes.order_tokens_by_frequency(alive, places, ["place", "token"])
-    postings = prefixes.prefix_tokens(ordered, threshold)
-    postings = materialize(postings.join(sets.drop("tokens"), _KEY))
-    asking, fresh = postings.where("asks").select(POSTINGS.columns), postings.where("born OR stale")
-
-    stale = sets.where("stale")
-    earlier = commit.read(POSTINGS, among=asking.select("token")).join(stale, _KEY, "left_anti")
-    commit.write(POSTINGS, fresh, delete=stale.select(*_KEY, F.explode("tokens").alias("token")))
-    index = earlier.unionByName(fresh.where("stale OR side = 2").select(POSTINGS.columns))
+    tokens = touched.where("copies > 0").select("born", F.explode("tokens").alias("token"))
+    added = tokens.groupBy("token").agg(F.count_if("born").alias("added"))
+    counted = added.join(commit.read(TOKEN_ORDER, among=tokens.select("token")), "token", "left")
+    freq = F.col("added") + F.zeroifnull("freq")
+    moved = freq > OUTGROWN * (F.col("place") + 1)
+    place = F.when(~moved, F.col("place")).otherwise(freq)
+    places = counted.withColumns({"freq": freq, "place": place, "moved": moved})
+    places, n_moved = materialize_measured(places, F.count_if("moved"))
+    if not n_moved:
+        return places, touched
+
+    holders = commit.read(POSTINGS, among=places.where("moved").select("token")).select(_KEY)
+    displaced = commit.read(SETS, among=materialize(holders)).withColumn("stale", F.lit(True))
+    concerned = touched.unionByName(displaced, allowMissingColumns=True).groupBy(*_KEY, "tokens")
+    flags = [(F.count_if(name) > 0).alias(name) for name in _FLAGS]
+    # A set that is both touched and displaced keeps the count of the former.
+    copies = F.max_by("copies", F.col("born").isNotNull()).alias("copies")
+    sets = materialize(concerned.agg(copies, *flags))
+    further = commit.read(TOKEN_ORDER, among=_tokens_of(sets.where("stale")))
+    further = further.join(places, "token", "left_anti")
+    return places.unionByName(further, allowMissingColumns=True), sets
+
+
+def _match_with_index(
+    commit: Commit, sets: DataFrame, postings: DataFrame, threshold: float
+) -> DataFrame:
+    """``other_side, digest, other_digest, sim`` for the sets that ask, given their new postings."""
+    asking = postings.where("asks").select(POSTINGS.columns)
+    earlier = commit.read(POSTINGS, among=asking.select("token"))
+    fresh = postings.where("stale OR (born AND side = 2)").select(POSTINGS.columns)
+    index = earlier.join(sets.where("stale"), _KEY, "left_anti").unionByName(fresh)
 
     candidates = prefixes.promising_pairs(
         _facing_other_side(asking), materialize(index), threshold, ["side"]
@@ -155,6 +175,7 @@ def _match_with_index(commit: Commit, touched: DataFrame, threshold: float) -> D
         prefixes.distinct_pairs(prefixes.prune_by_bitmap(candidates, threshold), ["side"])
     )
     others = commit.read(SETS, among=pairs.select("side", F.col("rid2").alias("rid")))
+    others = others.union(sets.where("born").select(SETS.columns))
     overlaps = similarity.set_overlap(pairs, _facing_other_side(sets), others, ["side"])
     matches = similarity.filter_similar(similarity.jaccard_scores(overlaps), threshold)
     return matches.select("side", "rid1", "rid2", "sim").toDF(
@@ -177,6 +198,23 @@ def _record_pairs(matches: DataFrame, changed: DataFrame, partners: DataFrame) -
     )
 
 
+def _involves(records: DataFrame) -> Column:
+    """Whether either end of a pair is one of the records."""
+    first, second = (side.select("rid") for side in similarity.split_sides(records))
+    return F.col("rid1").isin(first) | F.col("rid2").isin(second)
+
+
+def _write_together(commit: Commit, *changes: tuple[Table, DataFrame, DataFrame | None]) -> None:
+    """Write the rows and the deletions of several tables in concurrent jobs."""
+    with ThreadPoolExecutor(len(changes)) as pool:
+        writes = []
+        for table, rows, deleted in changes:
+            write = inheritable_thread_target(rows.sparkSession)(commit.write)
+            writes.append(pool.submit(write, table, rows, delete=deleted))
+    for write in writes:
+        write.result()
+
+
 def _tokens_of(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode("tokens").alias("token"))
 
