@@ -22,7 +22,7 @@ from tallymark.operators.joins import attach, suffixed, tiled_join
 from tallymark.runtime.scratch import LoopTables, materialize, scratch_scope
 
 # The number of pivots grows by this factor from pass to pass.
-GROWTH = 4
+GROWTH = 8
 # The rest of the join is affordable once it has this many rows for each posting.
 ROWS_PER_POSTING = 8
 
@@ -65,6 +65,13 @@ def join_components(
         keys = keys.where(F.array_max("sizes") > pivots)
 
 
+def join_postings(left: DataFrame, right: DataFrame, meets: Kinds) -> DataFrame:
+    """All pairs with the same ``key`` and kinds that meet. Other columns get the suffix 1 or 2."""
+    on = ["key", "kind"]
+    sought = F.explode(F.array(*[F.lit(list(others)) for others in meets])[F.col("kind")])
+    return tiled_join(suffixed(left.withColumn("kind", sought), 1, on), suffixed(right, 2, on), on)
+
+
 def _homes(postings: DataFrame, meets: Kinds) -> DataFrame:
     """Per ``key``: its ``home``, and by kind the ``sizes`` of all and of those ``at_home``."""
     kinds = range(len(meets))
@@ -105,11 +112,7 @@ def _meetings(postings: DataFrame, keys: DataFrame, meets: Kinds, pivots: int |
     roles = (F.col("component") != F.col("home")).alias("is_stray"), is_pivot.alias("is_pivot")
     entries = attach(postings, keys, ["key"], "inner").select(*postings.columns, *roles)
     entries = materialize(entries.where("is_stray OR is_pivot"))
-
-    on = ["key", "kind"]
-    sought = F.explode(F.array(*[F.lit(list(others)) for others in meets])[F.col("kind")])
-    strays = suffixed(entries.where("is_stray").withColumn("kind", sought), 1, on)
-    pairs = tiled_join(strays, suffixed(entries.where("is_pivot"), 2, on), on)
+    pairs = join_postings(entries.where("is_stray"), entries.where("is_pivot"), meets)
     first, second = F.col("component1"), F.col("component2")
     also_reversed = F.col("is_pivot1") & F.col("is_stray2")
     return pairs.where((first < second) | ((first > second) & ~also_reversed))
