@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns of ``documents``.
+that the stage before it kept. All but the last return the columns of ``documents``. A text of any
+length is processed whole, by a task that holds some tens of bytes for each of its bytes.
 """
 
 import argparse
@@ -21,27 +22,48 @@ from tallymark.runtime.scratch import LoopTables, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what resembles the documents labelled good and not toxic. Texts without words go."""
+    """Keep what resembles the documents labelled good and not toxic.
+
+    A text that is null or has no words goes. Repeated rows stay or go together, a row without an id
+    is judged by its text, and further columns are carried along. An empty table stays empty.
+    """
     return keep_resampled(docs, target_labels(spark, sf_dir))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% of its five-word shingles, and only once."""
+    """Keep the least id of each group linked by 80% of its five-word shingles, and only once.
+
+    A text that is null or has no words links with nothing. A null id counts as last, and a hash of
+    the row breaks ties. The row that stays keeps its further columns. An empty table stays empty.
+    """
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all text that repeats 100 bytes from earlier. A document that loses everything goes."""
+    """Cut all text that repeats 100 bytes from earlier. A document that loses everything goes.
+
+    Null and empty texts stay as they are. A null id counts as last, and a hash of the text orders
+    equal ids. Further columns are carried along. An empty table stays empty.
+    """
     return remove_repeats(docs, width=100)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until domains, languages and sources have their weights."""
+    """Thin out or repeat documents until domains, languages and sources have their weights.
+
+    The last document of each leaf is cut at the leaf's budget. A null text counts as one token, a
+    null language or source is a branch of its own, and repeated rows are each drawn, with their own
+    further columns. An empty table stays empty.
+    """
     return mix_documents(docs, STANDARD_RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the token ids of every row, repeats too, as pieces with their places in sequences."""
+    """Return the token ids of every row, repeats too, as pieces with their places in sequences.
+
+    A null or empty text is just the end id, and a very long one is cut into pieces. Further columns
+    are dropped. An empty table gives no pieces.
+    """
     return pack_documents(docs, SEQUENCE_TOKENS, SEQUENCE_END_ID)
 
 
