@@ -27,7 +27,15 @@ from tallymark.llm.aligner import load_aligner
 from tallymark.llm.arrays import flat_bytes, list_rows, row_sums, tally, tally_rows
 from tallymark.llm.documents import id_and_text
 from tallymark.llm.pieces import DEFAULT_MODEL
-from tallymark.llm.tasks import Columns, Slices, map_partitions, merged_counts, sum_vectors
+from tallymark.llm.tasks import (
+    Columns,
+    Slices,
+    commonest,
+    map_partitions,
+    merged_counts,
+    shipped,
+    sum_vectors,
+)
 from tallymark.llm.tokens import vocabulary_path
 from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.validation import require_count
@@ -94,21 +102,14 @@ def align_documents(
     highest = counts.twins.copy()
     rivals = counts.irregular.groupBy("a_id").agg(F.max("n").alias("n")).toArrow()
     np.maximum.at(highest, rivals["a_id"].to_numpy(), rivals["n"].to_numpy())
-    common = _commonest(counts.irregular, common_pairs)
-    shipped = docs.sparkSession.sparkContext.broadcast((counts.twins, highest, common))
-
-    def score(batches: Slices) -> Iterator[Columns]:
-        yield from _score(batches, paths, *shipped.value)
+    common = commonest(counts.irregular.drop("a_id"), common_pairs)
 
     numbers = ", ".join(f"{name} long" for name in ("doc_id", *_SIZES, "n_best", "count_sum"))
     schema = f"{numbers}, groups string, rare array<struct<pair long, times long>>"
-    scored = map_partitions(texts, score, schema).withColumns(
-        {"groups": groups_as(F.col("groups")), "row": F.monotonically_increasing_id()}
-    )
-    try:
-        scored, n_rare = materialize_measured(scored, F.sum(F.size("rare")))
-    finally:
-        shipped.destroy()
+    with shipped(texts, (counts.twins, highest, common)) as known:
+        scored = map_partitions(texts, lambda batches: _score(batches, paths, *known.value), schema)
+        kept = {"groups": groups_as(F.col("groups")), "row": F.monotonically_increasing_id()}
+        scored, n_rare = materialize_measured(scored.withColumns(kept), F.sum(F.size("rare")))
     if n_rare:
         scored = _add_rare_links(scored, counts.irregular, highest)
     return scored.select("doc_id", *_SIZES, "n_best", "count_sum", "groups")
@@ -144,14 +145,6 @@ def _count(texts: DataFrame, paths: tuple[str, str]) -> _LinkCounts:
     return _LinkCounts(twins, materialize(totals.withColumn("a_id", floor_div(totals.pair, n_b))))
 
 
-def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """``pair, n`` of no more than ``most`` pairs, taken by whole bands of their counts."""
-    band = F.floor(8 * F.log2("n"))
-    sizes = counts.groupBy(band.alias("band")).count().toArrow().sort_by([("band", "descending")])
-    fitting = sizes["band"].to_numpy()[sizes["count"].to_numpy().cumsum() <= most]
-    return counts.where(band.isin(fitting.tolist())).select("pair", "n").toArrow()
-
-
 def _score(
     batches: Slices,
     paths: tuple[str, str],

@@ -4,12 +4,16 @@ A step takes Arrow rows and returns its output as a dictionary of columns.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +32,8 @@ ROW_BYTES = 32
 
 _MERGED_KEYS = 2**19
 _VECTOR_PARTS = 256
+# The vectors of this many tasks are added up first, so that no task has to read one from each.
+_TEAM_TASKS = 1024
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
@@ -109,6 +115,24 @@ def map_small_groups(
     return map_partitions(df.repartition(key).sortWithinPartitions(key), run, schema)
 
 
+@contextmanager
+def shipped(df: DataFrame, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size for a block, whose results must be stored inside it."""
+    broadcast = df.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
+def commonest(counts: DataFrame, most: int) -> pa.Table:
+    """No more than ``most`` rows of a stored table, by whole bands of their count ``n``."""
+    band = F.floor(8 * F.log2("n"))
+    sizes = counts.groupBy(band.alias("band")).count().toArrow().sort_by([("band", "descending")])
+    fitting = sizes["band"].to_numpy()[sizes["count"].to_numpy().cumsum() <= most]
+    return counts.where(band.isin(fitting.tolist())).toArrow()
+
+
 def merged_counts(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[Columns]:
     """``key, n`` of the keys and counts of many slices, added up as far as a buffer allows."""
 
@@ -142,14 +166,16 @@ def sum_vectors(
             if values.any():
                 yield {"part": [part], "values": [values.astype(dtype).tobytes()]}
 
-    def added(batches: Slices) -> Iterator[Columns]:
+    def added(batches: Slices, given: type = np.float64) -> Iterator[Columns]:
         sums = {}
         for batch in batches:
             for part, values in zip(batch["part"].to_pylist(), batch["values"].to_pylist()):
-                sums[part] = sums.get(part, 0) + np.frombuffer(values, dtype).astype(np.float64)
+                sums[part] = sums.get(part, 0) + np.frombuffer(values, given).astype(np.float64)
         yield {"part": list(sums), "values": [values.tobytes() for values in sums.values()]}
 
-    parts = map_partitions(df, in_parts, schema).repartition("part")
+    team = (F.spark_partition_id() / _TEAM_TASKS).cast("int").alias("team")
+    by_team = map_partitions(df, in_parts, schema).select("*", team).repartition("part", "team")
+    parts = map_partitions(by_team, partial(added, given=dtype), schema).repartition("part")
     total = np.zeros(size)
     for part, values in map_partitions(parts, added, schema).collect():
         total[bounds[part] : bounds[part + 1]] = np.frombuffer(values)
