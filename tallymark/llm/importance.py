@@ -1,49 +1,51 @@
 """Selecting good documents by importance resampling.
 
-Two bag-of-n-grams models over hashed words, word stems and word pairs are fitted, one to *target*
-documents that are labelled good and one to the whole *raw* corpus. A document's weight is the ratio
-of its probabilities under the two. Adding Gumbel noise to the log weights and keeping the top ``k``
-then samples without replacement in proportion to weight (Xie et al., "Data selection for language
-models via importance resampling", 2023).
+Two bag-of-n-grams models are fitted, one to *target* documents that are labelled good and one to
+the whole *raw* corpus. A document's weight is the ratio of its probabilities under the two. Adding
+Gumbel noise to the log weights and keeping the top ``k`` then samples without replacement in
+proportion to weight (Xie et al., "Data selection for language models via importance resampling",
+2023). That rejects all text unlike the targets, whether or not its kind was ever labelled.
+
+Toxic text is mostly fluent and passes that ratio. A second one, of the target model to a model of
+the other labelled documents, sends it to the end of the ranking.
+
+A crowd of copies counts as one text in all models, or its own bulk would make it look like junk.
+A labelled document is scored without its own label's counts, exactly as an unlabelled one is, so
+the cutoffs that the labels choose hold for the rest.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.llm.arrays import bounds_of, mix, ranges, row_sums
+from tallymark.llm import crowding
 from tallymark.llm.documents import id_and_text, row_key, rows_among
-from tallymark.llm.tasks import Columns, Slices, map_slices, settle, sum_vectors
-from tallymark.llm.words import BY_PUNCTUATION, Words, hash_strings, ngram_hashes, split_words
+from tallymark.llm.ngram_ratios import (
+    BUCKETS,
+    RAW,
+    TARGET,
+    UNWANTED,
+    Bags,
+    Ratios,
+    add_counts,
+    bags_of,
+    split_tokens,
+)
+from tallymark.llm.tasks import Columns, Slices, map_slices, shipped, sum_vectors
 from tallymark.operators.ranking import position_in_group
+from tallymark.runtime.scratch import materialize
 from tallymark.validation import require_count
 
-# Words with their stems, and word pairs, are each hashed to this many bits.
-BUCKET_BITS = 20
-# The first bytes of a longer word are its stems, which carry what is learned to its other forms.
-STEM_BYTES = (4, 6, 8)
 # Weights are those of a passage of this many n-grams, so that long texts are not favoured.
 PASSAGE_NGRAMS = 1024
-# The target model keeps the raw probability of an n-gram unless its target count departs from that
-# by this factor and by this many standard deviations. Weaker contrasts are mostly luck in which
-# documents were labelled, and over a whole text they would drown the real ones.
-LEAST_CONTRAST = 8
-LEAST_DEVIATIONS = 2.5
-# Where some documents are labelled as no targets, an n-gram counts against a text only if they use
-# it this many times as often as the targets. Merely being common in the raw corpus is also true of
-# good text that has many copies.
-LEAST_BLAME = 16
-# Once this many tokens have only repeated one or two, the next ones that go on doing so all count
-# as the same stutter, whatever the word.
-STUTTER_AFTER = 5
-
-_BUCKETS = 2 * 2**BUCKET_BITS
-_BUCKETS_AT_ONCE = 2**16
-# A bucket has three counts: in documents labelled as no target, in targets, and in all the rest.
-_UNLABELLED = 2
+# A text is unlike the targets if it lies twice as far below their median as all but this share do.
+TARGET_TAIL = 0.01
+
 # Cutoffs are tried in steps of this size.
-_KEY_STEP = 0.125
+_STEP = 0.125
 
 
 def resample_documents(
@@ -51,41 +53,47 @@ def resample_documents(
     labels: DataFrame,
     *,
     k: int | None = None,
-    rejection_cost: float = 10,
+    rejection_cost: float = 5,
     max_targets: int = 200_000,
     seed: int = 0,
 ) -> DataFrame:
-    """``doc_id, row_key, log_weight, rank, kept`` for every row; ``kept`` marks the first ``k``.
+    """``doc_id, row_key, log_weight, log_safety, rank, kept`` for every row.
 
+    ``log_weight`` and ``log_safety`` are the two ratios, and ``kept`` marks the first ``k`` ranks.
     ``labels`` are ``doc_id, is_target``; null labels are ignored, and a document with conflicting
-    ones is no target. The target model is fitted to a random sample of at most ``max_targets``
-    targets and checked against as many other labelled documents. The raw model is fitted to all
-    documents. By default, ``k`` is the number that errs least on all labelled documents, where
-    losing a target counts ``rejection_cost`` times as much as keeping any other.
+    ones is no target. The raw model is fitted to all documents, and each of the others to a random
+    sample of at most ``max_targets``. By default, ``k`` leaves out what is unlike the targets, and
+    more if that errs less on all labelled documents, where losing a target counts
+    ``rejection_cost`` times as much as keeping any other.
 
     A text without tokens has no weight, ranks last and is never kept. Without targets, all weights
-    are equal and by default all other texts are kept. Repeated rows draw the same noise.
+    are equal and by default all other texts are kept. Repeated rows draw the same noise. A task
+    holds some tens of bytes for each byte of the longest text.
     """
     require_count("max_targets", max_targets)
     if k is not None:
         require_count("k", k)
     known = labels.select(F.col("doc_id").cast("long"), F.col("is_target").cast("boolean")).dropna()
-    agreed = known.groupBy("doc_id").agg(F.bool_and("is_target").alias("is_target"))
+    agreed = materialize(known.groupBy("doc_id").agg(F.bool_and("is_target").alias("is_target")))
     targets, others = (
         agreed.where(kind).orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_targets)
         for kind in ("is_target", "NOT is_target")
     )
-    marked = id_and_text(docs).join(F.broadcast(targets.union(others)), "doc_id", "left")
-    log_ratios = _fit_log_ratios(marked.select("text", "is_target"))
-    weighted = _weigh(id_and_text(docs, row_key()), log_ratios)
+    marked = id_and_text(docs, row_key()).join(F.broadcast(targets.union(others)), "doc_id", "left")
+    label = F.when(F.col("is_target"), TARGET).when(~F.col("is_target"), UNWANTED).otherwise(RAW)
+    weighted = _weigh(marked.withColumn("label", label), _slot_weights(id_and_text(docs)))
     weighted = weighted.withColumn("key", F.col("log_weight") + _gumbel(seed))
+
+    labelled = weighted.join(agreed, "doc_id")
+    is_safe = F.col("log_safety") >= _cheapest(_histogram(labelled, "log_safety"), rejection_cost)
     if k is None:
-        labelled = weighted.join(agreed, "doc_id")
-        least_key = _best_cutoff(labelled, rejection_cost) if log_ratios.any() else -np.inf
-        k = weighted.where(F.col("key") >= least_key).count()
-    ranked = position_in_group(weighted, [], [F.desc_nulls_last("key"), "row_key"], "rank")
-    kept = (F.col("rank") <= k) & F.col("key").isNotNull()
-    return ranked.select("doc_id", "row_key", "log_weight", "rank", kept.alias("kept"))
+        keys = _histogram(labelled.where(is_safe), "key")
+        least_key = max(_cheapest(keys, rejection_cost), _fence(keys))
+        k = weighted.where(is_safe & (F.col("key") >= least_key)).count()
+    order = [F.desc_nulls_last("is_safe"), F.desc_nulls_last("key"), "row_key"]
+    ranked = position_in_group(weighted.withColumn("is_safe", is_safe), [], order, "rank")
+    kept = ((F.col("rank") <= k) & F.col("key").isNotNull()).alias("kept")
+    return ranked.select("doc_id", "row_key", "log_weight", "log_safety", "rank", kept)
 
 
 def keep_resampled(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
@@ -93,86 +101,47 @@ def keep_resampled(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     return rows_among(docs, resample_documents(docs, labels, **options).where("kept"))
 
 
-def _buckets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of each kind of n-gram, with their bounds by text."""
-    words = split_words(texts, BY_PUNCTUATION)
-    hashes = words.hashes()
-    echoes = np.zeros(len(hashes), bool)
-    echoes[2:] = hashes[2:] == hashes[:-2]
-    stutters = echoes.copy()
-    for back in range(1, STUTTER_AFTER - 1):
-        stutters[back:] &= echoes[:-back]
-    stutters[ranges(words.bounds[:-1], np.minimum(np.diff(words.bounds), STUTTER_AFTER))] = False
-    hashes[stutters] = 1
-    singles = [(hashes, words.bounds), *(_stems(words, size) for size in STEM_BYTES)]
-    orders = [singles, [ngram_hashes(hashes, words.bounds, 2)]]
-    return [
-        ((grams >> (64 - BUCKET_BITS)).view(np.int64) + order * 2**BUCKET_BITS, bounds)
-        for order, kinds in enumerate(orders)
-        for grams, bounds in kinds
-    ]
-
-
-def _stems(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the first ``size`` bytes of each longer word, and their bounds by text."""
-    longer = words.lengths > size
-    starts = words.starts[longer]
-    hashes = hash_strings(words.raw, starts, np.full(len(starts), size))
-    return mix(hashes), bounds_of(row_sums(longer, words.bounds))
-
-
-def _fit_log_ratios(texts: DataFrame) -> np.ndarray:
-    """The logarithm of each bucket's target probability over its raw probability."""
+def _slot_weights(texts: DataFrame) -> np.ndarray:
+    def count(batches: Slices) -> np.ndarray:
+        loads = np.zeros(crowding.SLOTS, np.int64)
+        for batch in batches:
+            words, hashes = split_tokens(batch["text"])
+            np.add.at(loads, crowding.signature_slots(hashes, words.bounds).ravel(), 1)
+        return loads
+
+    loads = sum_vectors(texts.select("text"), count, crowding.SLOTS, np.uint32)
+    return crowding.slot_weights(loads)
+
+
+def _describe(batch: pa.RecordBatch, by_slot: Broadcast) -> tuple[Bags, np.ndarray, np.ndarray]:
+    """The n-grams of each text, how much it counts, and its label."""
+    words, hashes = split_tokens(batch["text"])
+    weights = by_slot.value[crowding.signature_slots(hashes, words.bounds)].min(axis=0)
+    return bags_of(words, hashes), weights, batch["label"].to_numpy().astype(np.int8)
+
+
+def _weigh(texts: DataFrame, slot_weights: np.ndarray) -> DataFrame:
+    """Fit the models in one pass, and score every text in a second."""
 
     def count(batches: Slices) -> np.ndarray:
-        counts, one = np.zeros(3 * _BUCKETS, np.uint32), np.uint32(1)
+        models = np.zeros((3, BUCKETS))
         for batch in batches:
-            labels = batch["is_target"].cast(pa.int8()).fill_null(_UNLABELLED).to_numpy()
-            for buckets, bounds in _buckets(batch["text"]):
-                np.add.at(counts, 3 * buckets + np.repeat(labels, np.diff(bounds)), one)
-        return counts
-
-    counts = sum_vectors(texts, count, 3 * _BUCKETS, np.uint32).reshape(_BUCKETS, 3)
-    other, target, raw = counts.T
-    if not target.any():
-        return np.zeros(_BUCKETS, np.float32)
-    raw += other + target
-    totals, factors = counts.sum(axis=0), np.empty(_BUCKETS, np.float32)
-    for start in range(0, _BUCKETS, _BUCKETS_AT_ONCE):
-        part = slice(start, start + _BUCKETS_AT_ONCE)
-        factors[part] = _telling_contrast(counts[part], totals)
-    factors *= raw.sum() / np.einsum("i,i", factors, raw)
-    return np.log(factors)
-
-
-def _telling_contrast(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Each target count over what the raw model expects where that is telling, and else 1."""
-    (other, target, raw), (n_other, n_target, n_raw) = counts.T, totals
-    observed, expected = target + 0.5, raw * n_target / n_raw + 0.5
-    contrast = observed / expected
-    strong = np.maximum(contrast, 1 / contrast) > LEAST_CONTRAST
-    confirmed = np.abs(observed - expected) > LEAST_DEVIATIONS * np.sqrt(expected)
-    if n_other:
-        blamed = other / n_other > LEAST_BLAME * observed / n_target
-        confirmed = np.where(contrast < 1, blamed, confirmed)
-    return np.where(strong & confirmed, contrast, 1)
-
-
-def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(log_ratios)
+            add_counts(models, *_describe(batch, weights))
+        return models
 
     def weigh(batch: pa.RecordBatch) -> Columns:
-        orders = _buckets(batch["text"])
-        totals = sum(row_sums(shipped.value[buckets], bounds) for buckets, bounds in orders)
-        counts = sum(np.diff(bounds) for _, bounds in orders)
-        weights = pa.array(PASSAGE_NGRAMS * totals / np.maximum(counts, 1), mask=counts == 0)
-        return {"doc_id": batch["doc_id"], "row_key": batch["row_key"], "log_weight": weights}
+        bags, *more = _describe(batch, weights)
+        logs = zip(("log_weight", "log_safety"), ratios.value.mean_logs(bags, *more))
+        return {"doc_id": batch["doc_id"], "row_key": batch["row_key"]} | {
+            name: pa.array(PASSAGE_NGRAMS * mean, mask=np.diff(bags.bounds) == 0)
+            for name, mean in logs
+        }
 
-    schema = "doc_id long, row_key long, log_weight double"
-    try:
-        return settle(map_slices(texts, weigh, schema))
-    finally:
-        shipped.destroy()
+    with shipped(texts, slot_weights) as weights:
+        models = sum_vectors(texts.select("text", "label"), count, 3 * BUCKETS, np.float32)
+        with shipped(texts, Ratios(models.reshape(3, BUCKETS))) as ratios:
+            schema = "doc_id long, row_key long, log_weight double, log_safety double"
+            return materialize(map_slices(texts, weigh, schema))
 
 
 def _gumbel(seed: int) -> Column:
@@ -181,16 +150,30 @@ def _gumbel(seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def _best_cutoff(labelled: DataFrame, rejection_cost: float) -> float:
-    """The key below which rejecting all labelled documents does the most good.
+def _histogram(labelled: DataFrame, score: str) -> pd.DataFrame:
+    """The ``targets`` and ``others`` whose score lies in the step that begins at each ``edge``.
 
-    Keys are a fixed multiple of a mean logarithm of counts, which bounds the number of steps.
+    Scores are a fixed multiple of a mean logarithm of counts, which bounds the number of steps.
     """
-    step = F.floor(F.col("key") / _KEY_STEP).alias("step")
-    gain = F.sum(F.when(F.col("is_target"), -rejection_cost).otherwise(1)).alias("gain")
-    histogram = labelled.dropna(subset=["key"]).groupBy(step).agg(gain).toArrow().sort_by("step")
-    gains = histogram["gain"].to_numpy().cumsum()
-    if gains.max(initial=0) <= 0:
+    edge = (F.floor(F.col(score) / _STEP) * _STEP).alias("edge")
+    counts = F.count_if("is_target").alias("targets"), F.count_if("is_other").alias("others")
+    scored = labelled.dropna(subset=[score]).withColumn("is_other", ~F.col("is_target"))
+    return scored.groupBy(edge).agg(*counts).toArrow().sort_by("edge").to_pandas()
+
+
+def _cheapest(histogram: pd.DataFrame, rejection_cost: float) -> float:
+    """The score below which rejecting all labelled documents does the most good."""
+    gains = (histogram["others"] - rejection_cost * histogram["targets"]).to_numpy().cumsum()
+    if gains.max(initial=0) <= 0 or not histogram["targets"].any():
+        return -np.inf
+    edges = histogram["edge"].to_numpy()[gains.argmax() :]
+    return float(max(edges[:2].mean(), edges[0] + _STEP))
+
+
+def _fence(histogram: pd.DataFrame) -> float:
+    """The score below which a text is unlike the targets."""
+    if not histogram["targets"].any():
         return -np.inf
-    steps = histogram["step"].to_numpy()[gains.argmax() :]
-    return float(_KEY_STEP * max(steps[:2].mean(), steps[0] + 1))
+    upto = histogram["targets"].to_numpy().cumsum()
+    tail, median = histogram["edge"][np.searchsorted(upto, upto[-1] * np.array([TARGET_TAIL, 0.5]))]
+    return tail - (median - tail)

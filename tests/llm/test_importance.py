@@ -1,12 +1,14 @@
 """Importance resampling keeps unlabelled good text, and samples in proportion to weight."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallymark.llm import importance
+from tallymark.llm import importance, ngram_ratios
 from tallymark.llm.importance import keep_resampled, resample_documents
 from tests.helpers import frame, tuples
 from tests.llm import plain
@@ -18,6 +20,7 @@ from tests.llm.corpora import (
     odd_frame,
     odd_rows,
     prose,
+    reworded,
 )
 
 TARGETS = "doc_id bigint, is_target boolean"
@@ -53,6 +56,65 @@ def test_a_crowd_of_clean_copies_without_a_label_stays(spark, corpus):
     assert keep_resampled(docs.union(crowd), labels).where("doc_id >= 2000").count() == 700
 
 
+def test_a_crowd_of_clean_near_copies_stays_and_unlabelled_kinds_of_spam_go(spark, corpus):
+    docs, labels = corpus
+    rng = random.Random(3)
+    text, pitches = prose(rng, 150), "buy cheap pills now click here free casino bonus win".split()
+    rows = [(n, reworded(rng, text, 2)) for n in range(2000, 2700)]
+    rows += [(n, " ".join(rng.choices(pitches, k=80))) for n in range(3000, 3100)]
+    noise = ("".join(rng.choices("qxzjkvw ", k=500)) for _ in range(100))
+    rows += enumerate(noise, start=3100)
+    kept = keep_resampled(docs.union(frame(spark, rows, TEXTS)), labels).where("doc_id >= 2000")
+    assert tuples(kept.select("doc_id")) == [(n,) for n in range(2000, 2700)]
+
+
+def plain_ngrams(text):
+    tokens = re.findall(r"[^\s.,!]+|[.,!]+", text.lower())
+    stems = [("stem", token[:size]) for token in tokens for size in (4, 6, 8) if len(token) > size]
+    return Counter([*tokens, *stems, *zip(tokens, tokens[1:])])
+
+
+def test_both_ratios_equal_plain_python_and_ignore_a_texts_own_label(spark):
+    texts = ["The cat sat.", "the cats sat, the dog ran", "A dog ran home.", "the dog sat at home"]
+    texts += ["snark you snark! The snark", "a snark, one snark", "dog snark", "concatenations ran"]
+    texts += ["copied words", "copied words"]
+    labels = {0: True, 1: True, 2: True, 4: False, 5: False, 8: True}
+
+    def model(numbers, most=math.inf):
+        counts = Counter()
+        for n in numbers:
+            for gram, count in plain_ngrams(texts[n]).items():
+                counts[gram] += min(count, most) / texts.count(texts[n])
+        return counts
+
+    def labelled(without=None):
+        numbers = [[n for n in labels if labels[n] == kind and n != without] for kind in (1, 0)]
+        return model(numbers[0]), model(numbers[1], ngram_ratios.MOST_BLAME)
+
+    raw, (targets, others) = model(range(len(texts))), labelled()
+    share, factor = others.total() / (others + targets).total(), ngram_ratios.TELLING_FACTOR
+
+    def contrast(gram, target):
+        return (target[gram] + 0.1) / (raw[gram] * targets.total() / raw.total() + 0.1)
+
+    def telling(gram, target, other):
+        likelihood = factor ** other[gram] / (1 - share + share * factor) ** (target + other)[gram]
+        return 1 / (1 + 1 / (ngram_ratios.TELLING_PRIOR * likelihood))
+
+    normaliser = sum(raw[gram] * contrast(gram, targets) for gram in raw) / raw.total()
+    expected = []
+    for n, text in enumerate(texts):
+        grams, (target, other) = list(plain_ngrams(text).elements()), labelled(without=n)
+        weight = sum(math.log(contrast(gram, target) / normaliser) for gram in grams)
+        safety = -math.log(factor) * sum(telling(gram, target, other) for gram in grams)
+        expected.append((n, 1024 * weight / len(grams), 1024 * safety / len(grams)))
+
+    docs = frame(spark, enumerate(texts), TEXTS)
+    found = resample_documents(docs, frame(spark, labels.items(), TARGETS))
+    weights = tuples(found.select("doc_id", "log_weight", "log_safety"))
+    assert weights == [pytest.approx(row, abs=0.01) for row in expected]
+
+
 def test_unseen_forms_of_a_rude_word_are_known_by_their_stem(spark):
     rng = random.Random(2)
 

@@ -9,9 +9,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallymark.llm import queries, queries_sql
+from tallymark.llm.documents import read_documents, read_labels
+from tallymark.llm.importance import resample_documents
 from tests.comparison import assert_same_rows
+from tests.conftest import data_folder
 from tests.helpers import tuples
 from tests.llm import plain
 from tests.llm.test_packing import expected_pieces
@@ -58,6 +62,16 @@ def test_quality_sample(spark, small_dir, labels):
     assert not any(kept[row["doc_id"]] for row in labels if not row["quality"])
 
 
+def test_quality_sample_on_held_out_labels(spark):
+    folder = data_folder("sf0.1")
+    given = queries.target_labels(spark, folder).where("doc_id % 4 > 0")
+    sample = resample_documents(read_documents(spark, folder), given)
+    held_out = sample.join(read_labels(spark, folder), "doc_id").where("doc_id % 4 = 0")
+    shares = held_out.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")))
+    kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
+    assert kept[1, 0] >= 0.98 and kept[1, 1] <= 0.05 and kept[0, 0] <= 0.02
+
+
 def test_token_file_contents(spark, small_dir, texts):
     ids = [plain.token_ids(text, 0) for text in texts.values()]
     starts = accumulate(map(len, ids), initial=0)
@@ -77,7 +91,7 @@ def test_source_mixture(spark, small_dir, texts):
 def test_quality_verdicts(spark, small_dir, texts):
     rows = tuples(queries.quality_verdicts(spark, small_dir))
     assert [row[1:6] for row in rows] == list(map(plain.quality_counts, texts.values()))
-    assert not any(base_failed and kept for *_, base_failed, kept, _ in rows)
+    assert not any(base_failed and kept for base_failed, kept in (row[6:8] for row in rows))
 
 
 def test_license_findings(spark, small_dir, texts):
