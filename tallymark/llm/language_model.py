@@ -1,67 +1,73 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
-Tokens are the lower-cased words between ASCII white space, followed by one end token. The model is
-factored by classes so that it can be normalised over a vocabulary of any size:
+Tokens are the lower-cased words between ASCII white space, followed by one end token. Every word
+has a leaf in a :mod:`tallymark.llm.word_tree`, and with it an embedding as context and as outcome:
 
-    P(token | two previous tokens) = P(its class | their classes) * P(token | its class)
+    P(token | previous tokens) = P(its leaf | their leaves) * P(token | its leaf)
 
-The commonest words have a class each, and all others share classes by their first two bytes. The
-first factor is the neural model. The second is the token's smoothed share of its class, where each
-shared class also holds one unknown word.
+The first factor is the neural model. The second is 1 for a word with a leaf of its own. Words that
+are too rare for that share leaves by a hash of the whole word, in proportion to their counts. Those
+leaves also hold the unknown words, which get as much mass as the words seen once (Good, 1953).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.llm.arrays import (
-    binary_rows,
-    bounds_of,
-    flat_bytes,
-    list_rows,
-    look_up,
-    mix,
-    row_sums,
+from tallymark.llm import word_tree
+from tallymark.llm.arrays import binary_rows, bounds_of, flat_bytes, list_rows, look_up, row_sums
+from tallymark.llm.documents import id_and_text, row_key
+from tallymark.llm.log_bilinear import BOUNDARY, LogBilinear, Trainer
+from tallymark.llm.tasks import (
+    Columns,
+    Slices,
+    commonest,
+    map_partitions,
+    map_slices,
+    settle,
+    shipped,
+    sum_vectors,
 )
-from tallymark.llm.documents import id_and_text
-from tallymark.llm.log_bilinear import BOUNDARY, LogBilinear, Scorer, Trainer, contexts_of
-from tallymark.llm.tasks import Columns, Slices, map_partitions, map_slices, settle, sum_vectors
 from tallymark.llm.words import split_words
 from tallymark.validation import require_count
 
 SMOOTHING = 0.1
-SHARED_CLASSES = 256
-OWN_CLASSES = 255
+LEARNING_RATE = 0.25
 
-# The hash that stands for the end token.
-_END = 0
-# A task trains on this many tokens at a time, in this many steps.
-_RUN_TOKENS = 2**22
-_RUN_STEPS = 96
+# The hash that stands for the end token, and its shape, which sorts before all others.
+_END, _END_SHAPE = 0, -1
+# A task trains on this many tokens at a time, in steps of the given size, or smaller if too few.
+_RUN_TOKENS = 2**21
+_STEP_TOKENS = 4096
+_LEAST_STEPS = 128
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """All training counts as a table, and the part of bounded size that every task gets."""
+    """All training ``counts`` as a table, and the ``token, shape, n`` that ``own`` a leaf."""
 
     counts: DataFrame
-    common: pa.Table
-    class_masses: np.ndarray
+    own: pa.Table
     n_tokens: int
     n_distinct: int
+    unknown_mass: float
 
 
 def score_documents(
     docs: DataFrame,
     held_out: Column,
     *,
-    epochs: int = 2,
+    epochs: int = 1,
     seed: int = 0,
+    own_leaves: int = 48_000,
+    shard_tokens: int = 2_000_000,
     common_words: int = 2**18,
 ) -> DataFrame:
     """Learn from all documents that are not ``held_out`` and score every document.
@@ -69,124 +75,144 @@ def score_documents(
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. ``score`` is
     the log10 probability of the text, and ``base_score`` that under a smoothed unigram model.
 
-    The counts of at most ``common_words`` are broadcast and all others are joined, which changes
-    no count. Training averages one model per partition, so ``score`` depends slightly on how the
-    input is divided. A null or empty text is just the end token, a row for which ``held_out`` is
-    null is held out, and without training rows every token is unknown.
+    ``own_leaves`` sizes the network, at about 180 bytes each. The training rows are dealt by their
+    hash into shards of ``shard_tokens`` whose models are averaged, so no score depends on how the
+    input is partitioned. The counts of at most ``common_words`` are broadcast and all others are
+    joined, which changes no result.
+
+    A null or empty text is just the end token, a row for which ``held_out`` is null is held out,
+    and without training rows every token is unknown. A task holds some tens of bytes for each byte
+    of the longest text.
     """
-    require_count("epochs", epochs)
-    require_count("common_words", common_words)
-    texts = id_and_text(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    vocabulary = _count_tokens(texts.where(~F.col("held_out")), common_words)
-    encoded = _encode(texts, vocabulary)
-    model = _train(encoded.where(~F.col("held_out")), vocabulary.class_masses, epochs, seed)
-    by_class = _score_classes(encoded.drop("rare"), model, vocabulary.class_masses)
-
-    scored = by_class.join(_rare_evidence(encoded, vocabulary.counts), "row", "left")
-    scored = scored.fillna(0, ["rare_known", "rare_gain"])
-    n_tokens = F.col("n_tokens")
-    log_counts = F.col("common_gain") + F.col("rare_gain") + n_tokens * float(np.log10(SMOOTHING))
+    sizes = {"own_leaves": own_leaves, "shard_tokens": shard_tokens, "common_words": common_words}
+    for name, size in (sizes | {"epochs": epochs}).items():
+        require_count(name, size)
+    texts = id_and_text(docs, row_key(), F.coalesce(held_out, F.lit(True)).alias("held_out"))
+    vocabulary = _count_tokens(texts.where(~F.col("held_out")), own_leaves)
+    masses = _leaf_masses(vocabulary)
+    encoded = _encode(texts, vocabulary, common_words)
+    training = encoded.where(~F.col("held_out"))
+    vector = _train(training, masses, vocabulary.n_tokens, shard_tokens, epochs, seed)
+    by_leaf = _score_leaves(encoded.drop("rare", "row_key"), vector, masses)
+
+    scored = by_leaf.join(_rare_evidence(encoded, vocabulary.counts), "row", "left")
+    n_tokens, n_known = F.col("n_tokens"), F.col("common_known") + F.zeroifnull("rare_known")
+    log_counts = F.col("common_gain") + F.zeroifnull("rare_gain") + n_tokens * math.log10(SMOOTHING)
     total_mass = vocabulary.n_tokens + SMOOTHING * (vocabulary.n_distinct + 1)
+    # Without training rows the end token is unknown too, but it has its own leaf all the same.
+    n_unknown = n_tokens - F.greatest(n_known, F.lit(1))
+    unknown_gain = n_unknown * math.log10(vocabulary.unknown_mass / SMOOTHING)
     return scored.select(
         "doc_id",
         "held_out",
         n_tokens,
-        (F.col("common_known") + F.col("rare_known")).alias("n_known"),
+        n_known.alias("n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-        (log_counts - n_tokens * float(np.log10(total_mass))).alias("base_score"),
-        (log_counts + F.col("class_score")).alias("score"),
+        (log_counts - n_tokens * math.log10(total_mass)).alias("base_score"),
+        (log_counts + unknown_gain + F.col("leaf_score")).alias("score"),
     )
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the shared class of each token, and their bounds by text."""
+    """The hash and the shape of each token, and their bounds by text.
+
+    A word's shape is whether it ends a sentence, and its first two bytes.
+    """
     words = split_words(texts)
-    data = np.frombuffer(words.raw, np.uint8)
-    opening = data[words.starts].astype(np.uint64) << 8 | data[words.starts + (words.lengths > 1)]
-    classes = (1 + mix(opening) % SHARED_CLASSES).astype(np.uint16)
-    ends = words.bounds[1:]
+    data, starts = np.frombuffer(words.raw, np.uint8), words.starts
+    ends_sentence = np.isin(data[starts + words.lengths - 1], list(b".!?")).astype(np.int32)
+    shapes = (ends_sentence << 8 | data[starts]) << 8 | data[starts + (words.lengths > 1)]
     return (
-        np.insert(words.hashes().view(np.int64), ends, _END),
-        np.insert(classes, ends, BOUNDARY),
+        np.insert(words.hashes().view(np.int64), words.bounds[1:], _END),
+        np.insert(shapes, words.bounds[1:], _END_SHAPE),
         words.bounds + np.arange(len(words.bounds)),
     )
 
 
-def _count_tokens(training: DataFrame, common_words: int) -> _Vocabulary:
+def _count_tokens(training: DataFrame, own_leaves: int) -> _Vocabulary:
     def count(batch: pa.RecordBatch) -> Columns:
-        hashes, classes, _ = _tokens(batch["text"])
+        hashes, shapes, _ = _tokens(batch["text"])
         distinct = pa.array(hashes).dictionary_encode()
         codes = distinct.indices.to_numpy()
-        class_of = np.zeros(len(distinct.dictionary), np.int32)
-        class_of[codes] = classes
-        return {"token": distinct.dictionary, "class": class_of, "n": np.bincount(codes)}
-
-    counted = map_slices(training.select("text"), count, "token long, class int, n long")
-    totals = counted.groupBy("token").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
-    counts = settle(totals)
-
-    # Counts fall into at most 512 bands, so this summary has a bounded size.
-    band = F.floor(8 * F.log2("n")).alias("band")
-    summary = counts.groupBy("class", band).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-    summary = summary.toArrow().to_pandas()
-    words_from_band = summary.groupby("band")["words"].sum()[::-1].cumsum()
-    too_rare = max(words_from_band.index[words_from_band > common_words], default=-1)
-
-    words = counts.where(F.col("token") != _END)
-    own = words.orderBy(F.desc("n"), "token").limit(OWN_CLASSES).toArrow()
-    wanted = (band > int(too_rare)) | F.col("token").isin([_END, *own["token"].to_pylist()])
-    common = counts.where(wanted).select("token", "n").toArrow()
-    own_rank = look_up(own["token"].to_numpy(), common["token"].to_numpy())
-
-    def mass_by_class(classes: np.ndarray, masses: np.ndarray) -> np.ndarray:
-        return np.bincount(classes, masses, 1 + SHARED_CLASSES).astype(float)
-
-    own_masses = own["n"].to_numpy() + SMOOTHING
-    shared_masses = mass_by_class(summary["class"], summary["n"] + SMOOTHING * summary["words"])
-    shared_masses[1:] += SMOOTHING - mass_by_class(own["class"].to_numpy(), own_masses)[1:]
-    return _Vocabulary(
-        counts,
-        common.append_column("own_rank", [own_rank]),
-        np.concatenate([np.maximum(shared_masses, SMOOTHING), own_masses]),
-        int(summary["n"].sum()),
-        int(summary["words"].sum()),
-    )
+        shape_of = np.zeros(len(distinct.dictionary), np.int32)
+        shape_of[codes] = shapes
+        return {"token": distinct.dictionary, "shape": shape_of, "n": np.bincount(codes)}
+
+    counted = map_slices(training.select("text"), count, "token long, shape int, n long")
+    totals = counted.groupBy("token").agg(F.min("shape").alias("shape"), F.sum("n").alias("n"))
+    counts, n, is_end = settle(totals), F.col("n"), F.col("token") == _END
+    summary = counts.agg(F.sum(n), F.count("*"), F.count_if(n == 1), F.sum(F.when(is_end, n)))
+    n_tokens, n_distinct, n_once, n_texts = summary.fillna(0).first()
+
+    words = counts.where(~is_end & (n > 1)).orderBy(F.desc(n), "token").limit(own_leaves - 1)
+    words = words.toArrow().sort_by([("shape", "ascending"), ("token", "ascending")])
+    end = pa.table([[_END], [_END_SHAPE], [n_texts]], schema=words.schema)
+    n_families = word_tree.count_leaves(1 + len(words)) // word_tree.BRANCHING
+    unknown_mass = max(n_once, SMOOTHING) / (n_families * word_tree.SHARED_LEAVES)
+    return _Vocabulary(counts, pa.concat_tables([end, words]), n_tokens, n_distinct, unknown_mass)
 
 
-def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Each document's ``classes``, what its common tokens add to its score, and its ``rare`` ones.
+def _leaves_of(own: pa.Table, words: pa.Table | pa.RecordBatch) -> np.ndarray:
+    hashes, shapes = (words[name].to_numpy() for name in ("token", "shape"))
+    found = look_up(own["token"].to_numpy(), hashes)
+    shared = word_tree.shared_leaves(own["shape"].to_numpy(), hashes, shapes)
+    return np.where(found < 0, shared, word_tree.own_leaves(len(own))[found])
+
+
+def _leaf_masses(vocabulary: _Vocabulary) -> np.ndarray:
+    """The smoothed counts of all words at each leaf, with the unknown ones."""
+    own, n_leaves = vocabulary.own, word_tree.count_leaves(len(vocabulary.own))
+
+    def add(batches: Slices) -> np.ndarray:
+        sums = np.zeros((2, n_leaves))
+        for batch in batches:
+            leaves = _leaves_of(own, batch)
+            sums += np.bincount(leaves, batch["n"], n_leaves), np.bincount(leaves, None, n_leaves)
+        return sums
+
+    tokens, words = sum_vectors(vocabulary.counts, add, 2 * n_leaves).reshape(2, -1)
+    is_shared = np.arange(n_leaves) % word_tree.BRANCHING >= word_tree.OWN_LEAVES
+    words[BOUNDARY] = 1
+    return tokens + SMOOTHING * words + vocabulary.unknown_mass * is_shared
+
+
+def _encode(texts: DataFrame, vocabulary: _Vocabulary, common_words: int) -> DataFrame:
+    """Each document's ``leaves``, what its common tokens add to its score, and its ``rare`` ones.
 
     The *gain* of a token is the log10 of its smoothed count over that of an unknown token.
     """
-    shipped = texts.sparkSession.sparkContext.broadcast(vocabulary.common)
+    common = pa.concat_tables([vocabulary.own, commonest(vocabulary.counts, common_words)])
+    common = common.append_column("leaf", [_leaves_of(vocabulary.own, common)])
+    own_shapes = vocabulary.own["shape"].to_numpy()
+    leaf_type = np.min_scalar_type(word_tree.count_leaves(len(own_shapes)))
 
     def encode(batches: Slices) -> Iterator[Columns]:
-        common = shipped.value.to_pandas().set_index("token")
+        index = pd.Index(known.value["token"])
         # The last entries answer for tokens that are not found.
-        gains = np.append(np.log10(1 + common["n"] / SMOOTHING), 0)
-        own_ranks = np.append(common["own_rank"], -1)
+        gains = np.append(np.log10(1 + known.value["n"] / SMOOTHING), 0)
+        known_leaves = np.append(known.value["leaf"], 0).astype(leaf_type)
         for batch in batches:
-            hashes, classes, bounds = _tokens(batch["text"])
-            found = common.index.get_indexer(hashes)
-            own_rank = own_ranks[found]
-            classes = np.where(own_rank < 0, classes, 1 + SHARED_CLASSES + own_rank)
-            n_rare = row_sums(found < 0, bounds)
-            yield {
-                "doc_id": batch["doc_id"],
-                "held_out": batch["held_out"],
-                "common_known": np.diff(bounds) - n_rare,
+            hashes, shapes, bounds = _tokens(batch["text"])
+            found = index.get_indexer(hashes)
+            leaves, rare = known_leaves[found], found < 0
+            leaves[rare] = word_tree.shared_leaves(own_shapes, hashes[rare], shapes[rare])
+            yield {name: batch[name] for name in ("doc_id", "row_key", "held_out")} | {
+                "n_tokens": np.diff(bounds),
+                "common_known": row_sums(gains[found] > 0, bounds),
                 "common_gain": row_sums(gains[found], bounds),
-                "classes": binary_rows(classes.astype(np.uint16), bounds),
-                "rare": list_rows(hashes[found < 0], bounds_of(n_rare)),
+                "leaves": binary_rows(leaves, bounds),
+                "rare": list_rows(hashes[rare], bounds_of(row_sums(rare, bounds))),
             }
 
-    schema = """doc_id long, held_out boolean, common_known long, common_gain double,
-        classes binary, rare array<long>"""
-    encoded = map_partitions(texts, encode, schema)
-    try:
+    schema = """doc_id long, row_key long, held_out boolean, n_tokens long, common_known long,
+        common_gain double, leaves binary, rare array<long>"""
+    with shipped(texts, common.to_pandas().drop_duplicates("token")) as known:
+        encoded = map_partitions(texts, encode, schema)
         return settle(encoded.withColumn("row", F.monotonically_increasing_id()))
-    finally:
-        shipped.destroy()
+
+
+def _unpacked(batch: pa.RecordBatch, n_leaves: int) -> np.ndarray:
+    return flat_bytes(batch["leaves"])[0].view(np.min_scalar_type(n_leaves))
 
 
 def _rare_evidence(encoded: DataFrame, counts: DataFrame) -> DataFrame:
@@ -196,56 +222,60 @@ def _rare_evidence(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     return known.groupBy("row").agg(F.count("*").alias("rare_known"), gain.alias("rare_gain"))
 
 
-def _train(training: DataFrame, masses: np.ndarray, epochs: int, seed: int) -> LogBilinear:
-    """Each epoch, every task trains a copy on all its tokens, and the copies are averaged."""
-    shares = masses / masses.sum()
+def _train(
+    training: DataFrame, masses: np.ndarray, n_tokens: int, size: int, epochs: int, seed: int
+) -> np.ndarray:
+    """Each epoch, every shard trains a copy on all its tokens, and their changes are averaged.
 
-    def trained(start: np.ndarray, epoch: int) -> np.ndarray:
-        def weighted_copy(batches: Slices) -> np.ndarray:
-            model, n_tokens = LogBilinear(start, len(shares)), 0
-            random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            trainer = Trainer(model, shares, 0.1 / (1 + epoch), random)
-            for classes in _training_runs(batches):
-                contexts, n_tokens = contexts_of(classes), n_tokens + len(classes)
-                for step in range(min(_RUN_STEPS, len(classes))):
-                    trainer.step(contexts[:, step::_RUN_STEPS], classes[step::_RUN_STEPS])
-            return n_tokens * np.append(model.vector.astype(float), 1)
-
-        total = sum_vectors(training.select("classes"), weighted_copy, len(start) + 1)
-        return total[:-1] / total[-1] if total[-1] else start
-
-    vector = LogBilinear.untrained(shares, seed).vector
+    The changes travel in half precision, whose sums a double holds exactly in any order.
+    """
+    n_shards = max(math.ceil(n_tokens / size), 1)
+    shard = F.pmod("row_key", F.lit(n_shards)).cast("int")
+    shards = training.select("row_key", "leaves").repartitionById(n_shards, shard)
+    shards = shards.sortWithinPartitions("row_key")
+
+    def change(batches: Slices) -> np.ndarray:
+        model, n_seen = LogBilinear(start.value, word_tree.WordTree(masses)), 0
+        random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+        trainer = Trainer(model, LEARNING_RATE / (1 + epoch), random)
+        for leaves in _runs(_unpacked(batch, len(masses)) for batch in batches):
+            contexts, n_seen = model.contexts(leaves), n_seen + len(leaves)
+            n_steps = min(max(len(leaves) // _STEP_TOKENS, _LEAST_STEPS), len(leaves))
+            for step in range(n_steps):
+                trainer.step(contexts[:, step::n_steps], leaves[step::n_steps])
+        return (model.vector - start.value) * (n_seen * n_shards / max(n_tokens, 1))
+
+    vector = LogBilinear.untrained(word_tree.WordTree(masses), seed).vector
     for epoch in range(epochs):
-        vector = trained(vector, epoch)
-    return LogBilinear(vector, len(shares))
+        with shipped(training, vector) as start:
+            total = sum_vectors(shards, change, len(vector), np.float16)
+        vector = (vector + total / n_shards).astype(np.float32)
+    return vector
 
 
-def _training_runs(batches: Slices) -> Iterator[np.ndarray]:
-    """The classes of a partition's texts, about ``_RUN_TOKENS`` at a time."""
-    run = []
-    for batch in batches:
-        run.append(flat_bytes(batch["classes"])[0].view(np.uint16))
-        if sum(map(len, run)) >= _RUN_TOKENS:
-            yield np.concatenate(run)
-            run = []
-    if run:
-        yield np.concatenate(run)
+def _runs(pieces: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same values in runs of exactly ``_RUN_TOKENS`` and a rest, however they came."""
+    pending = []
+    for piece in pieces:
+        pending.append(piece)
+        while sum(map(len, pending)) > _RUN_TOKENS:
+            run, *pending = np.split(np.concatenate(pending), [_RUN_TOKENS])
+            yield run
+    if pending:
+        yield np.concatenate(pending)
 
 
-def _score_classes(encoded: DataFrame, model: LogBilinear, masses: np.ndarray) -> DataFrame:
-    """Add ``n_tokens`` and ``class_score``: the sum of log10 of class probability over mass."""
-    vector, log_masses = model.vector, np.log(masses)
-    carried = encoded.drop("classes").schema
+def _score_leaves(encoded: DataFrame, vector: np.ndarray, masses: np.ndarray) -> DataFrame:
+    """Add ``leaf_score``: the sum of the log10 of each leaf's probability over its mass."""
+    carried = encoded.drop("leaves").schema
 
     def score(batches: Slices) -> Iterator[Columns]:
-        scorer = Scorer(LogBilinear(vector, len(log_masses)))
+        model = LogBilinear(weights.value, word_tree.WordTree(masses))
         for batch in batches:
-            data, byte_bounds = flat_bytes(batch["classes"])
-            classes, bounds = data.view(np.uint16), byte_bounds // 2
-            logs = scorer.log_probabilities(contexts_of(classes), classes) - log_masses[classes]
-            yield {name: batch[name] for name in carried.names} | {
-                "n_tokens": np.diff(bounds),
-                "class_score": row_sums(logs, bounds) / np.log(10),
-            }
+            leaves = _unpacked(batch, len(masses))
+            logs = model.log_probabilities(model.contexts(leaves), leaves) - np.log(masses[leaves])
+            sums = row_sums(logs, bounds_of(batch["n_tokens"].to_numpy())) / np.log(10)
+            yield {name: batch[name] for name in carried.names} | {"leaf_score": sums}
 
-    return map_partitions(encoded, score, f"{carried.toDDL()}, n_tokens long, class_score double")
+    with shipped(encoded, vector) as weights:
+        return settle(map_partitions(encoded, score, f"{carried.toDDL()}, leaf_score double"))

@@ -1,121 +1,157 @@
-"""A log-bilinear language model over a small set of classes.
+"""A log-bilinear language model over the leaves of a word tree.
 
-The embeddings of the previous tokens, each multiplied by a matrix for its position, add up to a
-prediction. A class scores by the product of that prediction with its own embedding (Mnih and
-Hinton, 2007). Training tells real tokens from noise instead of normalising (Mnih and Teh, 2012).
+The embeddings of the previous words, each multiplied by a matrix for its position, add up to a
+prediction. A node scores by the product of that prediction with its own embedding, and a word's
+probability is that of each choice among siblings on its path (Mnih and Hinton, 2009). Training
+tells the real choices from noise instead of normalising (Mnih and Teh, 2012).
 """
 
 import numpy as np
+import pyarrow as pa
 
-from tallymark.llm.arrays import bounds_of
-
-# The class that ends a text and stands in for the tokens before its start.
-BOUNDARY = 0
-CONTEXT = 2
-DIMENSIONS = 24
-NOISE_SAMPLES = 3
-
-_NOISE_TABLE = 2**16
-_CONTEXTS_AT_ONCE = 512
-_WEIGHT_DECAY = 1e-5
+from tallymark.llm.arrays import run_bounds
+from tallymark.llm.word_tree import BRANCHING, WordTree
 
+# Numbers of rows of weights, and a row of values for each.
+Rows = tuple[np.ndarray, np.ndarray]
 
-def contexts_of(classes: np.ndarray) -> np.ndarray:
-    """Row ``i`` holds the class ``i + 1`` places back, for whole texts laid end to end."""
-    contexts = np.full((CONTEXT, len(classes)), BOUNDARY, classes.dtype)
-    contexts[0, 1:] = classes[:-1]
-    for back in range(1, CONTEXT):
-        nearer = contexts[back - 1]
-        contexts[back, 1:] = np.where(nearer[1:] == BOUNDARY, BOUNDARY, nearer[:-1])
-    return contexts
+# The leaf that ends a text and stands in for the words before its start.
+BOUNDARY = 0
+# The previous word, the one before it, and the parent of the previous word, which rare words share.
+CONTEXT = 3
+DIMENSIONS = 16
+NOISE_SAMPLES = 2
+
+_NOISE_TICKETS = 256
+# This part of the noise is spread evenly, so that every sibling gets a ticket.
+_EVEN_NOISE = 0.25
+# AdaGrad starts from this sum of squares, so that the first few sights of a word move it little.
+_CAUTION = 0.3
+# The position matrices learn at this part of the rate.
+_POSITION_RATE = 0.2
+_SPREAD = 0.1
+# The share of an unused node: too small to count in any sum, but with a finite logarithm.
+_NO_SHARE = 1e-25
+_TOKENS_AT_ONCE = 2**17
+_TOKENS_PER_PRODUCT = 2048
 
 
 class LogBilinear:
     """The model's weights, as views of one vector that can be averaged with others."""
 
-    def __init__(self, vector: np.ndarray, n_classes: int):
-        self.vector, self.n_classes = vector.astype(np.float32), n_classes
-        sizes = [n_classes * DIMENSIONS, n_classes * DIMENSIONS, CONTEXT * DIMENSIONS**2]
-        inputs, outputs, positions, self.biases = np.split(self.vector, bounds_of(sizes)[1:])
-        self.inputs = inputs.reshape(n_classes, DIMENSIONS)
-        self.outputs = outputs.reshape(n_classes, DIMENSIONS)
+    def __init__(self, vector: np.ndarray, tree: WordTree):
+        self.vector, self.tree = vector.astype(np.float32), tree
+        rows = self.vector.reshape(-1, DIMENSIONS)
+        self.inputs, self.outputs, positions = np.split(rows, [tree.n_nodes, 2 * tree.n_nodes])
         self.positions = positions.reshape(CONTEXT, DIMENSIONS, DIMENSIONS)
 
     @classmethod
-    def untrained(cls, shares: np.ndarray, seed: int) -> "LogBilinear":
-        """A model that predicts about the given share for each class, whatever the context."""
-        size = len(shares) * (2 * DIMENSIONS + 1) + CONTEXT * DIMENSIONS**2
-        model = cls(np.random.default_rng(seed).normal(0, 0.05, size), len(shares))
+    def untrained(cls, tree: WordTree, seed: int) -> "LogBilinear":
+        """A model that gives each leaf its share of the tree's mass, whatever the context."""
+        model = cls(np.zeros((2 * tree.n_nodes + CONTEXT * DIMENSIONS) * DIMENSIONS), tree)
+        model.outputs[:] = np.random.default_rng(seed).normal(0, _SPREAD, model.outputs.shape)
         model.positions[:] = np.eye(DIMENSIONS)
-        model.biases[:] = np.log(shares)
+        model.positions[1] *= 0.5
         return model
 
+    def contexts(self, leaves: np.ndarray) -> np.ndarray:
+        """The ``CONTEXT`` nodes before each token, for whole texts laid end to end."""
+        last = np.append(BOUNDARY, leaves[:-1])
+        before_last = np.where(last == BOUNDARY, BOUNDARY, np.append(BOUNDARY, last[:-1]))
+        return np.stack([last, before_last, self.tree.paths(last)[:2][-1]])
 
-class Trainer:
-    """Improves a model in place by noise-contrastive estimation, with AdaGrad steps."""
-
-    def __init__(
-        self, model: LogBilinear, shares: np.ndarray, rate: float, random: np.random.Generator
-    ):
-        self._model, self._rate, self._random = model, rate, random
-        tickets = np.ceil(shares * _NOISE_TABLE).astype(int)
-        self._noise = np.repeat(np.arange(len(shares), dtype=np.uint16), tickets)
-        self._log_noise = np.log(NOISE_SAMPLES * tickets / tickets.sum()).astype(np.float32)
-        self._squares = np.full_like(model.vector, 1e-7)
-
-    def step(self, contexts: np.ndarray, classes: np.ndarray) -> None:
-        """Learn from one batch of tokens."""
-        draws = self._random.integers(len(self._noise), size=(NOISE_SAMPLES, len(classes)))
-        gradient = self.gradient(contexts, np.vstack([classes, self._noise[draws]]))
-        self._squares += gradient**2
-        self._model.vector -= self._rate * gradient / np.sqrt(self._squares)
+    def log_probabilities(self, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each leaf's probability after its context, exactly normalised.
+
+        The tokens that choose within the same family are scored by one matrix product.
+        """
+        cuts = range(_TOKENS_AT_ONCE, len(leaves), _TOKENS_AT_ONCE)
+        parts = map(self._log_probabilities, np.hsplit(contexts, cuts), np.split(leaves, cuts))
+        return np.concatenate(list(parts))
+
+    def _log_probabilities(self, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        slots = zip(contexts, self.positions)
+        predictions = sum(self.inputs.take(nodes, axis=0) @ matrix for nodes, matrix in slots)
+        # A node's log share is its bias, which rides along as one more dimension.
+        biases = np.log(self.tree.shares.reshape(-1, 1).clip(min=_NO_SHARE)).astype(np.float32)
+        siblings = np.hstack([self.outputs, biases]).reshape(-1, BRANCHING, DIMENSIONS + 1)
+        extended = np.pad(predictions, [(0, 0), (0, 1)], constant_values=1)
+        logs = np.zeros(len(leaves))
+        for nodes in self.tree.paths(leaves):
+            families, choices = np.divmod(nodes, BRANCHING)
+            order = np.argsort(families.astype(np.min_scalar_type(len(siblings))), kind="stable")
+            for start in range(0, len(order), _TOKENS_PER_PRODUCT):
+                tokens = order[start : start + _TOKENS_PER_PRODUCT]
+                scores = _sibling_scores(siblings, families[tokens], extended.take(tokens, axis=0))
+                scores -= scores.max(axis=0)
+                chosen = scores[choices[tokens], np.arange(len(tokens))]
+                logs[tokens] += chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+        return logs
 
-    def gradient(self, contexts: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """The gradient of the mean loss, where row 0 of ``candidates`` is real and the rest noise.
 
-        A score is a sum of one table entry per context position, so the errors are gathered in
-        tables of the same shape and reach the weights through a few matrix products.
+class Trainer:
+    """Improves a model in place by noise-contrastive estimation, with AdaGrad steps per row."""
+
+    def __init__(self, model: LogBilinear, rate: float, random: np.random.Generator):
+        self._model, self._random = model, random
+        shares = model.tree.shares
+        even = (shares > 0) / (shares > 0).sum(axis=1, keepdims=True)
+        noise = (1 - _EVEN_NOISE) * shares + _EVEN_NOISE * even
+        tickets = np.diff(np.rint(noise.cumsum(axis=1) * _NOISE_TICKETS), prepend=0).ravel()
+        self._tickets = np.repeat(np.arange(len(tickets), dtype=np.int32), tickets.astype(int))
+        odds = shares.ravel().clip(min=_NO_SHARE) * _NOISE_TICKETS / np.maximum(tickets, 1)
+        self.prior_log_odds = np.log(odds / NOISE_SAMPLES).astype(np.float32)
+        self._squares = np.full(len(model.vector) // DIMENSIONS, _CAUTION, np.float32)
+        self._rates = np.full_like(self._squares, rate)
+        self._rates[2 * model.tree.n_nodes :] *= _POSITION_RATE
+
+    def step(self, contexts: np.ndarray, leaves: np.ndarray) -> None:
+        """Learn from one batch of tokens."""
+        paths = self._model.tree.paths(leaves)
+        draws = self._random.integers(_NOISE_TICKETS, size=(NOISE_SAMPLES, *paths.shape))
+        noise = self._tickets[paths // BRANCHING * _NOISE_TICKETS + draws]
+        rows, gradient = self.gradient(contexts, np.concatenate([paths[None], noise]))
+        self._squares[rows] += np.einsum("rd,rd->r", gradient, gradient) / DIMENSIONS
+        gradient *= (self._rates[rows] / np.sqrt(self._squares[rows]))[:, None]
+        self._model.vector.reshape(-1, DIMENSIONS)[rows] -= gradient
+
+    def gradient(self, contexts: np.ndarray, candidates: np.ndarray) -> Rows:
+        """The rows of weights that the summed loss depends on, and its gradient there.
+
+        ``candidates[0]`` are the real paths, and the others have noise in place of every node.
         """
-        model, n = self._model, self._model.n_classes
-        predictions = model.inputs @ model.positions
-        tables = predictions @ model.outputs.T
-        tables[0] += model.biases - self._log_noise
-        cells = [context.astype(np.intp) * n + candidates for context in contexts]
-        log_odds = sum(table.ravel()[cell] for table, cell in zip(tables, cells))
+        model, n_nodes = self._model, self._model.tree.n_nodes
+        nodes = candidates.reshape(-1, candidates.shape[-1])
+        inputs, outputs = model.inputs.take(contexts, axis=0), model.outputs.take(nodes, axis=0)
+        predictions = (inputs @ model.positions).sum(axis=0)
+        log_odds = np.einsum("ctd,td->ct", outputs, predictions) + self.prior_log_odds[nodes]
         errors = 0.5 + 0.5 * np.tanh(0.5 * log_odds)
-        errors[0] -= 1
-        errors = errors.ravel() / np.float64(candidates.shape[1])
-        for table, cell in zip(tables, cells):
-            table[:] = np.bincount(cell.ravel(), errors, n * n).reshape(n, n)
-
-        by_prediction = tables @ model.outputs
-        gradient = LogBilinear(_WEIGHT_DECAY * model.vector, n)
-        gradient.inputs += (by_prediction @ model.positions.transpose(0, 2, 1)).sum(axis=0)
-        gradient.outputs += (tables.transpose(0, 2, 1) @ predictions).sum(axis=0)
-        gradient.positions += model.inputs.T @ by_prediction
-        gradient.biases[:] = tables[0].sum(axis=0)
-        return gradient.vector
-
-
-class Scorer:
-    """Exactly normalised probabilities. Each context's normaliser is computed once."""
-
-    def __init__(self, model: LogBilinear):
-        self._model = model
-        self._predictions = model.inputs @ model.positions
-        self._tables = self._predictions @ model.outputs.T
-        self._log_totals = np.full(model.n_classes**CONTEXT, np.nan, np.float32)
-
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each class's probability after its context."""
-        model, shape = self._model, (self._model.n_classes,) * CONTEXT
-        cells = np.ravel_multi_index(contexts, shape)
-        unseen = np.unique(cells[np.isnan(self._log_totals[cells])])
-        for start in range(0, len(unseen), _CONTEXTS_AT_ONCE):
-            batch = unseen[start : start + _CONTEXTS_AT_ONCE]
-            parts = zip(self._predictions, np.unravel_index(batch, shape))
-            scores = sum(part[context] for part, context in parts) @ model.outputs.T + model.biases
-            top = scores.max(axis=1)
-            self._log_totals[batch] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
-        scores = sum(table[context, classes] for table, context in zip(self._tables, contexts))
-        return scores + model.biases[classes] - self._log_totals[cells]
+        errors[: candidates.shape[1]] -= 1
+
+        by_prediction = np.einsum("ct,ctd->td", errors, outputs)
+        by_input = by_prediction @ model.positions.transpose(0, 2, 1)
+        by_output = np.einsum("ct,td->ctd", errors, predictions)
+        parts = [_sum_by_row(contexts, by_input), _sum_by_row(nodes + n_nodes, by_output)]
+        by_position = (inputs.transpose(0, 2, 1) @ by_prediction).reshape(-1, DIMENSIONS)
+        parts.append((2 * n_nodes + np.arange(len(by_position)), by_position))
+        return tuple(np.concatenate(each) for each in zip(*parts))
+
+
+def _sibling_scores(siblings: np.ndarray, families: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Column ``i`` scores all nodes of family ``i`` by row ``i`` of ``inputs``."""
+    scores, cuts = np.empty((BRANCHING, len(inputs)), np.float32), run_bounds(families).tolist()
+    for start, end in zip(cuts, cuts[1:]):
+        np.matmul(siblings[families[start]], inputs[start:end].T, out=scores[:, start:end])
+    return scores
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> Rows:
+    """The distinct ``rows`` and the sums of their vectors in ``values``."""
+    distinct = pa.array(rows.ravel()).dictionary_encode()
+    codes = distinct.indices.to_numpy().astype(np.intp)
+    # As the parts of complex numbers, two dimensions are added for the price of one.
+    pairs = values.reshape(-1, DIMENSIONS).view(np.complex64)
+    sums = np.zeros((len(distinct.dictionary), DIMENSIONS // 2), np.complex64)
+    for total, column in zip(sums.T, pairs.T):
+        np.add.at(total, codes, column)
+    return distinct.dictionary.to_numpy(), sums.view(np.float32)

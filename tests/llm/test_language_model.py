@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymark.llm import log_bilinear
+from tallymark.llm import language_model, log_bilinear
 from tallymark.llm.language_model import score_documents
-from tallymark.llm.log_bilinear import LogBilinear, Scorer, Trainer, contexts_of
+from tallymark.llm.log_bilinear import LogBilinear, Trainer
+from tallymark.llm.word_tree import BRANCHING, OWN_LEAVES, WordTree
 from tests.helpers import frame, tuples
 from tests.llm import plain
-from tests.llm.corpora import TEXTS, in_order, odd_frame, odd_rows
+from tests.llm.corpora import TEXTS, in_order, odd_frame, odd_rows, prose
 
 
 @pytest.mark.parametrize("common_words", [1, 2**18])
@@ -62,33 +63,79 @@ def test_no_training_rows_and_no_rows(spark):
     assert score_documents(frame(spark, [], TEXTS), F.lit(False)).collect() == []
 
 
-def test_contexts_stop_at_the_start_of_a_text():
-    assert contexts_of(np.array([5, 6, 0, 7, 0])).tolist() == [[0, 5, 6, 0, 7], [0, 0, 5, 0, 0]]
-
-
-def random_model(n_classes):
-    model = LogBilinear.untrained(np.full(n_classes, 1 / n_classes), seed=0)
+@pytest.fixture(scope="module")
+def long_chain():
+    """Texts over 2,000 words with a common opening, each of which fixes the next."""
+    rng = random.Random(0)
+    words = rng.sample([f"word{n}" for n in range(2000)], 2000) * 2
+    return [" ".join(words[start : start + 100]) for start in rng.choices(range(2000), k=1000)]
+
+
+@pytest.mark.parametrize(
+    "sizes, of_base", [({}, 0.15), ({"own_leaves": 900, "shard_tokens": 50_000}, 0.5)]
+)
+def test_every_word_is_learned_however_the_input_is_divided(spark, long_chain, sizes, of_base):
+    def scores(partitions):
+        docs = frame(spark, enumerate(long_chain), TEXTS).repartition(partitions)
+        scored = score_documents(docs, F.col("doc_id") >= 900, **sizes).where("held_out")
+        return np.array(tuples(scored.select("doc_id", "base_score", "score")))[:, 1:].T
+
+    base, score = scores(1)
+    assert score.sum() > of_base * base.sum()
+    assert scores(16)[1] == pytest.approx(score, rel=1e-5)
+
+
+def test_probabilities_of_all_words_and_the_unknown_sum_to_one(spark):
+    rng = random.Random(1)
+    texts = [prose(rng, 60) for _ in range(60)]
+    vocabulary = language_model._count_tokens(frame(spark, enumerate(texts), TEXTS), 100)
+    masses, counts = language_model._leaf_masses(vocabulary), vocabulary.counts.toArrow()
+    unknown = np.flatnonzero(np.arange(len(masses)) % BRANCHING >= OWN_LEAVES)
+    leaves = np.append(language_model._leaves_of(vocabulary.own, counts), unknown)
+    shares = np.append(counts["n"].to_numpy() + 0.1, [vocabulary.unknown_mass] * len(unknown))
+    logs = random_model(masses).log_probabilities(np.full((3, len(leaves)), 7), leaves)
+    assert len(counts) > 500 and np.exp(logs) @ (shares / masses[leaves]) == pytest.approx(1)
+
+
+def random_model(masses):
+    model = LogBilinear.untrained(WordTree(masses), seed=0)
     model.vector += np.random.default_rng(1).normal(0, 0.2, len(model.vector))
     return model
 
 
-def test_probabilities_sum_to_one_after_every_context():
-    *contexts, classes = np.indices((30, 30, 30)).reshape(3, -1)
-    logs = Scorer(random_model(30)).log_probabilities(np.array(contexts), classes)
-    assert np.exp(logs).reshape(900, 30).sum(axis=1) == pytest.approx(1, abs=1e-5)
+def test_contexts_stop_at_the_start_of_a_text():
+    contexts = random_model(np.ones(80)).contexts(np.array([5, 46, 0, 7, 0]))
+    assert contexts.tolist() == [[0, 5, 46, 0, 7], [0, 0, 5, 0, 0], [80, 80, 81, 80, 80]]
+
+
+def test_probabilities_equal_a_plain_softmax_along_the_path_and_sum_to_one():
+    masses = np.arange(1.0, 2001)
+    model, context, leaves = random_model(masses), [3, 1999, 2000], np.arange(2000)
+    prediction = sum(model.inputs[node] @ matrix for node, matrix in zip(context, model.positions))
+    expected, first_node = np.ones(2000), 0
+    for nodes in (leaves, leaves // 40, leaves // 1600):
+        mass = np.bincount(nodes, masses)
+        odds = mass * np.exp(model.outputs[first_node:][: len(mass)] @ prediction)
+        expected *= odds[nodes] / np.bincount(np.arange(len(mass)) // 40, odds)[nodes // 40]
+        first_node += -(-len(mass) // 40) * 40
+    found = np.exp(model.log_probabilities(np.tile(context, (2000, 1)).T, leaves))
+    assert found == pytest.approx(expected, rel=1e-4) and found.sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_is_that_of_the_contrastive_loss():
-    rng, model, k = np.random.default_rng(2), random_model(8), log_bilinear.NOISE_SAMPLES
-    contexts, candidates = rng.integers(8, size=(2, 50)), rng.integers(8, size=(1 + k, 50))
+    rng, model, k = np.random.default_rng(2), random_model(np.ones(80)), log_bilinear.NOISE_SAMPLES
+    contexts, candidates = rng.integers(82, size=(3, 50)), rng.integers(82, size=(1 + k, 2, 50))
+    trainer = Trainer(model, 0.1, rng)
 
     def loss(vector):
-        at = LogBilinear(vector, 8)
+        at = LogBilinear(vector, model.tree)
         predicted = sum(at.inputs[past] @ matrix for past, matrix in zip(contexts, at.positions))
-        odds = np.exp((at.outputs[candidates] * predicted).sum(-1) + at.biases[candidates]) * 8 / k
+        scores = (at.outputs[candidates] * predicted).sum(-1)
+        odds = np.exp(scores + trainer.prior_log_odds[candidates])
         return (np.log1p(1 / odds[0]) + np.log1p(odds[1:]).sum(axis=0)).mean(dtype=float)
 
-    gradient = Trainer(model, np.full(8, 1 / 8), 0.1, rng).gradient(contexts, candidates)
-    for step in rng.normal(0, 1e-3, (5, len(gradient))):
+    rows, gradient = trainer.gradient(contexts, candidates)
+    for step in rng.normal(0, 1e-3, (5, len(model.vector))):
         change = (loss(model.vector + step) - loss(model.vector - step)) / 2
-        assert gradient @ step == pytest.approx(change, abs=5e-6)
+        along = (gradient * step.reshape(-1, gradient.shape[1])[rows]).sum() / 100
+        assert along == pytest.approx(change, abs=5e-6)
