@@ -16,7 +16,7 @@ from tallymark.functions.numbers import ceil_div
 from tallymark.llm.arrays import flat_bytes, look_up, mix, ranges, row_numbers, row_sums
 from tallymark.llm.documents import id_and_text
 from tallymark.llm.risk_control import Guarantee, calibrate
-from tallymark.llm.tasks import Columns, map_slices, settle
+from tallymark.llm.tasks import Columns, columns_of, map_slices, settle
 from tallymark.llm.words import WHITESPACE, Words, is_among, ngram_hashes, split_words
 from tallymark.operators.joins import attach
 from tallymark.runtime.scratch import materialize_measured
@@ -53,54 +53,62 @@ _WORD_CHARACTERS = bytes(b for b in range(256) if b not in WHITESPACE and not 0x
 def apply_quality_rules(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
-    """``doc_id``, the ``BASE_COUNTS`` and ``base_failed, kept, failed_rules, cutoffs`` per row.
+    """``doc_id``, the ``BASE_COUNTS``, ``base_failed, kept, failed_rules`` and the calibration.
 
     ``labels`` are ``doc_id, is_good`` for a random part of the documents. Null labels are ignored,
     and a document with conflicting ones is bad. The guarantee is about good documents that pass
-    the base rule. Strata with too few labels for it are pooled, and it holds for that pool as a
-    whole; where even the pool is too small, only the base rule applies.
+    the base rule, and a stratum only gets cutoffs that its own labels certify.
+
+    The calibration is that of the row's stratum: its ``n_good_labels``, whether they were enough to
+    be ``certified``, the ``risk_bound`` that then holds, and the ``cutoffs``. An uncertified
+    stratum has neither of those, and loses nothing beyond the base rule. To have small strata
+    filtered together, pass a coarser column as ``stratum``.
 
     A null stratum is one like any other. A null text has no words and fails the base rule. Repeated
-    rows each get a result but count once in the holdout.
+    rows each get a result but count once in the holdout. A task holds some tens of bytes for each
+    byte of the longest text.
     """
     measured = _measure(docs, stratum)
     known = labels.select(F.col("doc_id").cast("long"), F.col("is_good").cast("boolean")).dropna()
     agreed = known.groupBy("doc_id").agg(F.bool_and("is_good").alias("is_good"))
-    candidates = measured.where(~F.col("base_failed")).select("doc_id", "name", "signals")
+    candidates = measured.where(~F.col("base_failed")).select("doc_id", "stratum", "signals")
     holdout = settle(candidates.join(agreed, "doc_id").distinct())
 
-    sizes = holdout.groupBy("name").agg(F.count_if("is_good").alias("n_good"))
-    sizes, n_strata = materialize_measured(sizes, F.count("*"))
-    alone = F.col("n_good") >= guarantee.least_labels(n_strata, len(RULES))
-    key = F.when(alone, F.to_json(F.array("name"))).otherwise("pool")
-
-    def stratified(rows: DataFrame) -> DataFrame:
-        return attach(rows, sizes, ["name"]).withColumn("stratum", key)
+    sizes = holdout.groupBy("stratum").agg(F.count_if("is_good").alias("n_good_labels"))
+    # A stratum that could not pass even if tested alone spends none of the error probability.
+    testable = F.col("n_good_labels") >= guarantee.least_labels(1, len(RULES))
+    sizes, n_strata = materialize_measured(sizes, F.count_if(testable))
+    certified = F.zeroifnull("n_good_labels") >= guarantee.least_labels(n_strata, len(RULES))
+    tested = attach(holdout, sizes.where(certified), ["stratum"], "left_semi")
+    cutoffs = calibrate(tested, guarantee, n_strata, len(RULES))
+    strata = settle(attach(sizes, cutoffs, ["stratum"]))
 
-    cutoffs = settle(calibrate(stratified(holdout), guarantee, n_strata, len(RULES)))
     verdicts = [
         F.when(F.col("signals")[place] > F.col("cutoffs")[place], rule)
         for place, rule in enumerate(RULES)
     ]
     failed = F.array_compact(F.array(*verdicts))
     kept = ~F.col("base_failed") & (F.size(failed) == 0)
-    return attach(stratified(measured), cutoffs, ["stratum"]).select(
+    return attach(measured, strata, ["stratum"]).select(
         "doc_id",
         *BASE_COUNTS,
         "base_failed",
         kept.alias("kept"),
         failed.alias("failed_rules"),
+        F.zeroifnull("n_good_labels").alias("n_good_labels"),
+        certified.alias("certified"),
+        F.when(certified, guarantee.max_rejection).alias("risk_bound"),
         "cutoffs",
     )
 
 
 def _measure(docs: DataFrame, stratum: str) -> DataFrame:
     def measure(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "name": batch["name"]} | count_features(batch["text"])
+        return columns_of(batch.drop_columns("text")) | count_features(batch["text"])
 
     counts = ", ".join(f"{name} long" for name in BASE_COUNTS + MORE_COUNTS)
-    texts = id_and_text(docs, F.col(stratum).cast("string").alias("name"))
-    counted = map_slices(texts, measure, f"doc_id long, name string, {counts}")
+    texts = id_and_text(docs, F.col(stratum).cast("string").alias("stratum"))
+    counted = map_slices(texts, measure, f"doc_id long, stratum string, {counts}")
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     signals = [

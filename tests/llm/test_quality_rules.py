@@ -77,8 +77,58 @@ def test_each_stratum_gets_the_rules_that_suit_it(spark):
     labels = frame(spark, [(n, n % 5 > 0) for n in range(1000)], GOOD)
     verdicts = apply_quality_rules(frame(spark, rows, f"{TEXTS}, lang string"), labels)
     unlabelled = verdicts.where("doc_id >= 1000").collect()
-    outcomes = Counter((row.doc_id % 5 > 0, row.kept) for row in unlabelled)
-    assert outcomes == {(True, True): 400, (False, False): 100}
+    # Seven languages have too few labels of their own, and borrow no cutoffs from the others.
+    for row in unlabelled:
+        assert row.certified == (rows[row.doc_id][2] in ("en", "capitals"))
+        assert row.kept == (row.doc_id % 5 > 0 if row.certified else not row.base_failed)
+
+
+def test_a_stratum_without_labels_keeps_its_formulas(spark):
+    rng = random.Random(0)
+    rows = [(n, prose(rng, 80) if n % 5 else junk(rng, 80), f"rare{n % 7}") for n in range(300)]
+    rows += [(n, prose(rng, 80) if n % 5 else junk(rng, 80), None) for n in range(300, 400)]
+    rows += [(n, " < ".join(f"x{n + k}" for k in range(80)), "maths") for n in range(400, 600)]
+    labels = frame(spark, [(n, n % 5 > 0) for n in range(400)], GOOD)
+    verdicts = apply_quality_rules(frame(spark, rows, f"{TEXTS}, lang string"), labels)
+    outcomes = verdicts.where("doc_id >= 300").select("n_good_labels", "risk_bound", "kept")
+    assert Counter(tuples(outcomes)) == {
+        (80, 0.05, True): 80,
+        (80, 0.05, False): 20,
+        (0, None, True): 200,
+    }
+
+
+def plain_cutoffs(good, bad, guarantee, errors):
+    """The cutoffs of one stratum, by trying every team at every cutoff on the rows themselves."""
+
+    def rejected(rows, team, cutoff):
+        return sum(any(row[rule] > cutoff for rule in team) for row in rows)
+
+    def gain(team, cutoff):
+        return rejected(bad, team, cutoff) - rejected(good, team, cutoff)
+
+    def passes(team, cutoff):
+        n, p, lost = len(good), guarantee.max_rejection, range(rejected(good, team, cutoff) + 1)
+        return sum(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in lost) <= errors[team]
+
+    allowed = {team: [c for c in range(NEVER) if passes(team, c)] + [NEVER] for team in errors}
+    team = max(errors, key=lambda team: max(gain(team, cutoff) for cutoff in allowed[team]))
+    cutoffs = [NEVER] * len(good[0])
+    for rule in team:
+        gains = {cutoff: gain([rule], cutoff) for cutoff in allowed[team]}
+        best = [cutoff for cutoff in gains if gains[cutoff] == max(gains.values())]
+        cutoffs[rule] = best[len(best) // 2]
+    return cutoffs
+
+
+def test_cutoffs_equal_a_brute_force_search(spark):
+    rng, guarantee, rows, expected = np.random.default_rng(1), Guarantee(0.1, 0.9), [], []
+    for stratum in range(10):
+        good = rng.integers(rng.integers(5, 101, 3), size=(30 + 25 * stratum, 3)).tolist()
+        bad = rng.integers(101, size=(60, 3)).tolist()
+        rows += [(stratum, row, kind is good) for kind in (good, bad) for row in kind]
+        expected.append((stratum, plain_cutoffs(good, bad, guarantee, guarantee.errors(10, 3))))
+    assert tuples(calibrate(frame(spark, rows, HOLDOUT), guarantee, 10, 3)) == expected
 
 
 def test_odd_rows_and_labels_leave_only_the_base_rule(spark):
