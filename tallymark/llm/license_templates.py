@@ -28,19 +28,45 @@ BASE_PHRASES = (
     phrase("cc-by-nc", "CC BY-NC"),
 )
 
+# The SPDX identifiers of common licenses, without an ending such as "-only", and their labels.
+_SPDX_LABELS = {
+    "AGPL-3.0": "agpl-3",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "BSL-1.0": "boost-1",
+    "CC0-1.0": "cc0",
+    "EPL-2.0": "epl-2",
+    "GFDL-1.3": "gfdl",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+
 # Names of common licenses, and sentences from the standard notices that their stewards publish.
 TEMPLATES = (
     *BASE_PHRASES,
     phrase("all-rights-reserved", "All rights reserved"),
-    phrase("mit", "SPDX-License-Identifier: MIT"),
-    phrase("apache-2", "SPDX-License-Identifier: Apache-2.0"),
-    phrase("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
-    phrase("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
-    phrase("cc-by", "CC BY 4.0"),
+    *(phrase(label, f"SPDX-License-Identifier: {name}") for name, label in _SPDX_LABELS.items()),
+    *(phrase("cc-by", f"CC BY {version}") for version in ("2.0", "3.0", "4.0")),
+    phrase("cc-by-nd", "CC BY-ND"),
     phrase("cc-by-sa", "CC BY-SA"),
     phrase("cc-by", "Creative Commons Attribution 4.0"),
     phrase("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     phrase("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    phrase("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    phrase("cc-by-nd", "Creative Commons Attribution-NoDerivs"),
+    phrase("bsd", "BSD 2-Clause License"),
+    phrase("bsd", "BSD 3-Clause License"),
+    phrase("boost-1", "Boost Software License, Version 1.0"),
+    phrase("epl-2", "Eclipse Public License 2.0"),
+    phrase("gfdl", "GNU Free Documentation License"),
     phrase("cc0", "CC0 1.0 Universal"),
     Template(
         "mit",

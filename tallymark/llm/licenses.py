@@ -11,7 +11,6 @@ Words are runs of ASCII letters, digits and any characters beyond ASCII, with A
 
 import math
 import re
-import string
 from collections.abc import Sequence
 from difflib import SequenceMatcher
 
@@ -19,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymark.functions.sets import or_empty
 from tallymark.llm.documents import id_and_text
 from tallymark.llm.license_templates import TEMPLATES, Template
 from tallymark.llm.tasks import arrow_fields, settle
+from tallymark.llm.words import ALPHANUMERIC_WORD, ascii_lower
 from tallymark.runtime.workers import share_package
 
 GRAM_WORDS = 3
@@ -30,11 +31,10 @@ MAX_DRIFT = 8
 # The templates are broadcast, so their size is limited.
 MAX_TEMPLATE_WORDS = 1_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A hit carries this many words from either side, so that spans are verified without the document.
 _MARGIN = MAX_DRIFT // 2
 _MATCH = "label string, template int, first_word long, n_words long, score double"
-_PER_TEMPLATE = ("row", "doc_id", "n_words", "template", "drift", "min_votes")
+_PER_TEMPLATE = ("row", "template", "drift", "min_votes")
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -43,7 +43,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     Each match has a ``label``, the index of its ``template``, its ``first_word`` counted from 0,
     its ``n_words`` and a ``score``: the aligned words over the length of the template or the span,
     whichever is longer. A word-for-word template is reported at each of its places, overlapping
-    ones too. A null text has no words and no matches, and repeated rows are each scanned.
+    ones too. A null text has no words and no matches, and repeated rows are each scanned. A
+    very long text is held as one list of its words.
     """
     lengths = [len(_split(template.text)) for template in templates]
     if min(lengths, default=0) < GRAM_WORDS or sum(lengths) > MAX_TEMPLATE_WORDS:
@@ -52,16 +53,17 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         )
     hits = settle(_hits(docs, _template_grams(docs.sparkSession, templates)))
     # One shuffle by document serves all the grouping that follows.
-    spans = _merge_diagonals(_vote(hits.repartition("row")))
-    candidate = F.when(F.col("votes") >= F.col("min_votes"), F.col("template"))
-    verified = _verifier(docs.sparkSession, templates)(candidate, "contexts")
-    matches = F.sort_array(F.collect_list("match")).alias("matches")
-    by_row = spans.withColumn("match", verified).groupBy("row", "doc_id", "n_words")
-    return by_row.agg(matches).drop("row")
+    spans = _merge_diagonals(_vote(hits.dropna(subset="template").repartition("row")))
+    candidates = spans.where(F.col("votes") >= F.col("min_votes"))
+    match = _verifier(docs.sparkSession, templates)("template", "contexts").alias("match")
+    by_row = candidates.select("row", match).groupBy("row")
+    found = by_row.agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    scanned = hits.select("row", "doc_id", "n_words").repartition("row").distinct()
+    return scanned.join(found, "row", "left").withColumn("matches", or_empty("matches")).drop("row")
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(_WORD, text.encode().lower().decode())
+    return re.findall(ALPHANUMERIC_WORD, text.encode().lower().decode())
 
 
 def _gram_at(place: Column) -> Column:
@@ -85,12 +87,11 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 def _hits(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
     """A row per hit. A document's first place is kept even without one, so none is lost."""
-    text = F.coalesce("text", F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = ascii_lower(F.coalesce("text", F.lit("")))
     texts = id_and_text(docs).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"),
+        F.regexp_extract_all(lowered, F.lit(ALPHANUMERIC_WORD), 0).alias("words"),
     )
     last_place = F.greatest(F.size("words") - GRAM_WORDS, F.lit(0))
     place = F.col("place")

@@ -38,6 +38,12 @@ def test_every_template_finds_its_own_label_and_no_other(spark):
         assert (number, 30, 1.0) in [(m.template, m.first_word, m.score) for m in matches]
 
 
+def test_spdx_lines_and_short_names(spark):
+    lines = [f"// SPDX-License-Identifier: {name}" for name in ("BSD-3-Clause", "AGPL-3.0-only")]
+    found = matches_in(spark, [*lines, "Photo: CC BY-ND 4.0"])
+    assert [match.label for [match] in found] == ["bsd", "agpl-3", "cc-by-nd"]
+
+
 def test_edits_shift_the_diagonal_but_leave_one_span(spark):
     words = [f"w{n}" for n in range(40)]
     versions = [
