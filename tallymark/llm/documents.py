@@ -1,7 +1,6 @@
 """Reading documents, dealing them into blocks, and finding their rows again."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,8 @@ from tallymark.validation import require_count
 # A task holds a block's text and some tens of bytes of arrays for each of its bytes.
 BLOCK_BYTES = 4 * 2**20
 
+_KEY = ["id", "row_key"]
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, text, lang, source, n_chars`` of a data folder."""
@@ -36,12 +37,22 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
-def row_key(columns: Sequence[str] = ()) -> Column:
-    """A hash of id, text and ``columns`` that tells apart rows with the same ``doc_id``."""
-    parts = [F.col("doc_id").cast("long"), F.col("text").cast("string"), *columns]
+def row_key(*more: Column) -> Column:
+    """A hash of id, text and ``more`` that tells apart rows with the same ``doc_id``."""
+    parts = [F.col("doc_id").cast("long"), F.col("text").cast("string"), *more]
     return F.xxhash64(*map(F.xxhash64, parts)).alias("row_key")
 
 
+def further_columns(docs: DataFrame) -> list[Column]:
+    """All columns but id and text, in types that can be hashed."""
+
+    def hashable(name: str, kind: str) -> Column:
+        column = F.col("`{}`".format(name.replace("`", "``")))
+        return column.cast("string") if "map<" in kind or "variant" in kind else column
+
+    return [hashable(*column) for column in docs.dtypes if column[0] not in ("doc_id", "text")]
+
+
 def in_blocks(
     docs: DataFrame, *more: Column, block_bytes: int = BLOCK_BYTES
 ) -> tuple[DataFrame, int]:
@@ -69,21 +80,19 @@ def in_blocks(
 
 def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id, row_key`` is in ``chosen``."""
-    return _keyed(docs, ()).join(_keys(chosen), ["id", "row_key"], "left_semi").select("row.*")
+    rows = docs.select(_id_or_zero(), row_key(), F.struct("*").alias("row"))
+    return rows.join(chosen.select(_id_or_zero(), "row_key"), _KEY, "left_semi").select("row.*")
 
 
-def rows_picked(docs: DataFrame, picks: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row of ``docs`` for each of the ``picks``, whose ``row_key`` covers ``columns``."""
-    distinct = _keyed(docs, columns).repartition("id", "row_key").dropDuplicates(["id", "row_key"])
-    return distinct.join(_keys(picks), ["id", "row_key"]).select("row.*")
+def rows_picked(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame:
+    """``picks``, each with a whole ``row`` of ``docs`` that has its ``doc_id`` and ``row_key``.
 
-
-def _keyed(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return docs.select(_id_or_zero(), row_key(columns), F.struct("*").alias("row"))
-
-
-def _keys(rows: DataFrame) -> DataFrame:
-    return rows.select(_id_or_zero(), "row_key")
+    ``key`` computes the latter. Among rows that agree in it, a hash of the other columns decides.
+    """
+    rest = F.xxhash64(F.lit(0), *map(F.xxhash64, further_columns(docs))).alias("rest")
+    rows = docs.select(_id_or_zero(), key, rest, F.struct("*").alias("row")).repartition(*_KEY)
+    distinct = rows.groupBy(_KEY).agg(F.min_by("row", "rest").alias("row"))
+    return distinct.join(picks.select("*", _id_or_zero()), _KEY)
 
 
 def _id_or_zero() -> Column:

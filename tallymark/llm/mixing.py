@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div
-from tallymark.llm.documents import id_and_text, row_key, rows_picked
-from tallymark.llm.tasks import Columns, map_slices, settle
+from tallymark.llm.documents import further_columns, id_and_text, row_key, rows_picked
+from tallymark.llm.tasks import Columns, columns_of, map_slices, settle
 from tallymark.llm.tokens import load_encoder, vocabulary_path
 from tallymark.operators.joins import attach
 from tallymark.operators.ranking import running_total
+from tallymark.runtime.scratch import materialize
 
 LEVELS = ("domain", "lang", "source")
 
@@ -64,7 +65,9 @@ def plan_mixture(
     is less than ``n_tokens`` only in the document that reaches the budget.
 
     Tokens are counted with one end id per document, so a null or empty text has one. A null
-    language or source is a branch of its own, and repeated rows are each drawn.
+    language or source is a branch of its own, and repeated rows are each drawn. ``row_key``
+    covers all columns, but only id and text decide the order. A task holds some tens of bytes for
+    each byte of the longest text.
     """
     counted = _count_tokens(docs, recipe, vocabulary_path(tokenizer_path))
     leaves = counted.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"))
@@ -72,8 +75,8 @@ def plan_mixture(
 
     epochs = F.sequence(F.lit(0), (ceil_div(F.col("budget"), F.col("tokens")) - 1).cast("int"))
     draws = attach(counted, budgets, LEVELS, "inner").withColumn("epoch", F.explode(epochs))
-    draws = draws.withColumn("lot", F.xxhash64("row_key", "epoch", F.lit(recipe.seed)))
-    streams = running_total(draws, LEVELS, ["epoch", "lot"], "n_tokens", "end")
+    draws = draws.withColumn("lot", F.xxhash64("ticket", "epoch", F.lit(recipe.seed)))
+    streams = running_total(draws, LEVELS, ["epoch", "lot", "row_key"], "n_tokens", "end")
     start = F.col("end") - F.col("n_tokens")
     n_taken = F.least("n_tokens", F.col("budget") - start).alias("n_taken")
     return streams.where(start < F.col("budget")).select(
@@ -84,9 +87,40 @@ def plan_mixture(
 def mix_documents(
     docs: DataFrame, recipe: Recipe, *, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """The rows of ``docs``, each whole and as often as :func:`plan_mixture` draws it."""
-    plan = plan_mixture(docs, recipe, tokenizer_path=tokenizer_path)
-    return rows_picked(docs, plan, _LEAF_COLUMNS)
+    """The rows of ``docs``, with all their columns, as often as :func:`plan_mixture` draws them.
+
+    The draw that reaches a leaf's budget is cut to its ``n_taken`` tokens, the end id among them,
+    and a column ``n_chars`` is brought up to date. A leaf thus delivers its budget, less only the
+    tokens of a character that the cut would split.
+    """
+    vocabulary, key = vocabulary_path(tokenizer_path), row_key(*further_columns(docs))
+    plan = plan_mixture(docs, recipe, tokenizer_path=vocabulary)
+    cut_at = F.when(F.col("n_taken") < F.col("n_tokens"), F.col("n_taken")).alias("cut_at")
+    draws = materialize(plan.select("doc_id", "row_key", cut_at))
+    lengths = _cut_lengths(id_and_text(docs, key), draws.dropna(subset="cut_at"), vocabulary)
+    picked = rows_picked(docs, attach(draws, lengths, draws.columns), key)
+
+    row, length = F.col("row"), F.col("length")
+    for name, cut in (("text", F.left("row.text", length)), ("n_chars", length)):
+        if name in docs.columns:
+            cut = cut.cast(docs.schema[name].dataType)
+            row = row.withField(name, F.coalesce(cut, F.col("row")[name]))
+    return picked.select(row.alias("row")).select("row.*")
+
+
+def _cut_lengths(texts: DataFrame, cuts: DataFrame, vocabulary: str) -> DataFrame:
+    """Add to ``doc_id, row_key, cut_at`` the ``length`` of the text that stays. A leaf has one."""
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        encoder, rows = load_encoder(vocabulary), batch.to_pylist()
+        lengths = [encoder.prefix_length(row["text"], row["cut_at"] - 1) for row in rows]
+        return columns_of(batch.drop_columns("text")) | {"length": lengths}
+
+    wanted = materialize(cuts.groupBy("doc_id", "row_key").agg(F.collect_set("cut_at").alias("at")))
+    found = attach(texts, wanted, ["doc_id", "row_key"], "inner")
+    found = found.select(*texts.columns, F.explode("at").alias("cut_at")).distinct()
+    schema = "doc_id long, row_key long, cut_at long, length int"
+    return materialize(map_slices(found, measure, schema))
 
 
 def allot_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
@@ -136,7 +170,7 @@ def _by_name(column: str, values: Mapping, default: float | str) -> Column:
 
 def _count_tokens(docs: DataFrame, recipe: Recipe, vocabulary: str) -> DataFrame:
     names = [F.col(name).cast("string") for name in _LEAF_COLUMNS]
-    texts = id_and_text(docs, row_key(_LEAF_COLUMNS), *names)
+    texts = id_and_text(docs, row_key(*further_columns(docs)), row_key().alias("ticket"), *names)
     carried = texts.drop("text").schema
 
     def count(batch: pa.RecordBatch) -> Columns:

@@ -4,17 +4,19 @@ Two sets that reach the threshold share a shingle within their *prefixes*, their
 shingles. Sets with the same size and prefix form a *group* and face the filters as one; only pairs
 of groups that pass are expanded to their members and verified (Bouros, Ge and Mamoulis, 2012).
 
-A crowd of near copies must not be compared pair by pair, so the join has two passes:
+A crowd of near copies must not be compared pair by pair, so the join runs in passes:
 
 1. Under each prefix shingle, every group meets just one *pivot*, the set whose shingles are
    commonest. That is the centre of a crowd, and links most of it with one comparison per member.
-2. Whatever is not yet in the pivot's component meets everything else under that shingle.
+2. For a crowd without such a centre, :mod:`tallymark.operators.linkage` draws ever more pivots
+   until little is left unconnected, and that meets everything else under its shingles.
 
 A pair is skipped only if a bound rules it out or its sets are connected already, so the components
 are exactly those of the full join. That join, with every link, is :func:`near_duplicate_links`.
 """
 
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +24,18 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div, floor_div
 from tallymark.llm.components import connected_components
-from tallymark.llm.documents import BLOCK_BYTES, rows_picked
+from tallymark.llm.documents import BLOCK_BYTES, row_key, rows_picked
 from tallymark.llm.shingle_sets import BITMAP_WORDS, shingle_sets
 from tallymark.llm.tasks import settle
 from tallymark.operators.joins import attach, suffixed, tiled_join
+from tallymark.operators.linkage import join_components, join_postings
 from tallymark.validation import require_count, require_threshold
 
+# The kinds of posting that each kind can match. Two late postings cannot, and the join key keeps
+# them apart, or pages that share a template would all meet.
+_EARLY, _LATE = 0, 1
+_MEETS = ((_EARLY, _LATE), (_EARLY,))
+
 
 class Links(NamedTuple):
     """A similarity join in which the row with the least id represents all rows with its set.
@@ -52,7 +60,8 @@ def near_duplicate_components(
     marks that row and its exact repeats.
 
     A text that is null or has no words links with nothing. Rows without an id link like others and
-    count as last. Rows that share an id are linked only through their texts.
+    count as last. Rows that share an id are linked only through their texts. A text is never
+    cut, and a task holds some tens of bytes for each byte of the longest.
     """
     rows, sets, least = _rows_and_sets(docs, words, threshold, block_bytes)
     members = _components(sets, least).join(sets.select("node", "digest", "first"), "node")
@@ -71,7 +80,8 @@ def near_duplicate_components(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The one row of ``docs`` with the least id in each of :func:`near_duplicate_components`."""
     firsts = near_duplicate_components(docs, words, threshold).where("is_first")
-    return rows_picked(docs, firsts.select("doc_id", "row_key").distinct())
+    picks = firsts.select("doc_id", "row_key").distinct()
+    return rows_picked(docs, picks, row_key()).select("row.*")
 
 
 def near_duplicate_links(
@@ -155,20 +165,22 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
     members = nodes.join(linked, "node", "left")
     members = settle(members.withColumn("component", F.coalesce("component", "node")))
 
-    remaining = _member_pairs(_group_pairs(postings, members, least), members, least)
-    links = _verified(remaining, sets, least)
-    merged = connected_components(links.select("component1", "component2").toDF("src", "dst"))
-    members = attach(members, merged.toDF("component", "merged"), ["component"])
-    return members.select("node", F.coalesce("merged", "component").alias("component"))
+    def links_among(meetings: DataFrame, members: DataFrame) -> DataFrame:
+        pairs = _member_pairs(_group_pairs(meetings, least), members, least)
+        return _verified(pairs, sets, least).select("component1", "component2").toDF("src", "dst")
+
+    entries = partial(_entries, postings, least)
+    members = join_components(members, entries, _MEETS, links_among, connected_components)
+    return members.select("node", "component")
 
 
 def _all_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     """``node1, node2``: each pair of sets that passes the filters, once."""
     own = F.col("group").alias("component")
     members = sets.select("node", "group", own, "size", "n_shared", "bitmap")
-    lesser, greater = F.least("group1", "group2"), F.greatest("group1", "group2")
-    across = _group_pairs(_postings(sets, least), members, least)
-    across = across.select(lesser, lesser, greater, greater).toDF(*across.columns).distinct()
+    entries = settle(_entries(_postings(sets, least), least, members))
+    meetings = join_postings(entries, entries, _MEETS).where(F.col("group1") < F.col("group2"))
+    across = _group_pairs(meetings, least)
     within = sets.groupBy("group").count().where(F.col("count") > 1).select(["group"] * 4)
     pairs = _member_pairs(across.union(within), members, least)
     once = (F.col("component1") != F.col("component2")) | (F.col("node1") < F.col("node2"))
@@ -204,42 +216,26 @@ def _pivot_pairs(postings: DataFrame, nodes: DataFrame, least: Fraction) -> Data
     return pairs.where(F.col("node1") != F.col("node2"))
 
 
-def _group_pairs(postings: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
-    """``group1, component1, group2, component2`` that differ in component and pass the filters.
+def _entries(postings: DataFrame, least: Fraction, members: DataFrame) -> DataFrame:
+    """Each posting once per ``component`` of its group, with the bits ``always`` and ``ever`` set.
 
-    A posting is *late* if its rest is too short for a set of its own size. Two late postings cannot
-    match and are kept apart by the join key, or pages that share a template would all meet.
+    Its ``kind`` is late if its rest is too short for a set of its own size.
     """
     words = [F.col("bitmap")[word] for word in range(BITMAP_WORDS)]
     parts = members.groupBy("group", "component").agg(
         F.array(*map(F.bit_and, words)).alias("always"),
         F.array(*map(F.bit_or, words)).alias("ever"),
     )
-    homes = members.select(F.col("node").alias("pivot"), F.col("component").alias("home"))
-    entries = postings.withColumn("pivot", F.col("pivot.node")).join(parts, "group")
-    entries = entries.join(homes, "pivot").select(
-        "shingle",
-        "group",
-        "component",
-        "size",
-        "rest",
-        "n_shared",
-        "always",
-        "ever",
-        (F.col("component") != F.col("home")).alias("stray"),
-        (~_reaches(F.col("rest"), F.col("size"), F.col("size"), least)).alias("late"),
-    )
-    entries = settle(entries)
+    is_early = _reaches(F.col("rest"), F.col("size"), F.col("size"), least)
+    kinds = postings.drop("pivot").withColumn("kind", F.when(is_early, _EARLY).otherwise(_LATE))
+    return kinds.withColumnRenamed("shingle", "key").join(parts, "group")
+
 
-    keys = ["shingle", "late"]
-    meets = F.when(F.col("late"), F.lit([False])).otherwise(F.lit([False, True]))
-    strays = suffixed(entries.where("stray"), 1, keys)
-    others = suffixed(entries.withColumn("late", F.explode(meets)), 2, keys)
-    once = ~F.col("stray2") | (F.col("component1") < F.col("component2"))
+def _group_pairs(meetings: DataFrame, least: Fraction) -> DataFrame:
+    """``group1, component1, group2, component2`` of the pairs of entries that pass the filters."""
     most_common = F.least("rest1", "rest2", _bitmap_bound("always", "ever"))
-    possible = _reaches(most_common, F.col("size1"), F.col("size2"), least)
-    pairs = tiled_join(strays, others, keys).where(once & possible)
-    return pairs.select("group1", "component1", "group2", "component2").distinct()
+    possible = meetings.where(_reaches(most_common, F.col("size1"), F.col("size2"), least))
+    return possible.select("group1", "component1", "group2", "component2").distinct()
 
 
 def _member_pairs(groups: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:

@@ -57,6 +57,12 @@ class Encoder:
         ids, bounds = self.encode_bytes(*flat_bytes(texts))
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def prefix_length(self, text: str, n_tokens: int) -> int:
+        """The whole characters that the first ``n_tokens`` cover, if alone they take no more."""
+        while len(encoding := self._tokenizer.encode(text, add_special_tokens=False)) > n_tokens:
+            text = text[: min(encoding.offsets[n_tokens][0], len(text) - 1)]
+        return len(text)
+
     def encode_bytes(self, data: np.ndarray, bounds: np.ndarray) -> Ids:
         """The ids of UTF-8 texts that lie end to end, and their bounds by text."""
         raw, cuts = data.tobytes(), bounds.tolist()

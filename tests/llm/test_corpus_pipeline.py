@@ -68,9 +68,13 @@ def test_only_the_later_copy_of_a_passage_is_cut(after):
     assert now[QUOTING].n_chars == len(now[QUOTING].text)
 
 
-def test_mixing_repeats_documents_and_changes_none(after):
-    draws = Counter(after["source_mixing"])
-    assert set(draws) <= set(after["repeated_passages"])
+def test_mixing_repeats_documents_and_cuts_only_the_last_of_each_leaf(after):
+    draws, before = Counter(after["source_mixing"]), after["repeated_passages"]
+    cut = set(draws) - set(before)
+    assert max(Counter(row.source for row in cut).values()) == 1
+    for row in cut:
+        assert any(old.doc_id == row.doc_id and old.text.startswith(row.text) for old in before)
+        assert row.n_chars == len(row.text)
     assert max(draws.values()) == 2
 
 

@@ -1,13 +1,16 @@
 """Budgets follow the weights and the supply, and each leaf takes exactly its budget."""
 
 import random
+import struct
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallymark.llm.mixing import Recipe, allot_budgets, mix_documents, plan_mixture
+from tallymark.llm.tokens import load_encoder, vocabulary_path
 from tests.helpers import frame, tuples
 from tests.llm import plain
 from tests.llm.corpora import TEXTS, odd_frame, prose
@@ -78,6 +81,62 @@ def test_odd_rows_are_repeated_whole(spark):
     assert Counter(mixed.collect()) == Counter(docs.collect() * 2)
 
 
+def spark_hash(*parts):
+    """Spark's ``xxhash64`` of values that are given as bytes, as the bytes of a long."""
+    seed = 42
+    for part in parts:
+        seed = xxhash.xxh64_intdigest(part, seed)
+    return struct.pack("<Q", seed)
+
+
+def plain_draws(rows, budget, seed):
+    """``doc_id, epoch, start, n_taken`` of one leaf."""
+    start = epoch = 0
+
+    def lot(row):
+        ticket = spark_hash(spark_hash(struct.pack("<q", row[0])), spark_hash(row[1].encode()))
+        drawn = spark_hash(ticket, struct.pack("<i", epoch), struct.pack("<i", seed))
+        return struct.unpack("<q", drawn)
+
+    while start < budget:
+        for doc_id, text, *_ in sorted(rows, key=lot):
+            size = len(plain.token_ids(text, 0))
+            if start < budget:
+                yield doc_id, epoch, start, min(size, budget - start)
+            start += size
+        epoch += 1
+
+
+def test_draws_equal_plain_python_and_every_leaf_delivers_its_budget(spark, many_partitions):
+    rng, recipe = random.Random(1), Recipe(tokens=6000, max_epochs=9, seed=5)
+    rows = [(n, prose(rng, 10 + 15 * (n % 4)), "en", f"s{n % 4}") for n in range(60)]
+    docs = frame(spark, rows, SOURCED).withColumn("n_chars", F.length("text"))
+
+    draws = sorted(draw for leaf in range(4) for draw in plain_draws(rows[leaf::4], 1500, 5))
+    assert tuples(plan_mixture(docs, recipe).select("doc_id", "epoch", "start", "n_taken")) == draws
+
+    delivered = Counter()
+    for row in mix_documents(docs, recipe).collect():
+        assert rows[row.doc_id][1].startswith(row.text) and row.n_chars == len(row.text)
+        delivered[row.source] += len(plain.token_ids(row.text, 0))
+    assert list(delivered.values()) == [1500] * 4
+
+
+def test_a_cut_splits_no_character():
+    encoder, text = load_encoder(vocabulary_path()), "a \U0001f3c6\U0001f3c6  b"
+    lengths = [encoder.prefix_length(text, n) for n in range(12)]
+    assert lengths == sorted(lengths) and (lengths[0], lengths[-1]) == (0, len(text))
+    assert all(len(plain.token_ids(text[:cut], 0)) <= n + 1 for n, cut in enumerate(lengths))
+
+
+def test_rows_that_differ_only_in_a_further_column_keep_it(spark):
+    rows = [(1, "same text", "en", "crawl", url) for url in ("first", "second", None)]
+    docs = frame(spark, rows, f"{SOURCED}, url string")
+    docs = docs.withColumn("headers", F.create_map(F.lit("from"), "url")).drop("url")
+    mixed = mix_documents(docs, Recipe(max_epochs=1))
+    assert tuples(mixed.select("headers.from")) == [(None,), ("first",), ("second",)]
+
+
 def test_an_empty_table(spark):
     assert mix_documents(frame(spark, [], SOURCED), Recipe()).collect() == []
 

@@ -13,7 +13,8 @@ from tallymark.llm.near_duplicates import (
     near_duplicate_components,
     near_duplicate_links,
 )
-from tests.helpers import frame, tuples
+from tallymark.operators import linkage
+from tests.helpers import count_join_rows, frame, tuples
 from tests.llm import plain
 from tests.llm.corpora import (
     TEXTS,
@@ -80,6 +81,34 @@ def test_crowds_and_templates_take_linear_work(spark, verified):
     assert sum(pairs for pairs, _ in verified) < 3 * len(rows)
 
 
+def filled_in(size):
+    """Copies of a form of 300 words, with five of its 29 gaps each filled in one of three ways."""
+    rng = random.Random(size)
+    for doc_id in range(size):
+        words = [f"w{n}" for n in range(300)]
+        for place in rng.sample(range(5, 295, 10), 5):
+            words[place] += rng.choice("abc")
+        yield doc_id, " ".join(words)
+
+
+def test_a_crowd_without_a_centre_equals_brute_force(spark, verified):
+    rows = list(filled_in(400))
+    assert_equals_brute_force(frame(spark, rows, TEXTS), rows, 4, 0.85)
+    assert len(verified) > 2
+
+
+def test_join_rows_grow_like_a_crowd_without_a_centre(spark, monkeypatch):
+    def work(size):
+        join_rows = count_join_rows(monkeypatch, linkage, near_duplicates)
+        found = near_duplicate_components(frame(spark, filled_in(size), TEXTS), 4, 0.85)
+        assert found.where("component_id = 0").count() > 0.99 * size
+        return sum(join_rows)
+
+    small, large = work(1000), work(4000)
+    print("JOIN ROWS", small, large)
+    assert large < 6 * small and large < 4000**2 / 20
+
+
 def test_links_and_their_counts_equal_brute_force(spark):
     rng = random.Random(3)
     texts = [prose(rng, rng.randrange(60, 150)) for _ in range(8)]
