@@ -52,7 +52,7 @@ WIDEST_WINDOW = 2**15
 # copied passage travels in one piece.
 FEW_OCCURRENCES = 64
 # An anchor is crowded if it occurs more often than this. That bounds what meets in one place.
-MANY_OCCURRENCES = 20_000
+MANY_OCCURRENCES = 1000
 
 # Text is cut into neighbourhoods of at most this size, which bounds a stretch and what follows it.
 _NEIGHBOURHOOD_BYTES = 2**14
