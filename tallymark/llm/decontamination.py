@@ -28,7 +28,7 @@ from tallymark.functions.sets import or_empty
 from tallymark.llm.arrays import bounds_of, list_rows, ranges, row_of, tally
 from tallymark.llm.bloom import BloomFilter
 from tallymark.llm.documents import id_and_text, row_key, rows_among
-from tallymark.llm.tasks import Columns, Slices, map_partitions, map_slices, merged_counts
+from tallymark.llm.tasks import Columns, Slices, map_partitions, map_slices, merged_counts, shipped
 from tallymark.llm.words import (
     ALPHANUMERIC_WORD,
     BY_ALPHANUMERICS,
@@ -137,18 +137,15 @@ def _prefixes(windows: DataFrame, texts: DataFrame, orders: list[int]) -> DataFr
     """``shingle, window, offset, size``: the rarest shingles, of which an occurrence needs one."""
     placed = F.posexplode("shingles").alias("offset", "shingle")
     elements = windows.select("window", "size", "needed", F.size("shingles").alias("all"), placed)
-    shipped = texts.sparkSession.sparkContext.broadcast(BloomFilter.of(elements, "shingle"))
 
     def count(batches: Slices) -> Iterator[Columns]:
         split = (split_words(batch["text"], BY_ALPHANUMERICS) for batch in batches)
-        found = (_accepted_shingles(words, shipped.value, orders)[0] for words in split)
+        found = (_accepted_shingles(words, sieve.value, orders)[0] for words in split)
         yield from merged_counts(map(tally, found))
 
-    counted = map_partitions(texts.select("text"), count, "key long, n long")
-    try:
+    with shipped(texts, BloomFilter.of(elements, "shingle")) as sieve:
+        counted = map_partitions(texts.select("text"), count, "key long, n long")
         counts = materialize(counted.groupBy("key").agg(F.sum("n")).toDF("shingle", "n"))
-    finally:
-        shipped.destroy()
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("n"), "shingle", "offset")
     ranked = elements.join(counts, "shingle", "left").withColumn(
         "rank", F.row_number().over(rarest_first)
@@ -166,11 +163,10 @@ def _probe(
     It has its ``place`` in the document and, from word ``first`` on, the ``context`` of all words
     that a window around it could cover.
     """
-    shipped = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def probe(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"], BY_ALPHANUMERICS)
-        found = _accepted_shingles(words, shipped.value, orders)
+        found = _accepted_shingles(words, sieve.value, orders)
         shingles, places, order = found[:, np.argsort(found[1], kind="stable")]
         rows = row_of(places, words.bounds)
         origins = words.bounds[rows]
@@ -190,10 +186,8 @@ def _probe(
 
     schema = """doc_id long, row_key long, n_words long,
         probes array<struct<shingle long, place long, first long, context array<string>>>"""
-    try:
+    with shipped(texts, wanted) as sieve:
         return materialize(map_slices(texts, probe, schema))
-    finally:
-        shipped.destroy()
 
 
 def _occurrences(probed: DataFrame, prefixes: DataFrame, windows: DataFrame) -> DataFrame:

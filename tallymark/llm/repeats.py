@@ -68,6 +68,7 @@ def find_repeats(docs: DataFrame, width: int = 100, *, block_bytes: int = BLOCK_
     ``spans`` lists the maximal runs of bytes that repeated windows of ``width`` bytes cover, and
     ``kept`` joins the other bytes. Null texts and texts shorter than a window lose nothing. Rows
     without an id come last, and rows with the same id follow each other by a hash of their text.
+    A text is never cut, and a task holds some tens of bytes for each byte of the longest.
     """
     return _cut_repeats(docs, [], width, block_bytes, whole_characters=False).drop("carried")
 
