@@ -14,10 +14,12 @@ A labelled document is scored without its own label's counts, exactly as an unla
 the cutoffs that the labels choose hold for the rest.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,22 @@ TARGET_TAIL = 0.01
 _STEP = 0.125
 
 
+@dataclass(frozen=True)
+class _Context:
+    """What a task needs besides its texts: the crowds, and the bounded sample of ``labels``."""
+
+    slot_weights: np.ndarray
+    labels: pa.Table
+
+    def describe(self, batch: pa.RecordBatch) -> tuple[Bags, np.ndarray, np.ndarray]:
+        """The n-grams of each text, how much it counts, and the model that its label names."""
+        words, hashes = split_tokens(batch["text"])
+        weights = self.slot_weights[crowding.signature_slots(hashes, words.bounds)].min(axis=0)
+        found = pc.index_in(batch["doc_id"], value_set=self.labels["doc_id"])
+        models = pc.if_else(self.labels["is_target"].take(found), TARGET, UNWANTED).fill_null(RAW)
+        return bags_of(words, hashes), weights, models.to_numpy()
+
+
 def resample_documents(
     docs: DataFrame,
     labels: DataFrame,
@@ -79,12 +97,11 @@ def resample_documents(
         agreed.where(kind).orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_targets)
         for kind in ("is_target", "NOT is_target")
     )
-    marked = id_and_text(docs, row_key()).join(F.broadcast(targets.union(others)), "doc_id", "left")
-    label = F.when(F.col("is_target"), TARGET).when(~F.col("is_target"), UNWANTED).otherwise(RAW)
-    weighted = _weigh(marked.withColumn("label", label), _slot_weights(id_and_text(docs)))
+    texts, sample = id_and_text(docs, row_key()), targets.union(others).toArrow()
+    weighted = _weigh(texts, _Context(_slot_weights(texts), sample))
     weighted = weighted.withColumn("key", F.col("log_weight") + _gumbel(seed))
 
-    labelled = weighted.join(agreed, "doc_id")
+    labelled = materialize(weighted.join(agreed.hint("merge"), "doc_id"))
     is_safe = F.col("log_safety") >= _cheapest(_histogram(labelled, "log_safety"), rejection_cost)
     if k is None:
         keys = _histogram(labelled.where(is_safe), "key")
@@ -113,32 +130,25 @@ def _slot_weights(texts: DataFrame) -> np.ndarray:
     return crowding.slot_weights(loads)
 
 
-def _describe(batch: pa.RecordBatch, by_slot: Broadcast) -> tuple[Bags, np.ndarray, np.ndarray]:
-    """The n-grams of each text, how much it counts, and its label."""
-    words, hashes = split_tokens(batch["text"])
-    weights = by_slot.value[crowding.signature_slots(hashes, words.bounds)].min(axis=0)
-    return bags_of(words, hashes), weights, batch["label"].to_numpy().astype(np.int8)
-
-
-def _weigh(texts: DataFrame, slot_weights: np.ndarray) -> DataFrame:
+def _weigh(texts: DataFrame, context: _Context) -> DataFrame:
     """Fit the models in one pass, and score every text in a second."""
 
     def count(batches: Slices) -> np.ndarray:
         models = np.zeros((3, BUCKETS))
         for batch in batches:
-            add_counts(models, *_describe(batch, weights))
+            add_counts(models, *known.value.describe(batch))
         return models
 
     def weigh(batch: pa.RecordBatch) -> Columns:
-        bags, *more = _describe(batch, weights)
+        bags, *more = known.value.describe(batch)
         logs = zip(("log_weight", "log_safety"), ratios.value.mean_logs(bags, *more))
         return {"doc_id": batch["doc_id"], "row_key": batch["row_key"]} | {
             name: pa.array(PASSAGE_NGRAMS * mean, mask=np.diff(bags.bounds) == 0)
             for name, mean in logs
         }
 
-    with shipped(texts, slot_weights) as weights:
-        models = sum_vectors(texts.select("text", "label"), count, 3 * BUCKETS, np.float32)
+    with shipped(texts, context) as known:
+        models = sum_vectors(texts.drop("row_key"), count, 3 * BUCKETS, np.float32)
         with shipped(texts, Ratios(models.reshape(3, BUCKETS))) as ratios:
             schema = "doc_id long, row_key long, log_weight double, log_safety double"
             return materialize(map_slices(texts, weigh, schema))
