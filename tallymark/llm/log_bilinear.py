@@ -7,7 +7,6 @@ tells the real choices from noise instead of normalising (Mnih and Teh, 2012).
 """
 
 import numpy as np
-import pyarrow as pa
 
 from tallymark.llm.arrays import run_bounds
 from tallymark.llm.word_tree import BRANCHING, WordTree
@@ -32,7 +31,9 @@ _POSITION_RATE = 0.2
 _SPREAD = 0.1
 # The share of an unused node: too small to count in any sum, but with a finite logarithm.
 _NO_SHARE = 1e-25
-_TOKENS_AT_ONCE = 2**17
+# The levels next to the root have so few families that it pays to score all their siblings.
+_NARROW_LEVELS = 2
+_TOKENS_AT_ONCE = 2**20
 _TOKENS_PER_PRODUCT = 2048
 
 
@@ -56,9 +57,9 @@ class LogBilinear:
 
     def contexts(self, leaves: np.ndarray) -> np.ndarray:
         """The ``CONTEXT`` nodes before each token, for whole texts laid end to end."""
-        last = np.append(BOUNDARY, leaves[:-1])
-        before_last = np.where(last == BOUNDARY, BOUNDARY, np.append(BOUNDARY, last[:-1]))
-        return np.stack([last, before_last, self.tree.paths(last)[:2][-1]])
+        last = np.insert(leaves[:-1], 0, BOUNDARY)
+        before_last = np.where(last == BOUNDARY, BOUNDARY, np.insert(last[:-1], 0, BOUNDARY))
+        return np.stack([last, before_last, self.tree.parents(last)], axis=1, dtype=np.int32).T
 
     def log_probabilities(self, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """The natural logarithm of each leaf's probability after its context, exactly normalised.
@@ -70,22 +71,22 @@ class LogBilinear:
         return np.concatenate(list(parts))
 
     def _log_probabilities(self, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        slots = zip(contexts, self.positions)
-        predictions = sum(self.inputs.take(nodes, axis=0) @ matrix for nodes, matrix in slots)
         # A node's log share is its bias, which rides along as one more dimension.
         biases = np.log(self.tree.shares.reshape(-1, 1).clip(min=_NO_SHARE)).astype(np.float32)
         siblings = np.hstack([self.outputs, biases]).reshape(-1, BRANCHING, DIMENSIONS + 1)
-        extended = np.pad(predictions, [(0, 0), (0, 1)], constant_values=1)
-        logs = np.zeros(len(leaves))
-        for nodes in self.tree.paths(leaves):
-            families, choices = np.divmod(nodes, BRANCHING)
-            order = np.argsort(families.astype(np.min_scalar_type(len(siblings))), kind="stable")
-            for start in range(0, len(order), _TOKENS_PER_PRODUCT):
-                tokens = order[start : start + _TOKENS_PER_PRODUCT]
-                scores = _sibling_scores(siblings, families[tokens], extended.take(tokens, axis=0))
+        order, logs = np.argsort(leaves, kind="stable"), np.empty(len(leaves))
+        by_token = np.ascontiguousarray(contexts.T)
+        for tokens in np.split(order, range(_TOKENS_PER_PRODUCT, len(order), _TOKENS_PER_PRODUCT)):
+            inputs = self.inputs.take(by_token.take(tokens, axis=0).T, axis=0)
+            predictions, total = np.ones((len(tokens), DIMENSIONS + 1), np.float32), 0
+            predictions[:, :-1] = (inputs @ self.positions).sum(axis=0)
+            for nodes in self.tree.paths(leaves[tokens]):
+                families = nodes // BRANCHING
+                scores = _sibling_scores(siblings, families, predictions)
                 scores -= scores.max(axis=0)
-                chosen = scores[choices[tokens], np.arange(len(tokens))]
-                logs[tokens] += chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+                chosen = scores[nodes - families * BRANCHING, np.arange(len(tokens))]
+                total += chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+            logs[tokens] = total
         return logs
 
 
@@ -107,13 +108,19 @@ class Trainer:
 
     def step(self, contexts: np.ndarray, leaves: np.ndarray) -> None:
         """Learn from one batch of tokens."""
-        paths = self._model.tree.paths(leaves)
+        order = np.argsort(leaves, kind="stable")
+        contexts, paths = contexts.T.take(order, axis=0).T, self._model.tree.paths(leaves[order])
         draws = self._random.integers(_NOISE_TICKETS, size=(NOISE_SAMPLES, *paths.shape))
         noise = self._tickets[paths // BRANCHING * _NOISE_TICKETS + draws]
         rows, gradient = self.gradient(contexts, np.concatenate([paths[None], noise]))
-        self._squares[rows] += np.einsum("rd,rd->r", gradient, gradient) / DIMENSIONS
-        gradient *= (self._rates[rows] / np.sqrt(self._squares[rows]))[:, None]
-        self._model.vector.reshape(-1, DIMENSIONS)[rows] -= gradient
+        squares = self._squares[rows] + np.einsum("rd,rd->r", gradient, gradient) / DIMENSIONS
+        self._squares[rows] = squares
+        moves = np.einsum("r,rd->rd", self._rates[rows] / np.sqrt(squares), gradient)
+        # Seen as opaque items, whole rows are copied at once instead of number by number.
+        weights = self._model.vector.view(f"V{moves[0].nbytes}")
+        moved = weights.take(rows).view(np.float32)
+        moved -= moves.ravel()
+        weights.put(rows, moved.view(weights.dtype))
 
     def gradient(self, contexts: np.ndarray, candidates: np.ndarray) -> Rows:
         """The rows of weights that the summed loss depends on, and its gradient there.
@@ -121,21 +128,53 @@ class Trainer:
         ``candidates[0]`` are the real paths, and the others have noise in place of every node.
         """
         model, n_nodes = self._model, self._model.tree.n_nodes
-        nodes = candidates.reshape(-1, candidates.shape[-1])
-        inputs, outputs = model.inputs.take(contexts, axis=0), model.outputs.take(nodes, axis=0)
+        inputs = model.inputs.take(contexts, axis=0)
         predictions = (inputs @ model.positions).sum(axis=0)
-        log_odds = np.einsum("ctd,td->ct", outputs, predictions) + self.prior_log_odds[nodes]
-        errors = 0.5 + 0.5 * np.tanh(0.5 * log_odds)
-        errors[: candidates.shape[1]] -= 1
-
-        by_prediction = np.einsum("ct,ctd->td", errors, outputs)
-        by_input = by_prediction @ model.positions.transpose(0, 2, 1)
-        by_output = np.einsum("ct,td->ctd", errors, predictions)
-        parts = [_sum_by_row(contexts, by_input), _sum_by_row(nodes + n_nodes, by_output)]
+        by_prediction, parts = 0, []
+        for level, nodes in enumerate(candidates.swapaxes(0, 1)):
+            is_narrow = candidates.shape[1] - level <= _NARROW_LEVELS
+            level_gradient = self._by_family if is_narrow else self._by_candidate
+            of_level, (rows, by_output) = level_gradient(predictions, nodes)
+            by_prediction = by_prediction + of_level
+            parts.append((n_nodes + rows, by_output))
+        parts.append(_sum_by_row(contexts, by_prediction @ model.positions.transpose(0, 2, 1)))
         by_position = (inputs.transpose(0, 2, 1) @ by_prediction).reshape(-1, DIMENSIONS)
         parts.append((2 * n_nodes + np.arange(len(by_position)), by_position))
         return tuple(np.concatenate(each) for each in zip(*parts))
 
+    def _errors(self, scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """How much the chance that each candidate is real exceeds the truth."""
+        errors = 0.5 + 0.5 * np.tanh(0.5 * (scores + self.prior_log_odds.take(nodes)))
+        errors[0] -= 1
+        return errors
+
+    def _by_candidate(self, predictions: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, Rows]:
+        """One level's gradient by the predictions and by its nodes, from each candidate's row."""
+        outputs = self._model.outputs.take(nodes, axis=0)
+        errors = self._errors(np.einsum("ctd,td->ct", outputs, predictions), nodes)
+        by_output = _sum_by_row(nodes, np.einsum("ct,td->ctd", errors, predictions))
+        return np.einsum("ct,ctd->td", errors, outputs), by_output
+
+    def _by_family(self, predictions: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, Rows]:
+        """The same from matrix products for each run of tokens in one family."""
+        siblings = self._model.outputs.reshape(-1, BRANCHING, DIMENSIONS)
+        families = nodes[0] // BRANCHING
+        cells = (nodes - families * BRANCHING) * len(families) + np.arange(len(families))
+        table = _sibling_scores(siblings, families, predictions)
+        errors = self._errors(table.take(cells), nodes)
+        table.fill(0)
+        np.add.at(table.ravel(), cells.ravel(), errors.ravel())
+
+        first, cuts = families.min(), run_bounds(families).tolist()
+        by_prediction = np.empty_like(predictions)
+        by_output = np.zeros_like(siblings[first : families.max() + 1])
+        for start, end in zip(cuts, cuts[1:]):
+            run, family = slice(start, end), families[start]
+            np.matmul(table[:, run].T, siblings[family], out=by_prediction[run])
+            by_output[family - first] += table[:, run] @ predictions[run]
+        by_output = by_output.reshape(-1, DIMENSIONS)
+        return by_prediction, (first * BRANCHING + np.arange(len(by_output)), by_output)
+
 
 def _sibling_scores(siblings: np.ndarray, families: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """Column ``i`` scores all nodes of family ``i`` by row ``i`` of ``inputs``."""
@@ -147,11 +186,12 @@ def _sibling_scores(siblings: np.ndarray, families: np.ndarray, inputs: np.ndarr
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> Rows:
     """The distinct ``rows`` and the sums of their vectors in ``values``."""
-    distinct = pa.array(rows.ravel()).dictionary_encode()
-    codes = distinct.indices.to_numpy().astype(np.intp)
+    used = np.zeros(rows.max() + 1, bool)
+    used[rows] = True
+    distinct, codes = np.flatnonzero(used), np.empty(len(used), np.int32)
+    codes[distinct] = np.arange(len(distinct))
     # As the parts of complex numbers, two dimensions are added for the price of one.
-    pairs = values.reshape(-1, DIMENSIONS).view(np.complex64)
-    sums = np.zeros((len(distinct.dictionary), DIMENSIONS // 2), np.complex64)
-    for total, column in zip(sums.T, pairs.T):
-        np.add.at(total, codes, column)
-    return distinct.dictionary.to_numpy(), sums.view(np.float32)
+    sums = np.zeros((len(distinct), DIMENSIONS // 2), np.complex64)
+    cells = np.arange(sums.size).reshape(sums.shape).take(codes.take(rows), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), values.ravel().view(np.complex64))
+    return distinct, sums.view(np.float32)

@@ -50,3 +50,8 @@ class WordTree:
         """Row ``i`` holds the node ``i`` levels above each leaf."""
         leaves, starts = leaves.astype(np.intp), enumerate(self._level_starts)
         return np.stack([start + leaves // BRANCHING**level for level, start in starts])
+
+    def parents(self, leaves: np.ndarray) -> np.ndarray:
+        """The node above each leaf, or the leaf itself in a tree of one family."""
+        leaves = leaves.astype(np.int32)
+        return self._level_starts[1] + leaves // BRANCHING if self._level_starts[1:] else leaves

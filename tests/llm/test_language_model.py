@@ -123,8 +123,11 @@ def test_probabilities_equal_a_plain_softmax_along_the_path_and_sum_to_one():
 
 
 def test_the_gradient_is_that_of_the_contrastive_loss():
-    rng, model, k = np.random.default_rng(2), random_model(np.ones(80)), log_bilinear.NOISE_SAMPLES
-    contexts, candidates = rng.integers(82, size=(3, 50)), rng.integers(82, size=(1 + k, 2, 50))
+    rng, k = np.random.default_rng(2), log_bilinear.NOISE_SAMPLES
+    model = random_model(np.ones(2000))
+    contexts, families = rng.integers(82, size=(3, 50)), rng.integers(2, size=50)
+    leaves = BRANCHING * families + rng.integers(BRANCHING, size=(1 + k, 50))
+    candidates = np.stack([leaves, 2000 + leaves % 37, 2080 + leaves % 2], axis=1)
     trainer = Trainer(model, 0.1, rng)
 
     def loss(vector):
@@ -137,5 +140,5 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
     rows, gradient = trainer.gradient(contexts, candidates)
     for step in rng.normal(0, 1e-3, (5, len(model.vector))):
         change = (loss(model.vector + step) - loss(model.vector - step)) / 2
-        along = (gradient * step.reshape(-1, gradient.shape[1])[rows]).sum() / 100
+        along = (gradient * step.reshape(-1, gradient.shape[1])[rows]).sum() / candidates[0].size
         assert along == pytest.approx(change, abs=5e-6)
