@@ -126,7 +126,7 @@ def _slot_weights(texts: DataFrame) -> np.ndarray:
             np.add.at(loads, crowding.signature_slots(hashes, words.bounds).ravel(), 1)
         return loads
 
-    loads = sum_vectors(texts.select("text"), count, crowding.SLOTS, np.uint32)
+    loads = sum_vectors(texts.select("text"), count, crowding.SLOTS, np.uint32, np.float32)
     return crowding.slot_weights(loads)
 
 
@@ -148,7 +148,7 @@ def _weigh(texts: DataFrame, context: _Context) -> DataFrame:
         }
 
     with shipped(texts, context) as known:
-        models = sum_vectors(texts.drop("row_key"), count, 3 * BUCKETS, np.float32)
+        models = sum_vectors(texts.drop("row_key"), count, 3 * BUCKETS, np.float32, np.float32)
         with shipped(texts, Ratios(models.reshape(3, BUCKETS))) as ratios:
             schema = "doc_id long, row_key long, log_weight double, log_safety double"
             return materialize(map_slices(texts, weigh, schema))

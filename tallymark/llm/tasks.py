@@ -151,12 +151,16 @@ def merged_counts(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[
 
 
 def sum_vectors(
-    df: DataFrame, step: Callable[[Slices], np.ndarray], size: int, dtype: type = np.float64
+    df: DataFrame,
+    step: Callable[[Slices], np.ndarray],
+    size: int,
+    dtype: type = np.float64,
+    total_type: type = np.float64,
 ) -> np.ndarray:
     """Add up the vectors of a fixed ``size`` that a step makes of each partition.
 
     The vectors travel as ``dtype`` and are summed as doubles, part by part on the executors, so
-    only the total is collected.
+    only the total is collected, as ``total_type``.
     """
     bounds = np.linspace(0, size, _VECTOR_PARTS + 1).astype(int)
     schema = "part int, values binary"
@@ -166,19 +170,21 @@ def sum_vectors(
             if values.any():
                 yield {"part": [part], "values": [values.astype(dtype).tobytes()]}
 
-    def added(batches: Slices, given: type = np.float64) -> Iterator[Columns]:
+    def added(batches: Slices, given: type, sent: type) -> Iterator[Columns]:
         sums = {}
         for batch in batches:
             for part, values in zip(batch["part"].to_pylist(), batch["values"].to_pylist()):
                 sums[part] = sums.get(part, 0) + np.frombuffer(values, given).astype(np.float64)
-        yield {"part": list(sums), "values": [values.tobytes() for values in sums.values()]}
+        totals = [values.astype(sent).tobytes() for values in sums.values()]
+        yield {"part": list(sums), "values": totals}
 
     team = (F.spark_partition_id() / _TEAM_TASKS).cast("int").alias("team")
     by_team = map_partitions(df, in_parts, schema).select("*", team).repartition("part", "team")
-    parts = map_partitions(by_team, partial(added, given=dtype), schema).repartition("part")
+    subtotals = map_partitions(by_team, partial(added, given=dtype, sent=np.float64), schema)
+    add_teams = partial(added, given=np.float64, sent=total_type)
     total = np.zeros(size)
-    for part, values in map_partitions(parts, added, schema).collect():
-        total[bounds[part] : bounds[part + 1]] = np.frombuffer(values)
+    for part, values in map_partitions(subtotals.repartition("part"), add_teams, schema).collect():
+        total[bounds[part] : bounds[part + 1]] = np.frombuffer(values, total_type)
     return total
 
 
