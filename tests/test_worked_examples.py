@@ -194,3 +194,78 @@ def test_reconcile_grades(assert_rows):
         ("cy", "art", 20.0, "flat", 1, False),
     ]
     assert_rows("reconcile_grades", expected, grades=GRADES, transcript_lines=lines)
+
+
+def test_top_users_per_location(assert_rows):
+    expected = [("bar", "u", 3, 3 / 8, 1), ("cafe", "u", 3, 3 / 8, 2), ("cafe", "v", 1, 1.0, 1)]
+    assert_rows("top_users_per_location", [*expected, ("gym", "u", 2, 0.25, 1)], checkins=CHECKINS)
+
+
+def test_location_transitions(assert_rows):
+    # In order of time, the user goes from the cafe to the bar, back, and on to the gym.
+    route = [("gym", 4), ("cafe", 1), ("cafe", 3), ("bar", 2)]
+    checkins = [("u", place, datetime(2023, 1, 1, 9, minute)) for place, minute in route]
+    expected = [("bar", "cafe", 1, 1.0), ("cafe", "bar", 1, 0.5), ("cafe", "gym", 1, 0.5)]
+    assert_rows("location_transitions", expected, checkins=checkins)
+
+
+def test_top_terms_by_month(assert_rows):
+    headlines = [("20010101", "rain fire"), ("20010131", "fire"), ("20010201", "rain")]
+    expected = [("200101", "fire", 0.60206, 1), ("200101", "rain", 0, 2), ("200102", "rain", 0, 1)]
+    assert_rows("top_terms_by_month", expected, headlines=[*headlines, ("20011301", "no month")])
+
+
+def test_term_cooccurrence(assert_rows):
+    of_rain = [("rain", "fire", 1, 0.25), ("rain", "tax", 1, 0.25), ("rain", "vote", 2, 0.5)]
+    others = [("fire", "rain", 1, 1.0), ("tax", "rain", 1, 1.0), ("vote", "rain", 2, 1.0)]
+    assert_rows("term_cooccurrence", sorted(of_rain + others))
+
+
+def test_term_period_spread(assert_rows):
+    expected = [("fire", 1, 3, "2001", "2001", 2), ("rain", 2, 3, "2001", "2002", 4)]
+    expected += [("tax", 1, 3, "2002", "2002", 1), ("vote", 1, 3, "2002", "2002", 2)]
+    assert_rows("term_period_spread", expected)
+
+
+def test_similar_headlines(assert_rows):
+    texts = ["a b c d", "d c b a the", "a b c d e", "a b c", "a b c x"]
+    assert_rows("similar_headlines", [(0, 2, 0.8, 2, 1)], headlines=[(None, t) for t in texts])
+
+
+def test_course_grade_summary(assert_rows):
+    art = ("art", 4, 57.5, math.sqrt(825), 20.0, 42.5, 65.0, 80.0, 80.0)
+    law = ("law", 3, 200 / 3, math.sqrt(7300 / 3), 10.0, 50.0, 90.0, 95.0, 100.0)
+    assert_rows("course_grade_summary", [art, law], grades=GRADES)
+
+
+def test_top_grades_per_course(assert_rows):
+    grades = [(f"s{n}", "art", 50.0) for n in range(11)] + [("best", "art", 51.0)]
+    expected = [(n, "art", n + 2, f"s{n}", 50.0) for n in range(9)] + [(11, "art", 1, "best", 51.0)]
+    assert_rows("top_grades_per_course", expected, grades=grades)
+
+
+# From the rarest, the tokens of these records are d, z, b, c and a.
+RECORDS = [(1, ["a", "b", "c"]), (1, ["z"]), (2, ["d", "c", "b", "a"]), (2, ["a", "a"])]
+ABOUT_RECORDS = {
+    "token_frequency": [
+        ("a", 1, 2, 3, 5),
+        ("b", 1, 1, 2, 3),
+        ("c", 1, 1, 2, 4),
+        ("d", 0, 1, 1, 1),
+        ("z", 1, 0, 1, 2),
+    ],
+    "tokens_rarest_first": [
+        *[(1, 0, 1, "b", 2, 3), (1, 0, 2, "c", 2, 3), (1, 0, 3, "a", 3, 3), (1, 1, 1, "z", 1, 1)],
+        *[(2, 2, 1, "d", 1, 4), (2, 2, 2, "b", 2, 4), (2, 2, 3, "c", 2, 4), (2, 2, 4, "a", 3, 4)],
+        (2, 3, 1, "a", 3, 1),
+    ],
+    "prefix_index": [("b", 1, 0, 3, 2), ("b", 2, 2, 4, 2)],
+    "candidate_overlaps": [(0, 2, 3, 4, 0.75)],
+    "jaccard_best_match": [(0, 2, 0.75, 2), (1, None, None, 0)],
+    "similar_record_groups": [(1, 0, 1, 0, 2), (1, 1, 1, 1, 1), (2, 2, 1, 0, 2), (2, 3, 2, 3, 1)],
+}
+
+
+@pytest.mark.parametrize("name", ABOUT_RECORDS)
+def test_queries_about_four_records(assert_rows, name):
+    assert_rows(name, ABOUT_RECORDS[name], token_sets=RECORDS)
