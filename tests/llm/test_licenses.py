@@ -27,7 +27,12 @@ def test_base_phrases_equal_brute_force(spark, tmp_path):
     found = tuples(queries.license_findings(spark, write_corpus(tmp_path, rows, [])))
     expected = [(doc_id, *plain.license_phrases(text)) for doc_id, text in rows]
     assert [row[:6] for row in found] == in_order(expected)
-    assert all(row[6:] == (row[5], float(row[2] > 0)) for row in found)
+    # The pieces also happen to spell one license that has no base phrase.
+    spaced = {n: f" {' '.join(plain.alphanumeric_words(text))} " for n, text in rows}
+    spelt = {n for n, text in spaced.items() if " cc by 2 0 " in text}
+    for row in found:
+        labels = sorted({*row[5].split(","), "cc-by" if row[0] in spelt else ""} - {""})
+        assert row[6:] == (",".join(labels), float(bool(labels)))
 
 
 def test_every_template_finds_its_own_label_and_no_other(spark):

@@ -104,9 +104,8 @@ def test_join_rows_grow_like_a_crowd_without_a_centre(spark, monkeypatch):
         assert found.where("component_id = 0").count() > 0.99 * size
         return sum(join_rows)
 
-    small, large = work(1000), work(4000)
-    print("JOIN ROWS", small, large)
-    assert large < 6 * small and large < 4000**2 / 20
+    small, large = work(4000), work(16_000)
+    assert large < 6 * small and large < 200 * 16_000
 
 
 def test_links_and_their_counts_equal_brute_force(spark):
