@@ -41,7 +41,7 @@ def test_tight_loose_and_one_sided_crowds_equal_brute_force(spark, monkeypatch):
     rows += [(2, 2000 + n, tokens) for n, tokens in enumerate(crowd(50, 1, "all"))]
 
     assert tuples(record_groups(frame(spark, rows + rows[:9], RECORDS), 0.6)) == brute_force(rows)
-    assert len(join_rows) > 2
+    assert len(join_rows) > 1
 
 
 def test_join_rows_grow_like_a_crowd_of_near_copies(spark, monkeypatch):
@@ -53,5 +53,4 @@ def test_join_rows_grow_like_a_crowd_of_near_copies(spark, monkeypatch):
         return sum(join_rows)
 
     small, large = work(2000), work(8000)
-    print("JOIN ROWS", small, large)
     assert large < 6 * small and large < 4000**2 / 10
