@@ -3,8 +3,6 @@
 import random
 from itertools import product
 
-import pytest
-
 from tallymark.analyses.records import record_groups
 from tallymark.operators import linkage
 from tests.helpers import count_join_rows, frame, tuples
