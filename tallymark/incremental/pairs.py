@@ -9,7 +9,10 @@ Sets go by the digest of their tokens, which the operators see as their ``rid``.
 when its first record arrives and leaves the index with its last.
 """
 
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -24,10 +27,16 @@ from tallymark.sources.store import Commit, Store, Table
 
 # A token moves once its count exceeds this many times its place plus one.
 OUTGROWN = 4
+# Matches of sets with more copies than this are unfolded in tiles.
+FEW_COPIES = 32
 
+# A batch with this many records per bucket leaves under 2% of the buckets untouched.
+_RECORDS_PER_BUCKET = 4
 _KEY = ["side", "rid"]
 _FLAGS = ("born", "asks", "stale")
 
+_Lookup = Callable[[Table, DataFrame], DataFrame]
+
 RECORDS = Table(
     "records",
     "side int, rid bigint, tokens array<string>, digest binary",
@@ -68,30 +77,31 @@ def upsert_records(commit: Commit, records: DataFrame, threshold: float) -> None
     A changed record is paired with the unchanged records of the other side. Two changed records
     are paired from side 1 only, so that no pair is found twice.
     """
-    changed, replaced, n_replaced = _compare_with_stored(commit, records)
-    touched = _count_copies(commit, changed, replaced)
-    places, sets = _place_tokens(commit, touched)
-    alive = F.col("copies") > 0
-    ordered = prefixes.order_tokens_by_frequency(sets.where(alive), places, ["place", "token"])
-    postings = prefixes.prefix_tokens(ordered, threshold)
-    postings = materialize(postings.join(sets.drop("tokens"), _KEY))
-
-    matches = materialize(_match_with_index(commit, sets, postings, threshold))
-    wanted = matches.select("other_side", "other_digest").toDF("side", "digest")
-    unchanged = commit.read(MEMBERS, among=wanted).join(changed, _KEY, "left_anti")
-    partners = materialize(unchanged.unionByName(changed.where("side = 2").drop("tokens")))
-    outdated = commit.read(SIMILAR_PAIRS, where=_involves(replaced)) if n_replaced else None
-
-    void_postings = sets.where("stale").select(*_KEY, F.explode("tokens").alias("token"))
-    _write_together(
-        commit,
-        (RECORDS, changed, None),
-        (MEMBERS, changed, replaced),
-        (SETS, touched.where(alive), touched.where(~alive)),
-        (TOKEN_ORDER, places.where("added > 0"), None),
-        (POSTINGS, postings.where("born OR stale"), void_postings),
-        (SIMILAR_PAIRS, _record_pairs(matches, changed, partners), outdated),
-    )
+    delivered = similarity.distinct_records(records)
+    delivered = delivered.withColumn("digest", set_digest(F.col("tokens")))
+    delivered, n_delivered = materialize_measured(delivered, F.count("*"))
+    look_up, alive = _lookup(commit.store, n_delivered), F.col("copies") > 0
+
+    with _concurrent_writes(commit) as write:
+        changed, replaced, n_replaced = _compare_with_stored(look_up, delivered)
+        write(RECORDS, changed)
+        write(MEMBERS, changed, delete=replaced)
+
+        touched = _count_copies(look_up, changed, replaced)
+        write(SETS, touched.where(alive), delete=touched.where(~alive))
+
+        places, sets = _place_tokens(look_up, touched)
+        write(TOKEN_ORDER, places.where("added > 0"))
+
+        ordered = prefixes.order_tokens_by_frequency(sets.where(alive), places, ["place", "token"])
+        postings = prefixes.prefix_tokens(ordered, threshold)
+        postings = materialize(postings.join(sets.drop("tokens"), _KEY))
+        void_postings = sets.where("stale").select(*_KEY, F.explode("tokens").alias("token"))
+        write(POSTINGS, postings.where("born OR stale"), delete=void_postings)
+
+        matches = _match_with_index(look_up, sets, postings, threshold)
+        outdated = commit.read(SIMILAR_PAIRS, where=_involves(replaced)) if n_replaced else None
+        commit.write(SIMILAR_PAIRS, _record_pairs(look_up, matches, changed), delete=outdated)
 
 
 def pair_changes(store: Store, since: int) -> DataFrame:
@@ -101,18 +111,31 @@ def pair_changes(store: Store, since: int) -> DataFrame:
     return before.join(now, ["rid1", "rid2"], "full")
 
 
-def _compare_with_stored(commit: Commit, records: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def _lookup(store: Store, n_records: int) -> _Lookup:
+    """A function that reads the rows which some keys had before a batch of ``n_records``.
+
+    Finding the buckets of the keys takes a job, which only pays if some buckets can be skipped.
+    """
+    can_skip = n_records < _RECORDS_PER_BUCKET * store.n_buckets()
+
+    def look_up(table: Table, keys: DataFrame) -> DataFrame:
+        return store.read(table if can_skip else replace(table, bucket_by=None), among=keys)
+
+    return look_up
+
+
+def _compare_with_stored(
+    look_up: _Lookup, delivered: DataFrame
+) -> tuple[DataFrame, DataFrame, int]:
     """The records that are new or differ, the stored ones that they replace, and their number."""
-    digest = set_digest(F.col("tokens"))
-    delivered = materialize(similarity.distinct_records(records).withColumn("digest", digest))
-    known = suffixed(commit.read(RECORDS, among=delivered.select(_KEY)), "_old", _KEY)
+    known = suffixed(look_up(RECORDS, delivered.select(_KEY)), "_old", _KEY)
     changes = delivered.join(known, _KEY, "left").where("NOT digest <=> digest_old")
     changes, n_replaced = materialize_measured(changes, F.count("digest_old"))
     replaced = changes.select(*_KEY, "tokens_old", "digest_old").dropna(subset="digest_old")
     return changes.select(RECORDS.columns), replaced.toDF(*RECORDS.columns), n_replaced
 
 
-def _count_copies(commit: Commit, changed: DataFrame, replaced: DataFrame) -> DataFrame:
+def _count_copies(look_up: _Lookup, changed: DataFrame, replaced: DataFrame) -> DataFrame:
     """The sets that gain or lose records, with their new ``copies`` and three flags.
 
     A set is ``born`` with its first record, and ``asks`` for matches whenever it gains one. The
@@ -120,25 +143,25 @@ def _count_copies(commit: Commit, changed: DataFrame, replaced: DataFrame) -> Da
     """
 
     def votes(records: DataFrame, count: int) -> DataFrame:
-        counts = {"rid": F.col("digest"), "copies": F.lit(count), "gained": F.lit(max(count, 0))}
-        return records.withColumns(counts).select(*SETS.columns, "gained", F.lit(0).alias("before"))
+        counts = {"rid": F.col("digest"), "change": F.lit(count), "gained": F.lit(max(count, 0))}
+        return records.withColumns(counts).select(*_KEY, "tokens", "change", "gained")
 
     changes = votes(changed, 1).union(votes(replaced, -1))
-    stored = commit.read(SETS, among=changes.select(_KEY))
-    stored = stored.withColumns({"gained": F.lit(0), "before": F.col("copies")})
-    counted = sum_by_key([changes, stored], [*_KEY, "tokens"])
+    stored = look_up(SETS, changes.select(_KEY)).select(*_KEY, F.col("copies").alias("before"))
+    counted = sum_by_key([changes], [*_KEY, "tokens"]).join(stored, _KEY, "left")
+    counted = counted.fillna(0, "before").withColumn("copies", F.col("before") + F.col("change"))
     flags = dict(zip(_FLAGS, (F.col("before") == 0, F.col("gained") > 0, F.col("copies") == 0)))
     return materialize(counted.withColumns(flags).select(*SETS.columns, *_FLAGS))
 
 
-def _place_tokens(commit: Commit, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _place_tokens(look_up: _Lookup, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Count the tokens of new sets. Return the places of tokens, and the sets that need them.
 
     Those are the ``touched`` sets and, only if a token moves, the sets whose prefixes held it.
     """
     tokens = touched.where("copies > 0").select("born", F.explode("tokens").alias("token"))
     added = tokens.groupBy("token").agg(F.count_if("born").alias("added"))
-    counted = added.join(commit.read(TOKEN_ORDER, among=tokens.select("token")), "token", "left")
+    counted = added.join(look_up(TOKEN_ORDER, tokens.select("token")), "token", "left")
     freq = F.col("added") + F.zeroifnull("freq")
     moved = freq > OUTGROWN * (F.col("place") + 1)
     place = F.when(~moved, F.col("place")).otherwise(freq)
@@ -147,24 +170,27 @@ def _place_tokens(commit: Commit, touched: DataFrame) -> tuple[DataFrame, DataFr
     if not n_moved:
         return places, touched
 
-    holders = commit.read(POSTINGS, among=places.where("moved").select("token")).select(_KEY)
-    displaced = commit.read(SETS, among=materialize(holders)).withColumn("stale", F.lit(True))
+    holders = look_up(POSTINGS, places.where("moved").select("token")).select(_KEY)
+    displaced = look_up(SETS, materialize(holders)).withColumn("stale", F.lit(True))
     concerned = touched.unionByName(displaced, allowMissingColumns=True).groupBy(*_KEY, "tokens")
     flags = [(F.count_if(name) > 0).alias(name) for name in _FLAGS]
     # A set that is both touched and displaced keeps the count of the former.
     copies = F.max_by("copies", F.col("born").isNotNull()).alias("copies")
     sets = materialize(concerned.agg(copies, *flags))
-    further = commit.read(TOKEN_ORDER, among=_tokens_of(sets.where("stale")))
+    further = look_up(TOKEN_ORDER, _tokens_of(sets.where("stale")))
     further = further.join(places, "token", "left_anti")
     return places.unionByName(further, allowMissingColumns=True), sets
 
 
 def _match_with_index(
-    commit: Commit, sets: DataFrame, postings: DataFrame, threshold: float
+    look_up: _Lookup, sets: DataFrame, postings: DataFrame, threshold: float
 ) -> DataFrame:
-    """``other_side, digest, other_digest, sim`` for the sets that ask, given their new postings."""
+    """``other_side, digest, other_digest, sim`` for the sets that ask, given their new postings.
+
+    ``copies`` is the greater of the two sets' numbers of records.
+    """
     asking = postings.where("asks").select(POSTINGS.columns)
-    earlier = commit.read(POSTINGS, among=asking.select("token"))
+    earlier = look_up(POSTINGS, asking.select("token"))
     fresh = postings.where("stale OR (born AND side = 2)").select(POSTINGS.columns)
     index = earlier.join(sets.where("stale"), _KEY, "left_anti").unionByName(fresh)
 
@@ -174,22 +200,30 @@ def _match_with_index(
     pairs = materialize(
         prefixes.distinct_pairs(prefixes.prune_by_bitmap(candidates, threshold), ["side"])
     )
-    others = commit.read(SETS, among=pairs.select("side", F.col("rid2").alias("rid")))
-    others = others.union(sets.where("born").select(SETS.columns))
+    others = look_up(SETS, pairs.select("side", F.col("rid2").alias("rid")))
+    others = others.join(sets, _KEY, "left_anti").unionByName(sets.select(SETS.columns))
     overlaps = similarity.set_overlap(pairs, _facing_other_side(sets), others, ["side"])
     matches = similarity.filter_similar(similarity.jaccard_scores(overlaps), threshold)
-    return matches.select("side", "rid1", "rid2", "sim").toDF(
-        "other_side", "digest", "other_digest", "sim"
+    return matches.select("side", "rid1", "rid2", "sim", F.greatest("copies1", "copies2")).toDF(
+        "other_side", "digest", "other_digest", "sim", "copies"
     )
 
 
-def _record_pairs(matches: DataFrame, changed: DataFrame, partners: DataFrame) -> DataFrame:
+def _record_pairs(look_up: _Lookup, matches: DataFrame, changed: DataFrame) -> DataFrame:
     """Pair the changed records with the partners whose sets match theirs."""
-    columns = ["side", "digest", "rid"]
-    own = _facing_other_side(changed).select(columns).toDF("other_side", "digest", "rid")
-    others = partners.select(columns).toDF("other_side", "other_digest", "other_rid")
-    pairs = materialize(tiled_join(matches, own, ["other_side", "digest"]))
-    pairs = tiled_join(pairs, others, ["other_side", "other_digest"])
+    matches, n_crowded = materialize_measured(matches, F.count_if(F.col("copies") > FEW_COPIES))
+    wanted = matches.select("other_side", "other_digest").toDF("side", "digest")
+    unchanged = look_up(MEMBERS, wanted).join(changed, _KEY, "left_anti")
+    partners = unchanged.unionByName(changed.where("side = 2").drop("tokens"))
+
+    own_set, other_set = ["other_side", "digest"], ["other_side", "other_digest"]
+    own = _facing_other_side(changed).select(MEMBERS.columns).toDF(*own_set, "rid")
+    others = partners.select(MEMBERS.columns).toDF(*other_set, "other_rid")
+    if n_crowded:
+        pairs = materialize(tiled_join(matches, own, own_set))
+        pairs = tiled_join(pairs, materialize(others), other_set)
+    else:
+        pairs = matches.join(own, own_set).join(others, other_set)
     own_first = F.col("other_side") == 2
     return pairs.select(
         F.when(own_first, F.col("rid")).otherwise(F.col("other_rid")).alias("rid1"),
@@ -204,15 +238,19 @@ def _involves(records: DataFrame) -> Column:
     return F.col("rid1").isin(first) | F.col("rid2").isin(second)
 
 
-def _write_together(commit: Commit, *changes: tuple[Table, DataFrame, DataFrame | None]) -> None:
-    """Write the rows and the deletions of several tables in concurrent jobs."""
-    with ThreadPoolExecutor(len(changes)) as pool:
-        writes = []
-        for table, rows, deleted in changes:
-            write = inheritable_thread_target(rows.sparkSession)(commit.write)
-            writes.append(pool.submit(write, table, rows, delete=deleted))
-    for write in writes:
-        write.result()
+@contextmanager
+def _concurrent_writes(commit: Commit) -> Iterator[Callable[..., None]]:
+    """A :meth:`Commit.write` that returns at once. The block ends when all tables are written."""
+    writes = []
+
+    def write(table: Table, rows: DataFrame, delete: DataFrame | None = None) -> None:
+        task = inheritable_thread_target(rows.sparkSession)(commit.write)
+        writes.append(pool.submit(task, table, rows, delete=delete))
+
+    with ThreadPoolExecutor() as pool:
+        yield write
+    for finished in writes:
+        finished.result()
 
 
 def _tokens_of(sets: DataFrame) -> DataFrame:

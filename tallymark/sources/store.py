@@ -107,6 +107,11 @@ class Store:
                 commits.append(number)
         return commits
 
+    def n_buckets(self) -> int:
+        """How many buckets the tables have, or will have after the first commit."""
+        configured = self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        return self._latest("buckets") or int(configured)
+
     def apply_once(
         self, inputs: Mapping[str, int], update: Callable[["Commit", list[str]], object]
     ) -> None:
@@ -142,7 +147,7 @@ class Store:
             entry = {
                 "inputs": inputs,
                 "settings": self._settings,
-                "buckets": self._n_buckets(),
+                "buckets": self.n_buckets(),
                 "last_line": commit.last_line,
                 "tables": {table.name: astuple(table) for table in commit.written},
                 "replaced": [table.name for table in commit.replaced],
@@ -183,12 +188,8 @@ class Store:
     def _latest(self, field: str) -> int | None:
         return self._log[-1].get(field) if self._log else None
 
-    def _n_buckets(self) -> int:
-        configured = self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
-        return self._latest("buckets") or int(configured)
-
     def _bucket(self, table: Table) -> Column:
-        return F.pmod(F.xxhash64(table.bucket_by), F.lit(self._n_buckets())).cast("int")
+        return F.pmod(F.xxhash64(table.bucket_by), F.lit(self.n_buckets())).cast("int")
 
     def _current_rows(
         self,
@@ -216,6 +217,7 @@ class Commit:
     """The changes being drafted for a store, at most one write per table.
 
     ``last_line`` is the highest line number given out so far. It is handed on to the next commit.
+    ``store`` still shows the tables as they were before.
     """
 
     def __init__(self, store: Store, number: int, draft: str, last_line: int | None):
@@ -223,7 +225,7 @@ class Commit:
         self.last_line = last_line
         self.written: list[Table] = []
         self.replaced: list[Table] = []
-        self._store = store
+        self.store = store
         self._draft = draft
 
     def read(
@@ -231,12 +233,12 @@ class Commit:
     ) -> DataFrame:
         """Like :meth:`Store.read`, including what this commit has written so far."""
         if table not in self.written:
-            return self._store.read(table, among=among, where=where)
+            return self.store.read(table, among=among, where=where)
         versions = self._drafted(table).withColumn("commit", F.lit(self.number))
-        earlier = [] if table in self.replaced else self._store.commits_of(table)
+        earlier = [] if table in self.replaced else self.store.commits_of(table)
         if earlier:
-            versions = versions.unionByName(self._store._versions(table, earlier))
-        return self._store._current_rows(table, versions, len(earlier) + 1, among, where)
+            versions = versions.unionByName(self.store._versions(table, earlier))
+        return self.store._current_rows(table, versions, len(earlier) + 1, among, where)
 
     def write(self, table: Table, rows: DataFrame, *, delete: DataFrame | None = None) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key, and return a scan of them.
@@ -260,12 +262,12 @@ class Commit:
         folders = table.partition_by
         if table.bucket_by:
             # Saves every task from writing a small file into every bucket; a large one is split.
-            rows = rows.withColumn("bucket", self._store._bucket(table)).hint("rebalance", "bucket")
+            rows = rows.withColumn("bucket", self.store._bucket(table)).hint("rebalance", "bucket")
             folders = (*folders, "bucket")
         rows.write.parquet(f"{self._draft}/{table.name}", partitionBy=folders)
         self.written.append(table)
-        return self._store._current_rows(table, self._drafted(table), n_commits=1)
+        return self.store._current_rows(table, self._drafted(table), n_commits=1)
 
     def _drafted(self, table: Table) -> DataFrame:
-        reader = self._store.spark.read.schema(f"{table.schema}, deleted boolean, bucket int")
+        reader = self.store.spark.read.schema(f"{table.schema}, deleted boolean, bucket int")
         return reader.parquet(f"{self._draft}/{table.name}")

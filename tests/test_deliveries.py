@@ -8,13 +8,15 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymark.incremental import grades, pairs, terms, visits
 from tallymark.incremental.quarantine import QUARANTINE
 from tallymark.jobs import exports, loads, merges
 from tallymark.operators import prefixes
+from tallymark.sources.store import Commit, Store
 from tallymark.sources.tables import SCHEMAS
-from tests.helpers import frame, text_file, tuples
+from tests.helpers import count_join_rows, frame, text_file, tuples
 from tests.test_similarity import jaccard
 
 LOADS = [
@@ -203,6 +205,35 @@ def test_pairs_equal_brute_force_after_every_delivery_while_tokens_drift(refresh
         assert store.read(pairs.POSTINGS).where("pos = 1").count() == len(alive)
 
 
+def test_a_large_batch_seeks_no_buckets_and_tiles_only_a_crowd_of_copies(refresh, monkeypatch):
+    def same_tokens(sides, rids):
+        return {key: [f"t{key[1]}"] for key in product(sides, rids)}
+
+    tiled, crowd = count_join_rows(monkeypatch, pairs), range(100, 100 + pairs.FEW_COPIES)
+    refresh("first", same_tokens([1], range(1, 40)) | same_tokens([2], range(40)))
+    assert tiled == []
+
+    # The stored set of record 0 becomes a crowd in the very batch that brings its first match.
+    with monkeypatch.context() as patch:
+        patch.setattr(F, "collect_set", lambda _: pytest.fail("buckets were sought"))
+        store = refresh("second", same_tokens([1], [0]) | {(2, rid): ["t0"] for rid in crowd})
+
+    expected = [(rid, rid, 1) for rid in range(40)] + [(0, rid, 1) for rid in crowd]
+    assert tuples(store.read(pairs.SIMILAR_PAIRS)) == sorted(expected)
+    assert tiled == [1, len(crowd) + 1]
+
+
+def test_a_failed_concurrent_write_fails_the_whole_commit(spark, refresh, tmp_path, monkeypatch):
+    def failing_write(commit, table, rows, delete=None):
+        if table == pairs.RECORDS:
+            raise OSError("disk full")
+
+    monkeypatch.setattr(Commit, "write", failing_write)
+    with pytest.raises(OSError, match="disk full"):
+        refresh("first", {(1, 1): ["a"], (2, 1): ["a"]})
+    assert Store(spark, str(tmp_path / "store")).tables() == {}
+
+
 def test_an_unusable_regrade_is_quarantined_and_changes_nothing(spark, tmp_path):
     history = frame(spark, [(900, "s", "art", 50.0), (901, "s", "law", 60.0)], SCHEMAS["grades"])
     source = text_file(tmp_path / "in.txt", "s art 70\ns art 55\ns law absent\nt art 1\nt")
