@@ -29,12 +29,13 @@ Schema = str | StructType
 SLICE_BYTES = 2**20
 # What a row counts for besides its texts, so that many empty rows also fill a slice.
 ROW_BYTES = 32
+# Whether Spark removes a query's shuffle files as soon as the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _MERGED_KEYS = 2**19
 _VECTOR_PARTS = 256
 # The vectors of this many tasks are added up first, so that no task has to read one from each.
 _TEAM_TASKS = 1024
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
@@ -189,14 +190,19 @@ def sum_vectors(
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared checkpoint folder and free the shuffle files that led to it."""
+    """Store ``df`` in the shared checkpoint folder and free the shuffle files that led to it.
+
+    A session that has set ``FREE_SHUFFLES`` either way is left as it is. In any other, the setting
+    is on during this write, and so also for queries that the session starts meanwhile.
+    """
     settings = df.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    if settings.get(FREE_SHUFFLES, None) is not None:
+        return materialize(df)
+    settings.set(FREE_SHUFFLES, "true")
     try:
         return materialize(df)
     finally:
-        settings.set(_FREE_SHUFFLES, earlier)
+        settings.unset(FREE_SHUFFLES)
 
 
 def arrow_fields(schema: Schema) -> pa.Schema:
