@@ -46,6 +46,7 @@ from tallymark.llm.arrays import (
 from tallymark.llm.documents import BLOCK_BYTES, in_blocks
 from tallymark.llm.suffix_array import GRAM_BYTES, gram_offsets, repeated_windows
 from tallymark.llm.tasks import Columns, columns_of, map_group_pairs, map_groups, map_small_groups
+from tallymark.operators.joins import attach
 
 WIDEST_WINDOW = 2**15
 # Anchors that occur at most this often follow the text around one of their occurrences, so that a
@@ -53,6 +54,8 @@ WIDEST_WINDOW = 2**15
 FEW_OCCURRENCES = 64
 # An anchor is crowded if it occurs more often than this. That bounds what meets in one place.
 MANY_OCCURRENCES = 1000
+# With more blocks than this, the counts of one anchor are too many to be read by a single task.
+FEW_BLOCKS = 2**14
 
 # Text is cut into neighbourhoods of at most this size, which bounds a stretch and what follows it.
 _NEIGHBOURHOOD_BYTES = 2**14
@@ -102,12 +105,12 @@ def _cut_repeats(
     quoted = [F.col("`{}`".format(name.replace("`", "``"))) for name in carry]
     fields = [column.alias(f"c{place}") for place, column in enumerate(quoted)]
     carried = F.struct(F.col("text").isNotNull().alias("has_text"), *fields).alias("carried")
-    blocks, _ = in_blocks(docs, carried, block_bytes=block_bytes)
+    blocks, n_blocks = in_blocks(docs, carried, block_bytes=block_bytes)
 
     schema = "anchor long, block int, neighbourhood int, n long"
     anchors = map_groups(blocks, "block", partial(_count_anchors, width), schema)
-    cut = partial(_cut_stretches, width)
-    stretches = map_group_pairs(blocks, _route_anchors(anchors), "block", cut, _STRETCHES)
+    routes, cut = _route_anchors(anchors, n_blocks), partial(_cut_stretches, width)
+    stretches = map_group_pairs(blocks, routes, "block", cut, _STRETCHES)
     # What the first sort leaves are repeats and the single windows of crowded anchors.
     for _ in range(2):
         stretches = map_small_groups(stretches, "route", partial(_sort_out, width), _STRETCHES)
@@ -167,18 +170,19 @@ def _count_anchors(width: int, block: pa.Table) -> Columns:
     }
 
 
-def _route_anchors(anchors: DataFrame) -> DataFrame:
+def _route_anchors(anchors: DataFrame, n_blocks: int) -> DataFrame:
     """``block, anchor, route, places`` for the anchors that occur more than once.
 
-    However common an anchor is, it has at most one row per block here.
+    An anchor has at most one row per block here. A window adds up a few blocks in one shuffle.
+    Many blocks are aggregated and joined back, so that a common anchor can be split.
     """
-    everywhere = Window.partitionBy("anchor")
-    counted = anchors.select(
-        "block",
-        "anchor",
-        F.sum("n").over(everywhere).alias("n"),
-        F.min(F.xxhash64("block", "neighbourhood")).over(everywhere).alias("home"),
-    )
+    totals = {"n": F.sum("n"), "home": F.min(F.xxhash64("block", "neighbourhood"))}
+    if n_blocks <= FEW_BLOCKS:
+        everywhere = Window.partitionBy("anchor")
+        counted = anchors.withColumns({name: totals[name].over(everywhere) for name in totals})
+    else:
+        sums = anchors.groupBy("anchor").agg(*totals.values()).toDF("anchor", *totals)
+        counted = attach(anchors.drop("n"), sums.where("n > 1"), ["anchor"], "inner")
     n = F.col("n")
     route = F.when(n <= FEW_OCCURRENCES, F.col("home")).otherwise(F.col("anchor")).alias("route")
     places = ceil_div(n, MANY_OCCURRENCES).alias("places")

@@ -84,6 +84,15 @@ def test_one_row_repeated_many_times_is_spread_over_the_blocks(spark):
     assert_equals_brute_force(docs, 100, block_bytes=10_000)
 
 
+def test_the_anchors_of_many_blocks_are_counted_without_a_window(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FEW_BLOCKS", 4)
+    rng = random.Random(3)
+    footer = prose(rng, 40)
+    docs = frame(spark, [(n, f"{prose(rng, 30)} {footer}") for n in range(100)], TEXTS)
+    assert "Window" not in physical_plan(find_repeats(docs, block_bytes=5000))
+    assert_equals_brute_force(docs, 100, block_bytes=5000)
+
+
 def test_the_texts_are_shuffled_once(spark):
     found = find_repeats(frame(spark, [(n, "copied " * 30) for n in range(9)], TEXTS))
     found.collect()
