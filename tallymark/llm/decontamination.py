@@ -28,10 +28,12 @@ from tallymark.functions.sets import or_empty
 from tallymark.llm.arrays import bounds_of, list_rows, ranges, row_of, tally
 from tallymark.llm.bloom import BloomFilter
 from tallymark.llm.documents import id_and_text, row_key, rows_among
+from tallymark.llm.rewriting import apply_edits, word_edit
 from tallymark.llm.tasks import Columns, Slices, map_partitions, map_slices, merged_counts, shipped
 from tallymark.llm.words import (
     ALPHANUMERIC_WORD,
     BY_ALPHANUMERICS,
+    CASED_ALPHANUMERIC_WORD,
     Words,
     ascii_lower,
     ngram_hashes,
@@ -90,6 +92,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return rows_among(docs, find_contamination(docs, benchmark, **options).where("n_hit = 0"))
 
 
+def mask_contamination(
+    docs: DataFrame, benchmark: DataFrame, mask: str = "", **options
+) -> DataFrame:
+    """All rows of ``docs``, with ``mask`` in place of each span of :func:`find_contamination`.
+
+    This saves the rest of a long document that quotes one item. A span goes from its first word to
+    its last; every other character stays, and ``n_chars`` is brought up to date. Spans are judged
+    on the input. Null and empty texts stay as they are, and repeated rows are each masked.
+    """
+    found = find_contamination(docs, benchmark, **options).where("n_hit > 0")
+    edits = F.transform("spans", lambda span: word_edit(span["start"], span["length"], F.lit(mask)))
+    once = found.select(*_ROW, edits.alias("edits")).distinct()
+    return apply_edits(docs, materialize(once), CASED_ALPHANUMERIC_WORD)
+
+
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``item_id, text`` for each distinct window of each item, its words joined by spaces."""
     lowered = ascii_lower(F.col("text").cast("string"))

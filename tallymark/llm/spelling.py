@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import row_numbers, run_bounds
+from tallymark.llm.documents import id_and_text, row_key
 from tallymark.llm.edit_tiles import single_edits
+from tallymark.llm.rewriting import apply_edits, word_edit
 from tallymark.llm.tasks import Columns, map_small_groups
-from tallymark.llm.words import ascii_lower
+from tallymark.llm.words import ascii_lower, ascii_upper
+from tallymark.operators.joins import attach
 from tallymark.runtime.scratch import LoopTables, materialize, materialize_measured
 from tallymark.validation import require_count
 
@@ -81,6 +84,30 @@ def group_counted_words(
     return _with_roots(materialize(linked)).select("word", "form", "root", "n", "n_near", "form_n")
 
 
+def correct_spelling(docs: DataFrame, groups: DataFrame, pattern: str = LATIN_WORD) -> DataFrame:
+    """The rows of ``docs``, in whose texts every ``word`` of ``groups`` becomes its ``root``.
+
+    ``groups`` comes from :func:`group_spelling_variants` with the same ``pattern``, and may be
+    filtered first. A root takes over a leading capital, or capitals throughout, of A to Z. Null and
+    empty texts stay as they are, repeated rows are each corrected, and ``n_chars`` is brought up to
+    date. A task holds the words of the longest text.
+    """
+    variants = groups.where(F.col("word") != F.col("root")).select("word", "root")
+    variants, shortest = materialize_measured(variants, F.min(F.length("word")))
+    runs = F.regexp_extract_all("text", F.lit(pattern), 0)
+    matches = F.posexplode(runs).alias("place", "written")
+    words = id_and_text(docs, row_key()).select("doc_id", "row_key", matches)
+    words = words.where(F.length("written") >= shortest).withColumn("word", ascii_lower("written"))
+
+    written, root = F.col("written"), F.col("root")
+    capitalised = F.overlay(root, ascii_upper(F.substring(root, 1, 1)), 1, 1)
+    cased = F.when(written.rlike("[a-z]"), capitalised).otherwise(ascii_upper(root))
+    cased = F.when(written.rlike("^[A-Z]"), cased).otherwise(root)
+    edits = F.sort_array(F.collect_set(word_edit(F.col("place"), F.lit(1), cased))).alias("edits")
+    found = attach(words, variants, ["word"], "inner").groupBy("doc_id", "row_key").agg(edits)
+    return apply_edits(docs, materialize(found), pattern)
+
+
 def _in_small_groups(words: DataFrame, group_words: int) -> DataFrame:
     """``group, length, start, end, word, n``: each word in every group where it is compared.
 

@@ -23,6 +23,8 @@ BY_PUNCTUATION = bytes(2 if byte in PUNCTUATION else BY_WHITESPACE[byte] for byt
 BY_ALPHANUMERICS = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 # The pattern of the words that ``BY_ALPHANUMERICS`` yields.
 ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same words in a text that still has its capitals.
+CASED_ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # Longer strings are rare and are hashed one at a time.
@@ -54,6 +56,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def ascii_upper(text: Column | str) -> Column:
+    """The text with a to z upper-cased and every other character as it is."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def split_words(texts: pa.Array, kinds: bytes = BY_WHITESPACE, *, lower: bool = True) -> Words:
     """The words of each text, with A to Z lower-cased unless told otherwise."""
     data, text_bounds = flat_bytes(texts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymark.llm import bloom, decontamination
 from tallymark.llm.bloom import BloomFilter
-from tallymark.llm.decontamination import drop_contaminated, find_contamination
+from tallymark.llm.decontamination import drop_contaminated, find_contamination, mask_contamination
 from tests.helpers import frame, tuples
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -89,6 +89,21 @@ def test_an_opening_that_all_items_and_documents_share_is_not_joined_on(spark, m
     assert meetings == [1, 1]
 
 
+def test_masking_replaces_just_the_spans(spark):
+    items = frame(spark, [(1, "one two three four"), (2, "é 字")], ITEMS)
+    quoting = "\U0001f3c6 Say: One two-three\nFOUR. Then é, 字! one two"
+    masked = "\U0001f3c6 Say: #. Then #! one two"
+    clean = [(1, None), (2, ""), (3, "one two four"), (5, " shares its id ")]
+    rows = [*clean, (4, "two three four"), (5, quoting), (5, quoting), (None, quoting)]
+    docs = with_clashing_columns(frame(spark, rows, TEXTS))
+
+    result = mask_contamination(docs, items, "#", window_words=3)
+
+    assert result.dtypes == docs.dtypes
+    expected = [*clean, (4, "#"), (5, masked), (5, masked), (None, masked)]
+    assert tuples(result.select("doc_id", "text")) == in_order(expected)
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, "a b")], TEXTS), frame(spark, [(1, "a b")], ITEMS)
     assert find_contamination(docs.limit(0), items).collect() == []

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymark.llm import spelling
-from tallymark.llm.spelling import group_counted_words, group_spelling_variants
+from tallymark.llm.spelling import correct_spelling, group_counted_words, group_spelling_variants
 from tests.helpers import frame, tuples
 from tests.llm import plain
-from tests.llm.corpora import TEXTS, odd_frame, odd_rows
+from tests.llm.corpora import TEXTS, in_order, odd_frame, odd_rows
 
 COUNTS = "word string, n bigint"
+ROOTS = "word string, root string"
 
 
 def test_forms_ties_and_chains_worked_by_hand(spark):
@@ -59,6 +60,29 @@ def test_odd_documents(spark):
     assert tuples(found) == list(plain.spelling_groups(dict(counts)))
 
 
+def test_corrections_keep_capitals_punctuation_and_the_length_column(spark):
+    groups = frame(spark, [("color", "colour"), ("colour", "colour"), ("cafe", "café")], ROOTS)
+    rows = [(1, "Color, COLOR; colors\tcoLoUr (cafe)9color", 40), (2, "colour ", -1)]
+    docs, text = frame(spark, rows, f"{TEXTS}, n_chars int"), "Colour, COLOUR; colors\tcoLoUr"
+    assert tuples(correct_spelling(docs, groups)) == [(1, f"{text} (café)9colour", 43), rows[1]]
+    assert tuples(correct_spelling(docs, groups.limit(0))) == rows
+    assert correct_spelling(docs.limit(0), groups).collect() == []
+
+
+def test_corrections_of_odd_documents_equal_a_plain_substitution(spark):
+    roots = {"th": "the", "anth": "an", "ha": "aha", "é" * 400: "e"}
+    known = roots | {word.upper(): root.upper() for word, root in roots.items()}
+
+    def corrected(text):
+        return text and re.sub(spelling.LATIN_WORD, lambda run: known.get(run[0], run[0]), text)
+
+    docs = odd_frame(spark)
+    result = correct_spelling(docs, frame(spark, roots.items(), ROOTS))
+    others = ["other"] * (len(docs.columns) - 2)
+    assert result.dtypes == docs.dtypes
+    assert tuples(result) == in_order((n, corrected(text), *others) for n, text in odd_rows())
+
+
 def test_an_empty_table_and_a_dominance_that_allows_circles(spark):
     docs = frame(spark, [], TEXTS)
     assert group_spelling_variants(docs).collect() == []
