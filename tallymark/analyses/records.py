@@ -86,15 +86,32 @@ def threshold_profile(records: DataFrame, percentages: Sequence[int]) -> DataFra
 def record_groups(records: DataFrame, threshold: float) -> DataFrame:
     """Each record's group under chains of cross-side matches, named after its least record."""
     sets = similarity.distinct_sets(records, drop_repeats=True)
-    linked = similarity.linked_sets_across(sets, threshold)
+    # Copies of a set without any match are not linked to each other: each stands alone.
+    return _named_groups(records, sets, similarity.linked_sets_across(sets, threshold), min_sets=2)
+
+
+def duplicate_groups(records: DataFrame, threshold: float) -> DataFrame:
+    """``side, rid, group_rid, group_size``: each record's group under matches within its side.
+
+    A group is named after its least record, so the rows with ``rid = group_rid`` are the collection
+    without its near duplicates. Records without tokens stand alone, and repeated rows count once.
+    """
+    sets = similarity.distinct_sets(records, drop_repeats=True)
+    linked = similarity.linked_sets_within(sets, threshold)
+    return _named_groups(records, sets, linked, min_sets=1).drop("group_side")
+
+
+def _named_groups(
+    records: DataFrame, sets: DataFrame, linked: DataFrame, min_sets: int
+) -> DataFrame:
+    """Each record under the component of its set if that has ``min_sets``, or else alone."""
     linked = materialize(linked.join(sets.drop("tokens"), ["side", "rid"]))
     groups = linked.groupBy("component").agg(
         F.min(F.struct("side", "rid")).alias("least"),
         F.sum("copies").alias("size"),
         F.count("*").alias("n_sets"),
     )
-    grouped = attach(linked, groups.where(F.col("n_sets") > 1), ["component"], "inner")
-    # Copies of a set without any match are not linked to each other: each stands alone.
+    grouped = attach(linked, groups.where(F.col("n_sets") >= min_sets), ["component"], "inner")
     return attach(similarity.set_members(records, sets), grouped, ["side", "rid"]).select(
         "side",
         F.col("member").alias("rid"),

@@ -20,7 +20,7 @@ from tallymark.functions.numbers import ceil_div, floor_div, rounded_ratio
 from tallymark.functions.sets import as_set, set_digest
 from tallymark.operators import prefixes
 from tallymark.operators.joins import TILE_ROWS, spread_by, suffixed
-from tallymark.operators.linkage import join_components
+from tallymark.operators.linkage import Kinds, join_components
 from tallymark.runtime.scratch import materialize
 from tallymark.validation import require_threshold
 
@@ -36,9 +36,8 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
 def jaccard_join_sides(records: DataFrame, threshold: float) -> DataFrame:
     """:func:`jaccard_join` of the two sides of ``records``, which are read only once."""
     require_threshold(threshold)
-    records = materialize(digested(records))
-    sets = distinct_sets(records)
-    pairs = unfold_across(similar_sets_across(sets, threshold), records, sets)
+    sets, members = sets_and_members(records)
+    pairs = unfold_across(similar_sets_across(sets, threshold), members, sets)
     return pairs.select("rid1", "rid2", "sim")
 
 
@@ -104,6 +103,20 @@ def folded(records: DataFrame, *, drop_repeats: bool = False) -> DataFrame:
     return by_set.agg(F.min("rid").alias("rid"), F.count("*").alias("copies"))
 
 
+def sets_and_members(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`distinct_sets`, and ``side, rid, digest`` of every record, from a single pass.
+
+    They are two grouping sets of one aggregation. So each set's tokens are stored only once, and
+    the ids of a crowd of copies never gather in one task.
+    """
+    rows = digested(records).withColumn("member", F.col("rid"))
+    levels = [["side", "tokens"], ["side", "digest", "member"]]
+    grouped = rows.groupingSets(levels, "side", "tokens", "digest", "member")
+    counted = grouped.agg(F.min("rid").alias("rid"), F.count("*").alias("copies"))
+    both, is_set = materialize(counted.drop("member")), F.col("digest").isNull()
+    return both.where(is_set).drop("digest"), both.where(~is_set).select("side", "rid", "digest")
+
+
 def copy_blocks(records: DataFrame, sets: DataFrame) -> DataFrame:
     """``side, rid, block, members``: the record ids behind each set that has several copies.
 
@@ -159,14 +172,37 @@ def linked_sets_across(sets: DataFrame, threshold: float) -> DataFrame:
     meets = [[2, 3], [2], [0, 1], [0]]
     postings = set_prefixes(sets, threshold).withColumn("kind", kind)
     postings = postings.withColumnRenamed("token", "key")
+    second = sets.where(F.col("side") == 2).withColumn("side", F.lit(1))
+    return _linked_sets(postings, meets, sets.where(F.col("side") == 1), second, threshold)
+
+
+def linked_sets_within(sets: DataFrame, threshold: float) -> DataFrame:
+    """:func:`linked_sets_across` for chains of :func:`similar_sets_within`.
+
+    A set that has tokens and several copies is never missing.
+    """
+    key, kind = F.concat_ws(" ", "side", "token"), prefixes.is_late(threshold).cast("int")
+    postings = set_prefixes(sets, threshold, across=False).withColumns({"key": key, "kind": kind})
+    return _linked_sets(postings.drop("token"), [[0, 1], [0]], sets, sets, threshold)
+
+
+def _linked_sets(
+    postings: DataFrame, meets: Kinds, left: DataFrame, right: DataFrame, threshold: float
+) -> DataFrame:
+    """The components of the sets with ``postings``, under the matches that these lead to.
+
+    A pair is ordered by side and id. Its first side finds both sets, in ``left`` and in ``right``.
+    """
 
     def links_among(pairs: DataFrame, _: DataFrame) -> DataFrame:
         likely = prefixes.prune_by_bitmap(prefixes.prune_by_position(pairs, threshold), threshold)
-        as_given, swapped = F.array("rid1", "rid2"), F.array("rid2", "rid1")
-        ids = F.when(F.col("side1") == 1, as_given).otherwise(swapped)
+        same_side = F.col("side1") == F.col("side2")
+        in_order = (F.col("side1") < F.col("side2")) | same_side & (F.col("rid1") < F.col("rid2"))
+        ids = F.when(in_order, F.array("rid1", "rid2")).otherwise(F.array("rid2", "rid1"))
         ends = F.least("component1", "component2"), F.greatest("component1", "component2")
-        once = likely.select(ids[0], ids[1], *ends).toDF("rid1", "rid2", "src", "dst").distinct()
-        return filter_similar(jaccard_scores(set_overlap(once, *split_sides(sets))), threshold)
+        named = likely.select(F.least("side1", "side2"), ids[0], ids[1], *ends)
+        once = named.toDF("side", "rid1", "rid2", "src", "dst").distinct()
+        return filter_similar(jaccard_scores(set_overlap(once, left, right, ["side"])), threshold)
 
     nodes = postings.select("side", "rid").distinct()
     alone = materialize(nodes.withColumn("component", F.monotonically_increasing_id()))

@@ -54,6 +54,11 @@ def similar_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.record_groups(read_table(spark, data_dir, "token_sets"), THRESHOLD)
 
 
+def duplicate_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of near duplicates within each collection, of which one record each would do."""
+    return records.duplicate_groups(read_table(spark, data_dir, "token_sets"), THRESHOLD)
+
+
 def frequent_token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens, pairs and triples held by at least ten records and one in 500."""
     token_sets = read_table(spark, data_dir, "token_sets")

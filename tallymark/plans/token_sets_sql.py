@@ -62,6 +62,18 @@ SELECT side, rid, min(from_side) AS group_side,
        first(from_rid ORDER BY from_side, from_rid) AS group_rid, count(*) AS group_size
 FROM reached GROUP BY side, rid"""
 
+DUPLICATE_RECORD_GROUPS = f"""
+WITH RECURSIVE matches AS MATERIALIZED ({JACCARD_SELF_JOIN}),
+links AS (
+    SELECT side, rid1 AS from_rid, rid2 AS to_rid FROM matches
+    UNION ALL SELECT side, rid2, rid1 FROM matches),
+reached AS (
+    SELECT side, rid, rid AS from_rid FROM {RECORDS}
+    UNION
+    SELECT side, rid, to_rid FROM reached JOIN links USING (side, from_rid))
+SELECT side, rid, min(from_rid) AS group_rid, count(*) AS group_size
+FROM reached GROUP BY side, rid"""
+
 FREQUENT_TOKEN_SETS = f"""
 WITH bar AS (SELECT greatest(10, count(*) / 500) FROM {RECORDS}),
 singles AS MATERIALIZED (

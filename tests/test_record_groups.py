@@ -1,9 +1,9 @@
 """Groups of records equal those of the full join, for work that grows like the crowd."""
 
 import random
-from itertools import product
+from itertools import combinations
 
-from tallymark.analyses.records import record_groups
+from tallymark.analyses.records import duplicate_groups, record_groups
 from tallymark.operators import linkage
 from tests.helpers import count_join_rows, frame, tuples
 
@@ -20,10 +20,11 @@ def crowd(size, n_edits, name="t"):
         yield tokens
 
 
-def brute_force(rows):
+def brute_force(rows, across=True):
     sets = {(side, rid): set(tokens) for side, rid, tokens in rows}
     groups = {key: {key} for key in sets}
-    for first, second in product(*([key for key in sets if key[0] == side] for side in (1, 2))):
+    pairs = [(a, b) for a, b in combinations(sets, 2) if (a[0] != b[0]) == across]
+    for first, second in pairs:
         common = len(sets[first] & sets[second])
         if second not in groups[first] and 5 * common >= 3 * len(sets[first] | sets[second]) > 0:
             for key in (merged := groups[first] | groups[second]):
@@ -42,6 +43,18 @@ def test_tight_loose_and_one_sided_crowds_equal_brute_force(spark, monkeypatch):
     assert len(join_rows) > 1
 
 
+def test_duplicates_within_each_side_equal_brute_force_through_pivots(spark, monkeypatch):
+    join_rows = count_join_rows(monkeypatch, linkage)
+    rows = [(1, n, tokens) for n, tokens in enumerate(crowd(1000, 3))]
+    others = [*crowd(60, 7), [], [], ["x"], ["y"], ["x"]]
+    rows += [(2, n, tokens) for n, tokens in enumerate(others)] + [(1, -1, ["y"])]
+
+    groups = duplicate_groups(frame(spark, rows + rows[-9:], RECORDS), 0.6)
+
+    assert tuples(groups) == [(*row[:2], *row[3:]) for row in brute_force(rows, across=False)]
+    assert sum(join_rows) < 1000**2 / 4
+
+
 def test_join_rows_grow_like_a_crowd_of_near_copies(spark, monkeypatch):
     def work(size):
         join_rows = count_join_rows(monkeypatch, linkage)
