@@ -7,10 +7,10 @@ and, as a guest, in the band before, so two close rows meet in the band of the e
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymark.functions.numbers import floor_div
+from tallymark.functions.numbers import MILLION, floor_div
 from tallymark.operators.joins import suffixed, tiled_join
 
 _SECOND = timedelta(seconds=1)
@@ -20,7 +20,7 @@ def in_bands(rows: DataFrame, time: str, within: timedelta) -> DataFrame:
     """Each row twice, with its ``band`` and ``is_guest``. ``time`` is a wall-clock time."""
     if within < _SECOND or within % _SECOND:
         raise ValueError(f"the distance must be a positive number of whole seconds, not {within}")
-    seconds = (F.col(time) - F.lit("0001-01-01").cast("timestamp_ntz")).cast("long")
+    seconds = _since_year_one(time).cast("long")
     band = floor_div(seconds, within // _SECOND) - F.col("is_guest").cast("int")
     return rows.withColumn("is_guest", F.explode(F.lit([False, True]))).withColumn("band", band)
 
@@ -42,3 +42,25 @@ def band_join(
     cell = [*keys, "band"]
     pairs = tiled_join(suffixed(left, 1, cell), suffixed(right, 2, cell), cell)
     return pairs.where(close_in_band(time, within))
+
+
+def count_close(rows: DataFrame, keys: Sequence[str], time: str, within: timedelta) -> DataFrame:
+    """Each distinct ``keys`` and ``time``, with the ``n_close`` rows at most ``within`` from it.
+
+    That is how many partners :func:`band_join` finds for a row, itself included, but taken from
+    running totals. No pair is formed, and a window holds only the distinct times of two bands.
+    """
+    moments = in_bands(rows.groupBy(*keys, time).agg(F.count("*").alias("_n")), time, within)
+    micros = (_since_year_one(time).cast("decimal(19, 6)") * MILLION).cast("long")
+    in_order = Window.partitionBy(*keys, "band").orderBy("_micros")
+    reach = within // _SECOND * MILLION
+    frames = (in_order.rangeBetween(Window.unboundedPreceding, to) for to in (-reach - 1, 0, reach))
+    before, until_now, until_end = (F.coalesce(F.sum("_n").over(each), F.lit(0)) for each in frames)
+    # As a guest, a row has all earlier rows in view; in its own band, all later ones.
+    half = F.when(F.col("is_guest"), until_now - before).otherwise(until_end - until_now)
+    halves = moments.withColumn("_micros", micros).withColumn("_half", half)
+    return halves.groupBy(*keys, time).agg(F.sum("_half").alias("n_close"))
+
+
+def _since_year_one(time: str) -> Column:
+    return F.col(time) - F.lit("0001-01-01").cast("timestamp_ntz")

@@ -1,13 +1,17 @@
 """Queries over the ``checkins`` table."""
 
 from datetime import timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.analyses import encounters, feed, moves, visits
+from tallymark.analyses import companions, encounters, feed, moves, visits
 from tallymark.operators import grouped
 from tallymark.sources.tables import read_table
 
+# Two check-ins at one location are an encounter if they are no further apart.
+ENCOUNTER_GAP = timedelta(minutes=60)
+
 
 def marginal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins per user and location, with each user's total; null ids form groups too."""
@@ -43,7 +47,18 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who may go out together: at most an hour apart, at two or more locations."""
     checkins = read_table(spark, data_dir, "checkins")
-    return encounters.user_encounters(checkins, within=timedelta(minutes=60), min_locations=2)
+    return encounters.user_encounters(checkins, ENCOUNTER_GAP, min_locations=2)
+
+
+def location_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where users meet: each location's encounters, and how many of its check-ins have none."""
+    return companions.location_encounters(read_table(spark, data_dir, "checkins"), ENCOUNTER_GAP)
+
+
+def companion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups linked by users who met at two or more locations, a tenth of those of each."""
+    checkins, share = read_table(spark, data_dir, "checkins"), Fraction(1, 10)
+    return companions.companion_groups(checkins, ENCOUNTER_GAP, min_locations=2, min_share=share)
 
 
 def checkin_core(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,34 @@ FROM once a JOIN once b ON a.loc_id = b.loc_id AND a.user_id < b.user_id
 WHERE b.time BETWEEN a.time - INTERVAL 60 MINUTE AND a.time + INTERVAL 60 MINUTE
 GROUP BY a.user_id, b.user_id HAVING n_locations >= 2"""
 
+LOCATION_ENCOUNTERS = f"""
+WITH once AS (SELECT DISTINCT user_id, loc_id, check_in_time AS time FROM {TIMED_CHECKINS}),
+counted AS (
+    SELECT a.loc_id, count(*) FILTER (a.user_id <> b.user_id) AS n
+    FROM once a JOIN once b ON a.loc_id = b.loc_id
+    WHERE b.time BETWEEN a.time - INTERVAL 60 MINUTE AND a.time + INTERVAL 60 MINUTE
+    GROUP BY a.loc_id, a.user_id, a.time)
+SELECT loc_id, count(*) AS n_checkins, (sum(n) // 2)::BIGINT AS n_encounters,
+       count(*) FILTER (n = 0) AS n_alone, max(n) AS most_encounters
+FROM counted GROUP BY loc_id"""
+
+COMPANION_GROUPS = f"""
+WITH RECURSIVE places AS (
+    SELECT user_id, count(DISTINCT loc_id) AS n FROM {TIMED_CHECKINS} GROUP BY user_id),
+companions AS MATERIALIZED (
+    SELECT user1, user2
+    FROM ({USER_ENCOUNTERS}) JOIN places a ON a.user_id = user1 JOIN places b ON b.user_id = user2
+    WHERE 10 * n_locations >= greatest(a.n, b.n)),
+links AS (
+    SELECT user1 AS from_user, user2 AS to_user FROM companions
+    UNION ALL SELECT user2, user1 FROM companions),
+reached AS (
+    SELECT from_user AS user_id, count(*) AS n_companions, from_user FROM links GROUP BY from_user
+    UNION
+    SELECT user_id, n_companions, to_user FROM reached JOIN links USING (from_user))
+SELECT user_id, min(from_user) AS group_id, count(*) AS group_size, n_companions
+FROM reached GROUP BY user_id, n_companions"""
+
 CHECKIN_CORE = f"""
 WITH RECURSIVE peeled AS (
     SELECT *, false AS settled FROM {VISITS}
