@@ -8,13 +8,14 @@ from datetime import datetime
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallymark.incremental import grades, pairs, terms, visits
 from tallymark.incremental.quarantine import QUARANTINE
 from tallymark.jobs import exports, loads, merges
 from tallymark.operators import prefixes
-from tallymark.sources.store import Commit, Store
+from tallymark.sources.store import Store
 from tallymark.sources.tables import SCHEMAS
 from tests.helpers import count_join_rows, frame, text_file, tuples
 from tests.test_similarity import jaccard
@@ -223,15 +224,15 @@ def test_a_large_batch_seeks_no_buckets_and_tiles_only_a_crowd_of_copies(refresh
     assert tiled == [1, len(crowd) + 1]
 
 
-def test_a_failed_concurrent_write_fails_the_whole_commit(spark, refresh, tmp_path, monkeypatch):
-    def failing_write(commit, table, rows, delete=None):
-        if table == pairs.RECORDS:
-            raise OSError("disk full")
+def test_a_failed_concurrent_write_fails_the_whole_commit(spark, tmp_path):
+    def write_wrong_columns(commit, _):
+        with pairs._concurrent_writes(commit) as write:
+            write(pairs.RECORDS, spark.range(1))
 
-    monkeypatch.setattr(Commit, "write", failing_write)
-    with pytest.raises(OSError, match="disk full"):
-        refresh("first", {(1, 1): ["a"], (2, 1): ["a"]})
-    assert Store(spark, str(tmp_path / "store")).tables() == {}
+    store = Store(spark, str(tmp_path / "store"))
+    with pytest.raises(AnalysisException):
+        store.apply_once({"first": 0}, write_wrong_columns)
+    assert store.tables() == {}
 
 
 def test_an_unusable_regrade_is_quarantined_and_changes_nothing(spark, tmp_path):
