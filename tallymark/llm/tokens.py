@@ -134,6 +134,13 @@ class MemoEncoder(Encoder):
         entries = (self._tokenizer.id_to_token(number) or "" for number in range(self.n_ids))
         return [entry.translate(_STAND_INS).encode("latin-1", "replace") for entry in entries]
 
+    def prefix_length(self, text: str, n_tokens: int) -> int:
+        # Token sizes locate the cut; the tokenizer's offsets take far more memory than the ids.
+        while len(ids := self.encode_bytes(*flat_bytes(pa.array([text])))[0]) > n_tokens:
+            covered = self._token_sizes[ids[:n_tokens]].sum()
+            text = text.encode()[:covered].decode(errors="ignore")
+        return len(text)
+
     def encode_bytes(self, data: np.ndarray, bounds: np.ndarray) -> Ids:
         raw = data.tobytes()
         cuts, opens_word = _chunks(raw, bounds)

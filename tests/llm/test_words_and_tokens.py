@@ -41,6 +41,14 @@ def test_remembered_chunks_give_the_tokenizers_own_ids(texts):
     assert encoded(encoder, texts) == [plain.token_ids(text, 7) for text in texts]
 
 
+@SETTINGS
+@given(st.lists(st.sampled_from([*PIECES, "\U0001f3c6"])).map("".join), st.integers(0, 12))
+def test_token_sizes_cut_a_text_where_the_tokenizers_offsets_do(text, n_tokens):
+    encoder = tokens.load_encoder(tokens.vocabulary_path())
+    by_offsets = tokens.Encoder.prefix_length(encoder, text, n_tokens)
+    assert encoder.prefix_length(text, n_tokens) == by_offsets
+
+
 def test_a_memo_that_overflows_and_collides_is_still_right(monkeypatch):
     monkeypatch.setattr(tokens, "_MEMO_SLOTS", 16)
     monkeypatch.setattr(tokens, "_MEMO_IDS", 2000)
