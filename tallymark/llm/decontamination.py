@@ -66,20 +66,8 @@ def find_contamination(
     and an item without an id hits words but is not listed. Repeated documents each get their row.
     A task holds some tens of bytes for each byte of the longest text.
     """
-    require_count("window_words", window_words)
-    require_count("shingle_words", shingle_words)
-    least = Fraction(require_threshold(containment)).limit_denominator(10**6)
-    texts = id_and_text(docs, row_key())
-    uses = materialize(_item_windows(benchmark, window_words))
-    windows, orders = materialize_measured(
-        _distinct_windows(uses, shingle_words, least), F.collect_set("order")
-    )
-    prefixes = materialize(_prefixes(windows, texts, list(orders)))
-    probed = _probe(texts, BloomFilter.of(prefixes, "shingle"), list(orders), window_words)
-    hits = materialize(_occurrences(probed, prefixes, windows))
-
+    probed, hits, named = _search(docs, benchmark, window_words, containment, shingle_words)
     met = materialize(hits.select(*_ROW, "window").distinct())
-    named = materialize(uses.join(windows, "text").select("window", "item_id"))
     items = tiled_join(met, named, ["window"]).groupBy(*_ROW)
     items = items.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     found = attach(attach(probed.drop("probes"), _spans(hits), _ROW), items, _ROW)
@@ -87,6 +75,40 @@ def find_contamination(
     return found.select(*_ROW, "n_words", F.zeroifnull("n_hit").alias("n_hit"), *lists)
 
 
+def find_leaked_items(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    *,
+    containment: float = 1.0,
+    shingle_words: int = 3,
+) -> DataFrame:
+    """``item_id, n_windows, n_leaked, n_docs, source_id, n_in_source`` for every item with an id.
+
+    This is :func:`find_contamination` seen from the benchmark, to tell which items can still test
+    a model that was trained on ``docs``. ``n_leaked`` of an item's distinct windows occur, in
+    ``n_docs`` documents. ``source_id`` is the document with the most of them, ``n_in_source``;
+    ties go to the least id, and no id counts as last.
+
+    An item that has no words or occurs nowhere has no source. Repeated rows count once.
+    """
+    _, hits, named = _search(docs, benchmark, window_words, containment, shingle_words)
+    met = materialize(hits.select(*_ROW, "window").distinct())
+    by_doc = tiled_join(met, named, ["window"]).groupBy("item_id", *_ROW).count()
+    closest_first = F.struct(-F.col("count"), F.col("doc_id").isNull(), "doc_id")
+    sources = by_doc.groupBy("item_id").agg(
+        F.count("*").alias("n_docs"),
+        F.min_by("doc_id", closest_first).alias("source_id"),
+        F.max("count").alias("n_in_source"),
+    )
+    occurring = met.select("window", F.lit(True).alias("occurs")).distinct()
+    windows = named.join(occurring, "window", "left").groupBy("item_id")
+    windows = windows.agg(F.count("*").alias("n_windows"), F.count("occurs").alias("n_leaked"))
+    items = benchmark.select("item_id").dropna().distinct()
+    report = items.join(windows, "item_id", "left").join(sources, "item_id", "left")
+    return report.fillna(0, ["n_windows", "n_leaked", "n_docs", "n_in_source"])
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_contamination` finds nothing."""
     return rows_among(docs, find_contamination(docs, benchmark, **options).where("n_hit = 0"))
@@ -107,6 +129,24 @@ def mask_contamination(
     return apply_edits(docs, materialize(once), CASED_ALPHANUMERIC_WORD)
 
 
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, containment: float, shingle_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored rows of :func:`_probe` and :func:`_occurrences`, and each ``window, item_id``."""
+    require_count("window_words", window_words)
+    require_count("shingle_words", shingle_words)
+    least = Fraction(require_threshold(containment)).limit_denominator(10**6)
+    texts = id_and_text(docs, row_key())
+    uses = materialize(_item_windows(benchmark, window_words))
+    windows, orders = materialize_measured(
+        _distinct_windows(uses, shingle_words, least), F.collect_set("order")
+    )
+    prefixes = materialize(_prefixes(windows, texts, list(orders)))
+    probed = _probe(texts, BloomFilter.of(prefixes, "shingle"), list(orders), window_words)
+    hits = materialize(_occurrences(probed, prefixes, windows))
+    return probed, hits, materialize(uses.join(windows, "text").select("window", "item_id"))
+
+
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``item_id, text`` for each distinct window of each item, its words joined by spaces."""
     lowered = ascii_lower(F.col("text").cast("string"))

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tallymark.llm import bloom, decontamination
 from tallymark.llm.bloom import BloomFilter
-from tallymark.llm.decontamination import drop_contaminated, find_contamination, mask_contamination
+from tallymark.llm.decontamination import (
+    drop_contaminated,
+    find_contamination,
+    find_leaked_items,
+    mask_contamination,
+)
 from tests.helpers import frame, tuples
 from tests.llm import plain
 from tests.llm.corpora import (
@@ -104,10 +109,27 @@ def test_masking_replaces_just_the_spans(spark):
     assert tuples(result.select("doc_id", "text")) == in_order(expected)
 
 
+def test_leaked_items_name_the_document_that_holds_most_of_them(spark):
+    items = [(1, "a b c d e f"), (2, "x y"), (2, "d e f"), (3, "p q r s"), (4, None), (None, "a")]
+    rows = [(None, "a b c d"), (9, "A b, c d"), (9, "A b, c d"), (2, "a b c a b c a b c")]
+    rows += [(7, "d e f"), (8, "x y d e f"), (5, None), (6, "")]
+    docs, benchmark = frame(spark, rows, TEXTS), frame(spark, items + items[:1], ITEMS)
+
+    leaked = find_leaked_items(with_clashing_columns(docs), with_clashing_columns(benchmark), 3)
+
+    assert tuples(leaked) == [
+        (1, 4, 3, 5, 9, 2),
+        (2, 2, 2, 2, 8, 2),
+        (3, 2, 0, 0, None, 0),
+        (4, 0, 0, 0, None, 0),
+    ]
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, "a b")], TEXTS), frame(spark, [(1, "a b")], ITEMS)
     assert find_contamination(docs.limit(0), items).collect() == []
     assert tuples(find_contamination(docs, items.limit(0)).drop("row_key")) == [(1, 2, 0, [], [])]
+    assert tuples(find_leaked_items(docs.limit(0), items)) == [(1, 1, 0, 0, None, 0)]
 
 
 def test_the_filter_accepts_its_keys_and_hardly_any_others(spark):
