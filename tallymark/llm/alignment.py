@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import floor_div
@@ -77,6 +77,29 @@ def count_links(
     return links.select(F.col("a_id").cast("int"), F.col("b_id").cast("int"), "n_docs")
 
 
+def transfer_weights(
+    docs: DataFrame, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """``a_id, b_id, n_docs, weight, rank``: a sparse matrix that makes A embeddings from B's.
+
+    The weights of an A id are the shares of its :func:`count_links` and add up to 1. Rank 1 is the
+    heaviest, with ties to the least B id. An A id that no document holds has just its twin, or
+    else no row. A window below is no longer than B's vocabulary.
+    """
+    paths = vocabulary_path(a_path), vocabulary_path(b_path, DEFAULT_MODEL)
+    links, twins = count_links(docs, *paths), load_aligner(*paths).twins
+    paired = np.flatnonzero(twins >= 0).astype(np.int32)
+    defaults = docs.sparkSession.createDataFrame(pa.table({"a_id": paired, "b_id": twins[paired]}))
+    same_a = Window.partitionBy("a_id")
+    rows = links.union(defaults.withColumn("n_docs", F.lit(0)))
+    rows = rows.withColumn("total", F.sum("n_docs").over(same_a)).where("n_docs > 0 OR total = 0")
+    return rows.select(
+        *links.columns,
+        F.coalesce(F.try_divide("n_docs", "total"), F.lit(1.0)).alias("weight"),
+        F.row_number().over(same_a.orderBy(F.desc("n_docs"), "b_id")).alias("rank"),
+    )
+
+
 def align_documents(
     docs: DataFrame,
     a_path: str | None = None,

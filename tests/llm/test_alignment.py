@@ -1,7 +1,7 @@
 """Token groups and link counts equal those of the two tokenizers run on whole texts."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymark.llm import alignment, queries
 from tallymark.llm.aligner import load_aligner
-from tallymark.llm.alignment import align_documents, count_links
+from tallymark.llm.alignment import align_documents, count_links, transfer_weights
 from tallymark.llm.pieces import DEFAULT_MODEL
 from tallymark.llm.tokens import vocabulary_path
 from tests.helpers import frame, tuples
@@ -61,6 +61,19 @@ def test_twins_that_also_overlap_in_part_count_a_document_once(spark):
     assert tuples(found) == sorted((*link, n) for link, n in expected.items())
 
 
+@pytest.mark.parametrize("texts", [[], [None, "", "in 2024 and 2025", *["in 2024, 字"] * 2]])
+def test_transfer_weights_are_shares_of_links_or_else_the_twin(spark, texts):
+    linked = defaultdict(Counter)
+    for a, b in (link for text in texts for link in set(plain.token_groups(text)[1])):
+        linked[a][b] += 1
+    twins = enumerate(load_aligner(*paths()).twins.tolist())
+    expected = [(a, b, 0, 1.0, 1) for a, b in twins if b >= 0 and a not in linked]
+    for a, counts in linked.items():
+        ranked = enumerate(sorted(counts, key=lambda b: (-counts[b], b)), start=1)
+        expected += [(a, b, counts[b], counts[b] / counts.total(), rank) for rank, b in ranked]
+    assert tuples(transfer_weights(frame(spark, enumerate(texts), TEXTS))) == sorted(expected)
+
+
 def test_one_to_one_groups_stay_out_of_the_pair_table(spark):
     rng = random.Random(0)
     texts = [prose(rng, 200, "de") for _ in range(20)]
