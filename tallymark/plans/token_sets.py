@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.analyses import records
+from tallymark.analyses import consensus, records
 from tallymark.operators import similarity
 from tallymark.sources.tables import read_table
 
@@ -59,6 +59,12 @@ def duplicate_record_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.duplicate_groups(read_table(spark, data_dir, "token_sets"), THRESHOLD)
 
 
+def record_group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group of linked records with its most typical record, and how far its members stray."""
+    token_sets = read_table(spark, data_dir, "token_sets")
+    return consensus.group_profiles(token_sets, records.record_groups(token_sets, THRESHOLD))
+
+
 def frequent_token_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens, pairs and triples held by at least ten records and one in 500."""
     token_sets = read_table(spark, data_dir, "token_sets")

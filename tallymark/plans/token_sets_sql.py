@@ -74,6 +74,26 @@ reached AS (
 SELECT side, rid, min(from_rid) AS group_rid, count(*) AS group_size
 FROM reached GROUP BY side, rid"""
 
+RECORD_GROUP_PROFILES = f"""
+WITH votes AS MATERIALIZED (
+    SELECT *, 2 * count(*) OVER (PARTITION BY group_side, group_rid, token) > group_size AS in_core
+    FROM ({SIMILAR_RECORD_GROUPS}) JOIN {_MEMBERS} USING (side, rid) WHERE group_size > 1),
+cores AS (
+    SELECT group_side, group_rid, count(DISTINCT token) FILTER (in_core) AS n_core
+    FROM votes GROUP BY ALL),
+compared AS (
+    SELECT group_side, group_rid, group_size, n_core, side, rid,
+           list(token ORDER BY token) AS tokens, count(*) FILTER (in_core) AS n_common,
+           n_core + count(*) FILTER (NOT in_core) AS n_union
+    FROM votes JOIN cores USING (group_side, group_rid)
+    GROUP BY group_side, group_rid, group_size, n_core, side, rid)
+SELECT group_side, group_rid, group_size, count(DISTINCT tokens) AS n_sets, n_core,
+       first(side ORDER BY sim DESC, side, rid) AS centre_side,
+       first(rid ORDER BY sim DESC, side, rid) AS centre_rid,
+       max(sim) AS centre_sim, min(sim) AS least_sim
+FROM (SELECT *, ((2000000 * n_common + n_union) // (2 * n_union)) / 1e6 AS sim FROM compared)
+GROUP BY group_side, group_rid, group_size, n_core"""
+
 FREQUENT_TOKEN_SETS = f"""
 WITH bar AS (SELECT greatest(10, count(*) / 500) FROM {RECORDS}),
 singles AS MATERIALIZED (
