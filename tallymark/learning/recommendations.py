@@ -2,17 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.analyses.visits import timed_checkins, visit_counts
-from tallymark.operators.graphs import both_directions
-from tallymark.operators.grouped import pair_counts, share_of_group
+from tallymark.operators.graphs import both_directions, rename_nodes
+from tallymark.operators.grouped import pair_counts
 from tallymark.operators.joins import TILE_ROWS, attach, spread_by, tiled_join
 from tallymark.operators.ranking import position_in_group, top_k_per_group, with_previous
-from tallymark.runtime.scratch import materialize
+from tallymark.runtime.scratch import materialize, materialize_measured
 
-_BALLOT = ("user_id", "loc_id", "vote")
+# The first pages of a location's links are always read, which is cheaper than looking them up.
+OPEN_PAGES = 3
+# A task adds up about this many votes. A user with more than a tenth of them is shared out.
+VOTES_PER_TASK = 1_000_000
 
 
 def recommend_locations(checkins: DataFrame, before: date, k: int) -> DataFrame:
@@ -25,22 +28,34 @@ def recommend_locations(checkins: DataFrame, before: date, k: int) -> DataFrame:
     """
     training = timed_checkins(checkins).where(F.col("check_in_time").cast("date") < before)
     visits = materialize(visit_counts(training))
-    learned = _best_linked(visits, materialize(_successions(training)), k)
+    learned = _learned(visits, _successions(training), k)
 
     served = learned.where(F.col("rank") == k).select("user_id")
-    own_visits = visits.join(served, "user_id", "left_anti")
-    so_far = learned.join(served, "user_id", "left_anti").select("user_id", "loc_id", "score")
+    short = materialize(visits.select("user_id").distinct().join(served, "user_id", "left_anti"))
+    own_visits = materialize(visits.join(short, "user_id", "left_semi"))
+    so_far = learned.join(short, "user_id", "left_semi").select("user_id", "loc_id", "score")
     fallback = _popular_locations(visits, own_visits, k).union(so_far)
     filled = _best_unvisited(fallback, own_visits, k)
-    return learned.join(served, "user_id", "left_semi").union(filled)
+    return learned.join(short, "user_id", "left_anti").union(filled)
 
 
 def _successions(checkins: DataFrame) -> DataFrame:
-    """``loc_id, other, n``: the users who checked in at one right after the other, in any order."""
+    """``src, dst, n``: the users who checked in at one right after the other, each pair once."""
     steps = with_previous(checkins, ["user_id"], ["check_in_time", "seq"], ["loc_id"])
-    changes = steps.select("user_id", "loc_id", F.col("previous.loc_id").alias("other"))
-    links = both_directions(changes.where(F.col("loc_id") != F.col("other")), "loc_id", "other")
-    return pair_counts(links.distinct(), "loc_id", "other")
+    here, before = F.col("loc_id"), F.col("previous.loc_id")
+    ends = F.least(here, before).alias("src"), F.greatest(here, before).alias("dst")
+    links = steps.where(here != before).select("user_id", *ends)
+    return pair_counts(links.distinct(), "src", "dst")
+
+
+def _learned(visits: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """:func:`_best_linked`, shuffling numbers in the order of the location ids in their place."""
+    locations = visits.select(F.col("loc_id").alias("name")).distinct()
+    names = materialize(position_in_group(locations, [], ["name"], "loc_id"))
+    visits = attach(visits.withColumnRenamed("loc_id", "name"), names, ["name"]).drop("name")
+    links = both_directions(rename_nodes(links, names)).toDF("loc_id", "other", "n")
+    best = attach(_best_linked(materialize(visits), links, k), names, ["loc_id"])
+    return materialize(best.select("user_id", "rank", F.col("name").alias("loc_id"), "score"))
 
 
 def _best_linked(visits: DataFrame, links: DataFrame, k: int) -> DataFrame:
@@ -48,40 +63,114 @@ def _best_linked(visits: DataFrame, links: DataFrame, k: int) -> DataFrame:
 
     This is the three-phase threshold algorithm (Cao and Wang, 2004):
 
-    1. The few strongest links of each visited location give a score that the ``k``-th must reach.
-    2. Half of that is the user's *bar*. All links are read down to a *floor* so low that weaker
-       ones, even from all visited locations together, stay within the bar.
-    3. Only locations that reach the bar without those can still win, and have them looked up.
+    1. The few strongest links of each visited location give a *bar* that the ``k``-th must reach.
+    2. Pages of links are read down to a *floor* so low that weaker ones, even from all visited
+       locations together, stay within half the bar. The most that they can add is the *slack*.
+    3. Only locations within the slack of the bar can still win, and have those links looked up.
     """
     ranked = position_in_group(links, ["loc_id"], [F.desc("n"), "other"])
     # Pages double in size, so even a hub has few.
-    page = F.floor(F.log2(1 + (F.col("pos") - 1) / (2 * k))).alias("page")
-    model = share_of_group(ranked, ["loc_id"], "n", "closeness")
-    model = materialize(model.select("loc_id", "other", "closeness", page))
-    pages = model.groupBy("loc_id", "page").agg(F.max("closeness").alias("strongest"))
-    weakest = model.groupBy("loc_id").agg(F.min("closeness").alias("weakest"))
-    weight, closeness, floor = F.log1p("n"), F.col("closeness"), F.col("floor")
-
-    def votes(linked: DataFrame) -> DataFrame:
-        return linked.select("user_id", "other", weight * closeness).toDF(*_BALLOT)
-
-    first = _best_unvisited(votes(visits.join(model.where("page = 0"), "loc_id")), visits, k)
-    bars = first.where(F.col("rank") == k).select("user_id", (F.col("score") / 2).alias("bar"))
-    users = visits.groupBy("user_id").agg(F.sum(weight).alias("weights"))
-    users = users.join(bars, "user_id", "left").fillna(0, "bar")
-    users = materialize(users.withColumn("floor", F.col("bar") / F.col("weights")))
-    sources = attach(visits, users.select("user_id", "floor"), ["user_id"])
-
-    opened = sources.join(pages, "loc_id").where(F.col("strongest") > floor)
-    strong = votes(opened.join(model, ["loc_id", "page"]).where(closeness > floor))
-    partial = attach(_unvisited_scores(strong, visits), users, ["user_id"])
-    contenders = materialize(partial.where("score >= bar").select("user_id", "loc_id", "score"))
-
-    unfinished = attach(sources, weakest, ["loc_id"]).where(F.col("weakest") <= floor)
+    page = F.floor(F.log2(1 + (F.col("pos") - 1) / (2 * k)))
+    model = materialize(ranked.withColumn("page", page))
+    by_pack = model.groupBy("loc_id", "page", F.floor(F.col("pos") / TILE_ROWS).alias("pack"))
+    lists = F.collect_list("other").alias("others"), F.collect_list("n").alias("counts")
+    packs = materialize(by_pack.agg(*lists).drop("pack"))
+    sources = attach(visits, _page_summaries(model), ["loc_id"])
+    sources = materialize(sources.withColumn("weight", F.log1p("n")).drop("n"))
+    pages = sources.select("user_id", "loc_id", "weight", "total", F.inline("pages"))
+    best_first, strongest = [F.desc("score"), "loc_id"], F.col("most") / F.col("total")
+
+    first = _page_scores(pages.where("page = 0"), packs, visits)
+    bars = top_k_per_group(first, ["user_id"], best_first, k).where(F.col("rank") == k)
+    users = visits.groupBy("user_id").agg(F.sum(F.log1p("n")).alias("weights"))
+    users = users.join(bars.select("user_id", F.col("score").alias("bar")), "user_id", "left")
+    users = materialize(users.fillna(0, "bar"))
+
+    floor = F.col("bar") / 2 / F.col("weights")
+    deep = attach(pages.where(F.col("page") >= OPEN_PAGES), users, ["user_id"])
+    deep = materialize(deep.select(*pages.columns, (strongest > floor).alias("open")))
+    opened = pages.where(F.col("page") < OPEN_PAGES).union(deep.where("open").drop("open"))
+    unread = deep.where("NOT open").groupBy("user_id", "loc_id", "weight", "total")
+    unread = materialize(unread.agg(F.min("page").alias("from_page"), F.max("most").alias("most")))
+    slacks = unread.groupBy("user_id").agg(F.sum(F.col("weight") * strongest).alias("slack"))
+    # The margin keeps a location that misses only because its votes were added in another order.
+    needed = (F.col("bar") * (1 - 1e-9) - F.zeroifnull("slack")).alias("needed")
+    needs = users.join(slacks, "user_id", "left").select("user_id", "slack", needed)
+    # Without slack the scores are final, so no more than ``k`` contend, however many of them tie.
+    place = F.row_number().over(Window.partitionBy("user_id", "lane").orderBy(*best_first))
+    partial = _page_scores(opened, packs, visits, needs).withColumn("place", place)
+    contenders = partial.where(F.col("slack").isNotNull() | (F.col("place") <= k))
+    contenders = materialize(contenders.select("user_id", "loc_id", "score"))
+
     sought = contenders.select("user_id", F.col("loc_id").alias("other"))
-    asked = tiled_join(sought, materialize(unfinished), ["user_id"])
-    weak = votes(asked.join(model, ["loc_id", "other"]).where(closeness <= floor))
-    return materialize(_best_unvisited(weak.union(contenders), visits, k))
+    asked = tiled_join(sought, unread.drop("most"), ["user_id"])
+    found = asked.join(model.where(F.col("page") >= OPEN_PAGES), ["loc_id", "other"])
+    weak = found.where("page >= from_page").select("user_id", "other", _vote("n"))
+    scores = contenders.union(weak).groupBy("user_id", "loc_id").agg(F.sum("score").alias("score"))
+    return top_k_per_group(scores, ["user_id"], best_first, k)
+
+
+def _vote(count: str) -> Column:
+    return F.col("weight") * (F.col(count) / F.col("total"))
+
+
+def _page_summaries(model: DataFrame) -> DataFrame:
+    """Per location, the ``total`` of its links and its ``pages`` as ``page, most, size``."""
+    pages = model.groupBy("loc_id", "page").agg(
+        F.max("n").alias("most"), F.count("*").alias("size"), F.sum("n").alias("n")
+    )
+    listed = F.collect_list(F.struct("page", "most", "size")).alias("pages")
+    return pages.groupBy("loc_id").agg(F.sum("n").alias("total"), listed)
+
+
+def _page_scores(
+    pages: DataFrame, packs: DataFrame, visits: DataFrame, needs: DataFrame | None = None
+) -> DataFrame:
+    """``user_id, lane, loc_id, score`` of the new locations on each user's ``pages``.
+
+    With ``needs``, only scores that reach the user's ``needed`` are kept, and gain those columns.
+    Links travel to a user in packs and become votes only in the task that adds them up. A busy
+    user's votes are divided by location into *lanes*, which go to different tasks.
+    """
+    sizes = pages.groupBy("user_id").agg(F.sum("size").alias("size"))
+    users = sizes.withColumn("lanes", F.ceil(10 * F.col("size") / VOTES_PER_TASK))
+    measures = F.array(F.zeroifnull(F.sum("size")), F.count_if(F.col("lanes") > 1))
+    users, (n_votes, n_busy) = materialize_measured(users, measures)
+
+    ballots = pages.select("user_id", "loc_id", "page", "weight", "total")
+    ballots = ballots.join(packs, ["loc_id", "page"]).drop("loc_id", "page")
+    # A visit is a veto, which has a null in the place of a vote.
+    vetoes = visits.select("user_id", F.array("loc_id").alias("others"), F.lit([0]).alias("counts"))
+    ballots = ballots.unionByName(vetoes, allowMissingColumns=True).withColumn("lane", F.lit(0))
+    if n_busy:
+        ballots = _in_lanes(ballots, users.where("lanes > 1").select("user_id", "lanes"))
+    ballots = spread_by(ballots, "user_id", "lane", at_least=n_votes // VOTES_PER_TASK)
+    votes = ballots.select("user_id", "lane", "weight", "total", _unpacked())
+    scores = votes.groupBy("user_id", "lane", "others").agg(
+        F.sum(_vote("counts")).alias("score"), F.bool_and(F.col("weight").isNotNull()).alias("new")
+    )
+    if needs is not None:
+        lane = F.explode(F.sequence(F.lit(0), F.col("lanes").cast("int") - 1)).alias("lane")
+        needs = needs.join(users, "user_id").select(*needs.columns, lane)
+        # Spark knows only the packed size of the scores, and would take them for the smaller side.
+        scores = scores.join(needs.hint("shuffle_hash"), ["user_id", "lane"])
+        scores = scores.where("score >= needed")
+    return scores.where("new").drop("new").withColumnRenamed("others", "loc_id")
+
+
+def _unpacked() -> Column:
+    return F.inline(F.arrays_zip("others", "counts"))
+
+
+def _in_lanes(ballots: DataFrame, busy: DataFrame) -> DataFrame:
+    """Split the packs of the ``busy`` users into single links, each in its location's lane."""
+    single = ballots.join(busy, "user_id")
+    single = single.select("user_id", "weight", "total", "lanes", _unpacked())
+    lane = F.pmod(F.xxhash64("others"), "lanes").cast("int")
+    single = single.withColumns(
+        {"lane": lane, "others": F.array("others"), "counts": F.array("counts")}
+    )
+    return ballots.join(busy, "user_id", "left_anti").unionByName(single.drop("lanes"))
 
 
 def _unvisited_scores(votes: DataFrame, visits: DataFrame) -> DataFrame:

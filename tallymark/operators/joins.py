@@ -16,14 +16,16 @@ TILE_ROWS = 1024
 _MOST_TILED_KEYS = 100_000
 
 
-def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+def spread_by(df: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of work that multiplies the rows.
 
-    The number of partitions is fixed because adaptive execution would size them by the input.
+    The number of partitions is fixed because adaptive execution would size them by the input. A
+    caller that knows the size of the work asks for ``at_least`` as many as keep each one small.
     """
     spark = df.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(max(shuffle_partitions, cores, at_least), *keys)
 
 
 def suffixed(df: DataFrame, suffix: int | str, keep: Sequence[str] = ()) -> DataFrame:

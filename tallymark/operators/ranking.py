@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import attach
-from tallymark.runtime.scratch import materialize
+from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.validation import require_count
 
 Order = Sequence[Column | str]
 
+# A group of up to this many rows is small enough for one task to find each row's predecessor.
+SMALL_GROUP_ROWS = 100_000
+
 
 def position_in_group(
     df: DataFrame, group: Sequence[str], order_by: Order, name: str = "pos"
@@ -53,7 +56,25 @@ def running_max(
 def with_previous(
     df: DataFrame, group: Sequence[str], order_by: Order, columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the group's row before, null in its first."""
+    """Add ``previous``: a struct of ``columns`` from the group's row before, null in its first.
+
+    Only large groups pay for being sliced. ``df`` is read repeatedly, so it should be a cheap scan.
+    """
+    if not group:
+        return _previous_in_slices(df, group, order_by, columns)
+    sizes = df.groupBy(*group).agg(F.count("*").alias("_size"))
+    large, n_large = materialize_measured(sizes.where(f"_size > {SMALL_GROUP_ROWS}"), F.count("*"))
+    row_before = F.lag(F.struct(*columns)).over(Window.partitionBy(*group).orderBy(*order_by))
+    if not n_large:
+        return df.withColumn("previous", row_before)
+    large = F.broadcast(large)
+    sliced = _previous_in_slices(attach(df, large, group, "left_semi"), group, order_by, columns)
+    return attach(df, large, group, "left_anti").withColumn("previous", row_before).union(sliced)
+
+
+def _previous_in_slices(
+    df: DataFrame, group: Sequence[str], order_by: Order, columns: Sequence[str]
+) -> DataFrame:
     rows = _with_row_ids(_sorted_slices(df, group, order_by))
     row_before = F.lag(F.struct(*columns))
 

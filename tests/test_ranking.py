@@ -48,6 +48,15 @@ def test_with_previous_links_slices_even_of_one_row(rows, size):
     assert tuples(linked) == tuples(expected)
 
 
+@pytest.mark.parametrize("size, small", [(900, 100), (900, 0), (7, 0)])
+def test_with_previous_slices_the_groups_that_are_not_small(rows, size, small, monkeypatch):
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", small)
+    rows = rows.where(F.col("id") < size)
+    expected = rows.withColumn("previous", F.lag(F.struct("id", "score")).over(window("group")))
+    linked = ranking.with_previous(rows, ["group"], order(), ["id", "score"])
+    assert tuples(linked) == tuples(expected)
+
+
 def test_top_k_is_limited_before_the_shuffle(rows):
     plan = physical_plan(ranking.top_k_per_group(rows, ["group"], order(), 3))
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")
