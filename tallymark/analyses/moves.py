@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymark.analyses.visits import timed_checkins
 from tallymark.operators.communities import find_communities
-from tallymark.operators.graphs import both_directions, pagerank, rename_nodes
+from tallymark.operators.graphs import pagerank, rename_nodes
 from tallymark.operators.grouped import pair_counts, share_of_group
 from tallymark.operators.joins import attach
 from tallymark.operators.ranking import with_previous
@@ -53,10 +53,12 @@ def location_communities(checkins: DataFrame) -> DataFrame:
     """
     edges = materialize(move_counts(checkins).toDF("src", "dst", "weight"))
     labels = find_communities(edges)
-    arcs = rename_nodes(both_directions(edges).withColumn("loc_id", F.col("src")), labels)
+    labelled = rename_nodes(edges.withColumn("ends", F.array("src", "dst")), labels)
+    ends = F.inline(F.arrays_zip("ends", F.array("src", "dst"))).alias("loc_id", "label")
+    arcs = labelled.select("src", "dst", "weight", ends)
     inside = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
     members = materialize(
-        arcs.groupBy("loc_id", F.col("src").alias("label")).agg(
+        arcs.groupBy("loc_id", "label").agg(
             F.sum("weight").alias("n_moves"),
             (F.sum(inside) / F.sum("weight")).alias("inside_share"),
         )

@@ -4,18 +4,22 @@ A node joins the community to which it is tied more strongly than the community'
 explain. Unlike plain label propagation, this does not let one hub swallow the graph.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.operators.graphs import both_directions, rename_nodes
+from tallymark.functions.numbers import ceil_div
+from tallymark.operators.graphs import BUNDLE_EDGES, both_directions, rename_nodes
 from tallymark.operators.grouped import sum_by_key
-from tallymark.operators.joins import attach
-from tallymark.runtime.scratch import LoopTables, scratch_scope
+from tallymark.operators.joins import attach, spread_by
+from tallymark.operators.ranking import position_in_group
+from tallymark.runtime.scratch import LoopTables, materialize, materialize_measured, scratch_scope
 
 # Nodes move at the same time and by lot, so a single sweep without a gain may be bad luck.
 _PATIENCE = 2
+_ARCS_PER_TASK = 1_000_000
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -25,26 +29,75 @@ def find_communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     The communities then become the nodes of the next level, until a whole level gains no more.
     """
     graphs, memberships = LoopTables(), LoopTables()
-    arcs = graphs.store(sum_by_key([both_directions(edges)], ["src", "dst"]))
-    labels = arcs.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+    # Numbers in the order of the names are shuffled in their place, and break ties alike.
+    nodes = both_directions(edges).select(F.col("src").alias("name")).distinct()
+    names = materialize(position_in_group(nodes, [], ["name"], "node"))
+    arcs = graphs.store(sum_by_key([both_directions(rename_nodes(edges, names))], ["src", "dst"]))
+    labels = names.select("node", F.col("node").alias("community"))
     while True:
         with scratch_scope():
-            moved = _move_nodes(arcs, tolerance)
+            moved = _move_nodes(arcs, names, tolerance)
             if moved is None:
-                return labels
+                break
             merged = attach(labels, moved.toDF("community", "merged"), ["community"])
             labels = memberships.store(merged.select("node", F.col("merged").alias("community")))
             arcs = graphs.store(sum_by_key([rename_nodes(arcs, moved)], ["src", "dst"]))
+    named = rename_nodes(labels.toDF("src", "dst"), names.select("node", "name"))
+    return named.toDF("node", "community")
 
 
-def _move_nodes(arcs: DataFrame, tolerance: float) -> DataFrame | None:
-    """The best ``node, community`` that sweeps reach, unless it hardly beats single nodes."""
-    sweeps = LoopTables(keep=_PATIENCE + 2)
-    strengths = arcs.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    labels, total = sweeps.store_measured(
-        strengths.withColumn("community", F.col("node")), F.sum("strength")
+def _move_nodes(arcs: DataFrame, names: DataFrame, tolerance: float) -> DataFrame | None:
+    """The best ``node, community`` that sweeps reach, unless it hardly beats single nodes.
+
+    The links stay in place for all sweeps. A hub's are divided into ``bundles`` for several tasks.
+    """
+    nodes = arcs.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("strength"), F.count("*").alias("degree")
+    )
+    nodes, (total, n_arcs) = materialize_measured(
+        nodes.join(names, "node"), F.array(F.sum("strength"), F.zeroifnull(F.sum("degree")))
     )
-    stays = F.col("option") == F.col("community")
+    nodes = nodes.withColumn("bundles", ceil_div(F.col("degree"), BUNDLE_EDGES)).drop("degree")
+    hubs = nodes.where("bundles > 1").select("node", "bundles")
+    links = arcs.where(F.col("src") != F.col("dst"))
+    for end in ("src", "dst"):
+        links = links.join(hubs.toDF(end, f"{end}_bundles"), end, "left")
+    links = links.fillna(1, ["src_bundles", "dst_bundles"])
+    bundle = _bundle("src", "dst_bundles")
+    links = links.select(F.col("dst").alias("node"), bundle, "src", "src_bundles", "weight")
+
+    def by_bundle(rows: DataFrame) -> DataFrame:
+        return spread_by(rows, "node", "bundle", at_least=int(n_arcs) // _ARCS_PER_TASK)
+
+    # The cache keeps both partitioned for every join; the tables behind it make that safe.
+    links = by_bundle(links).persist()
+    choosers = by_bundle(nodes.select("*", _every_bundle())).persist()
+    try:
+        return _sweep(nodes.drop("name"), links, choosers, by_bundle, total, tolerance)
+    finally:
+        links.unpersist()
+        choosers.unpersist()
+
+
+def _every_bundle() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)).alias("bundle")
+
+
+def _bundle(key: str, bundles: str) -> Column:
+    return F.pmod(F.xxhash64(key), bundles).alias("bundle")
+
+
+def _sweep(
+    nodes: DataFrame,
+    links: DataFrame,
+    choosers: DataFrame,
+    by_bundle: Callable[[DataFrame], DataFrame],
+    total: float | None,
+    tolerance: float,
+) -> DataFrame | None:
+    """Let the nodes choose among their neighbours' communities for as long as it pays."""
+    sweeps, labels = LoopTables(keep=_PATIENCE + 2), nodes.withColumn("community", F.col("node"))
+    stays = F.col("stays")
     volume_without_node = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     by_chance = F.col("strength") * (volume_without_node / (total or 1))
     gain = (F.col("weight") - by_chance) / (total or 1)
@@ -53,16 +106,24 @@ def _move_nodes(arcs: DataFrame, tolerance: float) -> DataFrame | None:
     held, possible = F.max(F.when(stays, gain)).alias("held"), F.max(gain).alias("possible")
     measures = F.array(*[F.coalesce(F.sum(name), F.lit(0.0)) for name in ("held", "possible")])
 
-    links = arcs.where(F.col("src") != F.col("dst")).withColumnRenamed("src", "node")
+    place, offer = ["node", "bundle"], ["option", "volume"]
     best, best_quality, last_rise = None, None, 0
     for sweep in count():
-        members = labels.withColumnRenamed("community", "option")
-        own = members.select("node", "option", F.lit(0).alias("weight"))
-        nearby = links.join(members.select(F.col("node").alias("dst"), "option"), "dst").drop("dst")
-        volumes = members.groupBy("option").agg(F.sum("strength").alias("volume"))
-        options = sum_by_key([own, nearby], ["node", "option"]).join(labels, "node")
-        options = attach(options, volumes, ["option"]).withColumn("may_move", _may_move(sweep))
-        decided = options.groupBy("node", "strength").agg(choice.alias("community"), held, possible)
+        volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
+        members = attach(labels.select("node", "bundles", "community"), volumes, ["community"])
+        members = members.withColumnRenamed("community", "option")
+        own = members.select("node", _bundle("option", "bundles"), *offer, F.lit(0), F.lit(True))
+        senders = members.select("node", _every_bundle(), *offer).hint("shuffle_hash")
+        receiver = F.col("src").alias("node"), _bundle("option", "src_bundles")
+        nearby = links.join(senders, place).select(*receiver, *offer, "weight")
+        # The only shuffle of the links: the sums and the choice among them share its partitions.
+        offers = by_bundle(nearby.withColumn("stays", F.lit(False)).union(own))
+        options = offers.groupBy(*place, *offer).agg(
+            F.sum("weight").alias("weight"), F.bool_or(stays).alias("stays")
+        )
+        options = options.join(choosers.hint("shuffle_hash"), place)
+        options = options.withColumn("may_move", _may_move(sweep))
+        decided = options.groupBy(nodes.columns).agg(choice.alias("community"), held, possible)
         decided, (quality, in_sight) = sweeps.store_measured(decided, measures)
 
         if sweep and quality > best_quality + tolerance:
@@ -79,4 +140,4 @@ def _may_move(sweep: int) -> Column:
     if sweep == 0:
         heavier = F.col("volume") - F.col("strength")
         return (heavier > 0) | ((heavier == 0) & (F.col("option") > F.col("node")))
-    return F.pmod(F.xxhash64("node", F.lit(sweep)), 4) > 0
+    return F.pmod(F.xxhash64("name", F.lit(sweep)), 4) > 0
