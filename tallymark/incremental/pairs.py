@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.sets import set_digest
 from tallymark.operators import prefixes, similarity
-from tallymark.operators.grouped import sum_by_key
-from tallymark.operators.joins import suffixed, tiled_join
+from tallymark.operators.joins import sieved, suffixed, tiled_join
 from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.sources.store import Commit, Store, Table
 
@@ -32,8 +31,10 @@ FEW_COPIES = 32
 
 # A batch with this many records per bucket leaves under 2% of the buckets untouched.
 _RECORDS_PER_BUCKET = 4
+# A batch with this many records per bucket is written without a shuffle, if the buckets are few.
+_BULK_RECORDS_PER_BUCKET = 1000
+_FEW_BUCKETS = 32
 _KEY = ["side", "rid"]
-_FLAGS = ("born", "asks", "stale")
 
 _Lookup = Callable[[Table, DataFrame], DataFrame]
 
@@ -81,8 +82,10 @@ def upsert_records(commit: Commit, records: DataFrame, threshold: float) -> None
     delivered = delivered.withColumn("digest", set_digest(F.col("tokens")))
     delivered, n_delivered = materialize_measured(delivered, F.count("*"))
     look_up, alive = _lookup(commit.store, n_delivered), F.col("copies") > 0
+    n_buckets = commit.store.n_buckets()
+    gather = n_buckets > _FEW_BUCKETS or n_delivered < _BULK_RECORDS_PER_BUCKET * n_buckets
 
-    with _concurrent_writes(commit) as write:
+    with _concurrent_writes(commit, gather) as write:
         changed, replaced, n_replaced = _compare_with_stored(look_up, delivered)
         write(RECORDS, changed)
         write(MEMBERS, changed, delete=replaced)
@@ -90,16 +93,15 @@ def upsert_records(commit: Commit, records: DataFrame, threshold: float) -> None
         touched = _count_copies(look_up, changed, replaced)
         write(SETS, touched.where(alive), delete=touched.where(~alive))
 
-        places, sets = _place_tokens(look_up, touched)
+        places, sets, stale = _place_tokens(look_up, touched)
         write(TOKEN_ORDER, places.where("added > 0"))
 
-        ordered = prefixes.order_tokens_by_frequency(sets.where(alive), places, ["place", "token"])
-        postings = prefixes.prefix_tokens(ordered, threshold)
-        postings = materialize(postings.join(sets.drop("tokens"), _KEY))
-        void_postings = sets.where("stale").select(*_KEY, F.explode("tokens").alias("token"))
+        postings = materialize(_postings(sets.where(alive), stale, places, threshold))
+        void_postings = stale.select(*_KEY, F.explode("tokens").alias("token"))
         write(POSTINGS, postings.where("born OR stale"), delete=void_postings)
 
-        matches = _match_with_index(look_up, sets, postings, threshold)
+        is_first = not commit.store.commits_of(POSTINGS)
+        matches = _match_with_index(look_up, sets.where(alive), postings, threshold, is_first)
         outdated = commit.read(SIMILAR_PAIRS, where=_involves(replaced)) if n_replaced else None
         commit.write(SIMILAR_PAIRS, _record_pairs(look_up, matches, changed), delete=outdated)
 
@@ -115,11 +117,12 @@ def _lookup(store: Store, n_records: int) -> _Lookup:
     """A function that reads the rows which some keys had before a batch of ``n_records``.
 
     Finding the buckets of the keys takes a job, which only pays if some buckets can be skipped.
+    Otherwise the table is sieved, which lets a few rows of other keys through.
     """
     can_skip = n_records < _RECORDS_PER_BUCKET * store.n_buckets()
 
     def look_up(table: Table, keys: DataFrame) -> DataFrame:
-        return store.read(table if can_skip else replace(table, bucket_by=None), among=keys)
+        return store.read(table, among=keys) if can_skip else store.read_sieved(table, keys)
 
     return look_up
 
@@ -136,10 +139,9 @@ def _compare_with_stored(
 
 
 def _count_copies(look_up: _Lookup, changed: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The sets that gain or lose records, with their new ``copies`` and three flags.
+    """The sets that gain or lose records, with their new ``copies``, two flags and a ``number``.
 
-    A set is ``born`` with its first record, and ``asks`` for matches whenever it gains one. The
-    stored postings of a ``stale`` set are void.
+    A set is ``born`` with its first record, and ``asks`` for matches whenever it gains one.
     """
 
     def votes(records: DataFrame, count: int) -> DataFrame:
@@ -148,17 +150,26 @@ def _count_copies(look_up: _Lookup, changed: DataFrame, replaced: DataFrame) ->
 
     changes = votes(changed, 1).union(votes(replaced, -1))
     stored = look_up(SETS, changes.select(_KEY)).select(*_KEY, F.col("copies").alias("before"))
-    counted = sum_by_key([changes], [*_KEY, "tokens"]).join(stored, _KEY, "left")
-    counted = counted.fillna(0, "before").withColumn("copies", F.col("before") + F.col("change"))
-    flags = dict(zip(_FLAGS, (F.col("before") == 0, F.col("gained") > 0, F.col("copies") == 0)))
-    return materialize(counted.withColumns(flags).select(*SETS.columns, *_FLAGS))
+    by_set = changes.unionByName(stored, allowMissingColumns=True).groupBy(_KEY)
+    before = F.zeroifnull(F.sum("before"))
+    counted = by_set.agg(
+        F.first("tokens", ignorenulls=True).alias("tokens"),
+        (before + F.sum("change")).alias("copies"),
+        (before == 0).alias("born"),
+        (F.sum("gained") > 0).alias("asks"),
+    )
+    # A set that merely slipped through the lookup has no change, and so no count.
+    touched = counted.where(F.col("copies").isNotNull())
+    return materialize(touched.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _place_tokens(look_up: _Lookup, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Count the tokens of new sets. Return the places of tokens, and the sets that need them.
+def _place_tokens(look_up: _Lookup, touched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Count the tokens of new sets. Return their places, the sets that need them, and stale sets.
 
-    Those are the ``touched`` sets and, only if a token moves, the sets whose prefixes held it.
+    The ``touched`` sets need them and, only if a token moves, the sets whose prefixes held it.
+    The stored postings of a *stale* set are void, as it was displaced or lost its last record.
     """
+    emptied = touched.where("copies = 0").select(*_KEY, "tokens")
     tokens = touched.where("copies > 0").select("born", F.explode("tokens").alias("token"))
     added = tokens.groupBy("token").agg(F.count_if("born").alias("added"))
     counted = added.join(look_up(TOKEN_ORDER, tokens.select("token")), "token", "left")
@@ -168,41 +179,59 @@ def _place_tokens(look_up: _Lookup, touched: DataFrame) -> tuple[DataFrame, Data
     places = counted.withColumns({"freq": freq, "place": place, "moved": moved})
     places, n_moved = materialize_measured(places, F.count_if("moved"))
     if not n_moved:
-        return places, touched
+        return places, touched, emptied
+
+    movers = places.where("moved").select("token")
+    holders = materialize(look_up(POSTINGS, movers).join(movers, "token").select(_KEY))
+    displaced = materialize(look_up(SETS, holders).join(holders, _KEY, "left_semi"))
+    untouched = displaced.join(touched, _KEY, "left_anti").withColumns(
+        {"born": F.lit(False), "asks": F.lit(False), "number": -1 - F.monotonically_increasing_id()}
+    )
+    further = look_up(TOKEN_ORDER, _tokens_of(displaced)).join(places, "token", "left_anti")
+    return (
+        places.unionByName(further, allowMissingColumns=True),
+        touched.unionByName(materialize(untouched)),
+        emptied.unionByName(displaced.drop("copies")),
+    )
+
 
-    holders = look_up(POSTINGS, places.where("moved").select("token")).select(_KEY)
-    displaced = look_up(SETS, materialize(holders)).withColumn("stale", F.lit(True))
-    concerned = touched.unionByName(displaced, allowMissingColumns=True).groupBy(*_KEY, "tokens")
-    flags = [(F.count_if(name) > 0).alias(name) for name in _FLAGS]
-    # A set that is both touched and displaced keeps the count of the former.
-    copies = F.max_by("copies", F.col("born").isNotNull()).alias("copies")
-    sets = materialize(concerned.agg(copies, *flags))
-    further = look_up(TOKEN_ORDER, _tokens_of(sets.where("stale")))
-    further = further.join(places, "token", "left_anti")
-    return places.unionByName(further, allowMissingColumns=True), sets
+def _postings(sets: DataFrame, stale: DataFrame, places: DataFrame, threshold: float) -> DataFrame:
+    """The prefixes of the sets, with their flags and whether they are ``stale``."""
+    # A digest does not compress, so the tokens are shuffled under their set's number instead.
+    numbered = sets.select("side", F.col("number").alias("rid"), "tokens")
+    ordered = prefixes.order_tokens_by_frequency(numbered, places, ["place", "token"])
+    postings = prefixes.prefix_tokens(ordered, threshold).withColumnRenamed("rid", "number")
+    marks = stale.select(*_KEY, F.lit(True).alias("stale")).distinct()
+    flags = sets.drop("tokens", "copies").join(marks, _KEY, "left").fillna(False, "stale")
+    return postings.join(flags, ["side", "number"]).drop("number")
 
 
 def _match_with_index(
-    look_up: _Lookup, sets: DataFrame, postings: DataFrame, threshold: float
+    look_up: _Lookup, sets: DataFrame, postings: DataFrame, threshold: float, is_first: bool
 ) -> DataFrame:
     """``other_side, digest, other_digest, sim`` for the sets that ask, given their new postings.
 
     ``copies`` is the greater of the two sets' numbers of records.
     """
-    asking = postings.where("asks").select(POSTINGS.columns)
-    earlier = look_up(POSTINGS, asking.select("token"))
+    # Side 2 asks only about stored sets, of which the first batch finds none.
+    asks = F.col("asks") & (F.col("side") == 1) if is_first else F.col("asks")
+    asking = _facing_other_side(postings.where(asks).select(POSTINGS.columns))
+    # Void postings stay in. They only add candidates, which is cheaper than a shuffle to drop them.
+    earlier = look_up(replace(POSTINGS, key=()), asking.select("token", "side"))
     fresh = postings.where("stale OR (born AND side = 2)").select(POSTINGS.columns)
-    index = earlier.join(sets.where("stale"), _KEY, "left_anti").unionByName(fresh)
 
-    candidates = prefixes.promising_pairs(
-        _facing_other_side(asking), materialize(index), threshold, ["side"]
-    )
+    candidates = prefixes.promising_pairs(asking, earlier.union(fresh), threshold, ["side"])
     pairs = materialize(
         prefixes.distinct_pairs(prefixes.prune_by_bitmap(candidates, threshold), ["side"])
     )
-    others = look_up(SETS, pairs.select("side", F.col("rid2").alias("rid")))
-    others = others.join(sets, _KEY, "left_anti").unionByName(sets.select(SETS.columns))
-    overlaps = similarity.set_overlap(pairs, _facing_other_side(sets), others, ["side"])
+    askers, sought = (pairs.select("side", F.col(f"rid{end}").alias("rid")) for end in (1, 2))
+    stored = look_up(SETS, sought)
+    recounted = sets.where("NOT born").select(*_KEY, F.col("copies").alias("now"))
+    stored = stored.join(recounted, _KEY, "left").withColumn("copies", F.coalesce("now", "copies"))
+    born = sieved(sets.where("born AND side = 2").select(SETS.columns), sought)
+    others = stored.drop("now").unionByName(born)
+    own = sieved(_facing_other_side(sets.where(asks).select(SETS.columns)), askers)
+    overlaps = similarity.set_overlap(pairs, own, others, ["side"])
     matches = similarity.filter_similar(similarity.jaccard_scores(overlaps), threshold)
     return matches.select("side", "rid1", "rid2", "sim", F.greatest("copies1", "copies2")).toDF(
         "other_side", "digest", "other_digest", "sim", "copies"
@@ -239,13 +268,13 @@ def _involves(records: DataFrame) -> Column:
 
 
 @contextmanager
-def _concurrent_writes(commit: Commit) -> Iterator[Callable[..., None]]:
+def _concurrent_writes(commit: Commit, gather: bool = True) -> Iterator[Callable[..., None]]:
     """A :meth:`Commit.write` that returns at once. The block ends when all tables are written."""
     writes = []
 
     def write(table: Table, rows: DataFrame, delete: DataFrame | None = None) -> None:
         task = inheritable_thread_target(rows.sparkSession)(commit.write)
-        writes.append(pool.submit(task, table, rows, delete=delete))
+        writes.append(pool.submit(task, table, rows, delete=delete, gather=gather))
 
     with ThreadPoolExecutor() as pool:
         yield write

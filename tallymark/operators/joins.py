@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import ceil_div
@@ -14,6 +14,8 @@ TILE_ROWS = 1024
 # No more keys than this are collected and broadcast for tiling. Should more be crowded, those with
 # less than one in this many of all tiles are joined as usual; they cannot hold up the join.
 _MOST_TILED_KEYS = 100_000
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 2**20
 
 
 def spread_by(df: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
@@ -46,6 +48,23 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal one of ``keys`` in its columns, and a few others, without a shuffle.
+
+    The keys are broadcast as a Bloom filter of bounded size. Their types must be those of the rows.
+    """
+    hashed = F.xxhash64(*keys.columns)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.pmod(hashed, F.lit(_SIEVE_WORDS)), bit(52).bitwiseOR(bit(58))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

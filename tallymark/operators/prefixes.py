@@ -39,12 +39,13 @@ def order_tokens_by_frequency(
     sets: DataFrame, frequency: DataFrame, order_by: Order = ("freq", "token")
 ) -> DataFrame:
     """One row per set and ``token``, with its place ``pos`` and the set's ``n`` and ``bitmap``."""
-    summarised = sets.select(
-        "side", "rid", "tokens", F.size("tokens").alias("n"), set_bitmap("tokens").alias("bitmap")
-    )
-    tokens = summarised.withColumn("token", F.explode("tokens")).drop("tokens")
+    tokens = sets.select("side", "rid", F.explode("tokens").alias("token"))
     rarest_first = Window.partitionBy("side", "rid").orderBy(*order_by)
-    return attach(tokens, frequency, ["token"]).withColumn("pos", F.row_number().over(rarest_first))
+    placed = attach(tokens, frequency, ["token"])
+    placed = placed.withColumn("pos", F.row_number().over(rarest_first))
+    # Joined last, in the window's partitions, a summary is shuffled per set and not per token.
+    summary = F.size("tokens").alias("n"), set_bitmap("tokens").alias("bitmap")
+    return placed.join(sets.select("side", "rid", *summary), ["side", "rid"])
 
 
 def prefix_tokens(ordered: DataFrame, threshold: float) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymark.operators.grouped import latest_per_key
-from tallymark.operators.joins import attach
+from tallymark.operators.joins import attach, sieved
 from tallymark.runtime import files
 from tallymark.runtime.scratch import scratch_scope
 
@@ -87,6 +87,12 @@ class Store:
         commits = self.commits_of(table, as_of)
         return self._current_rows(table, self._versions(table, commits), len(commits), among, where)
 
+    def read_sieved(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows :meth:`read` finds among ``keys`` and a few more. The rest is never shuffled."""
+        commits = self.commits_of(table)
+        versions = sieved(self._versions(table, commits), keys)
+        return self._current_rows(table, versions, len(commits))
+
     def tables(self) -> dict[str, Table]:
         """The tables that the store holds, by name."""
         self._read_log()
@@ -240,29 +246,33 @@ class Commit:
             versions = versions.unionByName(self.store._versions(table, earlier))
         return self.store._current_rows(table, versions, len(earlier) + 1, among, where)
 
-    def write(self, table: Table, rows: DataFrame, *, delete: DataFrame | None = None) -> DataFrame:
+    def write(
+        self, table: Table, rows: DataFrame, *, delete: DataFrame | None = None, gather: bool = True
+    ) -> DataFrame:
         """Append ``rows``, or upsert them if the table has a key, and return a scan of them.
 
         ``delete`` holds stored rows to remove: their keys, and any column that a reader's ``where``
-        may test. A key that is also in ``rows`` is upserted instead.
+        may test. A key that is also in ``rows`` is upserted instead. Without ``gather``, rows are
+        not shuffled to their buckets first, which suits tasks that have enough for a file in each.
         """
         changes = rows.select(table.columns)
         if delete is not None:
             given = [name for name in table.columns if name in delete.columns]
             markers = delete.select(*given, F.lit(True).alias("deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        return self._save(table, changes)
+        return self._save(table, changes, gather)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return a scan of them."""
         self.replaced.append(table)
         return self._save(table, rows.select(table.columns))
 
-    def _save(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _save(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
         folders = table.partition_by
         if table.bucket_by:
+            rows = rows.withColumn("bucket", self.store._bucket(table))
             # Saves every task from writing a small file into every bucket; a large one is split.
-            rows = rows.withColumn("bucket", self.store._bucket(table)).hint("rebalance", "bucket")
+            rows = rows.hint("rebalance", "bucket") if gather else rows
             folders = (*folders, "bucket")
         rows.write.parquet(f"{self._draft}/{table.name}", partitionBy=folders)
         self.written.append(table)
