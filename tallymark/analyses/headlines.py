@@ -112,12 +112,17 @@ def term_pair_counts(index: DataFrame, weight: Column | int = 1) -> DataFrame:
 
     ``index`` is a stored table of ``headline_id, term``. A very long text is paired in tiles.
     """
+    # Each pair is counted in one direction, which halves the shuffle, and mirrored afterwards.
+    return both_directions(ascending_term_pairs(index, weight), "term", "other_term")
+
+
+def ascending_term_pairs(index: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The :func:`term_pair_counts` whose ``term`` is the lesser of the two."""
     weighted = index.select("headline_id", "term", F.lit(weight).alias("n"))
     others = index.select("headline_id", F.col("term").alias("other_term"))
     together = tiled_join(weighted, others, ["headline_id"]).drop("headline_id")
-    # Each pair is counted in one direction, which halves the shuffle, and mirrored afterwards.
     ascending = together.where(F.col("term") < F.col("other_term"))
-    return both_directions(sum_by_key([ascending], ["term", "other_term"]), "term", "other_term")
+    return sum_by_key([ascending], ["term", "other_term"])
 
 
 def term_cooccurrence(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:

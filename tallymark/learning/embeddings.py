@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.analyses.headlines import headline_terms, stories, term_pair_counts
+from tallymark.analyses.headlines import ascending_term_pairs, headline_terms, stories
+from tallymark.operators.graphs import both_directions
 from tallymark.operators.joins import attach
 from tallymark.operators.neighbours import nearest_neighbours
 from tallymark.operators.vectors import spectral_vectors
-from tallymark.runtime.scratch import materialize
+from tallymark.runtime.scratch import materialize_measured
 
 
 def term_vectors(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -22,12 +23,16 @@ def term_vectors(headlines: DataFrame, stopwords: DataFrame) -> DataFrame:
         (1 / (F.size("tokens") - 1)).alias("weight"),
         F.explode("tokens").alias("term"),
     )
-    pairs = term_pair_counts(materialize(index), F.col("weight")).toDF("id", "other", "n")
-    totals = pairs.groupBy("id").agg(F.sum("n").alias("total"))
-    pairs = attach(attach(pairs, totals, ["id"]), totals.toDF("other", "other_total"), ["other"])
-    by_chance = F.col("total") * F.col("other_total") / totals.agg(F.sum("total")).scalar()
+    # The weights of a term's pairs add up to one in each text, so its total is known before the
+    # pairs are made and need not be joined to them.
+    totals = index.groupBy("term").agg(F.count("*").alias("total"))
+    counted = attach(index, totals, ["term"]).withColumn("term", F.struct("term", "total"))
+    counted, n_occurrences = materialize_measured(counted, F.count("*"))
+    pairs = ascending_term_pairs(counted, F.col("weight")).select("term.*", "other_term.*", "n")
+    pairs = pairs.toDF("id", "total", "other", "other_total", "n")
+    by_chance = F.col("total").cast("double") * F.col("other_total") / max(n_occurrences, 1)
     information = pairs.select("id", "other", F.log(F.col("n") / by_chance).alias("value"))
-    return spectral_vectors(materialize(information.where(F.col("value") > 0)))
+    return spectral_vectors(both_directions(information.where(F.col("value") > 0), "id", "other"))
 
 
 def related_terms(

@@ -3,11 +3,13 @@
 The directions are divided into *cells* by k-means on a sample. Every vector is filed in its nearest
 cell and searches the few cells that are nearest to it (Jégou, Douze and Schmid, 2011). How many it
 takes is measured first, on a sample of vectors whose true neighbours are found by a full scan. A
-cell is searched whole, a crowded one in tiles.
+cell is searched whole. Cells that lie close together form a *region*, to which a vector travels once
+however many of them it searches. A crowded region is searched in tiles.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.numbers import ceil_div
+from tallymark.functions.numbers import MILLION, ceil_div
 from tallymark.operators.joins import spread_by
 from tallymark.operators.ranking import top_k_per_group
 from tallymark.runtime.scratch import materialize, materialize_measured
@@ -29,6 +31,10 @@ PROBES = 500
 _SAMPLE_ROWS_PER_CELL = 40
 _ITERATIONS = 8
 _ROWS_AT_ONCE = 1024
+_BLOCKS_PER_TILE = 32
+# A cosine in millionths and a row number share one integer, which sorts the best first.
+_ROW_BITS = 32
+_NONE_FOUND = np.iinfo(np.int64).max
 
 
 def nearest_neighbours(
@@ -43,7 +49,7 @@ def nearest_neighbours(
 
     At least the share ``recall`` of all true neighbours is found, by a margin of three standard
     errors. The cells are fitted to at most ``sample_rows`` vectors, but all vectors are indexed. A
-    tile compares about ``block_rows`` with as many, which only affects the speed.
+    task compares up to ``block_rows`` with as many at once, which only affects the speed.
     """
     require_count("k", k)
     if not 0 < recall < 1:
@@ -60,13 +66,17 @@ def nearest_neighbours(
     centres = _fit_cells(_units(sample["vector"][n_probes:]), n_vectors)
     reach = _cells_needed(vectors, sample[:n_probes], centres, k, recall)
 
+    tile_rows = _BLOCKS_PER_TILE * block_rows
+    regions = _regions(centres, math.ceil(2 * n_vectors / tile_rows))
+
     def search_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         seekers, filed = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"]))
-        return _closest(seekers, filed, k)[0]
+        return _search_cells(seekers, filed, k, block_rows)
 
-    tile = ["cell", "seeker_block", "filed_block"]
-    tiles = spread_by(_tiles(vectors, centres, reach, k, block_rows), *tile).groupBy(*tile)
+    tile = ["region", "seeker_block", "filed_block"]
+    tiles = _tiles(vectors, centres, regions, reach, k, tile_rows)
+    tiles = spread_by(tiles, *tile, at_least=n_vectors // tile_rows).groupBy(*tile)
     candidates = tiles.applyInArrow(search_tile, _pair_schema(vectors))
     return top_k_per_group(candidates, ["id"], [F.desc("cosine"), "neighbour"], k)
 
@@ -87,7 +97,16 @@ def _normalized(points: np.ndarray) -> np.ndarray:
 def _fit_cells(points: np.ndarray, n_vectors: int) -> np.ndarray:
     """The centres of as many cells as balance the cost of choosing and of searching them."""
     n_cells = min(2 * math.isqrt(n_vectors), len(points) // _SAMPLE_ROWS_PER_CELL)
-    centres = points[: max(n_cells, 1)]
+    return _k_means(points, max(n_cells, 1))
+
+
+def _regions(centres: np.ndarray, n_regions: int) -> np.ndarray:
+    """The region of each cell."""
+    return _nearest_cells(centres, _k_means(centres, n_regions), 1).ravel()
+
+
+def _k_means(points: np.ndarray, n_centres: int) -> np.ndarray:
+    centres = points[:n_centres]
     for _ in range(_ITERATIONS):
         homes = _nearest_cells(points, centres, 1).ravel()
         sums = np.column_stack([np.bincount(homes, axis) for axis in points.T])
@@ -126,6 +145,39 @@ def _closest(own: pa.Table, others: pa.Table, k: int) -> tuple[pa.Table, np.ndar
     return pa.table(pairs).filter(distinct), columns[distinct.to_numpy()]
 
 
+def _search_cells(seekers: pa.Table, filed: pa.Table, k: int, block_rows: int) -> pa.Table:
+    """Each seeker's ``k`` closest others in its ``cells``. Ties go to the earlier of ``filed``."""
+    best = np.full((len(seekers), k), _NONE_FOUND)
+    if len(seekers) and len(filed):
+        own, others = _units(seekers["vector"]), _units(filed["vector"])
+        itself = pc.index_in(seekers["id"], filed["id"].combine_chunks()).fill_null(-1).to_numpy()
+        residents = _blocks_by_cell(filed, block_rows)
+        for cell, blocks in _blocks_by_cell(seekers, block_rows).items():
+            for rows, columns in product(blocks, residents.get(cell, [])):
+                cosines, kept = own[rows] @ others[columns].T, min(k + 1, len(columns))
+                near = np.argpartition(cosines, -kept, axis=1)[:, -kept:]
+                millionths = np.rint(np.take_along_axis(cosines, near, 1) * MILLION)
+                keys = (-millionths.astype(np.int64) << _ROW_BITS) + columns[near]
+                keys[columns[near] == itself[rows, None]] = _NONE_FOUND
+                best[rows] = np.sort(np.hstack([best[rows], keys]))[:, :k]
+    found = best != _NONE_FOUND
+    negated, columns = np.divmod(best[found], 1 << _ROW_BITS)
+    ends = {"id": seekers["id"].take(found.nonzero()[0]), "neighbour": filed["id"].take(columns)}
+    return pa.table(ends | {"cosine": -negated / MILLION})
+
+
+def _blocks_by_cell(vectors: pa.Table, block_rows: int) -> dict[int, list[np.ndarray]]:
+    """The numbers of the rows that have a cell among their ``cells``, cut into blocks."""
+    cells = pc.list_flatten(vectors["cells"]).to_numpy()
+    rows = np.arange(len(vectors)).repeat(pc.list_value_length(vectors["cells"]).to_numpy())
+    order = np.argsort(cells, kind="stable")
+    names, starts = np.unique(cells[order], return_index=True)
+    return {
+        cell: np.split(members, range(block_rows, len(members), block_rows))
+        for cell, members in zip(names, np.split(rows[order], starts[1:]))
+    }
+
+
 def _cells_needed(
     vectors: DataFrame, probes: pa.Table, centres: np.ndarray, k: int, recall: float
 ) -> int:
@@ -149,27 +201,30 @@ def _cells_needed(
 
 
 def _tiles(
-    vectors: DataFrame, centres: np.ndarray, reach: int, k: int, block_rows: int
+    vectors: DataFrame, centres: np.ndarray, regions: np.ndarray, reach: int, k: int, tile_rows: int
 ) -> DataFrame:
-    """Each vector in the tiles of the cells where it ``seeks``, and of the one where it is filed.
+    """Each vector in the tiles of the regions where it ``seeks``, and of the one where it is filed.
 
     Of equal vectors only the first ``k + 1`` are filed, since no other can be anyone's neighbour.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def cells_of(batch: pa.Array) -> pa.Array:
-        return pa.array(list(_nearest_cells(_units(batch), centres, reach)))
-
-    keyed = materialize(vectors.withColumn("cells", cells_of("vector")))
-    filed = top_k_per_group(keyed, ["vector"], ["id"], k + 1)
-    entries = keyed.select("id", "vector", F.explode("cells"), F.lit(True)).union(
-        filed.select("id", "vector", F.col("cells")[0], F.lit(False))
-    )
-    entries, seeks = entries.toDF("id", "vector", "cell", "seeks"), F.col("seeks")
+    @F.arrow_udf("array<struct<cell: bigint, region: bigint>>")
+    def places_of(batch: pa.Array) -> pa.Array:
+        cells = _nearest_cells(_units(batch), centres, reach).ravel()
+        places = pa.StructArray.from_arrays([cells, regions[cells]], ["cell", "region"])
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * reach, places)
+
+    keyed, seeks = materialize(vectors.withColumn("places", places_of("vector"))), F.col("seeks")
+    filed = keyed.withColumn("places", F.slice("places", 1, 1))
+    filed = top_k_per_group(filed, ["vector"], ["id"], k + 1).drop("rank")
+    entries = keyed.withColumn("seeks", F.lit(True)).union(filed.withColumn("seeks", F.lit(False)))
+    entries = entries.withColumn("region", F.explode(F.array_distinct("places.region")))
+    in_region = F.filter("places", lambda place: place["region"] == F.col("region"))
+    entries = entries.withColumn("cells", in_region["cell"]).drop("places")
     sides = {"seeker_block": seeks, "filed_block": ~seeks}
-    sizes = [ceil_div(F.count_if(side), block_rows).alias(name) for name, side in sides.items()]
-    grid = entries.groupBy("cell").agg(*sizes).where(F.least(*sides) > 0)
-    tiles = entries.join(F.broadcast(grid), "cell")
+    sizes = [ceil_div(F.count_if(side), tile_rows).alias(name) for name, side in sides.items()]
+    grid = entries.groupBy("region").agg(*sizes).where(F.least(*sides) > 0)
+    tiles = entries.join(F.broadcast(grid), "region")
     for name, side in sides.items():
         own, every = F.array(F.pmod(F.xxhash64("id"), name)), F.sequence(F.lit(0), F.col(name) - 1)
         tiles = tiles.withColumn(name, F.explode(F.when(side, own).otherwise(every)))

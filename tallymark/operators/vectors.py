@@ -12,28 +12,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import attach
-from tallymark.runtime.scratch import materialize
+from tallymark.runtime.scratch import materialize, materialize_measured
+
+# The most coordinates that are broadcast for one multiplication: 48 MB.
+BROADCAST_COORDINATES = 6_000_000
 
 
 def spectral_vectors(matrix: DataFrame, dimensions: int = 32) -> DataFrame:
     """``id, vector`` in the span of the leading eigenvectors of a symmetric ``id, other, value``.
 
     Random vectors are multiplied by the matrix four times (Halko, Martinsson and Tropp, 2011).
-    Each multiplication is one join and one aggregation.
+    The matrix is stored by rows, so a row is added up in the task that reads it. The vectors of a
+    bounded number of the fullest columns are broadcast; only the other entries are shuffled.
     """
-    axes = range(dimensions)
+    axes, n_full = range(dimensions), BROADCAST_COORDINATES // dimensions
+    matrix = materialize(matrix.hint("rebalance", "id").sortWithinPartitions("id"))
+    columns, n_columns = materialize_measured(matrix.groupBy("id").count(), F.count("*"))
+    fullest = materialize(columns.orderBy(F.desc("count"), "id").limit(n_full).select("id"))
+    fullest = F.broadcast(fullest.toDF("other"))
 
     def multiplied(entries: DataFrame, coordinates: list[Column]) -> DataFrame:
         sums = [F.sum(F.col("value") * coordinate) for coordinate in coordinates]
         return entries.groupBy("id").agg(F.array(*sums).alias("vector"))
 
     def times_matrix(vectors: DataFrame) -> DataFrame:
-        entries = attach(matrix, vectors.withColumnRenamed("id", "other"), ["other"])
+        vectors = vectors.withColumnRenamed("id", "other")
+        entries = matrix.join(F.broadcast(vectors.join(fullest, "other", "left_semi")), "other")
+        if n_columns > n_full:
+            rest = [table.join(fullest, "other", "left_anti") for table in (matrix, vectors)]
+            entries = entries.unionByName(attach(*rest, ["other"]))
         return multiplied(entries, [F.col("vector")[axis] for axis in axes])
 
     once = multiplied(matrix, [F.hash(F.lit(axis), "other") / 2**31 for axis in axes])
-    twice = _balanced(materialize(times_matrix(once)))
-    return _balanced(materialize(times_matrix(times_matrix(twice))))
+    twice = _balanced(materialize(times_matrix(materialize(once))))
+    return _balanced(materialize(times_matrix(materialize(times_matrix(twice)))))
 
 
 def _balanced(vectors: DataFrame) -> DataFrame:
