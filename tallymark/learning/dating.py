@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.numbers import MILLION
 from tallymark.functions.sets import or_empty
-from tallymark.operators.joins import attach
+from tallymark.operators.joins import attach, spread_by
 from tallymark.operators.terms import distinct_terms, term_counts, tokenize_by_period
+from tallymark.runtime.scratch import materialize, materialize_measured
+
+# The most weights, one per term and year, that are broadcast.
+BROADCAST_WEIGHTS = 1_000_000
+# A task adds up no more than about this many weights.
+WEIGHTS_PER_TASK = 4_000_000
 
 # Each term is smoothed with this many occurrences, dealt over the years like all terms together.
 _SMOOTHING = 10.0
@@ -45,11 +51,25 @@ def train_year_model(corpus: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def apply_year_model(model: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The likeliest year of each headline, ties going to the earliest."""
+    """The likeliest year of each headline, ties going to the earliest.
+
+    The terms with the most years are broadcast, and get their evidence only in the task that adds
+    up the headline's. The other terms bring theirs along from a join.
+    """
+    model, n_years = materialize_measured(model, F.coalesce(F.max(F.size("evidence")), F.lit(1)))
+    widest = model.orderBy(F.desc(F.size("evidence")), "term").limit(BROADCAST_WEIGHTS // n_years)
+    common = F.broadcast(materialize(widest).withColumnRenamed("evidence", "common"))
+
     tokens = F.array_append(or_empty("tokens"), _PRIOR).alias("tokens")
-    terms = distinct_terms(corpus.select("headline_id", "period", tokens))
-    evidence = attach(terms, model, ["term"]).select(
-        "headline_id", "period", F.inline_outer("evidence")
+    corpus, n_tokens = materialize_measured(
+        corpus.select("headline_id", "period", tokens), F.zeroifnull(F.sum(F.size("tokens")))
+    )
+    terms = distinct_terms(corpus)
+    rare = attach(terms.join(common, "term", "left_anti"), model, ["term"])
+    terms = rare.unionByName(terms.join(common, "term", "left_semi"), allowMissingColumns=True)
+    terms = spread_by(terms, "headline_id", at_least=n_tokens * n_years // WEIGHTS_PER_TASK)
+    evidence = terms.join(common, "term", "left").select(
+        "headline_id", "period", F.inline_outer(F.coalesce("evidence", "common"))
     )
     odds = evidence.groupBy("headline_id", "period", "year").agg(F.sum("weight").alias("odds"))
     # Unknown terms leave a row without a year, which must not compete.
