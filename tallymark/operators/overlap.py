@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.operators.joins import TILE_ROWS, attach, suffixed, tiled_join
-from tallymark.operators.ranking import top_k_per_group
+from tallymark.operators.ranking import position_in_group, top_k_per_group
 from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.validation import require_count
 
-_PAIR = ["id1", "id2", "n1", "n2"]
+_PAIR = ["id1", "id2"]
 
 
 def overlapping_sets(memberships: DataFrame, min_common: int, busy: int = TILE_ROWS) -> DataFrame:
@@ -21,9 +21,13 @@ def overlapping_sets(memberships: DataFrame, min_common: int, busy: int = TILE_R
     """
     require_count("min_common", min_common)
     sizes = memberships.groupBy("id").agg(F.count("*").alias("n"))
+    # Far more pairs meet than qualify, so they meet as numbers, which are in the order of the ids.
+    large = sizes.where((F.col("n") >= min_common) & F.col("id").isNotNull())
+    sets = materialize(position_in_group(large, [], ["id"], "number"))
+    numbered = attach(memberships, sets.drop("n"), ["id"], "inner")
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach"))
-    sized = attach(attach(memberships, sizes, ["id"]), reach, ["member"])
-    useful = sized.where((F.col("n") >= min_common) & (F.col("reach") > 1))
+    useful = attach(numbered.select(F.col("number").alias("id"), "member"), reach, ["member"])
+    useful = useful.where(F.col("reach") > 1)
     is_busy = F.col("reach") > busy
     rows, busy_rows = materialize_measured(useful, F.count_if(is_busy))
 
@@ -33,12 +37,15 @@ def overlapping_sets(memberships: DataFrame, min_common: int, busy: int = TILE_R
         pairs = _count_holding_back(rows, materialize(held_back.select("id", "member")))
     else:
         pairs = _count_common(rows)
+    pairs = pairs.where(F.col("n_common") >= min_common).toDF("number1", "number2", "n_common")
+    for end in (1, 2):
+        pairs = attach(pairs, suffixed(sets, end), [f"number{end}"], "inner")
     n_union = F.col("n1") + F.col("n2") - F.col("n_common")
-    return pairs.where(F.col("n_common") >= min_common).withColumn("n_union", n_union)
+    return pairs.select(*_PAIR, "n1", "n2", "n_common", n_union.alias("n_union"))
 
 
 def _count_common(rows: DataFrame) -> DataFrame:
-    ends = [suffixed(rows.select("member", "id", "n"), end, ["member"]) for end in (1, 2)]
+    ends = [suffixed(rows.select("member", "id"), end, ["member"]) for end in (1, 2)]
     meetings = tiled_join(*ends, ["member"]).where(F.col("id1") < F.col("id2"))
     return meetings.groupBy(*_PAIR).agg(F.count("*").alias("n_common"))
 
