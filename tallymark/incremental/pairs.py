@@ -4,6 +4,7 @@ The prefix filter works with any order of the tokens that all sets share, and is
 come first. A token's place is its count at the time it was last placed. When it outgrows that
 several times over, it moves back, and just the sets whose prefix holds it are indexed anew. So a
 token that becomes common leaves the index before it is joined on, and moves only a few times.
+Rare tokens all share place 0, so ordering a set takes only the places of the common ones.
 
 Sets go by the digest of their tokens, which the operators see as their ``rid``. A set is indexed
 when its first record arrives and leaves the index with its last.
@@ -12,19 +13,21 @@ when its first record arrives and leaves the index with its last.
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.sets import set_digest
+from tallymark.functions.sets import or_empty, set_bitmap, set_digest
 from tallymark.operators import prefixes, similarity
-from tallymark.operators.joins import sieved, suffixed, tiled_join
+from tallymark.operators.joins import attach, sieved, suffixed, tiled_join
 from tallymark.runtime.scratch import materialize, materialize_measured
 from tallymark.sources.store import Commit, Store, Table
 
-# A token moves once its count exceeds this many times its place plus one.
+# A token is rare if the batch that brings it has it in no more records than this.
+RARE = 16
+# A token moves once its count exceeds this many times its place, or RARE if that is more, plus one.
 OUTGROWN = 4
 # Matches of sets with more copies than this are unfolded in tiles.
 FEW_COPIES = 32
@@ -34,10 +37,13 @@ _RECORDS_PER_BUCKET = 4
 # A batch with this many records per bucket is written without a shuffle, if the buckets are few.
 _BULK_RECORDS_PER_BUCKET = 1000
 _FEW_BUCKETS = 32
+# The places of up to this many common tokens are broadcast; more are joined by a shuffle.
+_MOST_BROADCAST_PLACES = 1_000_000
+# The postings of a token with a greater count than this are joined in tiles.
+_CROWDED = 256
+_TAG_BITS = 40
 _KEY = ["side", "rid"]
 
-_Lookup = Callable[[Table, DataFrame], DataFrame]
-
 RECORDS = Table(
     "records",
     "side int, rid bigint, tokens array<string>, digest binary",
@@ -52,9 +58,11 @@ MEMBERS = Table(
     bucket_by="digest",
 )
 SIMILAR_PAIRS = Table("similar_pairs", "rid1 bigint, rid2 bigint, sim double", key=("rid1", "rid2"))
+# The flags, and the order of the tokens, only serve the commit that wrote the row.
 SETS = Table(
     "sets",
-    "side int, rid binary, tokens array<string>, copies bigint",
+    "side int, rid binary, tokens array<string>, copies bigint,"
+    " born boolean, asks boolean, displaced boolean",
     key=("side", "rid"),
     bucket_by="rid",
 )
@@ -77,31 +85,33 @@ def upsert_records(commit: Commit, records: DataFrame, threshold: float) -> None
 
     A changed record is paired with the unchanged records of the other side. Two changed records
     are paired from side 1 only, so that no pair is found twice.
+
+    ``records`` is read more than once and must give the same rows each time.
     """
-    delivered = similarity.distinct_records(records)
-    delivered = delivered.withColumn("digest", set_digest(F.col("tokens")))
-    delivered, n_delivered = materialize_measured(delivered, F.count("*"))
-    look_up, alive = _lookup(commit.store, n_delivered), F.col("copies") > 0
-    n_buckets = commit.store.n_buckets()
+    n_delivered, n_buckets = records.count(), commit.store.n_buckets()
+    look_up = _Lookup(commit.store, can_skip=n_delivered < _RECORDS_PER_BUCKET * n_buckets)
     gather = n_buckets > _FEW_BUCKETS or n_delivered < _BULK_RECORDS_PER_BUCKET * n_buckets
 
     with _concurrent_writes(commit, gather) as write:
-        changed, replaced, n_replaced = _compare_with_stored(look_up, delivered)
-        write(RECORDS, changed)
+        changed, replaced, n_replaced = _write_records(commit, look_up, records, gather)
         write(MEMBERS, changed, delete=replaced)
 
-        touched = _count_copies(look_up, changed, replaced)
-        write(SETS, touched.where(alive), delete=touched.where(~alive))
+        places, n_moved, n_crowded = _place_tokens(look_up, changed)
+        write(TOKEN_ORDER, places)
 
-        places, sets, stale = _place_tokens(look_up, touched)
-        write(TOKEN_ORDER, places.where("added > 0"))
+        displaced = _displaced_sets(look_up, places) if n_moved else None
+        touched = _count_copies(look_up, changed, replaced, displaced)
+        ordered = _rarest_first(touched, _common_places(look_up, places, displaced))
+        emptied = _emptied_sets(look_up, changed, replaced) if n_replaced else None
+        sets = commit.write(SETS, ordered, delete=emptied, gather=gather)
 
-        postings = materialize(_postings(sets.where(alive), stale, places, threshold))
-        void_postings = stale.select(*_KEY, F.explode("tokens").alias("token"))
-        write(POSTINGS, postings.where("born OR stale"), delete=void_postings)
+        stale = sets.where("displaced").select(*_KEY, "tokens")
+        stale = stale.union(emptied) if n_replaced else stale
+        void = stale.select(*_KEY, F.explode("tokens").alias("token"))
+        write(POSTINGS, _postings(sets.where("born OR displaced"), threshold), delete=void)
 
-        is_first = not commit.store.commits_of(POSTINGS)
-        matches = _match_with_index(look_up, sets.where(alive), postings, threshold, is_first)
+        crowded = places.where(F.col("freq") > _CROWDED).select("token") if n_crowded else None
+        matches = _match_with_index(look_up, sets, crowded, threshold)
         outdated = commit.read(SIMILAR_PAIRS, where=_involves(replaced)) if n_replaced else None
         commit.write(SIMILAR_PAIRS, _record_pairs(look_up, matches, changed), delete=outdated)
 
@@ -113,129 +123,217 @@ def pair_changes(store: Store, since: int) -> DataFrame:
     return before.join(now, ["rid1", "rid2"], "full")
 
 
-def _lookup(store: Store, n_records: int) -> _Lookup:
-    """A function that reads the rows which some keys had before a batch of ``n_records``.
+@dataclass(frozen=True)
+class _Lookup:
+    """Reads the rows which some keys had before a batch.
 
-    Finding the buckets of the keys takes a job, which only pays if some buckets can be skipped.
+    Finding the buckets of the keys takes a job, which only pays if the batch ``can_skip`` some.
     Otherwise the table is sieved, which lets a few rows of other keys through.
     """
-    can_skip = n_records < _RECORDS_PER_BUCKET * store.n_buckets()
 
-    def look_up(table: Table, keys: DataFrame) -> DataFrame:
-        return store.read(table, among=keys) if can_skip else store.read_sieved(table, keys)
+    store: Store
+    can_skip: bool
+
+    def __call__(self, table: Table, keys: DataFrame) -> DataFrame:
+        if self.can_skip:
+            return self.store.read(table, among=keys)
+        return self.store.read_sieved(table, keys)
 
-    return look_up
+    def handle(self) -> Column:
+        """What stands for a set in a candidate pair: a tag, unless its bucket is to be found."""
+        return F.col("rid") if self.can_skip else _tag("rid")
 
+    def sets(self, handles: DataFrame) -> DataFrame:
+        """The stored sets behind ``side, rid``, where ``rid`` is a :meth:`handle`."""
+        if self.can_skip:
+            return self(SETS, handles)
+        return self.store.read_sieved(SETS, handles.toDF("side", "tag"), tag=self.handle())
 
-def _compare_with_stored(
-    look_up: _Lookup, delivered: DataFrame
+
+def _write_records(
+    commit: Commit, look_up: _Lookup, records: DataFrame, gather: bool
 ) -> tuple[DataFrame, DataFrame, int]:
-    """The records that are new or differ, the stored ones that they replace, and their number."""
-    known = suffixed(look_up(RECORDS, delivered.select(_KEY)), "_old", _KEY)
-    changes = delivered.join(known, _KEY, "left").where("NOT digest <=> digest_old")
-    changes, n_replaced = materialize_measured(changes, F.count("digest_old"))
-    replaced = changes.select(*_KEY, "tokens_old", "digest_old").dropna(subset="digest_old")
-    return changes.select(RECORDS.columns), replaced.toDF(*RECORDS.columns), n_replaced
+    """Write the records that are new or differ. Return them, those they replace, and how many."""
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return similarity.distinct_records(rows).withColumn("digest", set_digest(F.col("tokens")))
+
+    known, n_known = materialize_measured(look_up(RECORDS, records.select(_KEY)), F.count("*"))
+    if not n_known:
+        return commit.write(RECORDS, distinct(records), gather=gather), known, 0
+
+    # Only records that may be stored already are shuffled again to be compared.
+    keys = known.select(_KEY)
+    differing = distinct(sieved(records, keys)).join(known, [*_KEY, "digest"], "left_anti")
+    new = distinct(sieved(records, keys, rest=True))
+    changed = commit.write(RECORDS, new.unionByName(differing), gather=gather)
+    replaced = known.join(sieved(changed, keys), _KEY, "left_semi")
+    return changed, *materialize_measured(replaced, F.count("*"))
+
+
+def _place_tokens(look_up: _Lookup, changed: DataFrame) -> tuple[DataFrame, int, int]:
+    """Count the records' tokens. Return their places, how many moved and how many are crowded."""
+    added = _tokens_of(changed).groupBy("token").agg(F.count("*").alias("added"))
+    added = materialize(added) if look_up.store.commits_of(TOKEN_ORDER) else added
+    counted = added.join(look_up(TOKEN_ORDER, added.select("token")), "token", "left")
+    freq, is_new = F.col("added") + F.zeroifnull("freq"), F.col("place").isNull()
+    moved = ~is_new & (freq > OUTGROWN * (F.greatest("place", F.lit(RARE)) + 1))
+    place = F.when(moved | is_new & (freq > RARE), freq).otherwise(F.zeroifnull("place"))
+    places = counted.withColumns({"freq": freq, "place": place, "moved": moved})
+    measures = F.struct(F.count_if("moved"), F.count_if(F.col("freq") > _CROWDED))
+    places, (n_moved, n_crowded) = materialize_measured(places.drop("added"), measures)
+    return places, n_moved, n_crowded
 
 
-def _count_copies(look_up: _Lookup, changed: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The sets that gain or lose records, with their new ``copies``, two flags and a ``number``.
+def _displaced_sets(look_up: _Lookup, places: DataFrame) -> DataFrame:
+    """The stored sets whose prefixes held a token that has moved."""
+    movers = places.where("moved").select("token")
+    holders = materialize(look_up(POSTINGS, movers).join(movers, "token").select(_KEY))
+    stored = look_up(SETS, holders).select(*_KEY, "tokens")
+    return materialize(stored.join(holders, _KEY, "left_semi"))
 
-    A set is ``born`` with its first record, and ``asks`` for matches whenever it gains one.
-    """
 
-    def votes(records: DataFrame, count: int) -> DataFrame:
-        counts = {"rid": F.col("digest"), "change": F.lit(count), "gained": F.lit(max(count, 0))}
-        return records.withColumns(counts).select(*_KEY, "tokens", "change", "gained")
+def _emptied_sets(look_up: _Lookup, changed: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The stored sets that lose their last record."""
+    refills = sieved(changed, replaced.select("side", "digest"))
+    counted = _tally(look_up, _votes(refills, 1).union(_votes(replaced, -1)))
+    return materialize(counted.where("copies = 0").select(*_KEY, "tokens"))
+
 
-    changes = votes(changed, 1).union(votes(replaced, -1))
-    stored = look_up(SETS, changes.select(_KEY)).select(*_KEY, F.col("copies").alias("before"))
-    by_set = changes.unionByName(stored, allowMissingColumns=True).groupBy(_KEY)
+def _count_copies(
+    look_up: _Lookup, changed: DataFrame, replaced: DataFrame, displaced: DataFrame | None
+) -> DataFrame:
+    """The :func:`_tally` of the sets that gain or lose records or are displaced, and keep some."""
+    votes = _votes(changed, 1).union(_votes(replaced, -1))
+    if displaced is not None:
+        votes = votes.union(displaced.withColumn("change", F.lit(0)))
+    return _tally(look_up, votes).where("copies > 0")
+
+
+def _votes(records: DataFrame, change: int) -> DataFrame:
+    return records.select("side", "digest", "tokens", F.lit(change)).toDF(*_KEY, "tokens", "change")
+
+
+def _tally(look_up: _Lookup, votes: DataFrame) -> DataFrame:
+    """Each set with its ``copies`` after every ``change``, and three flags.
+
+    A set is ``born`` with its first record, and ``asks`` for matches whenever it gains one. A
+    change of 0 marks it as ``displaced``. A set that merely slipped through the lookup has no
+    change, and so no count.
+    """
+    stored = look_up(SETS, votes.select(_KEY)).select(*_KEY, F.col("copies").alias("before"))
+    by_set = votes.unionByName(stored, allowMissingColumns=True).groupBy(_KEY)
     before = F.zeroifnull(F.sum("before"))
-    counted = by_set.agg(
+    return by_set.agg(
         F.first("tokens", ignorenulls=True).alias("tokens"),
         (before + F.sum("change")).alias("copies"),
         (before == 0).alias("born"),
-        (F.sum("gained") > 0).alias("asks"),
+        F.bool_or(F.col("change") > 0).alias("asks"),
+        F.bool_or(F.col("change") == 0).alias("displaced"),
     )
-    # A set that merely slipped through the lookup has no change, and so no count.
-    touched = counted.where(F.col("copies").isNotNull())
-    return materialize(touched.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _place_tokens(look_up: _Lookup, touched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Count the tokens of new sets. Return their places, the sets that need them, and stale sets.
+def _common_places(look_up: _Lookup, places: DataFrame, displaced: DataFrame | None) -> DataFrame:
+    """``token, place`` of the common tokens among ``places`` and in the displaced sets."""
+    if displaced is not None:
+        places = places.unionByName(look_up(TOKEN_ORDER, _tokens_of(displaced)))
+    # Tokens only move back, so the greater of two places is the current one.
+    return places.where("place > 0").groupBy("token").agg(F.max("place").alias("place"))
 
-    The ``touched`` sets need them and, only if a token moves, the sets whose prefixes held it.
-    The stored postings of a *stale* set are void, as it was displaced or lost its last record.
-    """
-    emptied = touched.where("copies = 0").select(*_KEY, "tokens")
-    tokens = touched.where("copies > 0").select("born", F.explode("tokens").alias("token"))
-    added = tokens.groupBy("token").agg(F.count_if("born").alias("added"))
-    counted = added.join(look_up(TOKEN_ORDER, tokens.select("token")), "token", "left")
-    freq = F.col("added") + F.zeroifnull("freq")
-    moved = freq > OUTGROWN * (F.col("place") + 1)
-    place = F.when(~moved, F.col("place")).otherwise(freq)
-    places = counted.withColumns({"freq": freq, "place": place, "moved": moved})
-    places, n_moved = materialize_measured(places, F.count_if("moved"))
-    if not n_moved:
-        return places, touched, emptied
 
-    movers = places.where("moved").select("token")
-    holders = materialize(look_up(POSTINGS, movers).join(movers, "token").select(_KEY))
-    displaced = materialize(look_up(SETS, holders).join(holders, _KEY, "left_semi"))
-    untouched = displaced.join(touched, _KEY, "left_anti").withColumns(
-        {"born": F.lit(False), "asks": F.lit(False), "number": -1 - F.monotonically_increasing_id()}
-    )
-    further = look_up(TOKEN_ORDER, _tokens_of(displaced)).join(places, "token", "left_anti")
-    return (
-        places.unionByName(further, allowMissingColumns=True),
-        touched.unionByName(materialize(untouched)),
-        emptied.unionByName(displaced.drop("copies")),
-    )
+def _rarest_first(sets: DataFrame, common: DataFrame) -> DataFrame:
+    """The sets with their tokens in the order of their places."""
 
+    def ordered(rows: DataFrame, places: DataFrame) -> DataFrame:
+        others = rows.drop("tokens").columns
+        tokens = rows.select(*others, F.explode_outer("tokens").alias("token"))
+        entry = F.when(F.col("token").isNotNull(), F.struct(F.zeroifnull("place"), "token"))
+        in_order = F.sort_array(F.collect_list(entry))["token"]
+        return attach(tokens, places, ["token"]).groupBy(others).agg(in_order.alias("tokens"))
 
-def _postings(sets: DataFrame, stale: DataFrame, places: DataFrame, threshold: float) -> DataFrame:
-    """The prefixes of the sets, with their flags and whether they are ``stale``."""
+    common, n_common = materialize_measured(common, F.count("*"))
+    if n_common <= _MOST_BROADCAST_PLACES:
+        # The tokens stay in the partitions in which their sets were counted.
+        return ordered(sets, F.broadcast(common))
     # A digest does not compress, so the tokens are shuffled under their set's number instead.
-    numbered = sets.select("side", F.col("number").alias("rid"), "tokens")
-    ordered = prefixes.order_tokens_by_frequency(numbered, places, ["place", "token"])
-    postings = prefixes.prefix_tokens(ordered, threshold).withColumnRenamed("rid", "number")
-    marks = stale.select(*_KEY, F.lit(True).alias("stale")).distinct()
-    flags = sets.drop("tokens", "copies").join(marks, _KEY, "left").fillna(False, "stale")
-    return postings.join(flags, ["side", "number"]).drop("number")
+    numbered = materialize(sets.withColumn("number", F.monotonically_increasing_id()))
+    tokens = ordered(numbered.select("number", "tokens"), common)
+    return numbered.drop("tokens").join(tokens, "number").drop("number")
+
+
+def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """The prefixes of sets whose tokens are :func:`_rarest_first`."""
+    summed_up = sets.withColumns({"n": F.size("tokens"), "bitmap": set_bitmap("tokens")})
+    tokens = summed_up.select("*", F.posexplode(or_empty("tokens")).alias("index", "token"))
+    return prefixes.prefix_tokens(tokens.withColumn("pos", F.col("index") + 1), threshold)
 
 
 def _match_with_index(
-    look_up: _Lookup, sets: DataFrame, postings: DataFrame, threshold: float, is_first: bool
+    look_up: _Lookup, sets: DataFrame, crowded: DataFrame | None, threshold: float
 ) -> DataFrame:
-    """``other_side, digest, other_digest, sim`` for the sets that ask, given their new postings.
+    """``other_side, digest, other_digest, sim`` for those of a commit's ``sets`` that ask.
 
     ``copies`` is the greater of the two sets' numbers of records.
     """
+
+    def by_handle(rows: DataFrame) -> DataFrame:
+        ids = look_up.handle().alias("rid"), F.col("rid").alias("digest")
+        return rows.select("side", *ids, "tokens", "copies")
+
     # Side 2 asks only about stored sets, of which the first batch finds none.
-    asks = F.col("asks") & (F.col("side") == 1) if is_first else F.col("asks")
-    asking = _facing_other_side(postings.where(asks).select(POSTINGS.columns))
-    # Void postings stay in. They only add candidates, which is cheaper than a shuffle to drop them.
-    earlier = look_up(replace(POSTINGS, key=()), asking.select("token", "side"))
-    fresh = postings.where("stale OR (born AND side = 2)").select(POSTINGS.columns)
-
-    candidates = prefixes.promising_pairs(asking, earlier.union(fresh), threshold, ["side"])
-    pairs = materialize(
-        prefixes.distinct_pairs(prefixes.prune_by_bitmap(candidates, threshold), ["side"])
-    )
+    asks = "asks" if look_up.store.commits_of(POSTINGS) else "asks AND side = 1"
+    asking = _facing_other_side(sets.where(asks).where(F.size("tokens") > 0))
+    fresh = sets.where("displaced OR (born AND side = 2)")
+    pairs = materialize(_candidates(look_up, asking, fresh, crowded, threshold))
+
     askers, sought = (pairs.select("side", F.col(f"rid{end}").alias("rid")) for end in (1, 2))
-    stored = look_up(SETS, sought)
     recounted = sets.where("NOT born").select(*_KEY, F.col("copies").alias("now"))
-    stored = stored.join(recounted, _KEY, "left").withColumn("copies", F.coalesce("now", "copies"))
-    born = sieved(sets.where("born AND side = 2").select(SETS.columns), sought)
-    others = stored.drop("now").unionByName(born)
-    own = sieved(_facing_other_side(sets.where(asks).select(SETS.columns)), askers)
-    overlaps = similarity.set_overlap(pairs, own, others, ["side"])
+    stored = look_up.sets(sought).join(recounted, _KEY, "left")
+    stored = by_handle(stored.withColumn("copies", F.coalesce("now", "copies")))
+    others = stored.union(sieved(by_handle(sets.where("born AND side = 2")), sought))
+    overlaps = similarity.set_overlap(pairs, sieved(by_handle(asking), askers), others, ["side"])
     matches = similarity.filter_similar(similarity.jaccard_scores(overlaps), threshold)
-    return matches.select("side", "rid1", "rid2", "sim", F.greatest("copies1", "copies2")).toDF(
-        "other_side", "digest", "other_digest", "sim", "copies"
-    )
+    matches = matches.select("side", "digest1", "digest2", "sim", F.greatest("copies1", "copies2"))
+    return matches.toDF("other_side", "digest", "other_digest", "sim", "copies")
+
+
+def _candidates(
+    look_up: _Lookup,
+    asking: DataFrame,
+    fresh: DataFrame,
+    crowded: DataFrame | None,
+    threshold: float,
+) -> DataFrame:
+    """``side, rid1, rid2``: handles of ``asking`` sets and stored or ``fresh`` ones that may match.
+
+    Only the postings of ``crowded`` tokens are counted for tiles and repeated to keep late ones
+    apart. Any other posting meets a bounded number of partners, so it is shuffled just once.
+    """
+
+    def share(postings: DataFrame, rest: bool) -> DataFrame:
+        return postings if crowded is None else sieved(postings, crowded, rest=rest)
+
+    def sides(rest: bool) -> tuple[DataFrame, DataFrame]:
+        own = share(_postings(asking, threshold), rest)
+        # Void postings stay in. They only add candidates, which is cheaper than dropping them.
+        earlier = look_up(replace(POSTINGS, key=()), own.select("token", "side"))
+        others = share(earlier.union(_postings(fresh, threshold)), rest)
+        names = {"token": _tag("token"), "rid": look_up.handle()}
+        return own.withColumns(names), others.withColumns(names)
+
+    (left, right), keys = sides(rest=True), ["side", "token"]
+    # Spark takes the postings to be as small as their sets, and would broadcast far too many.
+    met = suffixed(left, 1, keys).hint("merge").join(suffixed(right, 2, keys), keys)
+    candidates = prefixes.prune_by_position(met, threshold)
+    if crowded is not None:
+        tiled = prefixes.promising_pairs(*sides(rest=False), threshold, ["side"])
+        candidates = candidates.unionByName(tiled)
+    return prefixes.distinct_pairs(prefixes.prune_by_bitmap(candidates, threshold), ["side"])
+
+
+def _tag(name: str) -> Column:
+    """A short hash. Values that share one only add candidates, which are then scored exactly."""
+    return F.shiftrightunsigned(F.xxhash64(name), 64 - _TAG_BITS)
 
 
 def _record_pairs(look_up: _Lookup, matches: DataFrame, changed: DataFrame) -> DataFrame:

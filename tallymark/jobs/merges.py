@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.incremental import grades, pairs, terms, visits
 from tallymark.jobs.deliveries import Update, deliver, deliver_token_sets
 from tallymark.operators.grouped import latest_per_key
+from tallymark.runtime.scratch import materialize
 from tallymark.sources import layouts
 from tallymark.sources.readers import read_stopwords
 from tallymark.sources.store import Commit, Store
@@ -62,7 +63,8 @@ def refresh_similar_pairs(
     upsert = partial(pairs.upsert_records, threshold=threshold)
 
     def upsert_last_lines(commit: Commit, records: DataFrame) -> None:
-        upsert(commit, latest_per_key(records, ["side", "rid"], "line_no"))
+        last = latest_per_key(records, ["side", "rid"], "line_no")
+        upsert(commit, materialize(last.select("side", "rid", "tokens")))
 
     _start_from(store, history, upsert)
     return deliver_token_sets(store, first_path, second_path, upsert_last_lines)

@@ -48,10 +48,11 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def sieved(rows: DataFrame, keys: DataFrame, *, rest: bool = False) -> DataFrame:
     """The ``rows`` that equal one of ``keys`` in its columns, and a few others, without a shuffle.
 
     The keys are broadcast as a Bloom filter of bounded size. Their types must be those of the rows.
+    With ``rest``, the result is exactly the rows that are otherwise left out.
     """
     hashed = F.xxhash64(*keys.columns)
 
@@ -62,7 +63,7 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     word, bits = F.pmod(hashed, F.lit(_SIEVE_WORDS)), bit(52).bitwiseOR(bit(58))
     sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, "left_anti" if rest else "left_semi")
 
 
 def tiled_join(

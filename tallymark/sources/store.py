@@ -87,10 +87,13 @@ class Store:
         commits = self.commits_of(table, as_of)
         return self._current_rows(table, self._versions(table, commits), len(commits), among, where)
 
-    def read_sieved(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows :meth:`read` finds among ``keys`` and a few more. The rest is never shuffled."""
+    def read_sieved(self, table: Table, keys: DataFrame, **derived: Column) -> DataFrame:
+        """The rows :meth:`read` finds among ``keys`` and a few more. The rest is never shuffled.
+
+        ``keys`` may also have columns that are ``derived`` from the table's key.
+        """
         commits = self.commits_of(table)
-        versions = sieved(self._versions(table, commits), keys)
+        versions = sieved(self._versions(table, commits).withColumns(derived), keys)
         return self._current_rows(table, versions, len(commits))
 
     def tables(self) -> dict[str, Table]:

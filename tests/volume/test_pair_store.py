@@ -54,3 +54,32 @@ def test_pairs_are_exact_though_a_full_sieve_lets_every_row_through(upsert, monk
     assert tuples(store.read(pairs.SIMILAR_PAIRS)) == [row for row in scored if row[2] >= 0.6]
     alive = {(side, frozenset(own)) for (side, _), own in records.items() if own}
     assert store.read(pairs.POSTINGS).where("pos = 1").count() == len(alive)
+
+
+def test_a_token_that_recurs_but_stays_rare_has_no_set_indexed_anew(spark, upsert):
+    upsert("history", {(1, 0): ["rare"]})
+    store = upsert("delivery", {(2, rid): ["rare", f"t{rid}"] for rid in range(12)})
+    written = spark.read.parquet(f"{store.path}/{pairs.POSTINGS.name}")
+    assert tuples(written.where("side = 1").select("token", "commit")) == [("rare", 1)]
+
+
+def test_pairs_are_exact_though_tags_collide_and_places_are_not_broadcast(upsert, monkeypatch):
+    settings = {"_TAG_BITS": 4, "_MOST_BROADCAST_PLACES": 0, "_CROWDED": 40, "OUTGROWN": 1}
+    for name, value in settings.items():
+        monkeypatch.setattr(pairs, name, value)
+    rng, records = random.Random(0), {}
+    for day, size in enumerate([120, 120, 20]):
+        tokens = [f"t{n}" for n in range(3 * day, 3 * day + 12)]
+        keys = rng.sample(list(product((1, 2), range(100))), size)
+        delivery = {key: rng.choices(tokens, range(12, 0, -1), k=rng.randrange(8)) for key in keys}
+        store = upsert(f"day {day}", delivery)
+        records |= delivery
+    scored = [
+        (first[1], second[1], jaccard(set(records[first]), set(records[second])))
+        for first, second in product(sorted(records), repeat=2)
+        if first[0] < second[0]
+    ]
+    assert tuples(store.read(pairs.SIMILAR_PAIRS)) == [row for row in scored if row[2] >= 0.6]
+    alive = {(side, frozenset(own)) for (side, _), own in records.items()}
+    assert store.read(pairs.SETS).count() == len(alive)
+    assert store.read(pairs.POSTINGS).where("pos = 1").count() == sum(bool(own) for _, own in alive)

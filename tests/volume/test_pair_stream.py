@@ -1,5 +1,7 @@
 """What matching a stream of records shuffles. The records are made up for the test."""
 
+import random
+
 import pyarrow.parquet as pq
 
 from tallymark.incremental import pairs
@@ -24,3 +26,21 @@ def test_a_batch_does_not_shuffle_the_batches_before_it(spark, tmp_path, shuffle
     found = Store(spark, folder).read(pairs.SIMILAR_PAIRS)
     assert tuples(found) == [(rid, rid, 1) for rid in range(40)]
     assert total.rows < 8000
+
+
+def test_a_large_batch_shuffles_its_prefixes_but_not_all_its_tokens(spark, tmp_path, shuffled):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "store")
+    inbox.mkdir()
+    vocabulary = [f"t{n}" for n in range(1000)]
+
+    def arrive(side, rids):
+        rows = [(rid, side, random.Random(rid).sample(vocabulary, 20)) for rid in rids]
+        pq.write_table(arrow_table(rows, SCHEMAS["token_sets"]), inbox / f"{side}.parquet")
+        streams.jaccard_join(spark, str(inbox), folder, 0.6).awaitTermination()
+
+    arrive(2, range(8000))
+    with shuffled() as total:
+        arrive(1, range(7960, 15960))
+    found = Store(spark, folder).read(pairs.SIMILAR_PAIRS)
+    assert tuples(found) == [(rid, rid, 1) for rid in range(7960, 8000)]
+    assert total.rows < 2 * 20 * 8000
